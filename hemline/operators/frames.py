@@ -1,0 +1,56 @@
+"""Helpers for the size and partitioning of DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from hemline.errors import UnusableInputError
+from hemline.functions.numeric import total
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows, such as a fitted model's, as a DataFrame that needs no Python worker to be read."""
+    schema = T.DataType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def collect_settings(rows: DataFrame, what: str, limit: int) -> list[Row]:
+    """Fetch a hand-kept list, refusing a table that is too long to be one."""
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
+        raise UnusableInputError(f"expected at most {limit} {what}")
+    return fetched
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of a few small files among all cores before costly per-row work.
+
+    A scan that already has enough partitions is returned as it is, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of the rows, counted rather than estimated."""
+    width = sum((_width(rows[column.name], column.dataType) for column in rows.schema), F.lit(8))
+    return rows.agg(total(width.cast("bigint"))).first()[0]
+
+
+def _width(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value) * (4 if isinstance(kind.elementType, T.FloatType) else 8)
+    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        content = 2 * F.octet_length(F.to_json(value))
+    else:
+        return 8
+    return 8 + F.coalesce(content, F.lit(0))

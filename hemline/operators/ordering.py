@@ -1,0 +1,66 @@
+"""Top-k lists and running totals that never sort a whole table or group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hemline.functions.numeric import sort_key
+from hemline.sources.scratch import checkpoint
+
+
+def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a group sends at most ``k`` rows per task
+    however large it is.
+    """
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def best_products(rows: DataFrame, score: str, k: int, groups: Sequence[str] = ("context",)) -> DataFrame:
+    """The ``k`` best products of each group. Scores equal to six decimals go to the smaller code."""
+    return top_per_group(rows, groups, [sort_key(F.col(score)).desc(), "product_code"], k)
+
+
+def as_code_lists(ranked: DataFrame) -> DataFrame:
+    """Fold the result of :func:`best_products` into one array, ``recommended``, per context."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_code")))
+    return ranked.groupBy("context").agg(in_order["product_code"].alias("recommended"))
+
+
+def with_running_total(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column | int = 1, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of the whole group.
+
+    With the default weight, ``preceding`` numbers the rows from 0. ``order`` must have no ties and ``groups``
+    no nulls. The rows are cut into sorted ranges, each range is summed by itself, and only the ranges'
+    subtotals are accumulated across tasks.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*groups, *order).withColumns(
+            {
+                "_group": F.struct(*groups) if groups else F.lit(0),
+                "_range": F.spark_partition_id(),
+                "_weight": F.lit(weight),
+            }
+        )
+    )
+    piece = ["_group", "_range"]
+    group = Window.partitionBy("_group")
+    offsets = (
+        ranged.groupBy(piece)
+        .agg(F.sum("_weight").alias("_subtotal"))
+        .select(
+            *piece,
+            (F.sum("_subtotal").over(group.orderBy("_range")) - F.col("_subtotal")).alias("_offset"),
+            F.sum("_subtotal").over(group).alias("total"),
+        )
+    )
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    preceding = F.col("_offset") + F.sum("_weight").over(so_far) - F.col("_weight")
+    return ranged.join(offsets, piece).select(*rows.columns, preceding.alias("preceding"), "total")

@@ -1,0 +1,40 @@
+"""Intermediate results, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hemline.errors import UnsafeLocationError
+from hemline.sources import files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise UnsafeLocationError(f"set {_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="hemline-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_paths(spark: SparkSession, *names: str) -> list[str]:
+    """A path for each name, all in one new folder within the shared folder."""
+    folder = files.join(shared_folder(spark), f"hemline-{uuid.uuid4().hex}")
+    return [files.join(folder, name) for name in names]
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, store them reliably and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
