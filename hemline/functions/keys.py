@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hemline.functions.text import empty_to_null, trim
+from hemline.functions.text import captured, trim
 
 CODE_LENGTH = 10
 PAIR = ["context", "product_code"]
@@ -25,4 +25,4 @@ def context_key(body_group: Column, occasion: Column) -> Column:
 def context_from_tag(tag: Column | str) -> Column:
     """Rewrite the older spellings ``cluster_3_work`` and ``cluster_3_rent_work``; others give null."""
     plain = F.replace(tag, F.lit("_rent_"), F.lit("_"))
-    return F.concat(F.lit("C"), empty_to_null(F.regexp_extract(plain, r"(?s)\Acluster_([0-9]+_.+)\z", 1)))
+    return F.concat(F.lit("C"), captured(plain, r"(?s)\Acluster_([0-9]+_.+)\z"))

@@ -5,27 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hemline.functions.numeric import UNSIGNED_DECIMAL, captured_number, clip, decimal_number, finite
-from hemline.functions.text import SPACES, empty_to_null, trim
+from hemline.functions.numeric import clip, decimal_number
+from hemline.functions.text import SPACES, captured, trim
 
 CM_PER_INCH = 2.54
 KG_PER_POUND = 0.453592
 UNKNOWN = "unknown"
 
-_WHOLE = r"([+-]?[0-9]++)"
+# More digits than these would not fit a double.
+_DIGITS = r"[0-9]{1,300}+"
+_WHOLE = rf"([+-]?{_DIGITS})"
 # Feet, a separator and optional inches, up to the end or the next separator. 'ft' separates only where
 # the text has no apostrophe.
 _HEIGHT = rf"\A{SPACES}{_WHOLE}{SPACES}('|ft(?=[^']*+\z)){SPACES}{_WHOLE}?{SPACES}(?:\z|\2)"
 _BUST = r"\A([0-9]++)([a-zA-Z/\\+][^\n]*+)\z"
-_SIZE = rf"\A{SPACES}({UNSIGNED_DECIMAL})(?!\.)"
+_SIZE = rf"\A{SPACES}({_DIGITS}(?:\.[0-9]*+)?+|\.[0-9]++)(?![0-9.])"
 
 
 def height_cm(height: Column | str) -> Column:
     """``5' 6"`` or ``5ft 6in`` in centimetres."""
     bare = F.replace(F.replace(height, F.lit('"')), F.lit("in"))
-    feet = captured_number(bare, _HEIGHT, 1)
-    inches = F.coalesce(captured_number(bare, _HEIGHT, 3), F.lit(0.0))
-    return finite((12 * feet + inches) * CM_PER_INCH)
+    feet = captured(bare, _HEIGHT, 1).cast("double")
+    # Absent inches are captured as '', which the appended decimal turns into 0.
+    inches = F.concat(captured(bare, _HEIGHT, 3), F.lit(".0")).cast("double")
+    return (12 * feet + inches) * CM_PER_INCH
 
 
 def weight_kg(weight: Column | str) -> Column:
@@ -35,7 +38,7 @@ def weight_kg(weight: Column | str) -> Column:
 
 def size_number(size: Column | str) -> Column:
     """The number that a garment size starts with: 6 for ``6 petite``, null for ``1.2.3``."""
-    return finite(captured_number(size, _SIZE))
+    return captured(size, _SIZE).cast("double")
 
 
 def cup_label(cup: Column | str) -> Column:
@@ -45,7 +48,7 @@ def cup_label(cup: Column | str) -> Column:
 
 def split_bust(bust: Column | str) -> tuple[Column, Column]:
     """``32D+`` as the band ``32`` and the cup ``d``; both are 'unknown' for anything else."""
-    band, cup = (empty_to_null(F.regexp_extract(trim(bust), _BUST, group)) for group in (1, 2))
+    band, cup = (captured(trim(bust), _BUST, group) for group in (1, 2))
     return F.coalesce(band, F.lit(UNKNOWN)), cup_label(cup)
 
 

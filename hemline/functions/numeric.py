@@ -5,25 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hemline.functions.text import SPACES, empty_to_null
+from hemline.functions.text import SPACES, captured
 
-UNSIGNED_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_DECIMAL = rf"\A{SPACES}([+-]?{UNSIGNED_DECIMAL}(?:[eE][+-]?[0-9]++)?){SPACES}\z"
-
-
-def captured_number(text: Column | str, pattern: str, group: int = 1) -> Column:
-    """The number that a group of ``pattern`` captures; null without a match."""
-    return empty_to_null(F.regexp_extract(text, pattern, group)).cast("double")
-
-
-def finite(value: Column) -> Column:
-    """Null in place of infinities and NaN."""
-    return F.when(F.abs(value) < float("inf"), value)
+_DECIMAL = rf"\A{SPACES}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACES}\z"
 
 
 def decimal_number(text: Column | str) -> Column:
     """Read a finite decimal number. Unlike a cast, this rejects 'NaN', 'inf', '1d' and '0x1p3'."""
-    return finite(captured_number(text, _DECIMAL))
+    value = captured(text, _DECIMAL).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def clip(value: Column, low: float, high: float) -> Column:

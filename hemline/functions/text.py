@@ -25,6 +25,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """What a group of ``pattern`` captures. Unlike ``regexp_extract``, this is null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def has_text(text: Column | str) -> Column:
     """True if there is a character other than white space; false for null."""
     return F.coalesce(F.regexp_like(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))

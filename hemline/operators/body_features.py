@@ -1,4 +1,7 @@
-"""Statistics of the body features, and the filling and scaling that is fitted on them."""
+"""Statistics of the body features, and the filling and scaling that is fitted on them.
+
+Fitting takes ``bodies``: rows of features that each stand for ``n`` reviews.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,6 @@ from hemline.functions.measurements import UNKNOWN, band_number
 from hemline.functions.numeric import total
 from hemline.operators.frames import local_frame
 from hemline.operators.ordering import top_per_group, with_running_total
-from hemline.sources.scratch import checkpoint
 
 MEASURES = ["height_cm", "size_scaled"]
 LABELS = ["bra_size", "cup_size"]
@@ -23,9 +25,10 @@ def with_band(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("band", band_number("bra_size"))
 
 
-def value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def value_counts(bodies: DataFrame, features: Sequence[str]) -> DataFrame:
     """How often, ``n``, each ``value`` of each ``feature`` occurs."""
-    return rows.unpivot([], list(features), "feature", "value").groupBy("feature", "value").agg(F.count("*").alias("n"))
+    values = bodies.unpivot("n", list(features), "feature", "value")
+    return values.groupBy("feature", "value").agg(F.sum("n").alias("n"))
 
 
 def exact_medians(counts: DataFrame) -> dict[str, float]:
@@ -38,12 +41,12 @@ def exact_medians(counts: DataFrame) -> dict[str, float]:
     return dict(present.where(is_middle).groupBy("feature").agg(F.avg("value")).collect())
 
 
-def feature_stats(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_stats(bodies: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature: counts, range and median, and mean and deviation after filling with the median."""
-    counts = checkpoint(value_counts(rows, features))
+    counts = value_counts(bodies, features)
     medians = exact_medians(counts)
     listed = local_frame(
-        rows.sparkSession, [(name, medians.get(name)) for name in features], "feature string, median_value double"
+        bodies.sparkSession, [(name, medians.get(name)) for name in features], "feature string, median_value double"
     )
     # Measured from the median, a filled value is 0, and the variance does not suffer from cancellation.
     n, value, offset = F.col("n"), F.col("value"), F.col("value") - F.col("median_value")
@@ -65,26 +68,26 @@ def feature_stats(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def z_scores(train: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    """For each feature, an expression that fills and standardises it with the statistics of ``train``."""
+def z_scores(bodies: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """For each feature, an expression that fills and standardises it with the statistics of ``bodies``."""
 
     def z_score(stats) -> Column:
         if not stats.n_present:
             return F.lit(0.0)
         return (F.coalesce(stats.feature, F.lit(stats.median_value)) - stats.mean_value) / (stats.std_value or 1.0)
 
-    return {stats.feature: z_score(stats) for stats in feature_stats(train, features).collect()}
+    return {stats.feature: z_score(stats) for stats in feature_stats(bodies, features).collect()}
 
 
-def most_frequent_labels(train: DataFrame, features: Sequence[str]) -> dict[str, str]:
+def most_frequent_labels(bodies: DataFrame, features: Sequence[str]) -> dict[str, str]:
     """The most frequent value other than 'unknown' of each feature that has one; ties go to the smallest."""
-    known = value_counts(train, features).where(F.col("value") != UNKNOWN)
+    known = value_counts(bodies, features).where(F.col("value") != UNKNOWN)
     return dict(top_per_group(known, ["feature"], [F.desc("n"), "value"], 1).select("feature", "value").collect())
 
 
-def impute_labels(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Replace unknown bra and cup sizes by the most frequent in ``train``, and flag where that happened."""
-    modes = most_frequent_labels(train, LABELS)
+def impute_labels(rows: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Replace unknown bra and cup sizes by the most frequent in ``bodies``, and flag where that happened."""
+    modes = most_frequent_labels(bodies, LABELS)
     for name, flag in zip(LABELS, ("bra_filled", "cup_filled")):
         rows = rows.withColumn(flag, (F.col(name) == UNKNOWN) & F.lit(name in modes))
         rows = rows.withColumn(name, F.when(F.col(flag), modes.get(name)).otherwise(F.col(name)))

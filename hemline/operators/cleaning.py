@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions import measurements as M
 from hemline.functions.numeric import clip
+from hemline.operators.frames import aggregate_to_rows
+from hemline.sources.scratch import checkpoint
 
 BODY_COLUMNS = ["height_cm", "weight_kg", "bra_size", "cup_size", "size_scaled"]
 
@@ -20,16 +22,20 @@ BODY_COLUMNS = ["height_cm", "weight_kg", "bra_size", "cup_size", "size_scaled"]
 _STEPS = {"dress": "not_dress", "height": "bad_height", "size": "bad_size"}
 CLEAN = "clean"
 
+# How each source names the category of dresses.
+_RENTAL_DRESS = "dress"
+_SHOP_DRESS = "dresses"
+
 
 def measure_rental_reviews(reviews: DataFrame) -> DataFrame:
     """Add ``is_dress`` and the parsed measurements. Unreadable values are null or 'unknown'."""
     band, cup = M.split_bust("bust_size")
-    return _measure(reviews, "dress").withColumns({"bra_size": band, "cup_size": cup})
+    return _measure(reviews, _RENTAL_DRESS).withColumns({"bra_size": band, "cup_size": cup})
 
 
 def measure_shop_reviews(reviews: DataFrame) -> DataFrame:
     """The same columns for shop reviews, whose five-point quality becomes a ten-point ``rating``."""
-    return _measure(reviews, "dresses").withColumns(
+    return _measure(reviews, _SHOP_DRESS).withColumns(
         {
             "rating": M.ten_point_rating("quality"),
             "rented_for": F.lit(None).cast("string"),
@@ -68,11 +74,6 @@ def status() -> Column:
     )
 
 
-def usable(measured: DataFrame) -> DataFrame:
-    """The reviews whose :func:`status` is 'clean', stated so that the category test reaches the scan."""
-    return measured.where(F.col("is_dress") & F.col("height_cm").isNotNull() & F.col("size_number").isNotNull())
-
-
 @dataclass(frozen=True)
 class SizeScale:
     """Maps the garment sizes seen in training onto 0 to 10."""
@@ -82,7 +83,8 @@ class SizeScale:
 
     @classmethod
     def fit(cls, measured: DataFrame) -> SizeScale:
-        return cls(*usable(measured).agg(F.min("size_number"), F.max("size_number")).first())
+        size = F.when(status() == CLEAN, F.col("size_number"))
+        return cls(*measured.agg(F.min(size), F.max(size)).first())
 
     def of(self, size: Column) -> Column:
         if self.low == self.high:
@@ -91,44 +93,44 @@ class SizeScale:
 
 
 def clean(measured: DataFrame, scale: SizeScale) -> DataFrame:
-    """The usable reviews, with ``size_scaled``."""
-    return usable(measured).withColumn("size_scaled", scale.of(F.col("size_number")))
+    """The reviews whose :func:`status` is 'clean', with ``size_scaled``."""
+    usable = measured.where("is_dress AND height_cm IS NOT NULL AND size_number IS NOT NULL")
+    return usable.withColumn("size_scaled", scale.of(F.col("size_number")))
 
 
-def clean_train(rental_reviews: DataFrame) -> tuple[DataFrame, SizeScale]:
-    """The cleaned rental reviews and the size scale fitted on them."""
-    measured = measure_rental_reviews(rental_reviews)
-    scale = SizeScale.fit(measured)
-    return clean(measured, scale), scale
+def clean_both(rental_reviews: DataFrame, shop_reviews: DataFrame, scale: SizeScale) -> DataFrame:
+    return stack(clean(measure_rental_reviews(rental_reviews), scale), clean(measure_shop_reviews(shop_reviews), scale))
 
 
-def clean_both(rental_reviews: DataFrame, shop_reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cleaned train and test reviews, both on the train size scale."""
-    train, scale = clean_train(rental_reviews)
-    return train, clean(measure_shop_reviews(shop_reviews), scale)
+def _distinct_bodies(rental_reviews: DataFrame) -> DataFrame:
+    """Typed measurements repeat heavily, so fitting counts them first and parses each combination once."""
+    typed = rental_reviews.where(F.col("category") == _RENTAL_DRESS).groupBy("category", "height", "bust_size", "size")
+    return measure_rental_reviews(typed.agg(F.count("*").alias("n"), F.lit(None).cast("string").alias("weight")))
 
 
-def funnel(measured: DataFrame) -> DataFrame:
-    """Rows left, dropped and unrated after each cleaning step, from one pass."""
-    outcomes = measured.groupBy(status().alias("status")).agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("rating").isNull()).alias("n_unrated")
-    )
-    statuses = [*_STEPS.values(), CLEAN]
+def train_size_scale(rental_reviews: DataFrame) -> SizeScale:
+    return SizeScale.fit(_distinct_bodies(rental_reviews))
+
+
+def train_bodies(rental_reviews: DataFrame) -> tuple[DataFrame, SizeScale]:
+    """From one scan: the cleaned train bodies, each with its number of reviews ``n``, and the size scale."""
+    bodies = checkpoint(_distinct_bodies(rental_reviews))
+    scale = SizeScale.fit(bodies)
+    return clean(bodies, scale), scale
 
-    def among(counted: str, wanted: list[str]) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("status").isin(wanted), F.col(counted))), F.lit(0))
 
+def funnel(measured: DataFrame) -> DataFrame:
+    """Rows left, dropped and unrated after each cleaning step, from one pass."""
+    last_step = F.array_position(F.lit([*_STEPS.values(), CLEAN]), status())
     steps = [
-        F.struct(
-            F.lit(done + 1).alias("step_no"),
-            F.lit(name).alias("step_name"),
-            among("n_rows", statuses[done:]).alias("n_rows"),
-            among("n_rows", statuses[:done][-1:]).alias("n_dropped"),
-            among("n_unrated", statuses[done:]).alias("n_unrated"),
-        )
-        for done, name in enumerate(["loaded", *_STEPS])
+        f"""struct(
+            {number} AS step_no, '{name}' AS step_name,
+            count_if(last_step >= {number}) AS n_rows,
+            count_if(last_step = {number - 1}) AS n_dropped,
+            count_if(last_step >= {number} AND rating IS NULL) AS n_unrated)"""
+        for number, name in enumerate(["loaded", *_STEPS], start=1)
     ]
-    return outcomes.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return aggregate_to_rows(measured.withColumn("last_step", last_step), map(F.expr, steps))
 
 
 def unreadable_values(reviews: DataFrame, fields: list[str]) -> DataFrame:

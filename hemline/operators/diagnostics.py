@@ -10,6 +10,7 @@ from hemline.functions.numeric import percent, total
 from hemline.operators.catalog import product_names
 from hemline.operators.cleaning import stack
 from hemline.operators.collaborative import has_pair, rated_pairs
+from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.list_quality import with_context
 
 
@@ -118,7 +119,7 @@ def estimate_match_counts(rentals: DataFrame, holdout: DataFrame, sketch_bits: i
 
     def sketched(rows: DataFrame) -> DataFrame:
         hashed = rows.select(*(value.alias(name) for name, value in hashes.items()))
-        return hashed.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        return aggregate_to_rows(hashed, entries)
 
     def per_split(value: Column, suffix: str) -> list[Column]:
         return [F.max(F.when(F.col("split") == name, value)).alias(f"{name}_{suffix}") for name in ("train", "test")]

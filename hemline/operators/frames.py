@@ -29,6 +29,11 @@ def collect_settings(rows: DataFrame, what: str, limit: int) -> list[Row]:
     return fetched
 
 
+def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """Compute several structs of aggregates in one pass, and return each as a row, even for empty input."""
+    return rows.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of a few small files among all cores before costly per-row work.
 
@@ -40,17 +45,17 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, counted rather than estimated."""
-    width = sum((_width(rows[column.name], column.dataType) for column in rows.schema), F.lit(8))
-    return rows.agg(total(width.cast("bigint"))).first()[0]
+    variable = [size for column in rows.schema if (size := _variable_size(column)) is not None]
+    count, *sizes = rows.agg(F.count("*"), *map(total, variable)).first()
+    return 8 * (1 + len(rows.columns)) * count + sum(sizes)
 
 
-def _width(value: Column, kind: T.DataType) -> Column | int:
+def _variable_size(column: T.StructField) -> Column | None:
+    kind = column.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = F.array_size(value) * (4 if isinstance(kind.elementType, T.FloatType) else 8)
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        content = 2 * F.octet_length(F.to_json(value))
-    else:
-        return 8
-    return 8 + F.coalesce(content, F.lit(0))
+        return F.octet_length(column.name)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return F.array_size(column.name) * (4 if isinstance(kind.elementType, T.FloatType) else 8)
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return 2 * F.octet_length(F.to_json(column.name))
+    return None

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +50,12 @@ class ClusterModel:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance`` of the nearest prototype. Needs no shuffle; works on streams."""
+        numbers, labels = [rows[name] for name in self.numeric], [rows[name] for name in self.categorical]
         distances = {}
-        for number, (centre, modes) in enumerate(zip(self.centres, self.modes)):
-            steps = [(F.col(name) - value) / scale for name, value, scale in zip(self.numeric, centre, self.scales)]
-            differing = [(F.col(name) != mode).cast("int") for name, mode in zip(self.categorical, modes)]
-            distances[f"_to_{number}"] = sum(step * step for step in steps) + MISMATCH_COST * sum(differing)
+        for cluster, (centre, modes) in enumerate(zip(self.centres, self.modes)):
+            squares = [F.pow((number - mean) / scale, 2) for number, mean, scale in zip(numbers, centre, self.scales)]
+            mismatches = [F.when(label == mode, 0.0).otherwise(MISMATCH_COST) for label, mode in zip(labels, modes)]
+            distances[f"_to_{cluster}"] = reduce(add, squares + mismatches)
         keys = F.array(*(sort_key(F.col(name), DISTANCE_DECIMALS) for name in distances))
         return (
             rows.withColumns(distances)
@@ -78,7 +80,7 @@ class Fit:
 
 
 class Profiles:
-    """The distinct feature combinations of some rows, each weighted by its frequency.
+    """The distinct feature combinations of some rows, weighted by the sum of the rows' column ``n``.
 
     There must be at least one feature of each kind, and no nulls.
     """
@@ -86,7 +88,7 @@ class Profiles:
     def __init__(self, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
         self._numeric, self._categorical = list(numeric), list(categorical)
         self._features = [*numeric, *categorical]
-        self._table = checkpoint(rows.groupBy(self._features).agg(F.count("*").alias("weight")))
+        self._table = checkpoint(rows.groupBy(self._features).agg(F.sum("n").alias("weight")))
 
         def mean(values):
             return F.sum(values * F.col("weight")) / F.sum("weight")

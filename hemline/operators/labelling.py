@@ -18,10 +18,9 @@ _MOST_OCCASIONS = 1000
 
 def catalog_corpus(articles: DataFrame, occasions: DataFrame, stop_words: DataFrame) -> Corpus:
     """The product texts and occasion descriptions, identified by ``kind`` and ``doc_key``."""
-    products = product_texts(articles).select(F.lit("product"), "product_code", "product_text")
+    products = spread(checkpoint(product_texts(articles))).select(F.lit("product"), "product_code", "product_text")
     described = occasions.select(F.lit("occasion"), "occasion", "description")
-    texts = checkpoint(products.union(described).toDF("kind", "doc_key", "text"))
-    return Corpus.of(spread(texts), stop_list(stop_words, "catalog"))
+    return Corpus.of(products.union(described).toDF("kind", "doc_key", "text"), stop_list(stop_words, "catalog"))
 
 
 def match_occasions(texts: DataFrame, occasions: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -33,39 +32,36 @@ def match_occasions(texts: DataFrame, occasions: DataFrame, stop_words: DataFram
     listed = sorted(collect_settings(occasions, "occasions", _MOST_OCCASIONS), key=lambda row: row.list_order)
     if not listed:
         raise UnusableInputError("there are no occasions to match texts against")
-    numbers = range(len(listed))
     seeds = local_frame(texts.sparkSession, enumerate(row.description for row in listed), "seed int, text string")
-    corpus = Corpus.of(spread(texts.unionByName(seeds, allowMissingColumns=True)), stop_list(stop_words, "catalog"))
-
-    in_seeds = F.array(*(F.sum(F.when(F.col("seed") == number, F.col("term_count"))) for number in numbers))
-    vocabulary = checkpoint(corpus.vocabulary(F.when(F.count("seed") > 0, in_seeds).alias("seed_counts")))
-    seed_weights = [F.get("seed_counts", number) * F.col("idf") for number in numbers]
-    seed_lengths = vocabulary.where("kept").agg(*map(_length, seed_weights)).first()
-
-    weight = F.col("weight")
-    cosines = [
-        F.coalesce(F.sum(weight * seed_weight) / (_length(weight) * F.lit(seed_length)), F.lit(0.0))
-        for seed_weight, seed_length in zip(seed_weights, seed_lengths)
-    ]
+    documents = spread(texts).unionByName(seeds.coalesce(1), allowMissingColumns=True)
+    corpus = Corpus.of(documents, stop_list(stop_words, "catalog"))
+
+    def per_seed(aggregate: str) -> Column:
+        return F.array(*(F.expr(aggregate.format(seed=number)) for number in range(len(listed))))
+
+    seed_counts = F.when(F.count("seed") > 0, per_seed("sum(term_count) FILTER (WHERE seed = {seed})"))
+    vocabulary = checkpoint(corpus.vocabulary(seed_counts.alias("seed_counts")))
+    seed_lengths = vocabulary.where("kept").agg(per_seed("sqrt(sum(pow(idf * seed_counts[{seed}], 2)))")).first()[0]
     names = F.lit([row.occasion for row in listed])
+    lengths = F.lit([length or 1.0 for length in seed_lengths])
 
-    def match(score: Column, number: Column) -> Column:
-        return F.struct(-sort_key(score), number, F.get(names, number).alias("occasion"), score.alias("score"))
+    def match(dot: Column, seed: Column) -> Column:
+        score = F.coalesce(dot / (F.col("length") * F.get(lengths, seed)), F.lit(0.0))
+        return F.struct(-sort_key(score), seed, F.get(names, seed).alias("occasion"), score.alias("score"))
 
     keys = [name for name in texts.columns if name != "text"]
     return (
         corpus.weigh(vocabulary)
-        .where(F.col("seed").isNull())
+        .where("seed IS NULL")
         .groupBy(keys)
-        .agg(F.array(*cosines).alias("cosines"))
-        .select(*keys, F.sort_array(F.transform("cosines", match)).alias("matches"))
+        .agg(
+            per_seed("sum(seed_counts[{seed}] * idf * weight)").alias("dots"),
+            F.expr("sqrt(sum(weight * weight))").alias("length"),
+        )
+        .select(*keys, F.sort_array(F.transform("dots", match)).alias("matches"))
     )
 
 
-def _length(weight: Column) -> Column:
-    return F.sqrt(F.sum(weight * weight))
-
-
 def label_products(texts: DataFrame, occasions: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The three best occasions of each row of :func:`product_texts`, as ``top1``, ``score1`` and so on."""
     matched = match_occasions(texts.select("product_code", F.col("product_text").alias("text")), occasions, stop_words)

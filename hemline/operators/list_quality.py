@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
 from hemline.operators.collaborative import MEAN_LIST_LENGTH, has_pair
+from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.hybrid import LIST_LENGTH
 from hemline.operators.joins import attach
 from hemline.operators.rating_errors import error_measures, rating_moments
@@ -94,7 +95,7 @@ def compare_lists(holdout: DataFrame, **lists: DataFrame) -> DataFrame:
         )
         for metric, gain in gains.items()
     ]
-    return measured[0].union(measured[1]).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(measured[0].union(measured[1]), rows)
 
 
 def precision_recall(lists: DataFrame, holdout: DataFrame, k: int = MEAN_LIST_LENGTH) -> DataFrame:
@@ -121,7 +122,7 @@ def mean_model_summary(means: DataFrame, lists: DataFrame, holdout: DataFrame, k
     """One row: :func:`precision_recall` averaged over its contexts, and the rating error within those."""
     judged = checkpoint(precision_recall(lists, holdout, k))
     compared = attach(rating_moments(holdout).join(means, PAIR), judged, ["context"], spread_by="product_code")
-    errors = compared.where(F.col("n_relevant") > 0).agg(F.struct(*error_measures(F.col("mean_rating"))))
+    errors = compared.where(F.col("n_relevant") > 0).agg(F.struct(*error_measures("mean_rating")))
     rates = [f"{name}_at_{k}" for name in ("precision", "recall", "f1")]
     return (
         judged.agg(F.count("*").alias("n_evaluated"), *(F.avg(name).alias(name) for name in rates))

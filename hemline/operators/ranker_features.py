@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
 from hemline.operators.collaborative import RentalHistory, rated_pairs
+from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.joins import attach
 
 BASIC_FEATURES = ("cf_rating_score", "cf_fit_score", "n_users", "style_score")
@@ -75,4 +76,4 @@ def feature_profile(counted: DataFrame, features: Sequence[str]) -> DataFrame:
         )
 
     means = counted.agg(*(mean(F.col(name)) for name in features)).first()
-    return counted.agg(F.array(*map(profile, features, means)).alias("profiles")).select(F.inline("profiles"))
+    return aggregate_to_rows(counted, map(profile, features, means))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
-from hemline.functions.numeric import total
 from hemline.operators.collaborative import RentalHistory, rated_pairs, smooth
+from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.joins import attach
 
 SWEPT_STRENGTHS = (1, 2, 5, 10, 20, 50)
@@ -34,31 +34,29 @@ def rating_moments(rentals: DataFrame, *more_keys: Column) -> DataFrame:
     )
 
 
-def error_measures(prediction: Column) -> list[Column]:
-    """Aggregates over moments: ``n_rows``, and ``n_compared``, ``rmse`` and ``r2`` where there is a prediction."""
+def error_measures(prediction: str) -> list[Column]:
+    """Aggregates over moments: ``n_rows``, and ``n_compared``, ``rmse`` and ``r2`` where the column is set."""
 
-    def compared(value: Column) -> Column:
-        return F.when(prediction.isNotNull(), value)
+    def summed(value: str) -> str:
+        return f"sum({value}) FILTER (WHERE {prediction} IS NOT NULL)"
 
-    def squares_around(centre: Column) -> Column:
-        return F.sum(compared(F.col("squares") + n * (rating - centre) * (rating - centre)))
-
-    n, rating = F.col("n"), F.col("rating")
-    count = F.sum(compared(n))
-    spread = squares_around(F.lit(0.0)) - F.pow(F.sum(compared(n * rating)), 2) / count
-    varies = F.min(compared(F.col("lowest"))) < F.max(compared(F.col("highest")))
-    return [
-        total(n).alias("n_rows"),
-        total(compared(n)).alias("n_compared"),
-        F.sqrt(squares_around(prediction) / count).alias("rmse"),
-        F.when(varies, 1 - F.try_divide(squares_around(prediction), spread)).alias("r2"),
+    errors = f"sum(squares + n * pow(rating - {prediction}, 2))"
+    spread = f"{summed('squares + n * rating * rating')} - pow({summed('n * rating')}, 2) / {summed('n')}"
+    varies = f"min(nvl2({prediction}, lowest, NULL)) < max(nvl2({prediction}, highest, NULL))"
+    measures = [
+        "coalesce(sum(n), 0) AS n_rows",
+        f"coalesce({summed('n')}, 0) AS n_compared",
+        f"sqrt({errors} / {summed('n')}) AS rmse",
+        f"if({varies}, 1 - try_divide({errors}, {spread}), NULL) AS r2",
     ]
+    return list(map(F.expr, measures))
 
 
-def errors_by(moments: DataFrame, label: str, predictions: Mapping[object, Column]) -> DataFrame:
+def errors_by(moments: DataFrame, label: str, predictions: Mapping[str | int, Column]) -> DataFrame:
     """One row of :func:`error_measures` per prediction, named in the column ``label``, from one pass."""
-    rows = [F.struct(F.lit(name).alias(label), *error_measures(value)) for name, value in predictions.items()]
-    return moments.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    columns = {f"prediction_{number}": value for number, value in enumerate(predictions.values())}
+    rows = [F.struct(F.lit(name).alias(label), *error_measures(column)) for name, column in zip(predictions, columns)]
+    return aggregate_to_rows(moments.withColumns(columns), rows)
 
 
 def baseline_errors(history: RentalHistory, holdout: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def learn_sentiment(reviews: DataFrame, penalty: float = 0.002, iterations: int
     polarity = clip(F.col("rating") / 5 - 1, -1.0, 1.0)
     shares = F.array(-polarity, 1 - F.abs(polarity), polarity)
     examples = (
-        checkpoint(_with_features(spread(rated.union(priors))).select("_features", "rating"))
+        checkpoint(_with_features(spread(rated).union(priors.coalesce(1))).select("_features", "rating"))
         .select("_features", F.posexplode(shares).alias("label", "share"))
         .where(F.col("share") > 0)
     )

@@ -21,6 +21,7 @@ from hemline.operators.kprototypes import CLUSTERS, Profiles
 from hemline.plans.report import JobResult, Report
 from hemline.settings import SEED
 from hemline.sources.schemas import TEST_SET, TRAIN_SET
+from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import write_and_keep, write_table
 from hemline.sources.tables import Tables
 
@@ -57,13 +58,14 @@ def _fit(
     train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int, seed: int, report: Report
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit medians, scaling and prototypes; return what adds ``cluster_id`` and leaves all else as it is."""
-    medians = body_features.exact_medians(body_features.value_counts(body_features.with_band(train), numeric))
+    bodies = checkpoint(train.groupBy(*MEASURES, *LABELS).agg(F.count("*").alias("n")))
+    medians = body_features.exact_medians(body_features.value_counts(body_features.with_band(bodies), numeric))
     stand_ins = {**dict.fromkeys(numeric, 0.0), **medians, **dict.fromkeys(categorical, UNKNOWN)}
 
     def features(rows: DataFrame) -> DataFrame:
         return body_features.with_band(rows).fillna(stand_ins)
 
-    profiles = Profiles(features(train), numeric, categorical)
+    profiles = Profiles(features(bodies), numeric, categorical)
     (fit,) = profiles.fit([k], seed=seed)
     model = profiles.model(fit.prototypes)
     columns = ["cluster_id", *numeric, *categorical, "n_rows", "cost"]

@@ -20,27 +20,28 @@ _CLUSTER = (
 _CLUSTERED_ROW = ["split", "review_id", *MEASURES, *LABELS, "product_code", "rented_for", "cluster_id", "context"]
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = cleaning.clean_train(Tables(spark, data_dir).rental_reviews)
-    return train
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    bodies, _ = cleaning.train_bodies(Tables(spark, data_dir).rental_reviews)
+    return bodies
 
 
-def _train_and_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _bodies_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The train bodies to fit on, and the cleaned reviews of both splits to apply the fit to."""
     tables = Tables(spark, data_dir)
-    train, test = cleaning.clean_both(tables.rental_reviews, tables.shop_reviews)
-    return train, cleaning.stack(train, test)
+    bodies, scale = cleaning.train_bodies(tables.rental_reviews)
+    return bodies, cleaning.clean_both(tables.rental_reviews, tables.shop_reviews, scale)
 
 
 def body_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact medians, means and deviations that fill and scale height, size and bra band."""
-    return body_features.feature_stats(with_band(_train(spark, data_dir)), MEASURES_AND_BAND)
+    return body_features.feature_stats(with_band(_bodies(spark, data_dir)), MEASURES_AND_BAND)
 
 
 def standardize_body_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body features of train and test reviews, filled and standardised with train statistics."""
-    train, both = _train_and_both(spark, data_dir)
-    z_score = body_features.z_scores(with_band(train), MEASURES_AND_BAND)
-    return with_band(both).select(
+    bodies, reviews = _bodies_and_reviews(spark, data_dir)
+    z_score = body_features.z_scores(with_band(bodies), MEASURES_AND_BAND)
+    return with_band(reviews).select(
         "split",
         "review_id",
         z_score["height_cm"].alias("z_height"),
@@ -53,33 +54,33 @@ def standardize_body_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_body_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown bra and cup sizes of train and test reviews replaced by the most frequent train value."""
-    train, both = _train_and_both(spark, data_dir)
-    return body_features.impute_labels(both.select("split", "review_id", *LABELS), train)
+    bodies, reviews = _bodies_and_reviews(spark, data_dir)
+    return body_features.impute_labels(reviews.select("split", "review_id", *LABELS), bodies)
 
 
 def approx_body_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the body features in each split, to compare train with test in one pass."""
-    _, both = _train_and_both(spark, data_dir)
-    return body_features.estimate_quartiles(with_band(both), "split", MEASURES_AND_BAND)
+    _, reviews = _bodies_and_reviews(spark, data_dir)
+    return body_features.estimate_quartiles(with_band(reviews), "split", MEASURES_AND_BAND)
 
 
 def assign_nearest_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test review with the nearest of the ten most frequent train body profiles."""
-    train, both = _train_and_both(spark, data_dir)
-    profiles = Profiles(train, MEASURES, LABELS)
+    bodies, reviews = _bodies_and_reviews(spark, data_dir)
+    profiles = Profiles(bodies, MEASURES, LABELS)
     model = profiles.model(profiles.most_frequent(CLUSTERS))
-    return model.assign(both).select("split", "review_id", "cluster_id", "distance")
+    return model.assign(reviews).select("split", "review_id", "cluster_id", "distance")
 
 
 def refine_body_prototypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-prototypes run from the ten most frequent profiles until it settles: a body model without a seed."""
-    profiles = Profiles(_train(spark, data_dir), MEASURES, LABELS)
+    profiles = Profiles(_bodies(spark, data_dir), MEASURES, LABELS)
     return local_frame(spark, profiles.refine(profiles.most_frequent(CLUSTERS)).clusters(), _CLUSTER)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best prototypes for one to twelve clusters with their sizes and costs, to justify the choice of ten."""
-    profiles = Profiles(_train(spark, data_dir), MEASURES, LABELS)
+    profiles = Profiles(_bodies(spark, data_dir), MEASURES, LABELS)
     fits = profiles.fit(range(1, min(_SWEPT_CLUSTERS, profiles.count) + 1))
     rows = [(len(fit.sizes), *cluster) for fit in fits for cluster in fit.clusters()]
     return local_frame(spark, rows, f"k int, {_CLUSTER}")

@@ -30,14 +30,16 @@ def unify_review_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_rental_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dress reviews of the train source that have a height and a size, with sizes scaled to 0..10."""
-    train, _ = cleaning.clean_train(Tables(spark, data_dir).rental_reviews)
+    reviews = Tables(spark, data_dir).rental_reviews
+    train = cleaning.clean(cleaning.measure_rental_reviews(reviews), cleaning.train_size_scale(reviews))
     return train.select(*_IDS, "rating", "fit", "rented_for", *cleaning.BODY_COLUMNS)
 
 
 def clean_shop_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable dress reviews of the test source, in the train source's units and on its size scale."""
     tables = Tables(spark, data_dir)
-    _, test = cleaning.clean_both(tables.rental_reviews, tables.shop_reviews)
+    scale = cleaning.train_size_scale(tables.rental_reviews)
+    test = cleaning.clean(cleaning.measure_shop_reviews(tables.shop_reviews), scale)
     return test.select(*_IDS, "rating", "fit", *cleaning.BODY_COLUMNS).drop("weight_kg")
 
 
@@ -81,5 +83,5 @@ def prepare_train_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: clean the shop reviews, give each a dress of the 60% sample and an occasion, write the test set."""
     tables = Tables(spark, data_dir)
-    _, scale = cleaning.clean_train(tables.rental_reviews)
+    scale = cleaning.train_size_scale(tables.rental_reviews)
     return preparation.prepare_test_set(tables, *new_paths(spark, "test_set"), scale).rows.drop("weight_kg")

@@ -13,6 +13,7 @@ from hemline.functions.csv_records import standard_name
 from hemline.functions.keys import context_from_tag, context_key, standard_code
 from hemline.functions.measurements import ten_point_rating
 from hemline.functions.numeric import decimal_number
+from hemline.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -56,34 +57,38 @@ class Schema:
         """The value of ``column``, given a source column of another name or type."""
         if found_as in self.readers:
             return self.readers[found_as](value.cast("string"))
-        if found_type == column.type:
-            return value
         if (found_type, column.type) == ("string", "double"):
             return decimal_number(value)
         return value.try_cast(column.type)
 
     def conform(self, source: DataFrame) -> DataFrame:
         """Give ``source`` the declared names and types. Absent optional columns are null."""
-        offered: dict[str, tuple[Column, str]] = {}
+        offered: dict[str, tuple[int, str]] = {}
         for place, (name, found_type) in enumerate(source.dtypes):
-            offered.setdefault(standard_name(name), (F.col(f"_{place}"), found_type))
-        if self.row_id:
-            offered.setdefault(self.row_id, (F.monotonically_increasing_id(), "bigint"))
+            offered.setdefault(standard_name(name), (place, found_type))
 
-        values, missing = [], []
+        names = [f"_unused_{place}" for place in range(len(source.columns))]
+        computed, missing = {}, []
         for column in self.fields:
             found_as = next((name for name in column.names if name in offered), None)
             if found_as:
-                values.append(self.read_value(column, found_as, *offered[found_as]).alias(column.name))
+                place, found_type = offered[found_as]
+                names[place] = column.name
+                if found_as in self.readers or found_type != column.type:
+                    computed[column.name] = self.read_value(column, found_as, F.col(column.name), found_type)
+            elif column.name == self.row_id:
+                computed[column.name] = F.monotonically_increasing_id()
             elif column.required:
                 missing.append(" or ".join(column.names))
             else:
-                values.append(F.lit(None).cast(column.type).alias(column.name))
+                computed[column.name] = F.lit(None).cast(column.type)
         if missing:
             raise MissingColumnError(f"{self.name} lacks {', '.join(missing)}; it has {source.columns}")
 
-        rows = source.toDF(*(f"_{place}" for place in range(len(source.columns)))).select(values)
-        return rows.select("*", *(build().alias(name) for name, build in self.derived.items()))
+        rows = source.toDF(*names).withColumns(computed).select([column.name for column in self.fields])
+        rows = rows.withColumns({name: build() for name, build in self.derived.items()})
+        # Generated ids depend on how the files were split, so they are fixed before anything relies on them.
+        return checkpoint(rows) if self.row_id and self.row_id not in offered else rows
 
 
 def _optional(name: str, type: str = "string") -> Field:

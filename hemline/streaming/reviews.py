@@ -20,16 +20,13 @@ from hemline.sources import files
 from hemline.streaming.base import AppendingJob
 
 
-def _stored_or(spark: SparkSession, path: str, fit: Callable[[], object]) -> dict:
+def _stored_or(spark: SparkSession, folder: str, fit: Callable[[], dict]) -> dict:
+    path = files.join(folder, "fitted.json")
     if not files.exists(spark, path):
-        files.write_json(spark, path, asdict(fit()), replace=False)
+        files.write_json(spark, path, fit(), replace=False)
     return files.read_json(spark, path)
 
 
-def _size_scale(spark: SparkSession, folder: str, measured: DataFrame) -> SizeScale:
-    return SizeScale(**_stored_or(spark, files.join(folder, "size_scale.json"), lambda: SizeScale.fit(measured)))
-
-
 class ReviewCleaner(AppendingJob):
     """Stores every review under its ``status``: clean ones with cleaned values, the others with raw ones."""
 
@@ -44,7 +41,7 @@ class ReviewCleaner(AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str, rental_reviews: DataFrame):
         super().__init__(spark, folder)
-        self._scale = _size_scale(spark, folder, cleaning.measure_rental_reviews(rental_reviews))
+        self._scale = SizeScale(**_stored_or(spark, folder, lambda: asdict(cleaning.train_size_scale(rental_reviews))))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_clean = F.col("status") == cleaning.CLEAN
@@ -63,14 +60,15 @@ class ShopperAssigner(AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str, rental_reviews: DataFrame):
         super().__init__(spark, folder)
-        measured = cleaning.measure_rental_reviews(rental_reviews)
-        self._scale = _size_scale(spark, folder, measured)
 
-        def fit() -> ClusterModel:
-            profiles = Profiles(cleaning.clean(measured, self._scale), MEASURES, LABELS)
-            return profiles.model(profiles.refine(profiles.most_frequent(CLUSTERS)).prototypes)
+        def fit() -> dict:
+            bodies, scale = cleaning.train_bodies(rental_reviews)
+            profiles = Profiles(bodies, MEASURES, LABELS)
+            model = profiles.model(profiles.refine(profiles.most_frequent(CLUSTERS)).prototypes)
+            return {"size_scale": asdict(scale), "clusters": asdict(model)}
 
-        self._model = ClusterModel(**_stored_or(spark, files.join(folder, "body_model.json"), fit))
+        fitted = _stored_or(spark, folder, fit)
+        self._scale, self._model = SizeScale(**fitted["size_scale"]), ClusterModel(**fitted["clusters"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._model.assign(cleaning.clean(cleaning.measure_shop_reviews(stream), self._scale))
