@@ -112,8 +112,10 @@ class CellIndex:
     members: list[np.ndarray]
 
     def search(self, batch: pa.RecordBatch, probes: int, k: int) -> pa.RecordBatch:
-        """Rank the products in the cells nearest to each owner's ``history`` of (position, n)."""
+        """Rank the products in the cells nearest to each ``history`` of (position, n) that has a direction."""
         tastes = unit(self._tastes(batch["history"]))
+        has_direction = tastes.any(axis=1)
+        batch, tastes = batch.filter(has_direction), tastes[has_direction]
         probed = nearest_cells(tastes, self.centres, probes)
         scores = np.full((probed.size, k), -2.0)
         positions = np.zeros((probed.size, k), np.int64)
@@ -123,7 +125,7 @@ class CellIndex:
                 best = largest(merit(cosines, members), k)
                 scores[visits, : best.shape[1]] = np.take_along_axis(cosines, best, axis=1)
                 positions[visits, : best.shape[1]] = members[best]
-        scores, positions = scores.reshape(len(batch), -1), positions.reshape(len(batch), -1)
+        scores, positions = (side.reshape(-1, probed.shape[1] * k) for side in (scores, positions))
         order = np.argsort(-merit(scores, positions), axis=1)[:, : min(k, len(self.codes))]
         found = _matches(
             batch["owner"], self.codes, *(np.take_along_axis(side, order, axis=1) for side in (positions, scores))

@@ -7,13 +7,11 @@ other side's rows are copied to each piece. All other keys join as usual.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline import settings
-from hemline.operators.frames import local_frame, measured_bytes
+from hemline.operators.frames import measured_bytes
 from hemline.sources.scratch import checkpoint
 
 # Only the heaviest keys are salted. That bounds their broadcast list, and leaves no other key with more
@@ -22,7 +20,7 @@ _MOST_SALTED_KEYS = 10_000
 _MOST_PIECES = 10_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column | str) -> DataFrame:
     """Left-join a ``lookup`` that has one row per key.
 
     ``spread_by`` must vary among the ``rows`` of one key, as a row id does. Salts are computed from it, so
@@ -30,55 +28,55 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: C
     """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    load = _rows_per_key(rows, keys, "n_left").withColumn("n_right", F.lit(1))
+        return rows.join(F.broadcast(lookup), keys, "left")
+    load = rows.groupBy(keys).agg(F.count("*").alias("_left"), F.lit(1).alias("_right"))
     return _salted_join(rows, lookup, keys, spread_by, load)
 
 
-def attach_all(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+def attach_all(rows: DataFrame, matches: DataFrame, keys: list[str], spread_by: Column | str) -> DataFrame:
     """Like :func:`attach` for a right side whose keys repeat, and may be heavy themselves."""
-    matches = checkpoint(matches.dropna(subset=list(keys)))
+    matches = checkpoint(matches.dropna(subset=keys))
     if _fits_broadcast(matches):
-        return rows.join(F.broadcast(matches), list(keys), "left")
-    load = _rows_per_key(rows, keys, "n_left").join(_rows_per_key(matches, keys, "n_right"), "_key", "left")
-    return _salted_join(rows, matches, keys, spread_by, load.fillna(1, ["n_right"]))
+        return rows.join(F.broadcast(matches), keys, "left")
+    left = rows.groupBy(keys).agg(F.count("*").alias("_left"))
+    right = matches.groupBy(keys).agg(F.count("*").alias("_right"))
+    return _salted_join(rows, matches, keys, spread_by, left.join(right, keys, "left").fillna(1, ["_right"]))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Keys are identified by hash, which has a fixed size and also covers null keys."""
-    return rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias(name))
-
-
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column | str, load: DataFrame
+    left: DataFrame, right: DataFrame, keys: list[str], spread_by: Column | str, load: DataFrame
 ) -> DataFrame:
-    spark = left.sparkSession
-    tasks = F.col("n_left").cast("double") * F.col("n_right") / settings.HOT_KEY_ROWS.of(spark)
-    heavy = (
+    """``load`` has the number of rows, ``_left`` and ``_right``, that each key has on either side."""
+    tasks = F.col("_left").cast("double") * F.col("_right") / settings.HOT_KEY_ROWS.of(left.sparkSession)
+    # Structs are equal even where both hold a null, so a flood of null keys is spread out as well.
+    key = F.struct(*keys)
+    heavy = checkpoint(
         load.where(tasks > 1)
         .orderBy(tasks.desc())
-        .select("_key", F.least(F.ceil(tasks), F.lit(_MOST_PIECES)), F.col("n_left") >= F.col("n_right"))
-        .take(_MOST_SALTED_KEYS)
+        .limit(_MOST_SALTED_KEYS)
+        .select(
+            key.alias("_key"),
+            F.least(F.ceil(tasks), F.lit(_MOST_PIECES)).cast("int").alias("_pieces"),
+            (F.col("_left") < F.col("_right")).alias("_copy_left"),
+        )
     )
-    if not heavy:
-        return left.join(right.hint("merge"), list(keys), "left")
-    plan = F.broadcast(local_frame(spark, heavy, "_key bigint, _pieces int, _deal_left boolean"))
 
-    def salted(side: DataFrame, is_dealt: Column, row_key: Column | str) -> DataFrame:
+    def salted(side: DataFrame, is_copied: Column, row_key: Column | str, *kept: str) -> DataFrame:
         pieces = F.coalesce("_pieces", F.lit(1))
         own_piece = F.array(F.pmod(F.xxhash64(row_key), pieces).cast("int"))
-        salts = F.when(is_dealt, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
-        planned = side.join(plan, F.xxhash64(*keys) == F.col("_key"), "left")
-        return planned.select(*side.columns, F.explode(salts).alias("_salt"))
+        salts = F.when(is_copied, F.sequence(F.lit(0), pieces - 1)).otherwise(own_piece)
+        planned = side.join(F.broadcast(heavy), key == F.col("_key"), "left")
+        return planned.select(*side.columns, *kept, F.explode(salts).alias("_salt"))
 
     # Positions in a checkpoint are stable, so they can tell apart even identical rows of the right side.
     numbered = right.withColumn("_row", F.monotonically_increasing_id())
-    return (
-        salted(left, F.col("_deal_left"), spread_by)
-        .join(salted(numbered, ~F.col("_deal_left"), "_row").hint("merge"), [*keys, "_salt"], "left")
-        .drop("_salt", "_row")
+    copy_left = F.col("_copy_left")
+    joined = salted(left, copy_left, spread_by, "_copy_left").join(
+        salted(numbered, ~copy_left, "_row").hint("merge"), [*keys, "_salt"], "left"
     )
+    # A copied row has matches in some piece; where a copy meets an empty piece, it is not an unmatched row.
+    return joined.where("_row IS NOT NULL OR _copy_left IS NOT TRUE").drop("_salt", "_row", "_copy_left")

@@ -11,6 +11,9 @@ from hemline.operators.list_quality import with_context
 from hemline.operators.ordering import as_code_lists
 from hemline.settings import SEED
 
+# Which holdout row serves as the worked example, counted from 1.
+SHOWN_SHOPPER = 6
+
 
 def _serve(shoppers: DataFrame, by_context: DataFrame) -> DataFrame:
     served = attach(shoppers, by_context, ["context"], spread_by="rental_id")
@@ -36,6 +39,14 @@ def shopper_cards(holdout: DataFrame, rentals: DataFrame, lists: DataFrame, seed
     return cards.fillna(0, ["n_peers"]).withColumn("spot_check", F.col("rental_id") == drawn)
 
 
+def nth_shopper_list(holdout: DataFrame, lists: DataFrame, n: int = SHOWN_SHOPPER) -> DataFrame:
+    """The list of the ``n``-th holdout row by ``rental_id``, or of the first if there are fewer, with its ids."""
+    first_rows = holdout.select("rental_id", "user_id", "context").orderBy("rental_id").limit(n)
+    shopper = F.struct(*first_rows.columns)
+    chosen = first_rows.agg(F.when(F.count("*") == n, F.max(shopper)).otherwise(F.min(shopper)).alias("shopper"))
+    return F.broadcast(chosen.select("shopper.*")).join(lists, "context").select("rental_id", "user_id", *lists.columns)
+
+
 def busiest_context_list(holdout: DataFrame, lists: DataFrame) -> DataFrame:
     """The list of the context with the most holdout rentals, with their number as ``n_holdout``."""
     counts = with_context(holdout).groupBy("context").agg(F.count("*").alias("n_holdout"))

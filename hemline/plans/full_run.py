@@ -43,7 +43,7 @@ def run(
     """
     inputs = Tables(spark, input_folder, encodings)
     stages = _Stages(inputs, output_folder, seed)
-    report = Report()
+    report = Report(stages_run=[])
     predecessor = [seed, *_check_inputs(inputs)]
     for name, stage, outputs in stages.in_order():
         marker_path = files.join(output_folder, "_stages", f"{name}.json")
@@ -53,7 +53,7 @@ def run(
             figures = stage(*paths).report
             marker = {"id": uuid.uuid4().hex, "after": predecessor, "outputs": _describe(spark, paths), "report": figures}
             files.write_json(spark, marker_path, marker)
-            report.setdefault("stages_run", []).append(name)
+            report["stages_run"].append(name)
         report[name], predecessor = marker["report"], marker["id"]
     return JobResult(stages.read("recommendations"), report)
 

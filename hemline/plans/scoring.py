@@ -73,18 +73,10 @@ def evaluate_mean_model(tables: Tables, seed: int = SEED) -> JobResult:
     return JobResult(list_quality.mean_model_summary(means, lists, holdout), report)
 
 
-def evaluate_dress_hybrid(tables: Tables, shown_shopper: int = 6) -> JobResult:
-    """Judge the hybrid's lists of catalog dresses on all holdout rows, and show one shopper's list.
-
-    ``shown_shopper`` counts from 1 in the order of ``rental_id``; a shorter holdout shows its first.
-    """
+def evaluate_dress_hybrid(tables: Tables) -> JobResult:
+    """Judge the hybrid's lists of catalog dresses on all holdout rows, and show one shopper's list."""
     report = Report()
     holdout, articles = tables.holdout_rentals, tables.articles
     lists = checkpoint(ScoredHistory(tables).dress_lists(articles))
-
-    first_rows = holdout.select("rental_id", "user_id", "context").orderBy("rental_id").take(shown_shopper)
-    if first_rows:
-        shopper = report.add("shopper", first_rows[-1 if len(first_rows) == shown_shopper else 0].asDict())
-        listed = lists.where(F.col("context") == F.lit(shopper["context"]))
-        report.add_rows("shopper_list", hybrid.for_display(listed, articles), "rank")
+    report.add_rows("shopper_list", shoppers.nth_shopper_list(holdout, hybrid.for_display(lists, articles)), "rank")
     return JobResult(list_quality.rank_metrics(lists, holdout), report)

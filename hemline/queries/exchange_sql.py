@@ -1,5 +1,6 @@
 """The results of :mod:`hemline.queries.exchange` in DuckDB SQL."""
 
+from hemline.queries.ratings_sql import PAIR_MEANS
 from hemline.queries.shared_sql import clipped, code, number
 
 # Split at quotes, a record's odd pieces lie outside quotes. Only their commas separate fields, and an empty
@@ -74,3 +75,11 @@ REVIEWS_AFTER_CSV = f"""
     SELECT review_id, user_id, item_id, rating, {", ".join(f"nullif({name}, '') AS {name}" for name in _TEXTS)},
         reviewed_at
     FROM rental_reviews"""
+
+MATRIX_ROWS = f"""
+    WITH means AS ({PAIR_MEANS}),
+    sheets AS (
+        SELECT *, (count(*) OVER (PARTITION BY sheet))::INT AS n_products
+        FROM (SELECT product_code, ((row_number() OVER (ORDER BY product_code) - 1) // 16383)::INT AS sheet
+              FROM means GROUP BY product_code))
+    SELECT sheet, context, n_products, count(*)::INT AS n_filled FROM means JOIN sheets USING (product_code) GROUP BY ALL"""

@@ -56,6 +56,14 @@ def boosted_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return BoostedRanker(training, BASIC).validation().union(BoostedRanker(training, EXTENDED).validation())
 
 
+def boosted_rank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall, reciprocal rank and hit rate of both boosted models, to see whether five more features pay off."""
+    tables = Tables(spark, data_dir)
+    training = rankers.extended_training_set(tables)
+    basic, extended = (BoostedRanker(training, spec).rank_metrics(tables.holdout_rentals) for spec in (BASIC, EXTENDED))
+    return basic.union(extended)
+
+
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the nine-feature model relies on each feature."""
     return _extended_ranker(Tables(spark, data_dir)).importances()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.operators import catalog, collaborative, hybrid, shoppers
+from hemline.operators import catalog, collaborative, encoding, hybrid, shoppers
 from hemline.plans import full_run
 from hemline.plans.scoring import ScoredHistory
-from hemline.sources.scratch import new_paths
+from hemline.sources.scratch import checkpoint, new_paths
 from hemline.sources.tables import Tables
 
 
@@ -32,6 +32,20 @@ def hybrid_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid.for_display(ScoredHistory(tables).hybrid_lists(), tables.articles)
 
 
+def hybrid_top_ten_from_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hybrid lists with style vectors encoded from the catalog texts, for when none are delivered."""
+    tables = Tables(spark, data_dir)
+    vectors = checkpoint(encoding.embed(catalog.style_texts(tables.articles, tables.rentals)).drop("style_text"))
+    return hybrid.for_display(ScoredHistory(tables.using(product_vectors=vectors)).hybrid_lists(), tables.articles)
+
+
+def example_shopper_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten dresses of the sixth holdout shopper with names and score components, to explain a list."""
+    tables = Tables(spark, data_dir)
+    lists = hybrid.for_display(ScoredHistory(tables).dress_lists(tables.articles), tables.articles)
+    return shoppers.nth_shopper_list(tables.holdout_rentals, lists)
+
+
 def dress_lists_for_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every holdout shopper, the ten best catalog dresses among those that their context has rated."""
     tables = Tables(spark, data_dir)

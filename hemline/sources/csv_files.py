@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hemline.functions.csv_records import split_record
 from hemline.functions.text import empty_to_null
+from hemline.operators.ordering import with_running_total
+
+LATIN1 = "ISO-8859-1"
 
 _DIALECT = {
     "header": True,
@@ -36,7 +41,41 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``place`` in its ``file``. Latin-1 maps each byte to a character, so none is lost."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.decode(F.col("value").cast("binary"), LATIN1).alias("text"),
+    )
+
+
+def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The folder's files, grouped so that each group can be given to :func:`read_csv`."""
+    headers = _physical_lines(spark, folder).groupBy("file").agg(F.min_by("text", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return sorted(sorted(map(unquote, group.files)) for group in groups) if len(groups) > 1 else [[folder]]
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Cut files into unparsed records: ``file_name``, ``line_no`` from 1, and ``line_bytes``.
+
+    Spark reads a file with quoted line breaks in a single task. Here it is split like any text file, and a
+    line is known to continue a record if an odd number of quotes precedes it. In a file whose quotes do not
+    pair up, every line is a record.
+    """
+    lines = _physical_lines(spark, path)
+    quoted = with_running_total(lines, ["place"], F.regexp_count("text", F.lit('"')), ["file"])
+    starts = quoted.select(*lines.columns, F.expr("int(preceding % 2 = 0 OR total % 2 = 1) AS starts"))
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
+    return (
+        with_running_total(starts, ["place"], F.col("starts"), ["file"])
+        .groupBy(F.col("file").alias("file_name"), F.expr("preceding + starts AS line_no"))
+        .agg(F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes"))
+    )
+
+
+def read_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Read files that share one header as text columns.
 
     Empty fields are null, short lines are padded with nulls and lines with too many fields are skipped.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hemline.functions.csv_records import header_names, split_record, unquote
 from hemline.functions.numeric import total
 from hemline.operators.joins import attach
+from hemline.sources.csv_files import LATIN1
 from hemline.sources.schemas import CATALOG_EXPORT, Field, Schema
 
 
@@ -33,11 +34,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(_is_header()).select("file_name", header_names("line_text").alias("names"))
 
 
-def decode_lines(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Turn ``line_bytes`` into ``line_text``."""
-    return lines.select("file_name", "line_no", F.decode("line_bytes", encoding).alias("line_text"))
-
-
 def load_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """The data lines in the declared columns, without empty or overlong lines and without refused files."""
 
@@ -104,7 +100,7 @@ def audit_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 def first_product_names(catalog_lines: DataFrame) -> DataFrame:
     """Each product of Latin-1 catalog files, with the name on its first line and its number of lines."""
     return (
-        load_lines(decode_lines(catalog_lines), CATALOG_EXPORT)
+        load_lines(catalog_lines.withColumn("line_text", F.decode("line_bytes", LATIN1)), CATALOG_EXPORT)
         .where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(F.min_by("prod_name", F.struct("file_name", "line_no")).alias("prod_name"), F.count("*").alias("n_lines"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,16 @@ class Schema:
             return decimal_number(value)
         return value.try_cast(column.type)
 
-    def conform(self, source: DataFrame) -> DataFrame:
-        """Give ``source`` the declared names and types. Absent optional columns are null."""
+    def conform(self, *sources: DataFrame) -> DataFrame:
+        """Give the sources the declared names and types, and stack them. Absent optional columns are null."""
+        rows = reduce(lambda some, more: some.union(more), map(self._select_fields, sources))
+        rows = rows.withColumns({name: build() for name, build in self.derived.items()})
+        if self.row_id and any(self.row_id not in map(standard_name, source.columns) for source in sources):
+            # These ids depend on how the files were split, so they are fixed before anything relies on them.
+            return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()))
+        return rows
+
+    def _select_fields(self, source: DataFrame) -> DataFrame:
         offered: dict[str, tuple[int, str]] = {}
         for place, (name, found_type) in enumerate(source.dtypes):
             offered.setdefault(standard_name(name), (place, found_type))
@@ -76,19 +85,13 @@ class Schema:
                 names[place] = column.name
                 if found_as in self.readers or found_type != column.type:
                     computed[column.name] = self.read_value(column, found_as, F.col(column.name), found_type)
-            elif column.name == self.row_id:
-                computed[column.name] = F.monotonically_increasing_id()
-            elif column.required:
+            elif column.required and column.name != self.row_id:
                 missing.append(" or ".join(column.names))
             else:
                 computed[column.name] = F.lit(None).cast(column.type)
         if missing:
             raise MissingColumnError(f"{self.name} lacks {', '.join(missing)}; it has {source.columns}")
-
-        rows = source.toDF(*names).withColumns(computed).select([column.name for column in self.fields])
-        rows = rows.withColumns({name: build() for name, build in self.derived.items()})
-        # Generated ids depend on how the files were split, so they are fixed before anything relies on them.
-        return checkpoint(rows) if self.row_id and self.row_id not in offered else rows
+        return source.toDF(*names).withColumns(computed).select([column.name for column in self.fields])
 
 
 def _optional(name: str, type: str = "string") -> Field:
@@ -201,7 +204,12 @@ HOLDOUT_RENTALS = replace(
     RENTALS, name="holdout_rentals", fields=(*RENTALS.fields, _optional("context_tag"))
 ).requiring("user_id", "product_code", "body_group", "rented_for", "rating")
 
-REVIEW_LINES = Schema("review_lines", (Field("file_name"), Field("line_no", "bigint"), Field("line_text")))
+# CSV files with differing headers, one row per unparsed record.
+REVIEW_LINES = Schema(
+    "review_lines",
+    (Field("file_name"), Field("line_no", "bigint"), Field("line_text", aliases=("line_bytes",))),
+    readers={"line_bytes": F.make_valid_utf8},
+)
 
 CATALOG_LINES = Schema(
     "catalog_lines", (Field("file_name"), Field("line_no", "bigint"), Field("line_bytes", "binary"))

@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.errors import MissingSourceError
 from hemline.sources import files, schemas
-from hemline.sources.csv_files import is_csv_path, read_csv
+from hemline.sources.csv_files import files_by_header, is_csv_path, read_csv, read_csv_records
 from hemline.sources.schemas import Schema
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, encoding: str = "UTF-8") -> DataFrame:
-    """Read a Parquet or CSV file, or a folder of them, into a declared schema."""
+    """Read a Parquet or CSV file, or a folder of them, into a declared schema.
+
+    Each CSV file is read by its own header. For the tables of unparsed lines, CSV files are cut into records.
+    """
     if not files.exists(spark, path):
         raise MissingSourceError(f"{schema.name} not found at {path}")
-    is_csv = is_csv_path(path) or files.names_in(spark, path, "*.{csv,csv.*}")
-    return schema.conform(read_csv(spark, path, encoding) if is_csv else spark.read.parquet(path))
+    if not (is_csv_path(path) or files.names_in(spark, path, "*.{csv,csv.*}")):
+        return schema.conform(spark.read.parquet(path))
+    if schema in (schemas.REVIEW_LINES, schemas.CATALOG_LINES):
+        return schema.conform(read_csv_records(spark, path))
+    groups = files_by_header(spark, path) if files.is_folder(spark, path) else [path]
+    return schema.conform(*(read_csv(spark, group, encoding) for group in groups))
 
 
 def _table(schema: Schema) -> cached_property:

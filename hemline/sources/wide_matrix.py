@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.errors import MissingColumnError
-from hemline.functions.csv_records import quote, standard_name
-from hemline.functions.keys import PAIR, context_key
+from hemline.functions.csv_records import quote, split_record, standard_name, unquote
+from hemline.functions.keys import PAIR, context_key, standard_code
+from hemline.functions.numeric import decimal_number
 from hemline.operators.ordering import with_running_total
-from hemline.sources.csv_files import read_csv
+from hemline.sources.csv_files import read_csv, read_csv_records
 from hemline.sources.schemas import Field, Schema
 from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import replacing_writer
@@ -46,7 +47,7 @@ def write_product_matrix(means: DataFrame, path: str, products_per_sheet: int =
     cells = means.join(columns, "product_code").withColumn("text", F.col("mean_rating").cast("string"))
     titles = columns.withColumn("text", quote(F.col("product_code")))
 
-    def after_gap(cell, number):
+    def after_gap(cell: Column, number: Column) -> Column:
         gap = cell["column"] - F.coalesce(F.get("cells", number - 1)["column"], F.lit(0))
         return F.concat(F.repeat(F.lit(","), gap), cell["text"])
 
@@ -68,6 +69,21 @@ def write_product_matrix(means: DataFrame, path: str, products_per_sheet: int =
     )
 
 
+def read_product_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Read a matrix file, or a folder of sheets, with contexts in the first column, into the long model."""
+    records = checkpoint(read_csv_records(spark, path))
+    fields = records.select("file_name", "line_no", split_record(F.col("line_bytes").cast("string")).alias("fields"))
+    cells = (
+        fields.withColumn("context", unquote(F.get("fields", 0)))
+        .select("file_name", "line_no", "context", F.posexplode("fields").alias("column", "cell"))
+        .where("column > 0 AND cell <> ''")
+    )
+    place, value = ["file_name", "column"], unquote(F.col("cell"))
+    titles = cells.where("line_no = 1").select(*place, standard_code(value).alias("product_code"))
+    means = cells.where("line_no > 1").select(*place, "context", decimal_number(value).alias("mean_rating"))
+    return means.join(titles, place).select(*PAIR, "mean_rating").dropna()
+
+
 def read_group_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV matrix with a column ``c<group>`` per body group into the long model."""
     wide = read_csv(spark, path)

@@ -1,0 +1,88 @@
+"""The building blocks that keep work balanced give the results of their plain counterparts."""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from hemline.errors import UnusableInputError
+from hemline.operators.frames import collect_settings, local_frame, measured_bytes
+from hemline.operators.joins import attach, attach_all
+from hemline.operators.ordering import best_products, with_running_total
+from tests.compare import assert_same
+
+
+def plan_of(rows, capsys) -> str:
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def largest_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows have key 0, and a third have none."""
+    return spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 400 END AS key")
+
+
+def test_attach_equals_a_left_join(spark, skewed, either_size):
+    lookup = spark.range(300).selectExpr("id AS key", "id * 2 AS value")
+    assert_same(attach(skewed, lookup, ["key"], "id"), skewed.join(lookup, "key", "left"))
+
+
+def test_attach_all_equals_a_left_join_when_either_side_is_heavy(spark, skewed, either_size):
+    listed = [(0, 1), (0, 2), (None, 3), *[(7, 4)] * 500, *[(10, 5)] * 9, (999, 6)]
+    matches = local_frame(spark, listed, "key bigint, value bigint")
+    assert_same(attach_all(skewed, matches, ["key"], "id"), skewed.join(matches, "key", "left"))
+
+
+def test_copies_that_meet_an_empty_piece_are_not_unmatched_rows(spark, as_if_huge):
+    left = spark.range(50).withColumn("key", F.lit(1))
+    right = spark.range(60).selectExpr("1 AS key", "id AS value")
+    assert attach_all(left, right, ["key"], "id").count() == 50 * 60
+
+
+def test_heavy_and_null_keys_are_spread_over_tasks(spark, skewed, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    lookup = spark.range(300).selectExpr("id AS key", "id * 2 AS value")
+    assert largest_share(skewed.join(lookup, "key", "left")) > 0.33
+    assert largest_share(attach(skewed, lookup, ["key"], "id")) < 0.15
+
+
+def test_broadcast_follows_the_measured_size(spark, skewed, configure, capsys):
+    lookup = spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS value")
+    assert 10_000 < measured_bytes(lookup) < 11_000
+    assert "SortMergeJoin" not in plan_of(attach(skewed, lookup, ["key"], "id"), capsys)
+    configure({"spark.hemline.broadcastBytes": 10_000})
+    assert "SortMergeJoin" in plan_of(attach(skewed, lookup, ["key"], "id"), capsys)
+
+
+def test_top_products_are_cut_before_the_shuffle_and_ignore_noise(spark, capsys):
+    listed = [("c", "b", 0.1 + 0.2), ("c", "a", 0.3), ("c", "z", 0.300001), ("c", "y", 0.0)]
+    scores = local_frame(spark, listed, "context string, product_code string, score double")
+    best = best_products(scores, "score", 3)
+    assert "Partial" in plan_of(best, capsys)
+    assert [row.product_code for row in best.orderBy("rank").collect()] == ["z", "a", "b"]
+
+
+def test_running_total_numbers_rows_across_partitions(spark, either_size):
+    numbered = with_running_total(spark.range(1000), [F.desc("id")]).collect()
+    assert sorted(numbered) == [(number, 999 - number, 1000) for number in range(1000)]
+
+
+def test_running_total_weighs_within_groups(spark, either_size):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS side", "id % 7 AS weight")
+    found = with_running_total(rows, ["id"], F.col("weight"), ["side"]).orderBy("id").collect()
+    for side in (found[0::2], found[1::2]):
+        sums = list(accumulate((row.weight for row in side), initial=0))
+        assert [(row.preceding, row.total) for row in side] == [(before, sums[-1]) for before in sums[:-1]]
+
+
+def test_an_overlong_list_of_settings_is_refused_not_cut(spark):
+    with pytest.raises(UnusableInputError, match="at most 3 occasions"):
+        collect_settings(spark.range(4), "occasions", 3)
