@@ -110,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hemline").setLevel(logging.INFO)
     try:
-        _execute(build_session(), options).show(truncate=40)
+        _execute(SparkSession.getActiveSession() or build_session(), options).show(truncate=40)
     except HemlineError as error:
         print(f"hemline: {error}", file=sys.stderr)
         return 1

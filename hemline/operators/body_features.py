@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions.measurements import UNKNOWN, band_number
 from hemline.functions.numeric import total
-from hemline.operators.frames import local_frame
-from hemline.operators.ordering import top_per_group, with_running_total
+from hemline.scaling.frames import local_frame
+from hemline.scaling.ordering import top_per_group, with_running_total
 
 MEASURES = ["height_cm", "size_scaled"]
 LABELS = ["bra_size", "cup_size"]
@@ -94,7 +94,7 @@ def impute_labels(rows: DataFrame, bodies: DataFrame) -> DataFrame:
     return rows
 
 
-def estimate_quartiles(rows: DataFrame, by: str, features: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+def estimate_quartiles(rows: DataFrame, by: str, features: Sequence[str], rank_error: float = 0.0001) -> DataFrame:
     """Quartiles of each feature within each value of ``by``, from mergeable sketches of a fixed size."""
     percents = [25, 50, 75]
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], int(1 / rank_error))

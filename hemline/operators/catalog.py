@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hemline.errors import UnusableInputError
 from hemline.functions.text import empty_to_null, trim
+from hemline.scaling.scratch import checkpoint
 from hemline.sources.schemas import ARTICLE_TEXTS
-from hemline.sources.scratch import checkpoint
 
 # Stand-ins for a missing name and a missing description.
 NO_NAME = "no name"

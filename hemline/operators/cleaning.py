@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions import measurements as M
 from hemline.functions.numeric import clip
-from hemline.operators.frames import aggregate_to_rows
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.frames import aggregate_to_rows
+from hemline.scaling.scratch import checkpoint
 
 BODY_COLUMNS = ["height_cm", "weight_kg", "bra_size", "cup_size", "size_scaled"]
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.functions.measurements import fit_value
 from hemline.functions.numeric import sort_key
-from hemline.operators.ordering import best_products, top_per_group
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.ordering import best_products, top_per_group
+from hemline.scaling.scratch import checkpoint
 
 # The overall mean counts as this many users in a smoothed score.
 SMOOTHING_STRENGTH = 5

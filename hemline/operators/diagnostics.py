@@ -10,8 +10,8 @@ from hemline.functions.numeric import percent, total
 from hemline.operators.catalog import product_names
 from hemline.operators.cleaning import stack
 from hemline.operators.collaborative import has_pair, rated_pairs
-from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.list_quality import with_context
+from hemline.scaling.frames import aggregate_to_rows
 
 
 def group_sizes(rentals: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -112,14 +112,14 @@ def estimate_match_counts(rentals: DataFrame, holdout: DataFrame, sketch_bits: i
         "context": F.when(F.col("context").isNotNull(), F.xxhash64("context")),
         "pair": F.when(has_pair(), F.xxhash64(*PAIR)),
     }
-    entries = [
-        F.struct(F.lit(name).alias("entity"), F.count(name).alias("n"), F.hll_sketch_agg(name, sketch_bits).alias("sketch"))
-        for name in hashes
-    ]
+
+    def entry(name: str) -> Column:
+        sketch = F.hll_sketch_agg(name, sketch_bits)
+        return F.struct(F.lit(name).alias("entity"), F.count(name).alias("n"), sketch.alias("sketch"))
 
     def sketched(rows: DataFrame) -> DataFrame:
         hashed = rows.select(*(value.alias(name) for name, value in hashes.items()))
-        return aggregate_to_rows(hashed, entries)
+        return aggregate_to_rows(hashed, map(entry, hashes))
 
     def per_split(value: Column, suffix: str) -> list[Column]:
         return [F.max(F.when(F.col("split") == name, value)).alias(f"{name}_{suffix}") for name in ("train", "test")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
 from hemline.operators import catalog
-from hemline.operators.ordering import best_products
+from hemline.scaling.ordering import best_products
 
 LIST_LENGTH = 10
 

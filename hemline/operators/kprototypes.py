@@ -25,8 +25,8 @@ from hemline.functions.draws import uniform
 from hemline.functions.numeric import sort_key
 from hemline.kernels import prototypes as kernel
 from hemline.kernels.prototypes import DISTANCE_DECIMALS, MISMATCH_COST, ProfileBatch, Prototypes
-from hemline.operators.ordering import top_per_group
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.ordering import top_per_group
+from hemline.scaling.scratch import checkpoint
 
 CLUSTERS = 10
 MAX_ITERATIONS = 100

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hemline.errors import UnusableInputError
 from hemline.functions.numeric import sort_key
 from hemline.operators.catalog import product_texts
-from hemline.operators.frames import collect_settings, local_frame, spread
 from hemline.operators.tfidf import Corpus, stop_list
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.frames import collect_settings, local_frame, spread
+from hemline.scaling.scratch import checkpoint
 
 PLACES = (1, 2, 3)
 _MOST_OCCASIONS = 1000

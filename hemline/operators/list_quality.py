@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
 from hemline.operators.collaborative import MEAN_LIST_LENGTH, has_pair
-from hemline.operators.frames import aggregate_to_rows
 from hemline.operators.hybrid import LIST_LENGTH
-from hemline.operators.joins import attach
 from hemline.operators.rating_errors import error_measures, rating_moments
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.frames import aggregate_to_rows
+from hemline.scaling.joins import attach
+from hemline.scaling.scratch import checkpoint
 
 # A holdout rating from which a product counts as liked.
 RELEVANT_RATING = 8.0
@@ -76,26 +76,29 @@ def variant_rank_metrics(lists: DataFrame, holdout: DataFrame, variants: DataFra
 def compare_lists(holdout: DataFrame, **lists: DataFrame) -> DataFrame:
     """Judge two named sets of lists, the incumbent first: one row per metric, with a common verdict."""
     incumbent, challenger = lists
-    measured = [context_rank_metrics(ranked, holdout).withColumn("model", F.lit(name)) for name, ranked in lists.items()]
-    metrics = measured[0].drop("model", "n_evaluated", "n_hits").columns
+    first, second = (context_rank_metrics(lists[name], holdout).withColumn("model", F.lit(name)) for name in lists)
+    metrics = first.drop("model", "n_evaluated", "n_hits").columns
 
     def value(model: str, metric: str) -> Column:
         return F.max(F.when(F.col("model") == model, F.col(metric)))
 
-    gains = {name: percent(value(challenger, name) - value(incumbent, name), value(incumbent, name)) for name in metrics}
-    lead = sum(gains.values()) / len(gains)
+    def gain(metric: str) -> Column:
+        before = value(incumbent, metric)
+        return percent(value(challenger, metric) - before, before)
+
+    lead = sum(map(gain, metrics)) / len(metrics)
     verdict = F.when(lead > WINNING_MARGIN, challenger).when(lead < -WINNING_MARGIN, incumbent).otherwise("similar")
     rows = [
         F.struct(
             F.lit(metric).alias("metric"),
             F.max("n_evaluated").alias("n_evaluated"),
             *(value(model, metric).alias(model) for model in lists),
-            gain.alias("improvement_pct"),
+            gain(metric).alias("improvement_pct"),
             verdict.alias("verdict"),
         )
-        for metric, gain in gains.items()
+        for metric in metrics
     ]
-    return aggregate_to_rows(measured[0].union(measured[1]), rows)
+    return aggregate_to_rows(first.union(second), rows)
 
 
 def precision_recall(lists: DataFrame, holdout: DataFrame, k: int = MEAN_LIST_LENGTH) -> DataFrame:

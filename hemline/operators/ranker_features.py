@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
 from hemline.operators.collaborative import RentalHistory, rated_pairs
-from hemline.operators.frames import aggregate_to_rows
-from hemline.operators.joins import attach
+from hemline.scaling.frames import aggregate_to_rows
+from hemline.scaling.joins import attach
 
 BASIC_FEATURES = ("cf_rating_score", "cf_fit_score", "n_users", "style_score")
 EXTENDED_FEATURES = (

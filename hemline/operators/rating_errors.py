@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
 from hemline.operators.collaborative import RentalHistory, rated_pairs, smooth
-from hemline.operators.frames import aggregate_to_rows
-from hemline.operators.joins import attach
+from hemline.scaling.frames import aggregate_to_rows
+from hemline.scaling.joins import attach
 
 SWEPT_STRENGTHS = (1, 2, 5, 10, 20, 50)
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from hemline.functions.draws import in_validation_fifth
 from hemline.functions.numeric import clip
 from hemline.functions.text import has_text, ngrams, words
-from hemline.operators.frames import local_frame, spread
+from hemline.scaling.frames import local_frame, spread
+from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
-from hemline.sources.scratch import checkpoint
 
 PROBABILITIES = ["p_negative", "p_neutral", "p_positive"]
 

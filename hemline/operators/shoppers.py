@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.draws import random_order
-from hemline.operators.joins import attach
 from hemline.operators.list_quality import with_context
-from hemline.operators.ordering import as_code_lists
+from hemline.scaling.joins import attach
+from hemline.scaling.ordering import as_code_lists
 from hemline.settings import SEED
 
 # Which holdout row serves as the worked example, counted from 1.

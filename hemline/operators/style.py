@@ -19,9 +19,10 @@ from hemline import settings
 from hemline.functions.keys import PAIR
 from hemline.kernels import vectors as kernel
 from hemline.operators.collaborative import RentalHistory, has_pair
-from hemline.operators.joins import attach
+from hemline.operators.encoding import DIMENSIONS
 from hemline.operators.similarity import all_cosines, closest_products
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.joins import attach
+from hemline.scaling.scratch import checkpoint
 
 
 def joined_tastes(shares: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -86,9 +87,10 @@ def _joined_scores(pairs: DataFrame, tastes: DataFrame, vectors: DataFrame) -> D
     def dot(one: str, other: str) -> Column:
         return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
 
-    tastes = tastes.select(F.col("owner").alias("context"), "taste", F.sqrt(dot("taste", "taste")).alias("_a"))
-    vectors = vectors.withColumn("_b", F.sqrt(dot("embedding", "embedding")))
-    cosine = F.coalesce(F.try_divide(dot("taste", "embedding"), F.col("_a") * F.col("_b")), F.lit(0.0))
+    tastes = tastes.select(F.col("owner").alias("context"), "taste")
+    tastes = tastes.withColumn("_taste_length", F.sqrt(dot("taste", "taste")))
+    vectors = vectors.withColumn("_length", F.sqrt(dot("embedding", "embedding")))
+    cosine = F.coalesce(F.try_divide(dot("taste", "embedding"), F.col("_taste_length") * F.col("_length")), F.lit(0.0))
     joined = attach(pairs.join(vectors, "product_code", "left"), tastes, ["context"], spread_by="product_code")
     return joined.select(*pairs.columns, cosine.alias("style_score"))
 
@@ -121,19 +123,21 @@ class ContextStyles:
     """
 
     def __init__(self, rentals: DataFrame, holdout: DataFrame, vectors: DataFrame):
-        keys = ["body_group", *PAIR]
-        counts = checkpoint(rentals.groupBy(keys).agg(F.count("*").alias("n")))
+        counts = checkpoint(rentals.groupBy("body_group", *PAIR).agg(F.count("*").alias("n")))
         self._vectors = vectors
         self._rented = counts.select("product_code").distinct()
 
         # A body group owns a taste under its bare number, which no context can be spelled like.
-        owners = {"context": F.col("context"), "group": F.col("body_group").cast("string")}
-        shares = counts.select(F.explode(F.array(*owners.values())).alias("owner"), "product_code", "n").dropna()
-        contexts = counts.select(keys[:2]).union(holdout.select(keys[:2])).dropna().distinct()
-        options = F.array(*(F.struct(F.lit(name).alias("basis"), owner.alias("owner")) for name, owner in owners.items()))
+        group = F.col("body_group").cast("string")
+        owners = F.explode(F.create_map(F.lit("context"), "context", F.lit("group"), group)).alias("basis", "owner")
+        shares = counts.select(owners, "product_code", "n").dropna()
+        contexts = counts.select("body_group", "context").union(holdout.select("body_group", "context"))
+        # Null for an owner without a taste, which is then passed over; a context's own beats its group's.
         preference = F.when(F.col("taste").isNotNull(), F.col("basis") == "context")
         self._styles = checkpoint(
-            contexts.select("context", F.inline(options))
+            contexts.dropna()
+            .distinct()
+            .select("context", owners)
             .join(tastes_of(shares, vectors), "owner", "left")
             .groupBy("context")
             .agg(F.max_by(F.struct("basis", "n", "taste"), preference).alias("chosen"))
@@ -141,12 +145,12 @@ class ContextStyles:
             .fillna({"basis": "none", "n": 0})
         )
 
-    def vectors(self, dimensions: int) -> DataFrame:
+    def vectors(self, dimensions: int = DIMENSIONS) -> DataFrame:
         """``basis``, ``n_rentals`` and ``style_vector`` per context; zeros where there is no basis."""
         taste = F.coalesce("taste", F.array_repeat(F.lit(0.0), dimensions))
         return self._styles.select("context", "basis", F.col("n").alias("n_rentals"), taste.alias("style_vector"))
 
-    def score_rented(self, dimensions: int) -> DataFrame:
+    def score_rented(self, dimensions: int = DIMENSIONS) -> DataFrame:
         """The ``style_score`` of every rented product that has a vector, for every context."""
         tastes = self.vectors(dimensions).select(F.col("context").alias("owner"), F.col("style_vector").alias("taste"))
         rented = self._vectors.join(self._rented, "product_code", "semi")

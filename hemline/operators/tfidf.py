@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.text import ngrams, without, words
-from hemline.operators.frames import collect_settings
-from hemline.operators.joins import attach
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.frames import collect_settings
+from hemline.scaling.joins import attach
+from hemline.scaling.scratch import checkpoint
 
 # A term in a larger share of the documents than this tells nothing about any of them.
 MAX_DOCUMENT_SHARE = 0.98

@@ -19,9 +19,9 @@ from hemline.operators.cleaning import stack
 from hemline.operators.collaborative import pair_means
 from hemline.operators.kprototypes import CLUSTERS, Profiles
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
 from hemline.sources.schemas import TEST_SET, TRAIN_SET
-from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import write_and_keep, write_table
 from hemline.sources.tables import Tables
 

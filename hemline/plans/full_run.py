@@ -50,8 +50,8 @@ def run(
         marker = files.read_json(spark, marker_path) if files.exists(spark, marker_path) else {}
         paths = [stages.path(output) for output in outputs]
         if marker.get("after") != predecessor or marker.get("outputs") != _describe(spark, paths):
-            figures = stage(*paths).report
-            marker = {"id": uuid.uuid4().hex, "after": predecessor, "outputs": _describe(spark, paths), "report": figures}
+            marker = {"id": uuid.uuid4().hex, "after": predecessor, "report": stage(*paths).report}
+            marker["outputs"] = _describe(spark, paths)
             files.write_json(spark, marker_path, marker)
             report["stages_run"].append(name)
         report[name], predecessor = marker["report"], marker["id"]
@@ -104,8 +104,9 @@ class _Stages:
         return texts.fill_missing_ratings(self._tables, output)
 
     def _prepare_train(self, output: str, size_scale: str) -> JobResult:
-        filled = self._tables.using(rental_reviews=self.read("filled_reviews").withColumn("rating", F.col("rating_filled")))
-        return preparation.prepare_train_set(filled, output, size_scale, seed=self._seed)
+        filled = self.read("filled_reviews").withColumn("rating", F.col("rating_filled"))
+        tables = self._tables.using(rental_reviews=filled)
+        return preparation.prepare_train_set(tables, output, size_scale, seed=self._seed)
 
     def _prepare_test(self, output: str) -> JobResult:
         scale = preparation.load_size_scale(self._tables.spark, self.path("size_scale.json"))
@@ -119,7 +120,8 @@ class _Stages:
 
     def _recommend(self, output: str) -> JobResult:
         tables, report = self._clustered(), Report()
-        lists = write_and_keep(hybrid.for_display(scoring.ScoredHistory(tables).hybrid_lists(), tables.articles), output)
+        ranked = scoring.ScoredHistory(tables).hybrid_lists()
+        lists = write_and_keep(hybrid.for_display(ranked, tables.articles), output)
         report.add_row("test_set", list_quality.context_rank_metrics(lists, tables.holdout_rentals))
         return JobResult(lists, report)
 

@@ -9,9 +9,9 @@ from hemline.operators import catalog, collaborative, cross_validation, hybrid,
 from hemline.operators.collaborative import RentalHistory, has_pair
 from hemline.operators.style import with_style_score
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
 from hemline.sources.schemas import ARTICLES, RENTALS, SMOOTHED_SCORES
-from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import write_and_keep
 from hemline.sources.tables import Tables
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from hemline.operators import catalog, labelling, phrases, sentiment
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.scratch import checkpoint
 from hemline.sources.schemas import ARTICLES, RENTAL_REVIEWS
-from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import write_and_keep, write_csv
 from hemline.sources.tables import Tables
 
@@ -18,8 +18,10 @@ def label_catalog(tables: Tables, source: str, labels_path: str, counts_path: st
     ``tables`` supplies the occasions and stop words. Text columns that the catalog lacks are done without.
     """
     report = Report()
-    texts = checkpoint(catalog.product_texts(tables.using(articles=source).read(ARTICLES.requiring("product_code"))))
-    labels = checkpoint(texts.join(labelling.label_products(texts, tables.occasions, tables.stop_words), "product_code"))
+    articles = tables.using(articles=source).read(ARTICLES.requiring("product_code"))
+    texts = checkpoint(catalog.product_texts(articles))
+    labels = labelling.label_products(texts, tables.occasions, tables.stop_words)
+    labels = checkpoint(texts.join(labels, "product_code"))
     counts = checkpoint(labelling.presence_counts(labels, tables.occasions))
     write_csv(labels, labels_path)
     write_csv(counts.orderBy("occasion"), counts_path)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hemline.operators import body_features, cleaning
 from hemline.operators.body_features import LABELS, MEASURES, MEASURES_AND_BAND, with_band
-from hemline.operators.frames import local_frame
 from hemline.operators.kprototypes import CLUSTERS, Profiles
 from hemline.plans import clustering, preparation
-from hemline.sources.scratch import new_paths
+from hemline.scaling.frames import local_frame
+from hemline.scaling.scratch import new_paths
 from hemline.sources.tables import Tables
 
 _SWEPT_CLUSTERS = 12

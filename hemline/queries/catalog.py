@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hemline.operators import catalog, labelling
 from hemline.plans import preparation, texts
+from hemline.scaling.scratch import new_paths
 from hemline.sources.schemas import ARTICLES
-from hemline.sources.scratch import new_paths
 from hemline.sources.tables import Tables
 
 

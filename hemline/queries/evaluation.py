@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import collaborative, cross_validation, hybrid, list_quality, rating_errors
 from hemline.operators.collaborative import RentalHistory
-from hemline.operators.frames import local_frame
 from hemline.plans import scoring
 from hemline.plans.scoring import ScoredHistory
+from hemline.scaling.frames import local_frame
 from hemline.sources.tables import Tables
 
 

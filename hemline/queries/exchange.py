@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.plans import exchange
+from hemline.scaling.scratch import new_paths
 from hemline.sources import exports
 from hemline.sources.schemas import REVIEW_EXPORT
-from hemline.sources.scratch import new_paths
 from hemline.sources.tables import Tables
 
 

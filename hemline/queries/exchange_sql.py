@@ -82,4 +82,5 @@ MATRIX_ROWS = f"""
         SELECT *, (count(*) OVER (PARTITION BY sheet))::INT AS n_products
         FROM (SELECT product_code, ((row_number() OVER (ORDER BY product_code) - 1) // 16383)::INT AS sheet
               FROM means GROUP BY product_code))
-    SELECT sheet, context, n_products, count(*)::INT AS n_filled FROM means JOIN sheets USING (product_code) GROUP BY ALL"""
+    SELECT sheet, context, n_products, count(*)::INT AS n_filled
+    FROM means JOIN sheets USING (product_code) GROUP BY ALL"""

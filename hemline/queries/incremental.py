@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.plans.scoring import ScoredHistory
+from hemline.scaling.scratch import new_paths
 from hemline.sources import schemas
-from hemline.sources.scratch import new_paths
 from hemline.sources.tables import Tables
 from hemline.streaming.catalog import LiveCatalog
 from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings

@@ -8,7 +8,7 @@ from hemline.operators import hybrid, ranker_features
 from hemline.operators.boosting import BASIC, EXTENDED, BoostedRanker
 from hemline.plans import rankers
 from hemline.plans.scoring import ScoredHistory
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.scratch import checkpoint
 from hemline.sources.tables import Tables
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import collaborative
 from hemline.plans import scoring
-from hemline.sources.scratch import new_paths
+from hemline.scaling.scratch import new_paths
 from hemline.sources.tables import Tables
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemline.operators import catalog, collaborative, encoding, hybrid, shoppers
 from hemline.plans import full_run
 from hemline.plans.scoring import ScoredHistory
-from hemline.sources.scratch import checkpoint, new_paths
+from hemline.scaling.scratch import checkpoint, new_paths
 from hemline.sources.tables import Tables
 
 

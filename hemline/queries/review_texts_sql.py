@@ -10,7 +10,8 @@ PHRASE_COUNTS = f"""
         SELECT review_id, rented_for, unnest(words) AS word, generate_subscripts(words, 1) AS place
         FROM (SELECT *, {split_at_spaces(_LETTERS)} AS words FROM rental_reviews WHERE rented_for IS NOT NULL)),
     runs AS (
-        SELECT rented_for, word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three
+        SELECT rented_for, word || ' ' || lead(word) OVER onward AS two,
+            two || ' ' || lead(word, 2) OVER onward AS three
         FROM tokens WHERE length(word) > 1 AND word NOT IN (SELECT word FROM stop_words WHERE list_name = 'review')
         WINDOW onward AS (PARTITION BY review_id ORDER BY place))
     SELECT rented_for, phrase, count(*) AS occurrences

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import cleaning, patches
 from hemline.plans import preparation
+from hemline.scaling.scratch import new_paths
 from hemline.sources.schemas import RATING_PATCHES
-from hemline.sources.scratch import new_paths
 from hemline.sources.tables import Tables
 
 _IDS = ["review_id", "user_id", "item_id"]

@@ -34,7 +34,8 @@ MEASURED_TEST = f"""(
     FROM {_with_height_and_size("shop_reviews")})"""
 
 _USABLE = "is_dress AND height_cm IS NOT NULL AND size_number IS NOT NULL"
-_BOUNDS = f"WITH bounds AS (SELECT min(size_number) AS low, max(size_number) AS high FROM {_MEASURED_TRAIN} WHERE {_USABLE})"
+_BOUNDS = f"""
+    WITH bounds AS (SELECT min(size_number) AS low, max(size_number) AS high FROM {_MEASURED_TRAIN} WHERE {_USABLE})"""
 _SCALED = "10 * (size_number - (SELECT low FROM bounds)) / (SELECT nullif(high - low, 0) FROM bounds)"
 
 PARSED_MEASUREMENTS = f"SELECT review_id, height_cm, weight_kg, bra_size, cup_size, size_number FROM {_MEASURED_TRAIN}"

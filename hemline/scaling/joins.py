@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline import settings
-from hemline.operators.frames import measured_bytes
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.frames import measured_bytes
+from hemline.scaling.scratch import checkpoint
 
 # Only the heaviest keys are salted. That bounds their broadcast list, and leaves no other key with more
 # than one part in this many of the rows.

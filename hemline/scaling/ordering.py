@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.numeric import sort_key
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.scratch import checkpoint
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

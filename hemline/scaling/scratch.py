@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -9,7 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.errors import UnsafeLocationError
-from hemline.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_paths(spark: SparkSession, *names: str) -> list[str]:
     """A path for each name, all in one new folder within the shared folder."""
-    folder = files.join(shared_folder(spark), f"hemline-{uuid.uuid4().hex}")
-    return [files.join(folder, name) for name in names]
+    folder = posixpath.join(shared_folder(spark), f"hemline-{uuid.uuid4().hex}")
+    return [posixpath.join(folder, name) for name in names]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -33,16 +33,21 @@ TILE_VECTORS = Limit("spark.hemline.tileVectors", 8192)
 # Largest set of product vectors that is broadcast as a search index; larger ones are searched by shuffle.
 INDEX_BYTES = Limit("spark.hemline.indexBytes", 256 << 20)
 
-_SESSION_DEFAULTS = {
+_SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many small plans. These make each one cheaper to build, describe and compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("hemline").config(map={**_SESSION_DEFAULTS, **(options or {})})
+    """Start a session. Without ``master`` the choice is left to ``spark-submit``. Any other session works too."""
+    builder = SparkSession.builder.appName("hemline").config(map={**_SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from hemline.functions.csv_records import split_record
 from hemline.functions.text import empty_to_null
-from hemline.operators.ordering import with_running_total
+from hemline.scaling.ordering import with_running_total
 
 LATIN1 = "ISO-8859-1"
 
@@ -68,7 +68,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     quoted = with_running_total(lines, ["place"], F.regexp_count("text", F.lit('"')), ["file"])
     starts = quoted.select(*lines.columns, F.expr("int(preceding % 2 = 0 OR total % 2 = 1) AS starts"))
     record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    return (
+    return checkpoint(
         with_running_total(starts, ["place"], F.col("starts"), ["file"])
         .groupBy(F.col("file").alias("file_name"), F.expr("preceding + starts AS line_no"))
         .agg(F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes"))

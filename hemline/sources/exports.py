@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions.csv_records import header_names, split_record, unquote
 from hemline.functions.numeric import total
-from hemline.operators.joins import attach
+from hemline.scaling.frames import spread
+from hemline.scaling.joins import attach
 from hemline.sources.csv_files import LATIN1
 from hemline.sources.schemas import CATALOG_EXPORT, Field, Schema
 
@@ -53,7 +54,7 @@ def load_lines(lines: DataFrame, schema: Schema) -> DataFrame:
         .where(_missing_columns(schema) == "")
         .select("file_name", F.size("names").alias("width"), *map(place, schema.fields))
     )
-    data = lines.where(~_is_header() & (F.col("line_text") != ""))
+    data = spread(lines.where(~_is_header() & (F.col("line_text") != "")))
     return (
         attach(data, layouts, ["file_name"], spread_by="line_no")
         .withColumn("fields", split_record("line_text"))

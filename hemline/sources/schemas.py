@@ -14,7 +14,7 @@ from hemline.functions.csv_records import standard_name
 from hemline.functions.keys import context_from_tag, context_key, standard_code
 from hemline.functions.measurements import ten_point_rating
 from hemline.functions.numeric import decimal_number
-from hemline.sources.scratch import checkpoint
+from hemline.scaling.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from hemline.errors import UnsafeLocationError
+from hemline.scaling.scratch import checkpoint
 from hemline.sources import files
 from hemline.sources.csv_files import WRITE_OPTIONS, is_csv_path
-from hemline.sources.scratch import checkpoint
 
 _WRITTEN_BY_SPARK = ("part-", "_", ".part-", "._")
 

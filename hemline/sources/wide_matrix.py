@@ -14,10 +14,11 @@ from hemline.errors import MissingColumnError
 from hemline.functions.csv_records import quote, split_record, standard_name, unquote
 from hemline.functions.keys import PAIR, context_key, standard_code
 from hemline.functions.numeric import decimal_number
-from hemline.operators.ordering import with_running_total
+from hemline.scaling.frames import spread
+from hemline.scaling.ordering import with_running_total
+from hemline.scaling.scratch import checkpoint
 from hemline.sources.csv_files import read_csv, read_csv_records
 from hemline.sources.schemas import Field, Schema
-from hemline.sources.scratch import checkpoint
 from hemline.sources.sinks import replacing_writer
 
 # With the context's column, as many columns as a spreadsheet holds.
@@ -71,7 +72,7 @@ def write_product_matrix(means: DataFrame, path: str, products_per_sheet: int =
 
 def read_product_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Read a matrix file, or a folder of sheets, with contexts in the first column, into the long model."""
-    records = checkpoint(read_csv_records(spark, path))
+    records = spread(read_csv_records(spark, path))
     fields = records.select("file_name", "line_no", split_record(F.col("line_bytes").cast("string")).alias("fields"))
     cells = (
         fields.withColumn("context", unquote(F.get("fields", 0)))

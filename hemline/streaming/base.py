@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hemline.sources import files
 from hemline.sources.merged_table import MergedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that is started again on the same ``folder`` goes on where it stopped.
@@ -24,11 +27,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep processing in the background."""
-        return self._checkpointed(stream).trigger(processingTime=every).start()
+        return self._start(stream, processingTime=every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the current result."""
-        self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
+        self._start(stream, availableNow=True).awaitTermination()
         return self.read()
 
     @abstractmethod
@@ -38,8 +41,20 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", files.join(self.folder, "checkpoint"))
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """State that never expires must not live on the heap, so RocksDB is used unless the session chooses.
+
+        A query copies the session's settings when it starts; the session itself is left as it was.
+        """
+        writer = self._writer(stream).option("checkpointLocation", files.join(self.folder, "checkpoint"))
+        writer = writer.trigger(**trigger)
+        if self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE)
 
 
 class AppendingJob(StreamJob):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.operators.collaborative import rated_pairs
-from hemline.operators.joins import attach
 from hemline.operators.patches import PATCH_KEY, usable_patches
+from hemline.scaling.joins import attach
 from hemline.sources.merged_table import MergedTable
 
 UNDATED = "undated"
@@ -26,6 +26,16 @@ def deliveries_in(rows: DataFrame, time_column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(delivery_of(time_column)).distinct().collect())
 
 
+def rows_of(rows: DataFrame, time_column: str, deliveries: Collection[str]) -> DataFrame:
+    """The rows of the named deliveries. Their time span is stated as well, so the scan can skip other months."""
+    time = F.col(time_column)
+    in_span = time.isNull() & F.lit(UNDATED in deliveries)
+    if months := [F.lit(f"{name}T00:00:00Z").cast("timestamp") for name in deliveries if name != UNDATED]:
+        starts = F.array(*months)
+        in_span |= time.between(F.array_min(starts), F.array_max(starts) + F.expr("INTERVAL 32 DAYS"))
+    return rows.where(in_span & delivery_of(time_column).isin(list(deliveries)))
+
+
 def backfill_runs(rows: DataFrame, time_column: str, runs: int) -> list[list[str]]:
     """Share all deliveries of a history among ``runs`` runs, in time order."""
     names = deliveries_in(rows, time_column)
@@ -54,7 +64,7 @@ class MonthlyMeans:
         known = self.merged_deliveries()
         new = sorted(set(deliveries_in(rentals, "rented_at") if deliveries is None else deliveries) - set(known))
         if new or not self._table.exists():
-            changes = rated_pairs(rentals.where(delivery_of("rented_at").isin(new))).select(
+            changes = rated_pairs(rows_of(rentals, "rented_at", new)).select(
                 *PAIR,
                 F.lit(1).alias("n_ratings"),
                 F.col("rating").alias("rating_sum"),
@@ -101,7 +111,7 @@ class PatchedRatings:
     def backfill(self, patches: DataFrame, deliveries: int = 3) -> None:
         """Merge a whole history of patches as several deliveries, in time order."""
         for months in backfill_runs(patches, "patched_at", deliveries):
-            self.merge(patches.where(delivery_of("patched_at").isin(months)))
+            self.merge(rows_of(patches, "patched_at", months))
 
     def read(self) -> DataFrame:
         return self._table.read()

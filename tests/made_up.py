@@ -48,11 +48,11 @@ OCCASIONS = {
 }
 PRODUCTS = 48
 
-_CATALOG_WORDS = "tailored office meetings sequins party dance floor camera gala linen beach café silk wrap the a".split()
+_WORDS = "tailored office meetings sequins party dance floor camera gala linen beach café silk wrap the a".split()
 _TONES = {2.0: "awful torn", 4.0: "itchy dull", 6.0: "plain okay", 8.0: "lovely comfy", 10.0: "stunning superb"}
 _FILLERS = ["Wore it to the office party.", "Black-tie gala, size 10!", "On a beach cruise;", "it's 3½ in long", "x y"]
-_ODD_TEXTS = [None, "", " \t\n", "  ", "NA", "08", 'a "b", c\\', "one\r\ntwo\rthree\nfour", " 옷 😀 É ", "#;\\"]
-_HEIGHTS = [None, "", "tall", "5.5ft", "5FT 3IN", "' 7\"", "6'", "6ft", "5' 4' 2", " 5ft 4in\t", "+5'-1", "5ft 4'"]
+_ODD_TEXTS = [None, "", " \t\n", "\xa0\u2003", "NA", "08", 'a "b", c\\', "one\r\ntwo\rthree\nfour", " 옷 😀 É ", "#;\\"]
+_HEIGHTS = [None, "", "tall", "5.5ft", "5FT 3IN", "' 7\"", "6'", "6ft", "5' 4' 2", "\xa05ft 4in\t", "+5'-1", "5ft 4'"]
 _SIZES = [None, "", "size 8", "1.2.3", "5.", ".5", ".", " 12.5 long", "08", "6 petite"]
 _BUSTS = [None, "", "34", "c", "36 b", "32+", "34DD/E", " 38d+ ", "34c (eu)", "34c\nd"]
 _WEIGHTS = [None, "", "lbs", "130 LBS", "137.5lbs", "1e2", "1e999", "NaN", "60kg", "141lbs"]
@@ -107,7 +107,7 @@ def _time(pick: random.Random) -> datetime | None:
 
 
 def _code(pick: random.Random, product: int) -> str | None:
-    return _mostly(pick, f"{product:010d}", [str(product), f" {product} ", None, " ", f"9{product:011d}"])
+    return _mostly(pick, f"{product:010d}", [str(product), f" {product}\xa0", None, " ", f"9{product:011d}"])
 
 
 def _articles(pick: random.Random) -> list[dict]:
@@ -115,10 +115,10 @@ def _articles(pick: random.Random) -> list[dict]:
         {
             "article_id": article_id,
             "product_code": _code(pick, article_id % PRODUCTS),
-            "prod_name": _mostly(pick, f"Model É{article_id}", [None, "", " Robe d'été\n"]),
+            "prod_name": _mostly(pick, f"Model É{article_id}", [None, "", " Robe\xa0d'été\n"]),
             "product_type_name": _mostly(pick, "Dress" if article_id % 4 else "Coat", ["dress", "Dress ", None]),
             "colour_group_name": pick.choice(["Black", " Mint ", None]),
-            "detail_desc": _mostly(pick, " ".join(pick.choices(_CATALOG_WORDS, k=5)), [None, " ", "silk, " * 2000]),
+            "detail_desc": _mostly(pick, " ".join(pick.choices(_WORDS, k=5)), [None, " ", "silk, " * 2000]),
         }
         for article_id in pick.sample(range(3 * PRODUCTS), 3 * PRODUCTS)
     ]
@@ -222,7 +222,7 @@ def _holdout_rental(pick: random.Random, number: int) -> dict:
 
 _REVIEW_FILES = {
     "a.csv": [
-        '﻿"Product, ID",User ID,Rating,Rented-For,Bra Size,cup size,Size (Scaled),review_text,rating',
+        '\ufeff"Product, ID",User ID,Rating,Rented-For,Bra Size,cup size,Size (Scaled),review_text,rating',
         '12,007,8.5,work,34,b,2.5,"Fine, ""really""\nfine",1',
         '12,007,8.5,work,34,b,2.5,"Fine, ""really""\nfine",1',
         "",

@@ -11,10 +11,10 @@ from hemline.errors import UnusableInputError
 from hemline.kernels.prototypes import ProfileBatch, Prototypes
 from hemline.operators import kprototypes
 from hemline.operators.body_features import LABELS, MEASURES, exact_medians
-from hemline.operators.frames import local_frame
 from hemline.operators.kprototypes import Profiles
 from hemline.plans import clustering
 from hemline.queries import bodies, bodies_sql, incremental, reviews_sql
+from hemline.scaling.frames import local_frame
 from hemline.sources.tables import Tables
 from tests.compare import assert_same, run_sql
 
@@ -120,7 +120,8 @@ def test_clustering_jobs_place_both_splits_by_train_prototypes(spark, odd_dir, n
 
 def test_clustering_job_fills_gaps_and_writes_three_outputs(spark, tmp_path):
     header = "product id,quality,height_cm,size_scaled_0_to_10,bra size,cup size,rented for\n"
-    (tmp_path / "train_set.csv").write_text(header + "1,4,150,1,34,b,work\n" * 2 + "1,5,,1,34,b,work\n2,1,190,1,34,b,work")
+    train = [f"{start},1,34,b,work" for start in ("1,4,150", "1,4,150", "1,5,", "2,1,190")]
+    (tmp_path / "train_set.csv").write_text(header + "\n".join(train))
     (tmp_path / "test_set.csv").write_text(header + "3,2,,,,b,party\n")
     outputs = [str(tmp_path / name) for name in ("train", "test", "means")]
     result = clustering.cluster_with_labelled_band(Tables(spark, str(tmp_path)), *outputs)

@@ -11,9 +11,18 @@ import pytest
 
 from hemline.kernels.frequent import summarize_phrases
 from hemline.operators import neighbours
-from hemline.operators.frames import local_frame
-from hemline.queries import bodies, diagnostics, ratings, ratings_sql, review_texts, review_texts_sql, reviews_sql, styles
+from hemline.queries import (
+    bodies,
+    diagnostics,
+    ratings,
+    ratings_sql,
+    review_texts,
+    review_texts_sql,
+    reviews_sql,
+    styles,
+)
 from hemline.queries.shared_sql import HOLDOUT, TRAIN
+from hemline.scaling.frames import local_frame
 from tests.compare import assert_same, run_sql
 
 both_datasets = pytest.mark.parametrize("data", ["odd_dir", "medium_dir"], indirect=True)

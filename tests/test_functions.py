@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline.functions import csv_records, dates, draws, keys, measurements, numeric, text
-from hemline.operators.frames import local_frame
+from hemline.scaling.frames import local_frame
 
 
 @pytest.fixture
@@ -54,7 +54,7 @@ def test_shop_labels_and_ratings(check):
 
 
 def test_decimal_numbers_are_stricter_than_casts(check):
-    readable = {"5.": 5.0, "-.5": -0.5, "+1E-2": 0.01, "　7\t": 7.0}
+    readable = {"5.": 5.0, "-.5": -0.5, "+1E-2": 0.01, "\u30007\t": 7.0}
     check(numeric.decimal_number, readable | dict.fromkeys(["", ".", "1d", "0x1p3", "Infinity", "1e999", "1,5"]))
 
 
@@ -83,7 +83,7 @@ def test_csv_fields(check):
     records = {"": [], ",": [None, None], 'a,"b,""c""\n",""': ["a", 'b,"c"\n', None], '"""",x': ['"', "x"]}
     check(lambda record: F.transform(csv_records.split_record(record), csv_records.unquote), records)
     check(csv_records.quote, {"a b": "a b", 'a"b': '"a""b"', "a,b": '"a,b"', "a\rb": '"a\rb"'})
-    check(csv_records.header_names, {'﻿"A, b", Colour--Group (Name)': ["a_b", "colour_group_name"]})
+    check(csv_records.header_names, {'\ufeff"A, b", Colour--Group (Name)': ["a_b", "colour_group_name"]})
     assert csv_records.standard_name(" Colour--Group (Name)") == "colour_group_name"
 
 

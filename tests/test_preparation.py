@@ -9,9 +9,9 @@ import pytest
 from hemline.errors import MissingColumnError, UnusableInputError
 from hemline.operators.assignment import DressRack
 from hemline.operators.cleaning import SizeScale
-from hemline.operators.frames import local_frame
 from hemline.plans import preparation
 from hemline.queries import catalog, catalog_sql, reviews, reviews_sql
+from hemline.scaling.frames import local_frame
 from hemline.sources.schemas import CATALOG_LABELS
 from hemline.sources.tables import Tables
 from tests.compare import assert_same, run_sql
@@ -45,7 +45,7 @@ def test_another_seed_draws_another_sample(spark):
 
 
 def test_dresses_and_their_positive_occasions_are_equally_likely(spark, either_size):
-    assigned = rack_of(spark, 5).assign(spark.range(10_000).toDF("review_id"), "train")
+    assigned = rack_of(spark, 5).assign(spark.range(10_000), "train", "id")
     counts = Counter((row.product_code, row.rented_for) for row in assigned.collect())
     assert set(counts) == {(str(number), occasion) for number in range(5) for occasion in ("work", "photoshoot")}
     assert all(880 < count < 1120 for count in counts.values())
@@ -88,9 +88,8 @@ def test_train_job_goes_on_without_patches_and_keeps_its_bounds(spark, dir_with,
 
 def test_test_job_takes_the_score_as_rating_and_the_bounds_as_given(spark, tables, tmp_path):
     source = tmp_path / "shop.csv"
-    source.write_text(
-        "user_id,item_id,rating,category,height,weight,bra size,cup size,size,fit\n1,2,4,dresses,5ft,100lbs,34.0,B,25,fit"
-    )
+    header = "user_id,item_id,rating,category,height,weight,bra size,cup size,size,fit"
+    source.write_text(f"{header}\n1,2,4,dresses,5ft,100lbs,34.0,B,25,fit")
     output = str(tmp_path / "test")
     preparation.prepare_test_set(tables.using(shop_reviews=str(source)), output, SizeScale(0, 100), keep_excluded=True)
     row = spark.read.parquet(output).first()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from hemline.errors import UnusableInputError
 from hemline.functions.keys import PAIR
 from hemline.operators.boosting import BASIC, EXTENDED, BoostedRanker
-from hemline.operators.frames import local_frame
 from hemline.operators.ranker_features import EXTENDED_FEATURES
 from hemline.plans import rankers as jobs
 from hemline.queries import evaluation_sql, rankers, rankers_sql
 from hemline.queries.shared_sql import HOLDOUT
+from hemline.scaling.frames import local_frame
 from hemline.sources.schemas import SMOOTHED_SCORES
 from tests.compare import assert_same, run_sql
 

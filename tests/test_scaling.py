@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline.errors import UnusableInputError
-from hemline.operators.frames import collect_settings, local_frame, measured_bytes
-from hemline.operators.joins import attach, attach_all
-from hemline.operators.ordering import best_products, with_running_total
+from hemline.scaling.frames import collect_settings, local_frame, measured_bytes
+from hemline.scaling.joins import attach, attach_all
+from hemline.scaling.ordering import best_products, with_running_total
 from tests.compare import assert_same
 
 

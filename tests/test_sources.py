@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hemline.errors import MissingColumnError, MissingSourceError, UnsafeLocationError
 from hemline.operators.collaborative import pair_means
-from hemline.operators.frames import local_frame
 from hemline.plans.exchange import hand_over_reviews
-from hemline.sources import files, schemas, scratch
+from hemline.scaling import scratch
+from hemline.scaling.frames import local_frame
+from hemline.sources import files, schemas
 from hemline.sources.csv_files import read_csv, read_csv_records
 from hemline.sources.merged_table import MergedTable
 from hemline.sources.sinks import write_table
@@ -32,7 +33,7 @@ def read_with_python(folder, pattern) -> list[list[dict]]:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_pads_short_lines_and_skips_long_ones(spark, tmp_path, line_end):
-    lines = ["﻿a,b.c", "1,x", "2", "3,x,y", "4,x,", "5,x,,z", "", '6,"x,\n""y"" \\"', ' 07 ,""', "8,NA"]
+    lines = ["\ufeffa,b.c", "1,x", "2", "3,x,y", "4,x,", "5,x,,z", "", '6,"x,\n""y"" \\"', ' 07 ,""', "8,NA"]
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
     table = read_csv(spark, str(tmp_path / "t.csv"))
     assert table.columns == ["a", "b.c"]
@@ -51,7 +52,9 @@ def test_csv_files_in_one_folder_may_order_their_columns_differently(spark, tmp_
 def test_files_are_cut_into_their_records_across_splits(spark, rows, tmp_path, configure, table, column):
     configure({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 8})
     (tmp_path / table).mkdir()
-    for row in rows[table]:
+    # A file on disk cannot lack its first line.
+    records = [row for row in rows[table] if row["file_name"] != "headless.csv"]
+    for row in records:
         record = row[column] if column == "line_bytes" else row[column].encode()
         with (tmp_path / table / row["file_name"]).open("ab") as file:
             file.write(record + (b"\r\n" if row["file_name"] == "b.csv" else b"\n"))
@@ -60,7 +63,7 @@ def test_files_are_cut_into_their_records_across_splits(spark, rows, tmp_path, c
     def without_mark(line):
         return line.lstrip("\ufeff") if isinstance(line, str) else line
 
-    expected = [(row["file_name"], row["line_no"], without_mark(row[column])) for row in rows[table]]
+    expected = [(row["file_name"], row["line_no"], without_mark(row[column])) for row in records]
     assert sorted((path.rpartition("/")[2], *rest) for path, *rest in found) == sorted(expected)
 
 

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from hemline.operators import encoding, sentiment
-from hemline.operators.frames import local_frame
 from hemline.plans import texts
 from hemline.queries import recommendations, recommendations_sql, review_texts, styles, styles_sql
+from hemline.scaling.frames import local_frame
 from tests.compare import assert_same, run_sql
 
 
