@@ -1,4 +1,4 @@
-"""Trimming, tokenising and n-grams."""
+"""Trimming and tokenising."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def words(text: Column | str) -> Column:
 
 def fused_words(text: Column | str) -> Column:
     """Like :func:`words`, but digits and punctuation are deleted first: 'Black-tie' gives 'blacktie'."""
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{IsWhite_Space}\p{Nl}\p{No}_]+", "")
+    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{IsWhite_Space}\p{Nl}\p{No}_]", "")
     return F.regexp_extract_all(letters, F.lit(WORD), 0)
 
 
@@ -50,14 +50,13 @@ def without(tokens: Column, stop_words: Collection[str]) -> Column:
     return F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
 
 
-def ngrams(tokens: Column | str, *lengths: int) -> Column:
-    """Every run of consecutive tokens that has one of the given lengths, joined by single spaces."""
+def skip(tokens: Column | str, count: int) -> Column:
+    """All but the first ``count`` tokens."""
+    return F.slice(tokens, count + 1, F.size(tokens))
 
-    def of_length(length: int) -> Column:
-        count = F.greatest(F.size(tokens) - (length - 1), F.lit(0))
-        runs = F.slice(tokens, 1, count)
-        for start in range(2, length + 1):
-            runs = F.zip_with(runs, F.slice(tokens, start, count), lambda run, last: F.concat_ws(" ", run, last))
-        return runs
 
-    return F.concat(*map(of_length, lengths))
+def with_pairs(tokens: Column | str) -> Column:
+    """The tokens, followed by each two adjacent ones joined by a space."""
+    followers = skip(tokens, 1)
+    leaders = F.slice(tokens, 1, F.size(followers))
+    return F.concat(tokens, F.zip_with(leaders, followers, lambda one, other: F.concat(one, F.lit(" "), other)))

@@ -37,7 +37,7 @@ def largest(values: np.ndarray, k: int) -> np.ndarray:
 
 def merit(scores: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """One number that orders by the score to six decimals, and then by the smaller position."""
-    return np.rint(scores * 1e6) * 2.0**32 - positions
+    return np.rint(scores * 1e6) * (positions.max(initial=0) + 1.0) - positions
 
 
 def sum_by_owner(batches: Iterator[pa.RecordBatch], owners: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -97,6 +97,23 @@ def _matches(owners: pa.Array, codes: pa.Array, chosen: np.ndarray, scores: np.n
     )
 
 
+def mix_leaders(
+    batches: Iterator[pa.RecordBatch], percents: np.ndarray, names: list[str], k: int
+) -> Iterator[pa.RecordBatch]:
+    """Under each mix of ``percents``, a batch's ``k`` best rows per context; ties go to the earlier row.
+
+    A row holds a context, a product and the components that are mixed.
+    """
+    for batch in batches:
+        scores = np.column_stack([column.to_numpy() for column in batch.columns[2:]]) @ percents.T / 100
+        contexts = pc.dictionary_encode(batch["context"])
+        groups = positions_by_value(contexts.indices.to_numpy(), len(contexts.dictionary))
+        best = np.hstack([group[largest(merit(scores[group].T, group), k)] for group in groups])
+        rows, mixes = best.ravel(), np.repeat(np.arange(len(percents)), best.shape[1])
+        pairs = {name: batch[name].take(rows) for name in batch.column_names[:2]}
+        yield pa.record_batch({**pairs, **dict(zip(names, percents[mixes].T)), "final_score": scores[rows, mixes]})
+
+
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the ``count`` unit centres closest in direction."""
     return largest(vectors.astype(np.float32) @ centres.T.astype(np.float32), count)

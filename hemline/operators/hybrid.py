@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
+from hemline.kernels.vectors import mix_leaders
 from hemline.operators import catalog
 from hemline.scaling.ordering import best_products
 
@@ -50,18 +51,7 @@ def lists_for_mixes(candidates: DataFrame, mixes: Sequence[Sequence[int]], k: in
     Rather than copying all candidates once per mix, each batch is scored under all mixes in one matrix
     product and passes on only the entries that lead within the batch. That cannot lose an overall leader.
     """
-    percents = np.array(mixes, np.int32)
-    components, mix_columns = COMPONENTS, MIX_COLUMNS
-
-    def leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = batch[components].to_numpy() @ percents.T / 100
-            order_keys = -np.rint(scores * 1e6)
-            groups = batch.groupby("context").indices.values()
-            rows = np.vstack([group[np.argsort(order_keys[group], axis=0, kind="stable")[:k]] for group in groups])
-            rows, mix = rows.ravel(), np.tile(np.arange(len(percents)), len(rows))
-            yield batch.iloc[rows, :2].assign(**dict(zip(mix_columns, percents[mix].T)), final_score=scores[rows, mix])
-
+    leaders = partial(mix_leaders, percents=np.array(mixes, np.int32), names=MIX_COLUMNS, k=k)
     schema = "context string, product_code string, rating_pct int, fit_pct int, style_pct int, final_score double"
-    contenders = candidates.select(*PAIR, *COMPONENTS).sortWithinPartitions(PAIR).mapInPandas(leaders, schema)
+    contenders = candidates.select(*PAIR, *COMPONENTS).sortWithinPartitions(PAIR).mapInArrow(leaders, schema)
     return best_products(contenders, "final_score", k, [*MIX_COLUMNS, "context"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.draws import in_validation_fifth
 from hemline.functions.numeric import clip
-from hemline.functions.text import has_text, ngrams, words
+from hemline.functions.text import has_text, with_pairs, words
 from hemline.scaling.frames import local_frame, spread
 from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
@@ -81,7 +81,7 @@ def batch_sentiment(load: Callable[[], Callable[[list[str]], Sequence[Sequence[f
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    terms = rows.withColumn("_words", words("review_text")).withColumn("_terms", ngrams("_words", 1, 2))
+    terms = rows.withColumn("_words", words("review_text")).withColumn("_terms", with_pairs("_words"))
     return HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_HASH_BUCKETS, binary=True).transform(terms)
 
 

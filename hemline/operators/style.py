@@ -91,7 +91,8 @@ def _joined_scores(pairs: DataFrame, tastes: DataFrame, vectors: DataFrame) -> D
     tastes = tastes.withColumn("_taste_length", F.sqrt(dot("taste", "taste")))
     vectors = vectors.withColumn("_length", F.sqrt(dot("embedding", "embedding")))
     cosine = F.coalesce(F.try_divide(dot("taste", "embedding"), F.col("_taste_length") * F.col("_length")), F.lit(0.0))
-    joined = attach(pairs.join(vectors, "product_code", "left"), tastes, ["context"], spread_by="product_code")
+    joined = attach(pairs, vectors, ["product_code"], spread_by="context")
+    joined = attach(joined, tastes, ["context"], spread_by="product_code")
     return joined.select(*pairs.columns, cosine.alias("style_score"))
 
 
@@ -132,13 +133,11 @@ class ContextStyles:
         owners = F.explode(F.create_map(F.lit("context"), "context", F.lit("group"), group)).alias("basis", "owner")
         shares = counts.select(owners, "product_code", "n").dropna()
         contexts = counts.select("body_group", "context").union(holdout.select("body_group", "context"))
+        options = contexts.dropna().distinct().select("context", owners)
         # Null for an owner without a taste, which is then passed over; a context's own beats its group's.
         preference = F.when(F.col("taste").isNotNull(), F.col("basis") == "context")
         self._styles = checkpoint(
-            contexts.dropna()
-            .distinct()
-            .select("context", owners)
-            .join(tastes_of(shares, vectors), "owner", "left")
+            attach(options, tastes_of(shares, vectors), ["owner"], spread_by="context")
             .groupBy("context")
             .agg(F.max_by(F.struct("basis", "n", "taste"), preference).alias("chosen"))
             .select("context", "chosen.*")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.text import ngrams, without, words
+from hemline.functions.text import with_pairs, without, words
 from hemline.scaling.frames import collect_settings
 from hemline.scaling.joins import attach
 from hemline.scaling.scratch import checkpoint
@@ -29,7 +29,7 @@ def stop_list(stop_words: DataFrame, name: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Tokenised documents: one row each, with its ``keys`` and its distinct ``terms`` and their counts."""
+    """Tokenised documents: one row each, with its ``keys`` and its distinct ``terms`` and their ``counts``."""
 
     documents: DataFrame
     keys: list[str]
@@ -42,24 +42,19 @@ class Corpus:
         Terms are counted within the row, as runs of the sorted terms, which saves a shuffle of all terms.
         """
         keys = [name for name in texts.columns if name != "text"]
-        terms, ends = F.col("_terms"), F.col("_ends")
-        run_ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
-
-        def run(end: Column, number: Column) -> Column:
-            length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-            return F.struct(F.get(terms, end).alias("term"), length.cast("bigint").alias("term_count"))
-
+        run_ends = F.transform("_sorted", lambda term, at: F.when(~term.eqNullSafe(F.get("_sorted", at + 1)), at + 1))
+        run_lengths = F.transform("_ends", lambda end, run: end - F.coalesce(F.get("_ends", run - 1), F.lit(0)))
         documents = checkpoint(
             texts.withColumn("_words", without(words("text"), stop_words))
-            .withColumn("_terms", F.sort_array(ngrams("_words", 1, 2)))
+            .withColumn("_sorted", F.sort_array(with_pairs("_words")))
             .withColumn("_ends", F.array_compact(run_ends))
-            .select(*keys, F.transform(ends, run).alias("terms"))
+            .select(*keys, F.array_distinct("_sorted").alias("terms"), run_lengths.alias("counts"))
         )
         return cls(documents, keys, documents.count())
 
     def vocabulary(self, *extras: Column) -> DataFrame:
         """Every term with ``doc_freq``, ``idf`` and ``kept``, and further aggregates over its postings."""
-        postings = self.documents.select(*self.keys, F.inline("terms"))
+        postings = self._postings().where(F.col("term").isNotNull())
         return self._with_idf(postings.groupBy("term").agg(F.count("*").alias("doc_freq"), *extras))
 
     def weigh(self, vocabulary: DataFrame) -> DataFrame:
@@ -68,9 +63,8 @@ class Corpus:
         The weight is null for a term that is not kept, and a document without terms has one row of nulls.
         Terms of a single document are most of any vocabulary and are left out of the join.
         """
-        postings = self.documents.select(*self.keys, F.inline_outer("terms"))
         shared = vocabulary.where(F.col("doc_freq") > 1).drop("idf", "kept")
-        counted = attach(postings, shared, ["term"], spread_by=F.struct(*self.keys)).fillna(1, ["doc_freq"])
+        counted = attach(self._postings(), shared, ["term"], spread_by=F.struct(*self.keys)).fillna(1, ["doc_freq"])
         return self._with_idf(counted).withColumn("weight", F.when(F.col("kept"), F.expr("term_count * idf")))
 
     def unit_weights(self) -> DataFrame:
@@ -83,6 +77,10 @@ class Corpus:
             .select(*self.keys, "term", "term_count", (weight / length).alias("weight"))
         )
 
+    def _postings(self) -> DataFrame:
+        entries = F.inline_outer(F.arrays_zip("terms", "counts")).alias("term", "term_count")
+        return self.documents.select(*self.keys, entries).withColumn("term_count", F.col("term_count").cast("bigint"))
+
     def _with_idf(self, terms: DataFrame) -> DataFrame:
         doc_freq = F.col("doc_freq")
         return terms.withColumns(

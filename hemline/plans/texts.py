@@ -33,8 +33,8 @@ def find_review_phrases(tables: Tables) -> JobResult:
     """The most frequent phrases of each stated occasion, to see which ones are worth subdividing."""
     report = Report()
     reviews = tables.read(RENTAL_REVIEWS.requiring("rented_for", "review_text"))
-    is_kept = F.col("rented_for").isNotNull() & F.col("review_text").isNotNull()
-    report.add_row("rows", reviews.agg(F.count("*").alias("read"), F.count_if(is_kept).alias("kept")))
+    kept = F.count_if(phrases.has_occasion_and_text())
+    report.add_row("rows", reviews.agg(F.count("*").alias("read"), kept.alias("kept")))
     return JobResult(phrases.top_phrases(reviews, tables.stop_words), report)
 
 

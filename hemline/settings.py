@@ -31,7 +31,7 @@ DENSE_CONTEXTS = Limit("spark.hemline.denseContexts", 1024)
 # Vectors on either side of one tile of a blocked similarity computation.
 TILE_VECTORS = Limit("spark.hemline.tileVectors", 8192)
 # Largest set of product vectors that is broadcast as a search index; larger ones are searched by shuffle.
-INDEX_BYTES = Limit("spark.hemline.indexBytes", 256 << 20)
+INDEX_BYTES = Limit("spark.hemline.indexBytes", 512 << 20)
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",

@@ -19,6 +19,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # By default this is the NUL character, which would then be dropped next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -94,14 +94,12 @@ class Tables:
         except MissingSourceError:
             return None
 
-    def stream(self, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         path = self.path(schema)
         if not files.is_folder(self.spark, path):
             # A file source takes folders and patterns only; this pattern matches just the one file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        reader = self.spark.readStream.schema(schema.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
         return schema.conform(reader.parquet(path))

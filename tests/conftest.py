@@ -12,11 +12,12 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """No result may depend on the time zone, so it is far from UTC. A join without keys is an error."""
     options = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

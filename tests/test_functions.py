@@ -72,11 +72,11 @@ def test_white_space_list_is_the_unicode_property(spark):
     assert spaces == text.WHITE_SPACE
 
 
-def test_words_and_ngrams(check):
+def test_words_and_pairs(check):
     check(text.words, {"Black-tie É_1 a 10½ Café": ["black", "tie", "é_1", "10½", "café"], "": []})
     check(text.fused_words, {"Don't wear 2 red-blue\xa0dresses, x1!": ["dont", "wear", "redblue", "dresses"]})
-    runs = {"aa bb cc": ["aa bb", "bb cc", "aa bb cc"], "aa bb": ["aa bb"], "aa": [], "": []}
-    check(lambda value: text.ngrams(text.words(value), 2, 3), runs)
+    terms = {"aa bb cc": ["aa", "bb", "cc", "aa bb", "bb cc"], "aa": ["aa"], "": []}
+    check(lambda value: text.with_pairs(text.words(value)), terms)
 
 
 def test_csv_fields(check):

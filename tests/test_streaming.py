@@ -86,6 +86,7 @@ def test_scores_are_current_while_the_stream_keeps_running(spark, rows, tmp_path
     try:
         running.processAllAvailable()
         assert_same(job.read(), run_sql(inbox.data_dir, ratings_sql.SMOOTHED_SCORES))
+        assert "rocksdbSstFileSize" in running.recentProgress[0].stateOperators[0].customMetrics
     finally:
         running.stop()
 
