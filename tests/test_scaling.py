@@ -42,8 +42,8 @@ def test_attach_all_equals_a_left_join_when_either_side_is_heavy(spark, skewed,
 
 
 def test_copies_that_meet_an_empty_piece_are_not_unmatched_rows(spark, as_if_huge):
-    left = spark.range(50).withColumn("key", F.lit(1))
-    right = spark.range(60).selectExpr("1 AS key", "id AS value")
+    left = spark.range(50).selectExpr("id", "id DIV 100 AS key")
+    right = spark.range(60).selectExpr("id DIV 100 AS key", "id AS value")
     assert attach_all(left, right, ["key"], "id").count() == 50 * 60
 
 
