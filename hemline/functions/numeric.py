@@ -16,6 +16,11 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def whole_number(text: Column | str, type: str = "bigint") -> Column:
+    """Read an integer exactly. It may end in '.0', as it does where a tool has held the column as floats."""
+    return captured(text, rf"\A{SPACES}([+-]?[0-9]++)(?:\.0*+)?{SPACES}\z").try_cast(type)
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit to a range. Null stays null, which ``greatest`` and ``least`` would not ensure."""
     return F.when(value <= low, low).when(value >= high, high).otherwise(value)

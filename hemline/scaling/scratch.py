@@ -34,7 +34,7 @@ def new_paths(spark: SparkSession, *names: str) -> list[str]:
     return [posixpath.join(folder, name) for name in names]
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them reliably and cut their lineage."""
+def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
+    """Store ``rows`` reliably and cut their lineage: now, or unless ``eager`` when they are first used."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)

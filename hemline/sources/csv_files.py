@@ -6,8 +6,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hemline.errors import MissingColumnError
 from hemline.functions.csv_records import split_record
 from hemline.functions.text import empty_to_null
 from hemline.scaling.ordering import with_running_total
@@ -85,10 +86,13 @@ def read_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8"
     None of Spark's parse modes does both, so malformed lines are kept at first and their fields counted.
     """
     options = {**_DIALECT, "multiLine": True, "encoding": encoding, "columnPruning": False}
-    names = spark.read.options(**options).csv(path).columns
-    places = [f"_{place}" for place in range(len(names))]
-    schema = ", ".join(f"{place} string" for place in [*places, "_extra", "_malformed"])
+    header = spark.read.options(**options).csv(path).schema
+    if not header.names:
+        raise MissingColumnError(f"{path} has no header")
+    schema = StructType([*header, StructField("_malformed", StringType())])
+    places = [f"_{place}" for place in range(len(header))]
     lines = spark.read.options(**options, columnNameOfCorruptRecord="_malformed").schema(schema).csv(path)
-    fits_header = F.col("_extra").isNull() & (F.size(split_record("_malformed")) <= len(names))
-    well_formed = lines.where(F.col("_malformed").isNotNull() & fits_header)
-    return well_formed.select([empty_to_null(place) for place in places]).toDF(*names)
+    # A malformed line with a last value is too long; without one, only its number of fields can tell.
+    overflows = F.col(places[-1]).isNotNull() | (F.size(split_record("_malformed")) > len(header))
+    kept = lines.toDF(*places, "_malformed").where(F.col("_malformed").isNull() | ~overflows)
+    return kept.select([empty_to_null(place) for place in places]).toDF(*header.names)

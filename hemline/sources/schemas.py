@@ -13,7 +13,7 @@ from hemline.errors import MissingColumnError
 from hemline.functions.csv_records import standard_name
 from hemline.functions.keys import context_from_tag, context_key, standard_code
 from hemline.functions.measurements import ten_point_rating
-from hemline.functions.numeric import decimal_number
+from hemline.functions.numeric import decimal_number, whole_number
 from hemline.scaling.scratch import checkpoint
 
 
@@ -60,6 +60,8 @@ class Schema:
             return self.readers[found_as](value.cast("string"))
         if (found_type, column.type) == ("string", "double"):
             return decimal_number(value)
+        if found_type == "string" and column.type in ("int", "bigint"):
+            return whole_number(value, column.type)
         return value.try_cast(column.type)
 
     def conform(self, *sources: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ class Schema:
         rows = rows.withColumns({name: build() for name, build in self.derived.items()})
         if self.row_id and any(self.row_id not in map(standard_name, source.columns) for source in sources):
             # These ids depend on how the files were split, so they are fixed before anything relies on them.
-            return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()))
+            return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()), eager=False)
         return rows
 
     def _select_fields(self, source: DataFrame) -> DataFrame:
@@ -279,9 +281,5 @@ SMOOTHED_SCORES = Schema(
         Field("cf_fit_score", "double"),
         Field("n_users", "bigint", aliases=("n_reviews",)),
     ),
-    readers={
-        **_CODE,
-        "context": lambda context: F.coalesce(context_from_tag(context), context),
-        **dict.fromkeys(("n_users", "n_reviews"), lambda count: decimal_number(count).try_cast("bigint")),
-    },
+    readers={**_CODE, "context": lambda context: F.coalesce(context_from_tag(context), context)},
 )

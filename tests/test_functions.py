@@ -58,6 +58,10 @@ def test_decimal_numbers_are_stricter_than_casts(check):
     check(numeric.decimal_number, readable | dict.fromkeys(["", ".", "1d", "0x1p3", "Infinity", "1e999", "1,5"]))
 
 
+def test_whole_numbers_stay_exact(check):
+    check(numeric.whole_number, {"9007199254740993.0": 9007199254740993, " -07 ": -7, "7.5": None, "9" * 20: None})
+
+
 def test_keys(check):
     codes = {"108775": "0000108775", "\xa0 7\n": "0000000007", "12345678901": "12345678901", " ": None, None: None}
     check(keys.standard_code, codes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,12 @@ def test_alternative_names_are_resolved_in_order(spark):
     assert (row.product_code, row.rating, row.height_cm, row.size_scaled) == ("0000000002", 9.0, None, 2.5)
 
 
+def test_rentals_written_by_pandas_keep_their_values(spark, tables, odd_dir, tmp_path):
+    rentals = pd.read_parquet(f"{odd_dir}/rentals.parquet").query("rented_for != ''")
+    rentals.to_csv(tmp_path / "rentals.csv", index=False, encoding="utf-8-sig")
+    assert_same(Tables(spark, str(tmp_path)).rentals, tables.rentals.where("rented_for IS DISTINCT FROM ''"))
+
+
 def test_missing_sources_and_columns_are_named(spark, tables, tmp_path):
     with pytest.raises(MissingSourceError, match="rentals not found"):
         Tables(spark, str(tmp_path)).read(schemas.RENTALS)
