@@ -134,11 +134,14 @@ class CellIndex:
         has_direction = tastes.any(axis=1)
         batch, tastes = batch.filter(has_direction), tastes[has_direction]
         probed = nearest_cells(tastes, self.centres, probes)
+        # One row per owner and probed cell, starting below any cosine.
         scores = np.full((probed.size, k), -2.0)
         positions = np.zeros((probed.size, k), np.int64)
-        for members, visits in zip(self.members, positions_by_value(probed.ravel(), len(self.centres))):
-            if len(members) and len(visits):
-                cosines = tastes[visits // probed.shape[1]] @ unit(self.embeddings[members]).T
+        for members, all_visits in zip(self.members, positions_by_value(probed.ravel(), len(self.centres))):
+            directions = unit(self.embeddings[members])
+            for first in range(0, len(all_visits) if len(members) else 0, _QUERIES_PER_STEP):
+                visits = all_visits[first : first + _QUERIES_PER_STEP]
+                cosines = tastes[visits // probed.shape[1]] @ directions.T
                 best = largest(merit(cosines, members), k)
                 scores[visits, : best.shape[1]] = np.take_along_axis(cosines, best, axis=1)
                 positions[visits, : best.shape[1]] = members[best]

@@ -25,8 +25,8 @@ class ScoredHistory:
 
     def __init__(self, tables: Tables):
         self._vectors = tables.product_vectors
+        stored = tables.read_stored(SMOOTHED_SCORES)
         self.history = RentalHistory(tables.rentals)
-        stored = tables.read_if_present(SMOOTHED_SCORES)
         self.scores = self.history.smoothed_scores() if stored is None else stored.where(has_pair()).fillna(0)
 
     def candidates(self) -> DataFrame:

@@ -2,5 +2,5 @@
 
 A query that runs a whole job writes the job's outputs to a new folder under ``spark.checkpoint.dir``; call the
 job in :mod:`hemline.plans` to choose the paths. Beside each module, ``<module>_sql`` states the same results
-in DuckDB SQL, written independently, and the tests compare the two.
+in plain DuckDB SQL, and the tests compare the two.
 """

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import urllib.parse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hemline import settings
 from hemline.errors import MissingColumnError
-from hemline.functions.csv_records import split_record
+from hemline.functions.csv_records import split_record, unquote
 from hemline.functions.text import empty_to_null
 from hemline.scaling.ordering import with_running_total
 from hemline.scaling.scratch import checkpoint
@@ -45,7 +46,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.options(**options).schema(schema).csv(path)
 
 
-def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+def _physical_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line with its ``place`` in its ``file``. Latin-1 maps each byte to a character, so none is lost."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -58,10 +59,10 @@ def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
     """The folder's files, grouped so that each group can be given to :func:`read_csv`."""
     headers = _physical_lines(spark, folder).groupBy("file").agg(F.min_by("text", "place").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return sorted(sorted(map(unquote, group.files)) for group in groups) if len(groups) > 1 else [[folder]]
+    return sorted(sorted(map(urllib.parse.unquote, group.files)) for group in groups) if len(groups) > 1 else [[folder]]
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Cut files into unparsed records: ``file_name``, ``line_no`` from 1, and ``line_bytes``.
 
     Spark reads a file with quoted line breaks in a single task. Here it is split like any text file, and a
@@ -83,16 +84,32 @@ def read_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8"
     """Read files that share one header as text columns.
 
     Empty fields are null, short lines are padded with nulls and lines with too many fields are skipped.
-    None of Spark's parse modes does both, so malformed lines are kept at first and their fields counted.
     """
-    options = {**_DIALECT, "multiLine": True, "encoding": encoding, "columnPruning": False}
-    header = spark.read.options(**options).csv(path).schema
+    reader = spark.read.options(**_DIALECT, multiLine=True, encoding=encoding)
+    header = reader.csv(path).schema
     if not header.names:
         raise MissingColumnError(f"{path} has no header")
-    schema = StructType([*header, StructField("_malformed", StringType())])
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    if largest > settings.WHOLE_FILE_BYTES.of(spark):
+        return _parse_records(read_csv_records(spark, path), len(header), encoding).toDF(*header.names)
+    return _parse_files(reader, path, header).toDF(*header.names)
+
+
+def _parse_files(reader: DataFrameReader, path: str | list[str], header: StructType) -> DataFrame:
+    """No parse mode of Spark pads short lines and also skips long ones, so it keeps both and they are told apart."""
+    reader.options(columnNameOfCorruptRecord="_malformed", columnPruning=False)
     places = [f"_{place}" for place in range(len(header))]
-    lines = spark.read.options(**options, columnNameOfCorruptRecord="_malformed").schema(schema).csv(path)
+    lines = reader.schema(StructType([*header, StructField("_malformed", StringType())])).csv(path)
     # A malformed line with a last value is too long; without one, only its number of fields can tell.
     overflows = F.col(places[-1]).isNotNull() | (F.size(split_record("_malformed")) > len(header))
     kept = lines.toDF(*places, "_malformed").where(F.col("_malformed").isNull() | ~overflows)
-    return kept.select([empty_to_null(place) for place in places]).toDF(*header.names)
+    return kept.select([empty_to_null(place) for place in places])
+
+
+def _parse_records(records: DataFrame, width: int, encoding: str) -> DataFrame:
+    raw = F.col("line_bytes")
+    text = F.make_valid_utf8(raw.cast("string")) if encoding.upper() == "UTF-8" else F.decode(raw, encoding)
+    # File order is restored because generated row ids follow it.
+    lines = records.where("line_no > 1").orderBy("file_name", "line_no").select(split_record(text).alias("fields"))
+    kept = lines.where(F.size("fields").between(1, width))
+    return kept.select([unquote(F.get("fields", place)) for place in range(width)])

@@ -94,6 +94,10 @@ class Tables:
         except MissingSourceError:
             return None
 
+    def read_stored(self, schema: Schema) -> DataFrame | None:
+        """An earlier job's output, if there is one. A path that was named explicitly must exist."""
+        return self.read(schema) if schema.name in self._sources else self.read_if_present(schema)
+
     def stream(self, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         path = self.path(schema)

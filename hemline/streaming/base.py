@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,6 +16,20 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row ever seen of each key.
+
+    Streaming deduplication shuffles every row as it is, so a flood of copies would end up in one task. Equal
+    rows are therefore merged beforehand, within each Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(keys)
+
+
 class StreamJob(ABC):
     """A job that is started again on the same ``folder`` goes on where it stopped.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.streaming.base import MergingJob
+from hemline.streaming.base import MergingJob, first_sightings
 
 _OF_FIRST_ARTICLE = ["article_id", "prod_name", "product_type_name", "detail_desc"]
 
@@ -17,11 +17,8 @@ class LiveCatalog(MergingJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(F.col("product_code").isNotNull())
-            .select("product_code", *_OF_FIRST_ARTICLE, F.lit(1).cast("bigint").alias("n_articles"))
-            .dropDuplicates(["article_id"])
-        )
+        articles = stream.where(F.col("product_code").isNotNull()).select("product_code", *_OF_FIRST_ARTICLE)
+        return first_sightings(articles, ["article_id"]).withColumn("n_articles", F.lit(1))
 
     @staticmethod
     def combine(rows: DataFrame) -> DataFrame:

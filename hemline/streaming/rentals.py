@@ -14,7 +14,7 @@ from hemline.functions.numeric import total
 from hemline.operators import collaborative, list_quality
 from hemline.sources import files
 from hemline.sources.sinks import write_table
-from hemline.streaming.base import MergingJob
+from hemline.streaming.base import MergingJob, first_sightings
 
 
 def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -34,7 +34,8 @@ class LiveScores(MergingJob):
         ratings = rated.select(
             *PAIR, one.alias("n_ratings"), F.col("rating").alias("rating_sum"), fit_value(F.col("fit")).alias("fit_sum")
         )
-        new_users = rated.select(*PAIR, "user_id").dropna().dropDuplicates().select(*PAIR, one.alias("n_users"))
+        users = rated.select(*PAIR, "user_id").dropna()
+        new_users = first_sightings(users, users.columns).select(*PAIR, one.alias("n_users"))
         return ratings.unionByName(new_users, allowMissingColumns=True)
 
     @staticmethod
@@ -42,8 +43,8 @@ class LiveScores(MergingJob):
         return _add_up(rows, PAIR)
 
     def read(self) -> DataFrame:
-        overall = collaborative.overall_means(self.table.read_uncombined())
-        return collaborative.smoothed_scores(self.table.read(), overall)
+        sums = self.table.read_uncombined()
+        return collaborative.smoothed_scores(self.combine(sums), collaborative.overall_means(sums))
 
 
 class DailyHitRate(MergingJob):

@@ -54,6 +54,7 @@ def as_if_huge(configure):
             settings.DENSE_CONTEXTS.key: 1,
             settings.TILE_VECTORS.key: 12,
             settings.INDEX_BYTES.key: 0,
+            settings.WHOLE_FILE_BYTES.key: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,

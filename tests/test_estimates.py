@@ -135,6 +135,12 @@ def test_user_matches_on_odd_rows(spark, odd_dir, either_size):
     assert_matches_are_nearly_the_best(spark, odd_dir)
 
 
+def test_user_matches_when_most_products_share_one_vector(spark, rows, dir_with, either_size):
+    vectors = rows["product_vectors"]
+    copies = [{**row, "embedding": vectors[1]["embedding"]} for row in vectors[10:]]
+    assert_matches_are_nearly_the_best(spark, dir_with(product_vectors=vectors[:10] + copies))
+
+
 def test_user_matches_hold_beyond_the_calibration_sample(spark, medium_dir):
     assert_matches_are_nearly_the_best(spark, medium_dir)
 

@@ -33,7 +33,7 @@ def read_with_python(folder, pattern) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_pads_short_lines_and_skips_long_ones(spark, tmp_path, line_end):
+def test_csv_pads_short_lines_and_skips_long_ones(spark, tmp_path, line_end, either_size):
     lines = ["\ufeffa,b.c", "1,x", "2", "3,x,y", "4,x,", "5,x,,z", "", '6,"x,\n""y"" \\"', ' 07 ,""', "8,NA"]
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
     table = read_csv(spark, str(tmp_path / "t.csv"))
@@ -73,7 +73,7 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
     assert read_csv_records(spark, str(tmp_path)).count() == 4
 
 
-def test_latin1_catalog_with_other_names_and_no_ids(spark, tmp_path):
+def test_latin1_catalog_with_other_names_and_no_ids(spark, tmp_path, either_size):
     (tmp_path / "articles.csv").write_bytes(b" Product Code ,Prod-Name,Product Type Name\n12,Cr\xeape,Dress\n12,B,\n")
     articles = Tables(spark, str(tmp_path), {"articles": "ISO-8859-1"}).articles.orderBy("article_id")
     found = articles.select("product_code", "prod_name", "detail_desc").collect()
@@ -88,7 +88,7 @@ def test_alternative_names_are_resolved_in_order(spark):
     assert (row.product_code, row.rating, row.height_cm, row.size_scaled) == ("0000000002", 9.0, None, 2.5)
 
 
-def test_rentals_written_by_pandas_keep_their_values(spark, tables, odd_dir, tmp_path):
+def test_rentals_written_by_pandas_keep_their_values(spark, tables, odd_dir, tmp_path, either_size):
     rentals = pd.read_parquet(f"{odd_dir}/rentals.parquet").query("rented_for != ''")
     rentals.to_csv(tmp_path / "rentals.csv", index=False, encoding="utf-8-sig")
     assert_same(Tables(spark, str(tmp_path)).rentals, tables.rentals.where("rented_for IS DISTINCT FROM ''"))
@@ -97,6 +97,9 @@ def test_rentals_written_by_pandas_keep_their_values(spark, tables, odd_dir, tmp
 def test_missing_sources_and_columns_are_named(spark, tables, tmp_path):
     with pytest.raises(MissingSourceError, match="rentals not found"):
         Tables(spark, str(tmp_path)).read(schemas.RENTALS)
+    assert tables.read_stored(schemas.SMOOTHED_SCORES) is None
+    with pytest.raises(MissingSourceError, match="mistyped"):
+        tables.using(smoothed_scores=str(tmp_path / "mistyped")).read_stored(schemas.SMOOTHED_SCORES)
     with pytest.raises(MissingColumnError, match="rentals lacks rating or quality, fit"):
         schemas.RENTALS.conform(tables.rentals.drop("fit", "rating"))
 
