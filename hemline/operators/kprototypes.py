@@ -16,7 +16,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline import settings
@@ -90,7 +90,7 @@ class Profiles:
         self._features = [*numeric, *categorical]
         self._table = checkpoint(rows.groupBy(self._features).agg(F.sum("n").alias("weight")))
 
-        def mean(values):
+        def mean(values: Column) -> Column:
             return F.sum(values * F.col("weight")) / F.sum("weight")
 
         self.count, longest, *centres = self._table.agg(
@@ -106,6 +106,9 @@ class Profiles:
             sum(F.approx_count_distinct(name) for name in categorical), *(F.sqrt(mean(one)) for one in squares)
         ).first()
         self.scales = np.array([deviation or 1.0 for deviation in deviations])
+        variances = (self.scales**2).tolist()
+        self._remoteness = sum(F.coalesce(square / variance, F.lit(0)) for square, variance in zip(squares, variances))
+        # An upper bound on the partial sums of one cluster, with room for the error of the distinct count.
         rows_per_cluster = self._table.rdd.getNumPartitions() * (len(numeric) + 2 * n_values)
         self._tally_bytes_per_cluster = rows_per_cluster * (56 + longest)
 
@@ -138,16 +141,24 @@ class Profiles:
         warmed = iterate(sample.tally, seeded, tolerance=_RACE_TOLERANCE / 10)
         raced = iterate(self._tally, [fit.prototypes for fit in warmed], tolerance=_RACE_TOLERANCE)
         heats = [raced[first : first + starts] for first in range(0, len(raced), starts)]
-        return iterate(self._tally, [min(heat, key=lambda fit: fit.costs.sum()).prototypes for heat in heats])
+        winners = [heat[_first_cheapest(np.array([fit.costs.sum() for fit in heat]))] for heat in heats]
+        return iterate(self._tally, [fit.prototypes for fit in winners])
 
     def _sample(self, seed: int) -> ProfileBatch:
-        """A priority sample (Duffield, Lund and Thorup, 2007), whose weights stand for all profiles."""
-        priority = F.col("weight") / uniform(F.struct(*self._features), "seeding", seed)
-        ranked = self._table.withColumn("priority", priority).orderBy(F.desc("priority"), *self._features)
-        top = self._fetch(ranked.limit(_SEEDING_PROFILES + 1))
-        sample = ProfileBatch(top.drop_columns("priority").slice(0, _SEEDING_PROFILES), self.scales)
-        if len(top) > _SEEDING_PROFILES:
-            sample.weights = np.maximum(sample.weights, top["priority"][-1].as_py())
+        """A priority sample (Duffield, Lund and Thorup, 2007), whose weights stand for all profiles.
+
+        Profiles far from the mean are favoured (Bachem, Lucic and Krause, 2018): even a rare one may be worth
+        a cluster of its own.
+        """
+        importance = 1 + self._remoteness / len(self._numeric)
+        priority = F.col("weight") * importance / uniform(F.struct(*self._features), "seeding", seed)
+        ranked = self._table.withColumns({"importance": importance, "priority": priority})
+        top = self._fetch(ranked.orderBy(F.desc("priority"), *self._features).limit(_SEEDING_PROFILES + 1))
+        kept = top.slice(0, _SEEDING_PROFILES)
+        sample = ProfileBatch(kept.drop_columns(["importance", "priority"]), self.scales)
+        if len(top) > len(kept):
+            threshold = top["priority"][-1].as_py()
+            sample.weights = np.maximum(sample.weights, np.rint(threshold / kept["importance"].to_numpy()))
         return sample
 
     @staticmethod
@@ -165,6 +176,11 @@ class Profiles:
         return kernel.add_tallies(sums.toArrow())
 
 
+def _first_cheapest(costs: np.ndarray) -> int:
+    """Starts often end in one solution under different numbering; floating-point noise must not choose."""
+    return int(np.argmax(costs <= costs.min() * (1 + 1e-9) + _NOISE))
+
+
 def _spread_out(sample: ProfileBatch, k: int, random: np.random.Generator) -> Prototypes:
     """Greedy k-means++: of a few rows drawn by their distance to those chosen, take the one that helps most."""
     chosen: list[int] = []
@@ -173,7 +189,7 @@ def _spread_out(sample: ProfileBatch, k: int, random: np.random.Generator) -> Pr
         odds = sample.weights * gaps if chosen else sample.weights
         drawn = random.choice(len(odds), size=4 if chosen else 1, p=odds / odds.sum())
         options = np.minimum(gaps[:, None], sample.distances(sample.pick(drawn)))
-        best = (sample.weights @ options).argmin()
+        best = _first_cheapest(sample.weights @ options)
         chosen.append(drawn[best])
         gaps = options[:, best]
     return sample.pick(chosen)

@@ -146,6 +146,12 @@ def test_a_free_fit_restarts_a_cluster_that_runs_empty():
     assert fit.clusters() == [(0, pytest.approx(0.5), "a", 2, pytest.approx(0.5)), (1, 9.0, "a", 1, 0.0)]
 
 
+def test_one_remote_profile_among_many_heavy_ones_gets_its_cluster(spark):
+    crowd = [(number / 10_000, "a", 1000) for number in range(10_000)]
+    (fit,) = profiles_of(spark, [*crowd, (9999.0, "a", 1)]).fit([2])
+    assert sorted(fit.sizes) == [1, 10_000_000]
+
+
 def test_constant_features_and_empty_input(spark):
     (fit,) = profiles_of(spark, [(0.1, "a", 3), (0.1, "b", 7)]).fit([10])
     assert sorted(cluster[1:] for cluster in fit.clusters()) == [(0.1, "a", 3, 0.0), (0.1, "b", 7, 0.0)]
