@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hemline.functions.numeric import clip, decimal_number
 from hemline.functions.text import SPACES, captured, trim
 
+# Unit conversions, and the label of a bra or cup size that is missing or unreadable.
 CM_PER_INCH = 2.54
 KG_PER_POUND = 0.453592
 UNKNOWN = "unknown"
@@ -18,7 +19,9 @@ _WHOLE = rf"([+-]?{_DIGITS})"
 # Feet, a separator and optional inches, up to the end or the next separator. 'ft' separates only where
 # the text has no apostrophe.
 _HEIGHT = rf"\A{SPACES}{_WHOLE}{SPACES}('|ft(?=[^']*+\z)){SPACES}{_WHOLE}?{SPACES}(?:\z|\2)"
+# The band, then the cup, on one line.
 _BUST = r"\A([0-9]++)([a-zA-Z/\\+][^\n]*+)\z"
+# The whole leading run of digits and dots, if it is a number.
 _SIZE = rf"\A{SPACES}({_DIGITS}(?:\.[0-9]*+)?+|\.[0-9]++)(?![0-9.])"
 
 

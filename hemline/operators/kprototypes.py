@@ -28,9 +28,11 @@ from hemline.kernels.prototypes import DISTANCE_DECIMALS, MISMATCH_COST, Profile
 from hemline.scaling.ordering import top_per_group
 from hemline.scaling.scratch import checkpoint
 
+# By default: the number of clusters, of starts to choose from, and the most iterations of one start.
 CLUSTERS = 10
-MAX_ITERATIONS = 100
 STARTS = 10
+MAX_ITERATIONS = 100
+
 _SEEDING_PROFILES = 2000
 # Starts are compared once an iteration saves less than this share of their cost. Only the best goes on.
 _RACE_TOLERANCE = 0.002

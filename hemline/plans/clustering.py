@@ -6,6 +6,7 @@ Everything is fitted on the train set alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from hemline.operators.cleaning import stack
 from hemline.operators.collaborative import pair_means
 from hemline.operators.kprototypes import CLUSTERS, Profiles
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.overlap import side_by_side
 from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
 from hemline.sources.schemas import TEST_SET, TRAIN_SET
@@ -33,8 +35,7 @@ def cluster_with_labelled_band(
     report = Report()
     train, test = tables.read(TRAIN_SET), tables.read(TEST_SET)
     place = _fit(train, MEASURES, LABELS, k, seed, report)
-    train = write_and_keep(_with_context(place(train)), train_output)
-    test = write_and_keep(_with_context(place(test)), test_output)
+    train, test = _write(place, [(train, train_output), (test, test_output)])
     write_table(pair_means(train), means_output)
     return JobResult(stack(train, test), report)
 
@@ -47,11 +48,11 @@ def cluster_with_numeric_band(
     train, test = tables.read(TRAIN_SET), tables.read(TEST_SET)
     place = _fit(train.where(~is_excluded()), MEASURES_AND_BAND, ["cup_size"], k, seed, report)
 
-    def write(rows: DataFrame, output: str) -> DataFrame:
-        placed = place(rows).withColumn("cluster_id", F.when(~is_excluded(), F.col("cluster_id")))
-        return write_and_keep(_with_context(placed), output)
+    def place_unless_excluded(rows: DataFrame) -> DataFrame:
+        return place(rows).withColumn("cluster_id", F.when(~is_excluded(), F.col("cluster_id")))
 
-    return JobResult(stack(write(train, train_output), write(test, test_output)), report)
+    train, test = _write(place_unless_excluded, [(train, train_output), (test, test_output)])
+    return JobResult(stack(train, test), report)
 
 
 def _fit(
@@ -77,5 +78,11 @@ def _fit(
     return place
 
 
-def _with_context(placed: DataFrame) -> DataFrame:
-    return placed.withColumn("context", context_key(F.col("cluster_id"), F.col("rented_for")))
+def _write(place: Callable[[DataFrame], DataFrame], sets: Sequence[tuple[DataFrame, str]]) -> list[DataFrame]:
+    """Write each set to its path with ``cluster_id`` and ``context``."""
+
+    def write(rows: DataFrame, output: str) -> DataFrame:
+        context = context_key(F.col("cluster_id"), F.col("rented_for"))
+        return write_and_keep(place(rows).withColumn("context", context), output)
+
+    return side_by_side(sets[0][0].sparkSession, *(partial(write, rows, output) for rows, output in sets))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import hybrid, ranker_features
-from hemline.operators.boosting import BASIC, EXTENDED, BoostedRanker
+from hemline.operators.boosting import EXTENDED, BoostedRanker, fit_rankers
 from hemline.plans import rankers
 from hemline.plans.scoring import ScoredHistory
 from hemline.scaling.scratch import checkpoint
@@ -52,16 +52,15 @@ def boosted_validation_predictions(spark: SparkSession, data_dir: str) -> DataFr
 
 def boosted_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-feature and the nine-feature model compared by their error on the same held-out rentals."""
-    training = rankers.extended_training_set(Tables(spark, data_dir))
-    return BoostedRanker(training, BASIC).validation().union(BoostedRanker(training, EXTENDED).validation())
+    basic, extended = fit_rankers(rankers.extended_training_set(Tables(spark, data_dir)))
+    return basic.validation().union(extended.validation())
 
 
 def boosted_rank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, reciprocal rank and hit rate of both boosted models, to see whether five more features pay off."""
     tables = Tables(spark, data_dir)
-    training = rankers.extended_training_set(tables)
-    basic, extended = (BoostedRanker(training, spec).rank_metrics(tables.holdout_rentals) for spec in (BASIC, EXTENDED))
-    return basic.union(extended)
+    basic, extended = fit_rankers(rankers.extended_training_set(tables))
+    return basic.rank_metrics(tables.holdout_rentals).union(extended.rank_metrics(tables.holdout_rentals))
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ class Schema:
         """Give the sources the declared names and types, and stack them. Absent optional columns are null."""
         rows = reduce(lambda some, more: some.union(more), map(self._select_fields, sources))
         rows = rows.withColumns({name: build() for name, build in self.derived.items()})
-        if self.row_id and any(self.row_id not in map(standard_name, source.columns) for source in sources):
+        id_names = {name for column in self.fields if column.name == self.row_id for name in column.names}
+        if id_names and any(id_names.isdisjoint(map(standard_name, source.columns)) for source in sources):
             # These ids depend on how the files were split, so they are fixed before anything relies on them.
             return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()), eager=False)
         return rows
@@ -187,7 +188,7 @@ RATING_PATCHES = Schema(
 RENTALS = Schema(
     "rentals",
     (
-        Field("rental_id", "bigint"),
+        Field("rental_id", "bigint", aliases=("review_id",)),
         Field("user_id", "bigint"),
         Field("product_code"),
         Field("body_group", "int", aliases=("cluster_id", "body_cluster")),

@@ -11,6 +11,7 @@ from hemline.errors import UnusableInputError
 from hemline.scaling.frames import collect_settings, local_frame, measured_bytes
 from hemline.scaling.joins import attach, attach_all
 from hemline.scaling.ordering import best_products, with_running_total
+from hemline.scaling.overlap import side_by_side
 from tests.compare import assert_same
 
 
@@ -86,3 +87,11 @@ def test_running_total_weighs_within_groups(spark, either_size):
 def test_an_overlong_list_of_settings_is_refused_not_cut(spark):
     with pytest.raises(UnusableInputError, match="at most 3 occasions"):
         collect_settings(spark.range(4), "occasions", 3)
+
+
+def test_overlapping_steps_keep_their_order_their_properties_and_their_errors(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("owner", "caller")
+    assert side_by_side(spark, spark.range(7).count, lambda: context.getLocalProperty("owner")) == [7, "caller"]
+    with pytest.raises(UnusableInputError):
+        side_by_side(spark, spark.range(7).count, lambda: collect_settings(spark.range(4), "occasions", 3))
