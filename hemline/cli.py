@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline import queries
 from hemline.errors import HemlineError
-from hemline.plans import clustering, exchange, full_run, preparation, rankers, scoring, texts
+from hemline.plans import clustering, exchange, full_run, preparation, rankers, scoring, texts, upkeep
 from hemline.plans.report import JobResult
 from hemline.settings import SEED, build_session
 from hemline.sources import files
@@ -51,6 +51,13 @@ _JOBS: dict[str, Callable[[Tables, Callable[[str], str], int], JobResult]] = {
     "evaluate-hybrid": lambda tables, out, seed: scoring.evaluate_dress_hybrid(tables),
     "rank-basic": lambda tables, out, seed: rankers.rank_with_basic_model(tables, seed),
     "compare-rankers": lambda tables, out, seed: rankers.compare_boosted_with_hybrid(tables, seed),
+    "clean-new-reviews": lambda tables, out, seed: upkeep.clean_new_reviews(tables, out("clean_reviews")),
+    "assign-new-shoppers": lambda tables, out, seed: upkeep.assign_new_shoppers(tables, out("shopper_clusters")),
+    "update-scores": lambda tables, out, seed: upkeep.update_scores(tables, out("live_scores")),
+    "update-catalog": lambda tables, out, seed: upkeep.update_catalog(tables, out("live_catalog")),
+    "update-hit-rates": lambda tables, out, seed: upkeep.update_hit_rates(tables, out("daily_hit_rates")),
+    "merge-months": lambda tables, out, seed: upkeep.merge_months(tables, out("monthly_means")),
+    "merge-patches": lambda tables, out, seed: upkeep.merge_patches(tables, out("patched_ratings")),
 }
 
 

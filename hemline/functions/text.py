@@ -14,6 +14,8 @@ WHITE_SPACE = (
 )
 SPACES = r"\p{IsWhite_Space}*+"
 WORD = r"[\p{L}\p{N}_]{2,}"
+# The first class changes nothing, but rules out the commonest characters cheaply.
+_DIGIT_OR_PUNCTUATION = r"[[^a-z ]&&[^\p{L}\p{Nl}\p{No}_\p{IsWhite_Space}]]"
 
 
 def trim(text: Column | str) -> Column:
@@ -42,7 +44,7 @@ def words(text: Column | str) -> Column:
 
 def fused_words(text: Column | str) -> Column:
     """Like :func:`words`, but digits and punctuation are deleted first: 'Black-tie' gives 'blacktie'."""
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{IsWhite_Space}\p{Nl}\p{No}_]", "")
+    letters = F.regexp_replace(F.lower(text), _DIGIT_OR_PUNCTUATION, "")
     return F.regexp_extract_all(letters, F.lit(WORD), 0)
 
 

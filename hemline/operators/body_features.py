@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hemline.functions.measurements import UNKNOWN, band_number
@@ -71,7 +71,7 @@ def feature_stats(bodies: DataFrame, features: Sequence[str]) -> DataFrame:
 def z_scores(bodies: DataFrame, features: Sequence[str]) -> dict[str, Column]:
     """For each feature, an expression that fills and standardises it with the statistics of ``bodies``."""
 
-    def z_score(stats) -> Column:
+    def z_score(stats: Row) -> Column:
         if not stats.n_present:
             return F.lit(0.0)
         return (F.coalesce(stats.feature, F.lit(stats.median_value)) - stats.mean_value) / (stats.std_value or 1.0)

@@ -15,6 +15,7 @@ from functools import partial, reduce
 from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ class Profiles:
         self._remoteness = sum(F.coalesce(square / variance, F.lit(0)) for square, variance in zip(squares, variances))
         # An upper bound on the partial sums of one cluster, with room for the error of the distinct count.
         rows_per_cluster = self._table.rdd.getNumPartitions() * (len(numeric) + 2 * n_values)
-        self._tally_bytes_per_cluster = rows_per_cluster * (56 + longest)
+        self._tally_bytes_per_cluster = rows_per_cluster * (8 * len(kernel.TALLY_KEYS + kernel.TALLY_SUMS) + longest)
 
     def model(self, prototypes: Prototypes) -> ClusterModel:
         values = self.scales.tolist(), prototypes.centres.tolist(), prototypes.modes.tolist()
@@ -231,20 +232,26 @@ def _update(tallies: pa.Table, models: Sequence[Prototypes], scales: np.ndarray)
     """Move every prototype to its members' means and most frequent values, ties going to the smallest."""
     ordered = tallies.sort_by([("weight", "descending"), ("value", "ascending")]).to_pandas()
     leading = ordered.drop_duplicates(["model", "cluster", "feature"])
-    fits = []
-    for old, (_, rows) in zip(models, leading.groupby("model")):
-        cells = rows["cluster"].to_numpy(), rows["feature"].to_numpy()
-        values = np.column_stack([old.centres, old.modes])
-        sums = np.zeros((*values.shape, len(kernel.TALLY_SUMS)))
-        values[cells], sums[cells] = rows["value"].to_numpy(), rows[kernel.TALLY_SUMS].to_numpy()
-
-        sizes, offsets, squares = np.moveaxis(sums[:, : len(scales)], 2, 0)
-        agreeing = sums[:, len(scales) :, 0]
-        shifts = offsets / np.maximum(sizes, 1)
-        spread = np.maximum(squares - offsets * shifts, 0) / scales**2
-        costs = spread.sum(axis=1) + MISMATCH_COST * (sizes[:, :1] - agreeing).sum(axis=1)
-        fits.append(Fit(Prototypes(old.centres + shifts, values[:, len(scales) :]), sizes[:, 0], costs))
-    return fits
+    return [_moved(old, rows, scales) for old, (_, rows) in zip(models, leading.groupby("model"), strict=True)]
+
+
+def _moved(old: Prototypes, rows: pd.DataFrame, scales: np.ndarray) -> Fit:
+    """``rows`` holds one model's sums for each numeric feature, and the leading value of each other one."""
+    numeric, categorical = slice(len(scales)), slice(len(scales), None)
+    # Tables of cluster by feature. A cluster without members has no leading values and keeps its old ones.
+    values = np.column_stack([old.centres, old.modes])
+    weights, offsets, squares = np.zeros((3, *values.shape))
+    cells = rows["cluster"].to_numpy(), rows["feature"].to_numpy()
+    for table, name in ((values, "value"), (weights, "weight"), (offsets, "offset"), (squares, "squares")):
+        table[cells] = rows[name].to_numpy()
+
+    sizes = weights[:, :1]
+    shifts = offsets[:, numeric] / np.maximum(sizes, 1)
+    # Squares around the new centres follow from those around the old ones, so costs need no second pass.
+    scatter = np.maximum(squares[:, numeric] - sizes * shifts**2, 0) / scales**2
+    mismatches = sizes - weights[:, categorical]
+    costs = scatter.sum(axis=1) + MISMATCH_COST * mismatches.sum(axis=1)
+    return Fit(Prototypes(old.centres + shifts, values[:, categorical]), sizes.ravel(), costs)
 
 
 def _are_equal(one: Prototypes, other: Prototypes, scales: np.ndarray) -> bool:

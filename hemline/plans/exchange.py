@@ -30,9 +30,9 @@ def load_review_exports(tables: Tables, output: str, refused_path: str) -> JobRe
 def hand_over_reviews(tables: Tables, output: str) -> JobResult:
     """Write the rental reviews as CSV, and return them as the receiving job will read them."""
     write_csv(tables.rental_reviews, output)
-    return JobResult(read_written_csv(tables.spark, output, RENTAL_REVIEWS.ddl), Report())
+    return JobResult(read_written_csv(tables.spark, output, RENTAL_REVIEWS.ddl))
 
 
 def export_rating_matrix(tables: Tables, output: str) -> JobResult:
     """Write the mean-rating model as a context-by-product matrix, and return the index of its rows."""
-    return JobResult(write_product_matrix(pair_means(tables.rentals), output), Report())
+    return JobResult(write_product_matrix(pair_means(tables.rentals), output))

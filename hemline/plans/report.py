@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -35,4 +35,4 @@ class Report(dict):
 @dataclass(frozen=True)
 class JobResult:
     rows: DataFrame
-    report: Report
+    report: Report = field(default_factory=Report)

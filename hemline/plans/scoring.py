@@ -11,7 +11,7 @@ from hemline.operators.style import with_style_score
 from hemline.plans.report import JobResult, Report
 from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
-from hemline.sources.schemas import ARTICLES, RENTALS, SMOOTHED_SCORES
+from hemline.sources.schemas import ARTICLES, MEAN_RATINGS, RENTALS, SMOOTHED_SCORES
 from hemline.sources.sinks import write_and_keep
 from hemline.sources.tables import Tables
 
@@ -56,12 +56,16 @@ def build_smoothed_scores(tables: Tables, output: str) -> JobResult:
 
 
 def evaluate_mean_model(tables: Tables, seed: int = SEED) -> JobResult:
-    """Judge the three best-rated products of each context on the holdout, and cross-validate the means."""
+    """Judge the three best-rated products of each context on the holdout, and cross-validate the means.
+
+    The model is the stored table ``mean_ratings`` if there is one, and otherwise computed from the rentals.
+    """
     report = Report()
     rentals = tables.read(RENTALS.requiring("product_code", "body_group", "rented_for", "rating"))
     names = catalog.product_names(tables.read(ARTICLES.requiring("product_code", "prod_name")))
     holdout = tables.holdout_rentals
-    means = checkpoint(collaborative.pair_means(rentals))
+    stored = tables.read_stored(MEAN_RATINGS)
+    means = checkpoint(collaborative.pair_means(rentals) if stored is None else stored.dropna())
     lists = checkpoint(collaborative.mean_rating_lists(means))
 
     for card in shoppers.shopper_cards(holdout, rentals, lists, seed).where("spot_check").collect():

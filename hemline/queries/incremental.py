@@ -4,59 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.plans.scoring import ScoredHistory
+from hemline.plans import upkeep
 from hemline.scaling.scratch import new_paths
-from hemline.sources import schemas
 from hemline.sources.tables import Tables
-from hemline.streaming.catalog import LiveCatalog
-from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings
-from hemline.streaming.rentals import DailyHitRate, LiveScores
-from hemline.streaming.reviews import ReviewCleaner, ShopperAssigner
+from hemline.streaming.reviews import ReviewCleaner
 
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: clean shop reviews on the train size scale, and set aside unusable ones with the reason."""
-    tables = Tables(spark, data_dir)
-    job = ReviewCleaner(spark, *new_paths(spark, "clean_reviews"), tables.rental_reviews)
-    return job.catch_up(tables.stream(schemas.SHOP_REVIEWS)).select("review_id", "status", *job.cleaned_columns)
+    stored = upkeep.clean_new_reviews(Tables(spark, data_dir), *new_paths(spark, "clean_reviews")).rows
+    return stored.select("review_id", "status", *ReviewCleaner.cleaned_columns)
 
 
 def stream_assign_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: place the authors of shop reviews in body clusters that were fitted beforehand."""
-    tables = Tables(spark, data_dir)
-    job = ShopperAssigner(spark, *new_paths(spark, "shopper_clusters"), tables.rental_reviews)
-    return job.catch_up(tables.stream(schemas.SHOP_REVIEWS))
+    return upkeep.assign_new_shoppers(Tables(spark, data_dir), *new_paths(spark, "shopper_clusters")).rows
 
 
 def stream_smoothed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: keep the smoothed rating and fit scores current while rentals arrive."""
-    job = LiveScores(spark, *new_paths(spark, "live_scores"))
-    return job.catch_up(Tables(spark, data_dir).stream(schemas.RENTALS))
+    return upkeep.update_scores(Tables(spark, data_dir), *new_paths(spark, "live_scores")).rows
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: keep one row per product current while catalog variants arrive in any order."""
-    job = LiveCatalog(spark, *new_paths(spark, "live_catalog"))
-    return job.catch_up(Tables(spark, data_dir).stream(schemas.ARTICLES))
+    return upkeep.update_catalog(Tables(spark, data_dir), *new_paths(spark, "live_catalog")).rows
 
 
 def stream_daily_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: monitor day by day how often arriving rentals were in the hybrid list of their context."""
-    tables = Tables(spark, data_dir)
-    job = DailyHitRate(spark, *new_paths(spark, "daily_hit_rate"), lambda: ScoredHistory(tables).hybrid_lists())
-    return job.catch_up(tables.stream(schemas.HOLDOUT_RENTALS))
+    return upkeep.update_hit_rates(Tables(spark, data_dir), *new_paths(spark, "daily_hit_rates")).rows
 
 
 def merge_monthly_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean-rating model, maintained by merging monthly deliveries of rentals into a stored table."""
-    model = MonthlyMeans(spark, *new_paths(spark, "monthly_means"))
-    model.backfill(Tables(spark, data_dir).rentals)
-    return model.read()
+    return upkeep.merge_months(Tables(spark, data_dir), *new_paths(spark, "monthly_means")).rows
 
 
 def upsert_rating_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review once, with its latest rating, maintained by merging deliveries of patches."""
-    tables = Tables(spark, data_dir)
-    ratings = PatchedRatings(spark, *new_paths(spark, "patched_ratings"), tables.rental_reviews)
-    ratings.backfill(tables.rating_patches)
-    return ratings.read()
+    return upkeep.merge_patches(Tables(spark, data_dir), *new_paths(spark, "patched_ratings")).rows

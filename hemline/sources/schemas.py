@@ -273,6 +273,12 @@ TRAIN_SET = Schema(
 
 TEST_SET = replace(TRAIN_SET, name="test_set")
 
+_PAIR_READERS = {**_CODE, "context": lambda context: F.coalesce(context_from_tag(context), context)}
+
+MEAN_RATINGS = Schema(
+    "mean_ratings", (Field("context"), Field("product_code"), Field("mean_rating", "double")), readers=_PAIR_READERS
+)
+
 SMOOTHED_SCORES = Schema(
     "smoothed_scores",
     (
@@ -282,5 +288,5 @@ SMOOTHED_SCORES = Schema(
         Field("cf_fit_score", "double"),
         Field("n_users", "bigint", aliases=("n_reviews",)),
     ),
-    readers={**_CODE, "context": lambda context: F.coalesce(context_from_tag(context), context)},
+    readers=_PAIR_READERS,
 )

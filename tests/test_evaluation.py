@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from hemline.functions.keys import PAIR
 from hemline.operators import cross_validation
 from hemline.operators.collaborative import rated_pairs
-from hemline.plans import scoring
+from hemline.plans import exchange, scoring
 from hemline.queries import evaluation, evaluation_sql, ratings_sql, recommendations, recommendations_sql
 from hemline.queries.shared_sql import RATED_PAIR, TRAIN
 from hemline.sources.sinks import write_table
+from hemline.sources.wide_matrix import read_product_matrix
 from tests.compare import assert_same, run_sql
 
 
@@ -55,6 +56,12 @@ def test_mean_model_job_reports_a_card_and_the_folds(tables):
     assert "too few" in few["warnings"][0]
 
 
+def test_mean_model_job_judges_a_delivered_matrix(spark, tables, odd_dir, tmp_path):
+    exchange.export_rating_matrix(tables, str(tmp_path))
+    delivered = tables.using(mean_ratings=read_product_matrix(spark, str(tmp_path)), rentals=tables.rentals.limit(0))
+    assert_same(scoring.evaluate_mean_model(delivered).rows, run_sql(odd_dir, evaluation_sql.MEAN_MODEL_SUMMARY))
+
+
 def test_score_job_replaces_its_table_and_reports(spark, tables, odd_dir, tmp_path):
     write_table(spark.range(5), str(tmp_path))
     report = scoring.build_smoothed_scores(tables, str(tmp_path)).report
