@@ -30,12 +30,14 @@ def update_scores(tables: Tables, folder: str) -> JobResult:
 
 
 def update_catalog(tables: Tables, folder: str) -> JobResult:
-    return JobResult(LiveCatalog(tables.spark, folder).catch_up(tables.stream(schemas.ARTICLES)))
+    articles = tables.stream(schemas.ARTICLES.requiring("article_id", "product_code"))
+    return JobResult(LiveCatalog(tables.spark, folder).catch_up(articles))
 
 
 def update_hit_rates(tables: Tables, folder: str) -> JobResult:
+    rentals = tables.stream(schemas.HOLDOUT_RENTALS.requiring("product_code", "body_group", "rented_for", "rented_at"))
     job = DailyHitRate(tables.spark, folder, lambda: ScoredHistory(tables).hybrid_lists())
-    return JobResult(job.catch_up(tables.stream(schemas.HOLDOUT_RENTALS)))
+    return JobResult(job.catch_up(rentals))
 
 
 def merge_months(tables: Tables, folder: str) -> JobResult:

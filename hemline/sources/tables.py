@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.errors import MissingSourceError
+from hemline.errors import MissingColumnError, MissingSourceError
 from hemline.sources import files, schemas
 from hemline.sources.csv_files import files_by_header, is_csv_path, read_csv, read_csv_records
 from hemline.sources.schemas import Schema
@@ -99,8 +99,16 @@ class Tables:
         return self.read(schema) if schema.name in self._sources else self.read_if_present(schema)
 
     def stream(self, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
-        """The table's Parquet files, present and future, as a stream."""
+        """The table's Parquet files, present and future, as a stream in the declared schema.
+
+        A stream would read an absent column as nulls, so the files that are there already are checked.
+        """
         path = self.path(schema)
+        if files.names_in(self.spark, path, "[!_.]*"):
+            present = self.spark.read.parquet(path).columns
+            missing = [column.name for column in schema.fields if column.required and column.name not in present]
+            if missing:
+                raise MissingColumnError(f"{schema.name} lacks {', '.join(missing)}; it has {present}")
         if not files.is_folder(self.spark, path):
             # A file source takes folders and patterns only; this pattern matches just the one file.
             folder, separator, name = path.rpartition("/")

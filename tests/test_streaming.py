@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hemline.errors import MissingColumnError
 from hemline.plans.scoring import ScoredHistory
 from hemline.queries import incremental, incremental_sql, ratings_sql
 from hemline.sources import files
@@ -91,6 +92,12 @@ def test_scores_are_current_while_the_stream_keeps_running(spark, rows, tmp_path
         running.stop()
 
 
+def test_a_stream_without_a_required_column_is_refused(spark, tables, tmp_path):
+    tables.rentals.drop("fit").write.parquet(str(tmp_path / "rentals"))
+    with pytest.raises(MissingColumnError, match="rentals lacks fit"):
+        incremental.stream_smoothed_scores(spark, str(tmp_path))
+
+
 def resume_with_a_replay(job_class, tables, rows, tmp_path):
     """Run one batch, lose its commit as a crash would, and go on without any train reviews."""
     inbox, folder = Inbox(tables.spark, tmp_path, "shop_reviews", rows["shop_reviews"]), tmp_path / "job"
