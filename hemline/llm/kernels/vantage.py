@@ -19,7 +19,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from hemline.llm.kernels.tokens import in_chunks, run_starts
+from hemline.llm.kernels.tokens import in_chunks
 
 _BANDS = [np.uint64((1 << high) - (1 << low)) for low, high in pairwise((0, 9, 18, 27, 36, 45, 54, 64))]
 _EVERY_BYTE = 0x0101010101010101
