@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from hemline.functions.text import empty_to_null
 
 # Possessive quantifiers keep the matcher off the call stack, however long a field is.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
+_FIELD = f',((?:{_OPEN_QUOTE}")?+[^,]*+)'
+_UNFINISHED = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 _NAME_SEPARATOR = "[^a-z0-9]+"
 
 
@@ -24,10 +26,16 @@ def split_record(record: Column | str) -> Column:
     return F.when(F.octet_length(record) > 0, fields).otherwise(F.array())
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote and does not close it."""
+    return line.rlike(_UNFINISHED)
+
+
 def unquote(field: Column) -> Column:
     """The value of a field; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return empty_to_null(F.when(is_quoted, inner).otherwise(field))
 
 
 def quote(value: Column) -> Column:

@@ -21,9 +21,11 @@ def load_review_exports(tables: Tables, output: str, refused_path: str) -> JobRe
     report = Report()
     verdicts = exports.file_verdicts(tables.review_lines, REVIEW_EXPORT)
     refused = write_and_keep(verdicts.where(~F.col("accepted")).select("file_name", "missing_columns"), refused_path)
-    report.add("refused_files", {"count": refused.count(), "listed_at": refused_path})
+    count = report.add("refused_files", {"count": refused.count(), "listed_at": refused_path})["count"]
     for file_name, missing in refused.orderBy("file_name").take(_LOGGED_REFUSALS):
         report.warn(f"refused {file_name}: it lacks {missing}")
+    if count > _LOGGED_REFUSALS:
+        report.warn(f"{count - _LOGGED_REFUSALS} more files were refused; {refused_path} lists them all")
     return JobResult(write_and_keep(exports.load_lines(tables.review_lines, REVIEW_EXPORT), output), report)
 
 

@@ -1,115 +1,131 @@
-"""CSV files in the dialect of RFC 4180, which Spark's defaults do not follow."""
+"""CSV files in the dialect of RFC 4180, which Spark's defaults do not follow.
+
+A quote opens a field only at the field's start. Anywhere else in an unquoted field it is a plain character, such as the
+inch mark in ``5' 6"``.
+"""
 
 from __future__ import annotations
 
 import urllib.parse
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hemline import settings
-from hemline.errors import MissingColumnError
-from hemline.functions.csv_records import split_record, unquote
-from hemline.functions.text import empty_to_null
+from hemline.errors import MissingColumnError, UnusableInputError
+from hemline.functions.csv_records import ends_inside_quotes, split_record
 from hemline.scaling.ordering import with_running_total
 from hemline.scaling.scratch import checkpoint
+from hemline.sources import files
 
 LATIN1 = "ISO-8859-1"
+_OPEN_FILES = 16
+_MOST_RECORD_BYTES = 256 << 20
 
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "quote": '"',
     "escape": '"',
     # By default this is the NUL character, which would then be dropped next to a quote.
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# A bare empty field is null under any setting. With noncharacters as the spelling of null, a quoted one is not.
+_KEEP_EMPTY = {"nullValue": "\ufdd0null\ufdd0"}
 
-WRITE_OPTIONS = {
-    **_DIALECT,
-    "quoteAll": True,
-    "lineSep": "\n",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def is_csv_path(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False) -> DataFrame:
     """Read back files that were written with :data:`WRITE_OPTIONS`. A line that does not fit is an error."""
     options = {**WRITE_OPTIONS, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**options).schema(schema).csv(path)
+    return spark.read.options(**options, **(_KEEP_EMPTY if keep_empty else {})).schema(schema).csv(path)
 
 
-def _physical_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line with its ``place`` in its ``file``. Latin-1 maps each byte to a character, so none is lost."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.decode(F.col("value").cast("binary"), LATIN1).alias("text"),
-    )
+def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The folder's files, grouped so that each group can be given to :func:`read_csv`. Only first lines are read."""
+    paths, groups = _files_of(spark, folder), defaultdict(list)
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for path, header in zip(paths, pool.map(partial(files.first_line, spark), paths)):
+            if header is not None:
+                groups[header].append(path)
+    return list(groups.values()) if len(groups) > 1 else [[folder]]
 
 
-def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
-    """The folder's files, grouped so that each group can be given to :func:`read_csv`."""
-    headers = _physical_lines(spark, folder).groupBy("file").agg(F.min_by("text", "place").alias("header"))
-    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return sorted(sorted(map(urllib.parse.unquote, group.files)) for group in groups) if len(groups) > 1 else [[folder]]
+def _files_of(spark: SparkSession, path: str | list[str]) -> list[str]:
+    return sorted(map(urllib.parse.unquote, spark.read.text(path).inputFiles()))
 
 
 def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Cut files into unparsed records: ``file_name``, ``line_no`` from 1, and ``line_bytes``.
 
-    Spark reads a file with quoted line breaks in a single task. Here it is split like any text file, and a
-    line is known to continue a record if an odd number of quotes precedes it. In a file whose quotes do not
-    pair up, every line is a record.
+    Spark reads a file with quoted line breaks in a single task. Here it is split like any text file, and each line is
+    looked at as if it began outside and inside quotes. Where both give the same end, the state is known anew. Every
+    other line keeps or flips it, so the state follows from running counts. A quote that never closes is an error.
     """
-    lines = _physical_lines(spark, path)
-    quoted = with_running_total(lines, ["place"], F.regexp_count("text", F.lit('"')), ["file"])
-    starts = quoted.select(*lines.columns, F.expr("int(preceding % 2 = 0 OR total % 2 = 1) AS starts"))
-    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    return checkpoint(
-        with_running_total(starts, ["place"], F.col("starts"), ["file"])
-        .groupBy(F.col("file").alias("file_name"), F.expr("preceding + starts AS line_no"))
-        .agg(F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes"))
+    # Latin-1 maps each byte to a character, so none is lost.
+    text = F.decode(F.col("value").cast("binary"), LATIN1)
+    opens, stays_open = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        text.alias("text"),
+        opens.cast("int").alias("flips"),
+        (opens == stays_open).cast("int").alias("resets"),
     )
+    for weight, within, result in (
+        ("resets", ["file_name"], "preceding + resets AS stretch"),
+        ("flips", ["file_name", "stretch"], "1 - (preceding + flips) % 2 AS closes"),
+        ("closes", ["file_name"], "preceding + 1 AS line_no"),
+    ):
+        lines = with_running_total(lines, ["place"], F.col(weight), within).selectExpr(*lines.columns, result)
+
+    records = lines.groupBy("file_name", "line_no")
+    is_endless = (F.max("closes") == 0) | (F.sum(F.length("text") + 1) > _MOST_RECORD_BYTES)
+    if endless := records.agg(is_endless.alias("endless")).where("endless").first():
+        raise UnusableInputError(f"a quote in record {endless.line_no} of {endless.file_name} does not close")
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
+    return checkpoint(records.agg(F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes")))
 
 
-def read_csv(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Read files that share one header as text columns.
+def read_csv(
+    spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", keep_empty: bool = False
+) -> DataFrame:
+    """Read files that share one header as text columns, with Spark's parser at any size.
 
-    Empty fields are null, short lines are padded with nulls and lines with too many fields are skipped.
+    Empty fields are null, or with ``keep_empty`` only the unquoted ones. Short lines are padded with nulls and lines
+    with too many fields are skipped. Very large files are first cut into records, so that many tasks can parse them.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, encoding=encoding)
+    options = {**_DIALECT, **(_KEEP_EMPTY if keep_empty else {}), "columnNameOfCorruptRecord": "_malformed"}
+    reader = spark.read.options(**options, multiLine=True, encoding=encoding, columnPruning=False)
     header = reader.csv(path).schema
     if not header.names:
         raise MissingColumnError(f"{path} has no header")
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    if largest > settings.WHOLE_FILE_BYTES.of(spark):
-        return _parse_records(read_csv_records(spark, path), len(header), encoding).toDF(*header.names)
-    return _parse_files(reader, path, header).toDF(*header.names)
-
-
-def _parse_files(reader: DataFrameReader, path: str | list[str], header: StructType) -> DataFrame:
-    """No parse mode of Spark pads short lines and also skips long ones, so it keeps both and they are told apart."""
-    reader.options(columnNameOfCorruptRecord="_malformed", columnPruning=False)
     places = [f"_{place}" for place in range(len(header))]
-    lines = reader.schema(StructType([*header, StructField("_malformed", StringType())])).csv(path)
-    # A malformed line with a last value is too long; without one, only its number of fields can tell.
+    largest = spark.read.format("binaryFile").load(path).agg(F.max(F.struct("length", "path"))).first()[0]
+    if largest.length > settings.WHOLE_FILE_BYTES.of(spark):
+        raw = F.col("line_bytes")
+        text = F.make_valid_utf8(raw.cast("string")) if encoding.upper() == "UTF-8" else F.decode(raw, encoding)
+        if files.first_line(spark, largest.path).endswith(b"\r"):
+            # Spark turns a file's own line end into a line feed within quotes too.
+            text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+        fields = F.from_csv(text, ", ".join(f"{name} string" for name in (*places, "_malformed")), options)
+        # File order is restored because generated row ids follow it.
+        records = read_csv_records(spark, path).where("line_no > 1 AND length(line_bytes) > 0")
+        lines = records.orderBy("file_name", "line_no").select(F.inline(F.array(fields)))
+    else:
+        schema = StructType([*header, StructField("_malformed", StringType())])
+        lines = reader.schema(schema).csv(path).toDF(*places, "_malformed")
+    # No parse mode pads short lines and also skips long ones, so both are kept and told apart here. A malformed line
+    # with a last value is too long; without one, only its number of fields can tell.
     overflows = F.col(places[-1]).isNotNull() | (F.size(split_record("_malformed")) > len(header))
-    kept = lines.toDF(*places, "_malformed").where(F.col("_malformed").isNull() | ~overflows)
-    return kept.select([empty_to_null(place) for place in places])
-
-
-def _parse_records(records: DataFrame, width: int, encoding: str) -> DataFrame:
-    raw = F.col("line_bytes")
-    text = F.make_valid_utf8(raw.cast("string")) if encoding.upper() == "UTF-8" else F.decode(raw, encoding)
-    # File order is restored because generated row ids follow it.
-    lines = records.where("line_no > 1").orderBy("file_name", "line_no").select(split_record(text).alias("fields"))
-    kept = lines.where(F.size("fields").between(1, width))
-    return kept.select([unquote(F.get("fields", place)) for place in range(width)])
+    return lines.where(F.col("_malformed").isNull() | ~overflows).select(places).toDF(*header.names)

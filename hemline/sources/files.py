@@ -37,11 +37,29 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is replaced or grows."""
     system, location = _resolve(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return f"{path}:{size}:{system.getFileStatus(location).getModificationTime()}"
+    return f"{path}:{size(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
+
+
+def first_line(spark: SparkSession, path: str) -> bytes | None:
+    """What a file, compressed or not, holds before its first line feed; None if it is empty."""
+    system, location = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream, line = system.open(location), hadoop.io.Text()
+    reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")
+    try:
+        return bytes(line.copyBytes()) if reader.readLine(line) else None
+    finally:
+        reader.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -17,8 +17,8 @@ class MergedTable:
 
     ``combine`` reduces rows with the same key to one and must not depend on their order or grouping. A merge
     stores only the combined changes, as a new part, and reading combines the parts. Once there are
-    ``max_parts``, the next merge folds them into one, so reads stay cheap and most merges cost only as much
-    as their changes.
+    ``max_parts``, the next merge folds the newest into one, so reads stay cheap. An older part is rewritten only
+    when the newer ones have grown to half its size.
 
     A merge takes effect when its log entry appears, together with the ``progress`` that the caller records
     in it. A stop before that leaves the last complete state. Superseded parts are left in place. There must
@@ -55,7 +55,9 @@ class MergedTable:
         state = self._state()
         version, kept = state["version"] + 1, state["parts"]
         if len(kept) >= self._max_parts:
-            changes, kept = self._scan(kept).unionByName(changes), []
+            sizes = [files.size(self._spark, files.join(self._folder, part)) for part in kept]
+            first = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(kept) - 1)
+            changes, kept = self._scan(kept[first:]).unionByName(changes), kept[:first]
         part = f"{version:010d}-{uuid.uuid4().hex}"
         self._combine(changes).write.parquet(files.join(self._folder, part))
         entry = {"version": version, "parts": [*kept, part], "progress": {**state["progress"], **progress}}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,9 @@ class Schema:
     """A table's layout.
 
     ``readers`` turn the text of a source column, found under that name, into the field's value. ``derived``
-    columns are computed from the fields. ``row_id`` names the field that is numbered in file order when a
-    source does not have it.
+    columns are computed from the fields. ``row_id`` names the field that is numbered in file order when no
+    source has it. ``keeps_others`` passes undeclared columns on, under their standard names. ``keeps_empty`` reads
+    a quoted empty CSV field as empty text, not as null.
     """
 
     name: str
@@ -45,6 +46,8 @@ class Schema:
     readers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     row_id: str | None = None
+    keeps_others: bool = False
+    keeps_empty: bool = False
 
     @property
     def ddl(self) -> str:
@@ -54,6 +57,14 @@ class Schema:
         """The same layout for a job that needs only some of the columns."""
         return replace(self, fields=tuple(replace(one, required=one.name in names) for one in self.fields))
 
+    def with_others(self) -> Schema:
+        """The same layout for a job that carries all other columns along."""
+        return replace(self, keeps_others=True)
+
+    def absent_from(self, source: DataFrame) -> list[Field]:
+        offered = set(map(standard_name, source.columns))
+        return [column for column in self.fields if offered.isdisjoint(column.names)]
+
     def read_value(self, column: Field, found_as: str, value: Column, found_type: str = "string") -> Column:
         """The value of ``column``, given a source column of another name or type."""
         if found_as in self.readers:
@@ -66,13 +77,17 @@ class Schema:
 
     def conform(self, *sources: DataFrame) -> DataFrame:
         """Give the sources the declared names and types, and stack them. Absent optional columns are null."""
-        rows = reduce(lambda some, more: some.union(more), map(self._select_fields, sources))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(self._select_fields, sources))
         rows = rows.withColumns({name: build() for name, build in self.derived.items()})
-        id_names = {name for column in self.fields if column.name == self.row_id for name in column.names}
-        if id_names and any(id_names.isdisjoint(map(standard_name, source.columns)) for source in sources):
-            # These ids depend on how the files were split, so they are fixed before anything relies on them.
-            return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()), eager=False)
-        return rows
+        absent_ids = [column for source in sources for column in self.absent_from(source) if column.name == self.row_id]
+        if not absent_ids:
+            return rows
+        if rows.isStreaming:
+            raise MissingColumnError(f"{self.name} lacks {self.row_id}, and the rows of a stream cannot be numbered")
+        if len(absent_ids) < len(sources):
+            raise MissingColumnError(f"{self.name} lacks {self.row_id} in some files; new ones could clash with others")
+        # These ids depend on how the files were split, so they are fixed before anything relies on them.
+        return checkpoint(rows.withColumn(self.row_id, F.monotonically_increasing_id()), eager=False)
 
     def _select_fields(self, source: DataFrame) -> DataFrame:
         offered: dict[str, tuple[int, str]] = {}
@@ -94,7 +109,12 @@ class Schema:
                 computed[column.name] = F.lit(None).cast(column.type)
         if missing:
             raise MissingColumnError(f"{self.name} lacks {', '.join(missing)}; it has {source.columns}")
-        return source.toDF(*names).withColumns(computed).select([column.name for column in self.fields])
+        kept = [column.name for column in self.fields]
+        for name, (place, _) in offered.items():
+            if self.keeps_others and name and names[place] not in kept:
+                names[place] = name
+                kept.append(name)
+        return source.toDF(*names).withColumns(computed).select(kept)
 
 
 def _optional(name: str, type: str = "string") -> Field:
@@ -269,6 +289,8 @@ TRAIN_SET = Schema(
     ),
     readers=_ANY_READERS,
     row_id="review_id",
+    keeps_others=True,
+    keeps_empty=True,
 )
 
 TEST_SET = replace(TRAIN_SET, name="test_set")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from hemline.errors import UnsafeLocationError
 from hemline.scaling.scratch import checkpoint
 from hemline.sources import files
-from hemline.sources.csv_files import WRITE_OPTIONS, is_csv_path
+from hemline.sources.csv_files import WRITE_OPTIONS, is_csv_path, read_written_csv
 
 _WRITTEN_BY_SPARK = ("part-", "_", ".part-", "._")
 
@@ -23,7 +23,7 @@ def replacing_writer(rows: DataFrame, path: str, partition_by: str | None = None
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 files with a header each. Every value survives but the empty string."""
+    """Write a folder of UTF-8 files with a header each. Null is an empty field, and empty text a quoted one."""
     replacing_writer(rows, path).options(**WRITE_OPTIONS).csv(path)
 
 
@@ -35,11 +35,18 @@ def write_table(rows: DataFrame, path: str) -> None:
         replacing_writer(rows, path).parquet(path)
 
 
-def write_and_keep(rows: DataFrame, path: str) -> DataFrame:
-    """:func:`write_table`, returning the rows in a form that can be used again without recomputing them."""
-    if is_csv_path(path):
-        rows = checkpoint(rows)
-        write_csv(rows, path)
-        return rows
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`write_table`, returning what the files hold."""
     write_table(rows, path)
+    if is_csv_path(path):
+        return read_written_csv(rows.sparkSession, path, rows.schema, keep_empty=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_and_keep(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`write_table`, returning the rows in a form that can be used again without recomputing or parsing them."""
+    if not is_csv_path(path):
+        return write_and_read(rows, path)
+    rows = checkpoint(rows)
+    write_csv(rows, path)
+    return rows

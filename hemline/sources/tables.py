@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hemline.errors import MissingColumnError, MissingSourceError
+from hemline.errors import MissingSourceError
 from hemline.sources import files, schemas
 from hemline.sources.csv_files import files_by_header, is_csv_path, read_csv, read_csv_records
 from hemline.sources.schemas import Schema
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: Schema, encoding: str = "UTF-8") -> DataFrame:
     """Read a Parquet or CSV file, or a folder of them, into a declared schema.
@@ -22,10 +27,10 @@ def read_table(spark: SparkSession, path: str, schema: Schema, encoding: str = "
         raise MissingSourceError(f"{schema.name} not found at {path}")
     if not (is_csv_path(path) or files.names_in(spark, path, "*.{csv,csv.*}")):
         return schema.conform(spark.read.parquet(path))
-    if schema in (schemas.REVIEW_LINES, schemas.CATALOG_LINES):
+    if schema.name in (schemas.REVIEW_LINES.name, schemas.CATALOG_LINES.name):
         return schema.conform(read_csv_records(spark, path))
     groups = files_by_header(spark, path) if files.is_folder(spark, path) else [path]
-    return schema.conform(*(read_csv(spark, group, encoding) for group in groups))
+    return schema.conform(*(read_csv(spark, group, encoding, schema.keeps_empty) for group in groups))
 
 
 def _table(schema: Schema) -> cached_property:
@@ -38,7 +43,7 @@ class Tables:
     A table is looked for in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``, unless a keyword
     argument of its name gives another path or a DataFrame. It is returned in its declared schema: with
     standard product codes and, for rentals, with a ``context`` column. ``encodings`` names the character set
-    of CSV tables that are not in UTF-8.
+    of CSV tables that are not in UTF-8. With ``keep_empty``, a quoted empty CSV field is empty text and not null.
     """
 
     articles = _table(schemas.ARTICLES)
@@ -58,16 +63,18 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         encodings: Mapping[str, str] | None = None,
+        keep_empty: bool = False,
         **sources: str | DataFrame,
     ):
         self.spark = spark
         self._folder = folder
         self._encodings = encodings or {}
+        self._keep_empty = keep_empty
         self._sources = sources
 
     def using(self, **sources: str | DataFrame) -> Tables:
         """These tables with some replaced or added."""
-        return Tables(self.spark, self._folder, self._encodings, **{**self._sources, **sources})
+        return Tables(self.spark, self._folder, self._encodings, self._keep_empty, **{**self._sources, **sources})
 
     def path(self, schema: Schema) -> str:
         """Where the table's files are."""
@@ -86,6 +93,7 @@ class Tables:
         source = self._sources.get(schema.name)
         if isinstance(source, DataFrame):
             return schema.conform(source)
+        schema = replace(schema, keeps_empty=schema.keeps_empty or self._keep_empty)
         return read_table(self.spark, self.path(schema), schema, self._encodings.get(schema.name, "UTF-8"))
 
     def read_if_present(self, schema: Schema) -> DataFrame | None:
@@ -95,23 +103,26 @@ class Tables:
             return None
 
     def read_stored(self, schema: Schema) -> DataFrame | None:
-        """An earlier job's output, if there is one. A path that was named explicitly must exist."""
-        return self.read(schema) if schema.name in self._sources else self.read_if_present(schema)
+        """An earlier job's output, if the caller has named it. One that merely lies in the folder may be stale."""
+        if schema.name not in self._sources:
+            return None
+        log.info("using the stored %s: %s", schema.name, self._sources[schema.name])
+        return self.read(schema)
 
     def stream(self, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
         """The table's Parquet files, present and future, as a stream in the declared schema.
 
-        A stream would read an absent column as nulls, so the files that are there already are checked.
+        Names and types are resolved as for a batch, from the files that are there already. Later files must spell
+        their columns like those, or as declared if there are none.
         """
-        path = self.path(schema)
+        path, layout = self.path(schema), schema.ddl
         if files.names_in(self.spark, path, "[!_.]*"):
-            present = self.spark.read.parquet(path).columns
-            missing = [column.name for column in schema.fields if column.required and column.name not in present]
-            if missing:
-                raise MissingColumnError(f"{schema.name} lacks {', '.join(missing)}; it has {present}")
+            present = self.spark.read.parquet(path)
+            optional = [column for column in schema.absent_from(present) if not column.required]
+            layout = present.select("*", *(F.lit(None).cast(one.type).alias(one.name) for one in optional)).schema
         if not files.is_folder(self.spark, path):
             # A file source takes folders and patterns only; this pattern matches just the one file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        reader = self.spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
         return schema.conform(reader.parquet(path))

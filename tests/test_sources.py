@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import csv
+import gzip
+import itertools
+from collections import Counter
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.errors import MissingColumnError, MissingSourceError, UnsafeLocationError
+from hemline.errors import MissingColumnError, MissingSourceError, UnsafeLocationError, UnusableInputError
 from hemline.operators.collaborative import pair_means
 from hemline.plans.exchange import hand_over_reviews
+from hemline.queries import exchange
 from hemline.scaling import scratch
 from hemline.scaling.frames import local_frame
 from hemline.sources import files, schemas
-from hemline.sources.csv_files import read_csv, read_csv_records
+from hemline.sources.csv_files import files_by_header, read_csv, read_csv_records
 from hemline.sources.merged_table import MergedTable
 from hemline.sources.sinks import write_table
 from hemline.sources.tables import Tables, read_table
@@ -180,3 +184,64 @@ def test_group_matrix_takes_its_columns_from_the_header(spark, tmp_path):
     (tmp_path / "m.csv").write_text(" c12 ,product_code,rented_for, c0,note\n0,007,work,,x\n,008,party,7.5,y\n")
     cells = read_group_matrix(spark, str(tmp_path / "m.csv")).collect()
     assert sorted(cells) == [("C0_party", "008", 7.5), ("C12_work", "007", 0.0)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bare_inch_marks_never_join_or_cut_records(spark, tmp_path, line_end, either_size, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 40, "spark.sql.files.maxPartitionNum": 8})
+    expected = []
+    for marks, note in itertools.product(range(4), ["plain", 'one\n5\' 2", "two\n\n",\nthree']):
+        heights = ["5' 6\"" if n in (0, 3, 4)[:marks] else "5ft" for n in range(5)]
+        rows = [(f"{marks}/{n}", height, note if n % 3 else None) for n, height in enumerate(heights)]
+        quoted = {None: "", note: '"' + note.replace('"', '""') + '"', "plain": "plain"}
+        lines = ["id,height,note", *(f"{key},{height},{quoted[text]}" for key, height, text in rows)]
+        (tmp_path / f"{marks}-{len(note)}.csv").write_bytes("\n".join(lines).replace("\n", line_end).encode())
+        expected += rows
+    assert Counter(read_csv(spark, str(tmp_path)).collect()) == Counter(expected)
+
+
+def test_review_exports_with_inch_marks_are_loaded_and_counted_whole(spark, tmp_path):
+    (tmp_path / "review_lines").mkdir()
+    texts = ["5' 6\"", "b", '"c\nd"', 'a 3" heel', '"so" tall']
+    header = "product_code,rating,rented_for,bra_size,cup_size,size_scaled,review_text\n"
+    (tmp_path / "review_lines" / "a.csv").write_text(header + "".join(f"1,8,work,34,b,2,{text}\n" for text in texts))
+    loaded = exchange.load_review_exports(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [row.review_text for row in loaded] == ["5' 6\"", "b", "c\nd", 'a 3" heel', '"so" tall']
+    assert exchange.audit_review_exports(spark, str(tmp_path)).select("n_lines", "n_loaded").collect() == [(5, 5)]
+
+
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,b\n1,2\n3,"open\n5,6\n')
+    with pytest.raises(UnusableInputError, match="record 3 of .*t.csv"):
+        read_csv_records(spark, str(tmp_path))
+
+
+def test_headers_are_found_in_compressed_files_and_not_in_empty_ones(spark, tmp_path):
+    contents = {"a b.csv": b"x,y\n1,2", "b.csv.gz": gzip.compress(b"x,y\n3,4"), "c.csv": b"y,x", "d.csv": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    groups = files_by_header(spark, str(tmp_path))
+    assert [[path.rpartition("/")[2] for path in group] for group in groups] == [["a b.csv", "b.csv.gz"], ["c.csv"]]
+
+
+def test_a_folder_with_ids_in_only_some_files_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("article_id,product_code,prod_name,product_type_name\n900,1,A,Dress\n")
+    (tmp_path / "2.csv").write_text("product_code,prod_name,product_type_name\n2,B,Dress\n")
+    with pytest.raises(MissingColumnError, match="article_id in some files"):
+        read_table(spark, str(tmp_path), schemas.ARTICLES)
+
+
+@pytest.mark.parametrize("schema", [schemas.SMOOTHED_SCORES, schemas.MEAN_RATINGS, schemas.CATALOG_LABELS])
+def test_an_old_output_in_the_input_folder_is_used_only_when_named(spark, tmp_path, schema):
+    path, tables = str(tmp_path / schema.name), Tables(spark, str(tmp_path))
+    local_frame(spark, [], schema.ddl).write.parquet(path)
+    assert tables.read_stored(schema) is None
+    assert tables.using(**{schema.name: path}).read_stored(schema) is not None
+
+
+def test_a_large_part_is_not_rewritten_for_small_changes(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), add_up, max_parts=3)
+    for size in (20_000, 1, 2, 3):
+        table.merge(spark.range(size).withColumn("n", F.lit(1)))
+    assert table.read_uncombined().count() == 20_003
+    assert table.read().where("id < 4").orderBy("id").collect() == [(0, 4), (1, 3), (2, 2), (3, 1)]
