@@ -28,6 +28,11 @@ class Prototypes:
     centres: np.ndarray
     modes: np.ndarray
 
+    def with_cluster(self, place: int, new: Prototypes) -> Prototypes:
+        """These prototypes with the single ``new`` one at ``place``, which may be one past the end."""
+        sides = ((self.centres, new.centres), (self.modes, new.modes))
+        return Prototypes(*(np.vstack([old[:place], row, old[place + 1 :]]) for old, row in sides))
+
 
 class ProfileBatch:
     """Columns of numeric features, categorical features and a weight, in this order."""
@@ -89,3 +94,23 @@ def tally_partition(
         so_far = [add_tallies(pa.concat_tables([*so_far, ProfileBatch(batch, scales).tally(models)]))]
     for tallies in so_far:
         yield from tallies.to_batches()
+
+
+def draw_in_partition(
+    batches: Iterator[pa.RecordBatch], models: dict[int, Prototypes], scales: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each model, the profile of each batch with the highest ``priority``.
+
+    That is its odds, weight times distance, over an exponential variate made from its ``lot``. The highest of all is
+    a draw in proportion to the odds (Efraimidis and Spirakis, 2006), however the profiles are partitioned.
+    """
+    for batch in batches:
+        profiles, lots = ProfileBatch(batch.drop_columns("lot"), scales), batch["lot"].to_numpy().view(np.uint64)
+        leaders, highest = [], []
+        for number, prototypes in models.items():
+            gaps = profiles.distances(prototypes).min(axis=1) if len(prototypes.centres) else 1.0
+            own_lots = lots * (np.random.default_rng(number).integers(1 << 64, dtype=np.uint64) | 1)
+            priorities = profiles.weights * gaps / -np.log(((own_lots >> 12) + 0.5) / (1 << 52))
+            leaders.append(priorities.argmax())
+            highest.append(priorities.max())
+        yield batch.take(leaders).append_column("model", pa.array(models.keys())).append_column("priority", highest)

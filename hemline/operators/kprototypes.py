@@ -9,7 +9,7 @@ profiles, and it advances all starts and all cluster counts at once. Only per-cl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hemline import settings
 from hemline.errors import UnusableInputError
-from hemline.functions.draws import uniform
+from hemline.functions.draws import random_order
 from hemline.functions.numeric import sort_key
 from hemline.kernels import prototypes as kernel
 from hemline.kernels.prototypes import DISTANCE_DECIMALS, MISMATCH_COST, ProfileBatch, Prototypes
@@ -34,9 +34,6 @@ CLUSTERS = 10
 STARTS = 10
 MAX_ITERATIONS = 100
 
-_SEEDING_PROFILES = 2000
-# Starts are compared once an iteration saves less than this share of their cost. Only the best goes on.
-_RACE_TOLERANCE = 0.002
 # A centre that moves by less than this many standard deviations has only floating-point noise left.
 _NOISE = 1e-12
 
@@ -109,8 +106,6 @@ class Profiles:
             sum(F.approx_count_distinct(name) for name in categorical), *(F.sqrt(mean(one)) for one in squares)
         ).first()
         self.scales = np.array([deviation or 1.0 for deviation in deviations])
-        variances = (self.scales**2).tolist()
-        self._remoteness = sum(F.coalesce(square / variance, F.lit(0)) for square, variance in zip(squares, variances))
         # An upper bound on the partial sums of one cluster, with room for the error of the distinct count.
         rows_per_cluster = self._table.rdd.getNumPartitions() * (len(numeric) + 2 * n_values)
         self._tally_bytes_per_cluster = rows_per_cluster * (8 * len(kernel.TALLY_KEYS + kernel.TALLY_SUMS) + longest)
@@ -126,43 +121,56 @@ class Profiles:
 
     def refine(self, start: Prototypes, max_iterations: int = MAX_ITERATIONS) -> Fit:
         """Iterate from ``start`` until no row changes its cluster. A prototype without members stays."""
-        return _iterate(self._tally, [start], self.scales, max_iterations=max_iterations)[0]
+        return self.settle([start], max_iterations=max_iterations)[0]
 
     def fit(self, cluster_counts: Iterable[int], starts: int = STARTS, seed: int = settings.SEED) -> list[Fit]:
-        """The cheapest of several starts for each cluster count, lowered to the number of profiles.
-
-        Starts are placed by k-means++ and settled on a small sample (Bradley and Fayyad, 1998), which leaves
-        few iterations to run over all profiles.
-        """
-        sample = self._sample(seed)
-        seeded = [
-            _spread_out(sample, min(k, self.count), np.random.default_rng([seed, k, start]))
-            for k in cluster_counts
-            for start in range(starts)
-        ]
-        iterate = partial(_iterate, scales=self.scales, spares=sample)
-        warmed = iterate(sample.tally, seeded, tolerance=_RACE_TOLERANCE / 10)
-        raced = iterate(self._tally, [fit.prototypes for fit in warmed], tolerance=_RACE_TOLERANCE)
-        heats = [raced[first : first + starts] for first in range(0, len(raced), starts)]
-        winners = [heat[_first_cheapest(np.array([fit.costs.sum() for fit in heat]))] for heat in heats]
-        return iterate(self._tally, [fit.prototypes for fit in winners])
-
-    def _sample(self, seed: int) -> ProfileBatch:
-        """A priority sample (Duffield, Lund and Thorup, 2007), whose weights stand for all profiles.
-
-        Profiles far from the mean are favoured (Bachem, Lucic and Krause, 2018): even a rare one may be worth
-        a cluster of its own.
+        """For each cluster count, lowered to the number of profiles, the cheapest of several settled starts."""
+        fits = self.settle(self.spread_out([k for k in cluster_counts for _ in range(starts)], seed), seed)
+        rivals = [fits[first : first + starts] for first in range(0, len(fits), starts)]
+        return [some[_first_cheapest(np.array([fit.costs.sum() for fit in some]))] for some in rivals]
+
+    def spread_out(self, cluster_counts: Sequence[int], seed: int = settings.SEED) -> list[Prototypes]:
+        """An independent k-means++ start for each count. One pass over all profiles adds a prototype to every start."""
+        none_yet = Prototypes(np.empty((0, len(self._numeric))), np.empty((0, len(self._categorical)), object))
+        starts = [none_yet] * len(cluster_counts)
+        for placed in range(min(max(cluster_counts), self.count)):
+            unfinished = {number: starts[number] for number, k in enumerate(cluster_counts) if k > placed}
+            for number, drawn in self._draw(unfinished, f"prototype {placed}", seed).items():
+                starts[number] = starts[number].with_cluster(placed, drawn)
+        return starts
+
+    def settle(
+        self, starts: Sequence[Prototypes], seed: int | None = None, max_iterations: int = MAX_ITERATIONS
+    ) -> list[Fit]:
+        """Advance all starts together, each until it stands still.
+
+        With a ``seed``, a cluster that loses all members starts again at a newly drawn profile.
         """
-        importance = 1 + self._remoteness / len(self._numeric)
-        priority = F.col("weight") * importance / uniform(F.struct(*self._features), "seeding", seed)
-        ranked = self._table.withColumns({"importance": importance, "priority": priority})
-        top = self._fetch(ranked.orderBy(F.desc("priority"), *self._features).limit(_SEEDING_PROFILES + 1))
-        kept = top.slice(0, _SEEDING_PROFILES)
-        sample = ProfileBatch(kept.drop_columns(["importance", "priority"]), self.scales)
-        if len(top) > len(kept):
-            threshold = top["priority"][-1].as_py()
-            sample.weights = np.maximum(sample.weights, np.rint(threshold / kept["importance"].to_numpy()))
-        return sample
+        fits: dict[int, Fit] = {}
+        moving = dict(enumerate(starts))
+        for iteration in range(max_iterations):
+            models = list(moving.values())
+            fits.update(zip(moving, _update(self._tally(models), models, self.scales)))
+            moved = {n: fits[n].prototypes for n in moving}
+            emptied = {n: moved[n] for n in moved if seed is not None and not fits[n].sizes.all()}
+            moving = {n: moved[n] for n in moved if not _are_equal(moved[n], moving[n], self.scales)}
+            for number, drawn in self._draw(emptied, f"restart {iteration}", seed).items():
+                moving[number] = emptied[number].with_cluster(fits[number].sizes.argmin(), drawn)
+            if not moving:
+                break
+        return list(fits.values())
+
+    def _draw(self, models: dict[int, Prototypes], purpose: str, seed: int) -> dict[int, Prototypes]:
+        """For each model one of all profiles, with a chance in proportion to its weight times its distance."""
+        if not models:
+            return {}
+        lots = self._table.withColumn("lot", random_order(F.struct(*self._features), purpose, seed))
+        schema = lots.withColumns({"model": F.lit(0).cast("long"), "priority": F.lit(0.0)}).schema
+        leaders = lots.mapInArrow(partial(kernel.draw_in_partition, models=models, scales=self.scales), schema)
+        winner = F.max_by(F.struct(*self._table.columns), F.struct("priority", "lot")).alias("winner")
+        winners = self._fetch(leaders.groupBy("model").agg(winner).select("winner.*", "model"))
+        profiles = ProfileBatch(winners.drop_columns("model"), self.scales)
+        return {number: profiles.pick([row]) for row, number in enumerate(winners["model"].to_pylist())}
 
     @staticmethod
     def _fetch(few_rows: DataFrame) -> pa.RecordBatch:
@@ -184,50 +192,6 @@ def _first_cheapest(costs: np.ndarray) -> int:
     return int(np.argmax(costs <= costs.min() * (1 + 1e-9) + _NOISE))
 
 
-def _spread_out(sample: ProfileBatch, k: int, random: np.random.Generator) -> Prototypes:
-    """Greedy k-means++: of a few rows drawn by their distance to those chosen, take the one that helps most."""
-    chosen: list[int] = []
-    gaps = np.full(len(sample.weights), np.inf)
-    while len(chosen) < k:
-        odds = sample.weights * gaps if chosen else sample.weights
-        drawn = random.choice(len(odds), size=4 if chosen else 1, p=odds / odds.sum())
-        options = np.minimum(gaps[:, None], sample.distances(sample.pick(drawn)))
-        best = _first_cheapest(sample.weights @ options)
-        chosen.append(drawn[best])
-        gaps = options[:, best]
-    return sample.pick(chosen)
-
-
-def _iterate(
-    tally: Callable[[Sequence[Prototypes]], pa.Table],
-    starts: Sequence[Prototypes],
-    scales: np.ndarray,
-    tolerance: float | None = None,
-    spares: ProfileBatch | None = None,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Fit]:
-    """Advance all starts together, each until it stands still or saves less than ``tolerance`` of its cost.
-
-    With ``spares``, a cluster that loses all members starts again at the worst-served spare profile.
-    """
-    fits: dict[int, Fit] = {}
-    moving = dict(enumerate(starts))
-    for _ in range(max_iterations):
-        before = dict(moving)
-        for number, fit in zip(before, _update(tally(list(before.values())), list(before.values()), scales)):
-            stalled = tolerance and number in fits and fit.costs.sum() > (1 - tolerance) * fits[number].costs.sum()
-            fits[number] = fit
-            if spares is not None and not fit.sizes.all():
-                moving[number] = _restart_empty(fit, spares)
-            elif stalled or _are_equal(fit.prototypes, before[number], scales):
-                del moving[number]
-            else:
-                moving[number] = fit.prototypes
-        if not moving:
-            break
-    return list(fits.values())
-
-
 def _update(tallies: pa.Table, models: Sequence[Prototypes], scales: np.ndarray) -> list[Fit]:
     """Move every prototype to its members' means and most frequent values, ties going to the smallest."""
     ordered = tallies.sort_by([("weight", "descending"), ("value", "ascending")]).to_pandas()
@@ -256,12 +220,3 @@ def _moved(old: Prototypes, rows: pd.DataFrame, scales: np.ndarray) -> Fit:
 
 def _are_equal(one: Prototypes, other: Prototypes, scales: np.ndarray) -> bool:
     return bool((one.modes == other.modes).all() and (abs(one.centres - other.centres) <= _NOISE * scales).all())
-
-
-def _restart_empty(fit: Fit, spares: ProfileBatch) -> Prototypes:
-    spare = spares.pick([spares.distances(fit.prototypes).min(axis=1).argmax()])
-    is_first_empty = (np.arange(len(fit.sizes)) == fit.sizes.argmin())[:, None]
-    return Prototypes(
-        np.where(is_first_empty, spare.centres, fit.prototypes.centres),
-        np.where(is_first_empty, spare.modes, fit.prototypes.modes),
-    )

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 from hemline.errors import UnusableInputError
-from hemline.kernels.prototypes import ProfileBatch, Prototypes
-from hemline.operators import kprototypes
+from hemline.kernels.prototypes import Prototypes
 from hemline.operators.body_features import LABELS, MEASURES, exact_medians
 from hemline.operators.kprototypes import Profiles
 from hemline.plans import clustering
@@ -83,8 +81,7 @@ def test_streamed_shoppers_go_to_the_nearest_refined_prototype(spark, odd_dir, p
     assert found.distance.to_numpy() == pytest.approx(distances.min(axis=1))
 
 
-def test_sweep_settles_every_count_at_a_low_cost(spark, odd_dir, shuffled_dir, plain, monkeypatch):
-    monkeypatch.setattr(kprototypes, "_SEEDING_PROFILES", 100)
+def test_sweep_settles_every_count_at_a_low_cost(spark, odd_dir, shuffled_dir, plain):
     swept = bodies.cluster_count_sweep(spark, odd_dir)
     fits = swept.orderBy("k", "cluster_id").toPandas().groupby("k")
     assert fits.size().to_dict() == {k: k for k in range(1, 13)}
@@ -138,12 +135,24 @@ def test_a_prototype_without_members_stays(spark):
     assert fit.clusters() == [(0, 1.0, "a", 2, 2.5), (1, 99.0, "z", 0, 0.0)]
 
 
-def test_a_free_fit_restarts_a_cluster_that_runs_empty():
-    scales = np.ones(1)
-    batch = ProfileBatch(pa.record_batch({"x": [0.0, 1.0, 9.0], "label": list("aaa"), "n": [1, 1, 1]}), scales)
+def test_a_free_fit_restarts_a_cluster_that_runs_empty(spark):
     start = Prototypes(np.array([[0.0], [99.0]]), np.array([["a"], ["z"]], object))
-    (fit,) = kprototypes._iterate(batch.tally, [start], scales, spares=batch)
-    assert fit.clusters() == [(0, pytest.approx(0.5), "a", 2, pytest.approx(0.5)), (1, 9.0, "a", 1, 0.0)]
+    (fit,) = profiles_of(spark, [(0.0, "a", 1), (1.0, "a", 1), (9.0, "a", 1)]).settle([start], seed=1)
+    clusters = sorted(cluster[1:] for cluster in fit.clusters())
+    assert clusters == [pytest.approx((0.5, "a", 2, 0.5 / np.var([0, 1, 9]))), pytest.approx((9.0, "a", 1, 0.0))]
+
+
+def test_starts_are_drawn_by_weight_and_then_by_distance(spark):
+    starts = profiles_of(spark, [(0.0, "a", 8), (1.0, "a", 1), (3.0, "a", 1)]).spread_out([2] * 1000)
+    drawn = [tuple(start.centres.ravel()) for start in starts]
+    assert [drawn.count((0, second)) / 1000 for second in (0, 1, 3)] == pytest.approx([0, 0.08, 0.72], abs=0.04)
+
+
+def test_the_start_with_the_least_settled_cost_wins(spark):
+    profiles = profiles_of(spark, [(float(x), "a", 1 + x % 3) for x in range(30)])
+    costs = [fit.costs.sum() for fit in profiles.settle(profiles.spread_out([5] * 10, seed=3), seed=3)]
+    assert profiles.fit([5], seed=3)[0].costs.sum() == pytest.approx(min(costs))
+    assert min(costs) < 0.99 * max(costs)
 
 
 def test_one_remote_profile_among_many_heavy_ones_gets_its_cluster(spark):
