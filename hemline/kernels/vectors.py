@@ -22,9 +22,9 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def unit(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+def unit(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1. Zero rows stay zero, so their cosines are 0."""
-    matrix = matrix.astype(dtype, copy=False)
+    matrix = matrix.astype(np.float64, copy=False)
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
 
@@ -115,8 +115,8 @@ def mix_leaders(
 
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the ``count`` unit centres closest in direction."""
-    return largest(vectors.astype(np.float32) @ centres.T.astype(np.float32), count)
+    """For each vector, the ``count`` unit centres closest in direction; ties go to the first."""
+    return largest(merit(unit(vectors) @ centres.T, np.arange(len(centres))), count)
 
 
 @dataclass(frozen=True)
@@ -129,35 +129,35 @@ class CellIndex:
     members: list[np.ndarray]
 
     def search(self, batch: pa.RecordBatch, probes: int, k: int) -> pa.RecordBatch:
-        """Rank the products in the cells nearest to each ``history`` of (position, n) that has a direction."""
-        tastes = unit(self._tastes(batch["history"]))
+        """Rank the products in the cells nearest to each ``taste``, or ``history`` of (position, n), if it is not 0."""
+        tastes = unit(to_matrix(batch["taste"]) if "taste" in batch.column_names else self._tastes(batch["history"]))
         has_direction = tastes.any(axis=1)
-        batch, tastes = batch.filter(has_direction), tastes[has_direction]
-        chosen = self._shortlist(tastes.astype(np.float32), probes, min(k, len(self.codes)))
-        scores = np.column_stack([np.einsum("ij,ij->i", tastes, unit(self.embeddings[one])) for one in chosen.T])
+        batch = batch.filter(has_direction)
+        chosen, scores = self._best(tastes[has_direction], probes, min(k, len(self.codes)))
         order = np.argsort(-merit(scores, chosen), axis=1)
         chosen, scores = np.take_along_axis(chosen, order, axis=1), np.take_along_axis(scores, order, axis=1)
         ranks = np.tile(np.arange(1, order.shape[1] + 1, dtype=np.int32), len(batch))
         return _matches(batch["owner"], self.codes, chosen, scores).append_column("rank", pa.array(ranks))
 
-    def _shortlist(self, tastes: np.ndarray, probes: int, k: int) -> np.ndarray:
-        """The positions of each taste's ``k`` best products in its cells, judged in single precision."""
+    def _best(self, tastes: np.ndarray, probes: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of each taste's ``k`` best products in its cells, chosen as in :func:`score_tile`."""
         probed = nearest_cells(tastes, self.centres, probes)
         # One row per taste and probed cell, starting below any cosine.
-        scores = np.full((probed.size, k), -2, np.float32)
+        scores = np.full((probed.size, k), -2.0)
         positions = np.zeros((probed.size, k), np.int64)
         for members, all_visits in zip(self.members, positions_by_value(probed.ravel(), len(self.centres))):
             if not (len(members) and len(all_visits)):
                 continue
-            directions = unit(self.embeddings[members], np.float32)
+            directions = unit(self.embeddings[members])
             for first in range(0, len(all_visits), _QUERIES_PER_STEP):
                 visits = all_visits[first : first + _QUERIES_PER_STEP]
                 cosines = tastes[visits // probed.shape[1]] @ directions.T
-                best = largest(cosines, k)
+                best = largest(merit(cosines, members), k)
                 scores[visits, : best.shape[1]] = np.take_along_axis(cosines, best, axis=1)
                 positions[visits, : best.shape[1]] = members[best]
         scores, positions = (side.reshape(-1, probed.shape[1] * k) for side in (scores, positions))
-        return np.take_along_axis(positions, largest(scores, k), axis=1)
+        best = largest(merit(scores, positions), k)
+        return np.take_along_axis(positions, best, axis=1), np.take_along_axis(scores, best, axis=1)
 
     def _tastes(self, histories: pa.Array) -> np.ndarray:
         positions, times = (part.to_numpy() for part in pc.list_flatten(histories).flatten())

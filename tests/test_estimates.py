@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hemline import settings
 from hemline.kernels.frequent import summarize_phrases
 from hemline.operators import neighbours
 from hemline.queries import (
@@ -145,6 +146,17 @@ def test_user_matches_hold_beyond_the_calibration_sample(spark, medium_dir):
     assert_matches_are_nearly_the_best(spark, medium_dir)
 
 
+def test_user_matches_are_the_same_from_a_broadcast_and_a_shuffled_index(spark, medium_dir, configure):
+    broadcast = styles.approx_user_style_matches(spark, medium_dir).toArrow()
+    configure({settings.INDEX_BYTES.key: 0, "spark.sql.shuffle.partitions": 3})
+    assert_same(styles.approx_user_style_matches(spark, medium_dir), broadcast)
+
+
+def test_user_matches_of_long_histories_are_summed_in_pieces(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LONGEST_HISTORY", 2)
+    assert_matches_are_nearly_the_best(spark, odd_dir)
+
+
 def test_user_matches_with_few_products_and_cancelling_vectors(spark, either_size):
     listed = [("a", [1.0, 0.0]), ("b", [-1.0, 0.0]), ("c", [0.0, 0.0])]
     vectors = local_frame(spark, listed, "product_code string, embedding array<float>")
