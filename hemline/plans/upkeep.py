@@ -40,16 +40,24 @@ def update_hit_rates(tables: Tables, folder: str) -> JobResult:
     return JobResult(job.catch_up(rentals))
 
 
-def merge_months(tables: Tables, folder: str) -> JobResult:
-    """The source must hold whole months only, since a month that has been merged is not read again."""
+def merge_months(tables: Tables, folder: str, last_month: str | None = None) -> JobResult:
+    """A month is merged once. Name the ``last_month`` that is complete, or all are taken to be.
+
+    Ratings that reach a month after it was merged are not in the model. Every run warns about them.
+    """
     model = MonthlyMeans(tables.spark, folder)
-    model.backfill(tables.rentals)
+    model.backfill(tables.rentals, last_month=last_month)
     result = JobResult(model.read())
     result.report.add("merged_deliveries", model.merged_deliveries())
+    for name, late in result.report.add("late_ratings", model.late_ratings(tables.rentals)).items():
+        result.report.warn(f"delivery {name} has {late:+} ratings since it was merged; rebuild in a new folder")
     return result
 
 
 def merge_patches(tables: Tables, folder: str) -> JobResult:
+    """Months whose patches are as they were at the last run are skipped."""
     ratings = PatchedRatings(tables.spark, folder, tables.rental_reviews)
-    ratings.backfill(tables.rating_patches)
-    return JobResult(ratings.read())
+    merged = ratings.backfill(tables.rating_patches)
+    result = JobResult(ratings.read())
+    result.report.add("merged_deliveries", merged)
+    return result

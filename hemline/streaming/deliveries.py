@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ def rows_of(rows: DataFrame, time_column: str, deliveries: Collection[str]) -> D
     return rows.where(in_span & delivery_of(time_column).isin(list(deliveries)))
 
 
-def backfill_runs(rows: DataFrame, time_column: str, runs: int) -> list[list[str]]:
-    """Share all deliveries of a history among ``runs`` runs, in time order."""
-    names = deliveries_in(rows, time_column)
-    return [names[len(names) * run // runs : len(names) * (run + 1) // runs] for run in range(runs)]
+def _per_delivery(rows: DataFrame, time_column: str, summary: Column) -> dict[str, Any]:
+    return dict(sorted(rows.groupBy(delivery_of(time_column)).agg(summary).collect()))
+
+
+def _in_runs(deliveries: list[str], runs: int) -> list[list[str]]:
+    """Share deliveries among ``runs`` runs, in order."""
+    return [deliveries[len(deliveries) * run // runs : len(deliveries) * (run + 1) // runs] for run in range(runs)]
 
 
 class MonthlyMeans:
@@ -64,20 +68,34 @@ class MonthlyMeans:
         known = self.merged_deliveries()
         new = sorted(set(deliveries_in(rentals, "rented_at") if deliveries is None else deliveries) - set(known))
         if new or not self._table.exists():
-            changes = rated_pairs(rows_of(rentals, "rented_at", new)).select(
+            ratings = rated_pairs(rows_of(rentals, "rented_at", new))
+            sizes = {**self._sizes(), **dict.fromkeys(new, 0), **_per_delivery(ratings, "rented_at", F.count("*"))}
+            changes = ratings.select(
                 *PAIR,
                 F.lit(1).alias("n_ratings"),
                 F.col("rating").alias("rating_sum"),
                 F.col("rented_at").alias("last_rented_at"),
             )
-            self._table.merge(changes, deliveries=sorted(known + new))
+            self._table.merge(changes, deliveries=sorted(known + new), sizes=sizes)
         return new
 
-    def backfill(self, rentals: DataFrame, runs: int = 3) -> None:
-        """Merge a whole history in several runs. After a stop, the finished runs are skipped."""
-        for deliveries in backfill_runs(rentals, "rented_at", runs):
+    def backfill(self, rentals: DataFrame, runs: int = 3, last_month: str | None = None) -> None:
+        """Merge a whole history in several runs. After a stop, the finished runs are skipped.
+
+        With the ``last_month`` that is closed, such as '2024-03', later and undated rentals are left for another time.
+        """
+        closed = [name for name in deliveries_in(rentals, "rented_at") if not last_month or name[:7] <= last_month]
+        for deliveries in _in_runs(closed, runs):
             self.merge(rentals, deliveries)
 
+    def late_ratings(self, rentals: DataFrame) -> dict[str, int]:
+        """For each merged delivery whose size has changed since, how many more ratings ``rentals`` has of it now."""
+        now = _per_delivery(rated_pairs(rentals), "rented_at", F.count("*"))
+        return {name: now.get(name, 0) - size for name, size in self._sizes().items() if now.get(name, 0) != size}
+
+    def _sizes(self) -> dict[str, int]:
+        return self._table.progress().get("sizes", {})
+
     def read(self) -> DataFrame:
         mean = F.col("rating_sum") / F.col("n_ratings")
         return self._table.read().select(*PAIR, "n_ratings", mean.alias("mean_rating"), "last_rented_at")
@@ -102,16 +120,30 @@ class PatchedRatings:
         winners = rows.groupBy(keys).agg(F.max(F.struct("patched", "patched_at", "rating")).alias("winner"))
         return winners.select(*keys, "winner.rating", "winner.patched", "winner.patched_at")
 
-    def merge(self, patches: DataFrame) -> None:
-        """Merge one delivery. Only the reviews that it matches are written."""
-        winners = self._latest(usable_patches(patches).withColumn("patched", F.lit(True)), PATCH_KEY)
-        reviews = self._table.read_uncombined().select("review_id", *PATCH_KEY)
-        self._table.merge(attach(reviews, winners, PATCH_KEY, spread_by="review_id").where("patched"))
-
-    def backfill(self, patches: DataFrame, deliveries: int = 3) -> None:
-        """Merge a whole history of patches as several deliveries, in time order."""
-        for months in backfill_runs(patches, "patched_at", deliveries):
-            self.merge(rows_of(patches, "patched_at", months))
+    def merge(self, patches: DataFrame, **progress: Any) -> None:
+        """Merge one delivery. Only the reviews whose rating it supersedes are written."""
+        version = F.struct("patched", "patched_at", "rating")
+        usable = usable_patches(patches).withColumn("patched", F.lit(True))
+        offers = usable.groupBy(PATCH_KEY).agg(F.max(version).alias("offer"))
+        winners = (
+            attach(self._table.read_uncombined(), offers, PATCH_KEY, spread_by="review_id")
+            .where("offer IS NOT NULL")
+            .groupBy("review_id", *PATCH_KEY, "offer")
+            .agg(F.every(F.col("offer") > version).alias("wins"))
+            .where("wins")
+        )
+        self._table.merge(winners.select("review_id", *PATCH_KEY, "offer.*"), **progress)
+
+    def backfill(self, patches: DataFrame, deliveries: int = 3) -> list[str]:
+        """Merge the months of patches that are new or have changed, as several deliveries, and return them."""
+        checksum = F.sum(F.xxhash64(*PATCH_KEY, "rating", "patched_at").cast("decimal(38, 0)")).cast("string")
+        offered = _per_delivery(usable_patches(patches), "patched_at", checksum)
+        merged = self._table.progress().get("checksums", {})
+        changed = [month for month in offered if offered[month] != merged.get(month)]
+        for months in filter(None, _in_runs(changed, deliveries)):
+            merged |= {month: offered[month] for month in months}
+            self.merge(rows_of(patches, "patched_at", months), checksums=merged)
+        return changed
 
     def read(self) -> DataFrame:
         return self._table.read()

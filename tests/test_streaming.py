@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hemline.errors import MissingColumnError
+from hemline.plans import upkeep
 from hemline.plans.scoring import ScoredHistory
 from hemline.queries import incremental, incremental_sql, ratings_sql
+from hemline.scaling.frames import local_frame
 from hemline.sources import files
 from hemline.sources.tables import Tables
 from hemline.streaming.catalog import LiveCatalog
@@ -155,3 +157,45 @@ def test_late_and_repeated_patches_change_nothing(spark, tables, odd_dir, tmp_pa
     for _ in range(2):
         restarted.merge(patches.where(~recent))
     assert_same(restarted.read(), run_sql(odd_dir, incremental_sql.LATEST_RATINGS))
+
+
+def test_a_month_that_grows_after_its_merge_is_reported_and_an_open_one_waits(tables, odd_dir, tmp_path):
+    early = tables.using(rentals=tables.rentals.where("rented_at < '2024-03-01T00:00:00Z' OR rental_id % 2 = 0"))
+    complete = run_sql(odd_dir, incremental_sql.MERGED_MEANS)
+    assert "warnings" not in upkeep.merge_months(early, str(tmp_path / "hasty")).report
+    hasty = upkeep.merge_months(tables, str(tmp_path / "hasty"))
+    lost = sum(complete["n_ratings"].to_pylist()) - sum(row.n_ratings for row in hasty.rows.collect())
+    assert sum(hasty.report["late_ratings"].values()) == lost > 0
+    assert "2024-03-01" in hasty.report["warnings"][0]
+
+    upkeep.merge_months(early, str(tmp_path / "patient"), last_month="2024-02")
+    patient = upkeep.merge_months(tables, str(tmp_path / "patient"))
+    assert "warnings" not in patient.report
+    assert_same(patient.rows, complete)
+
+
+def test_a_patch_run_writes_only_what_is_new_and_wins(spark, tables, tmp_path):
+    def patches(*listed):
+        return local_frame(spark, listed, "user_id long, item_id long, rating double, patched_at string")
+
+    keys = {"user_id": F.col("review_id"), "item_id": F.lit(7)}
+    reviews = tables.rental_reviews.where("review_id < 2").withColumns(keys)
+    known = [(0, 7, 2.0, "2023-01-10"), (1, 7, 4.0, "2023-05-10")]
+    first = tables.using(rental_reviews=reviews, rating_patches=patches(*known))
+    upkeep.merge_patches(first, str(tmp_path))
+    stored = set(tmp_path.rglob("*"))
+    assert upkeep.merge_patches(first, str(tmp_path)).report["merged_deliveries"] == []
+    assert set(tmp_path.rglob("*")) == stored
+
+    late = patches(*known, (0, 7, 6.0, "2023-01-20"), (1, 7, 8.0, "2023-01-20"))
+    result = upkeep.merge_patches(first.using(rating_patches=late), str(tmp_path))
+    assert result.report["merged_deliveries"] == ["2023-01-01"]
+    assert dict(result.rows.select("review_id", "rating").collect()) == {0: 6.0, 1: 4.0}
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - stored)).count() == 1
+
+
+def test_a_stream_takes_the_column_names_that_a_batch_takes(spark, tables, odd_dir, tmp_path):
+    renamed = tables.rentals.withColumnsRenamed({"body_group": "cluster_id", "rented_for": "Rented For"})
+    renamed.drop("context").write.parquet(str(tmp_path / "rentals"))
+    scores = upkeep.update_scores(Tables(spark, str(tmp_path)), str(tmp_path / "scores")).rows
+    assert_same(scores, run_sql(odd_dir, ratings_sql.SMOOTHED_SCORES))
