@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.text import with_pairs, without, words
-from hemline.scaling.frames import collect_settings
+from hemline.scaling.frames import collect_settings, local_frame
 from hemline.scaling.joins import attach
 from hemline.scaling.scratch import checkpoint
 
@@ -64,7 +64,10 @@ class Corpus:
         Terms of a single document are most of any vocabulary and are left out of the join.
         """
         shared = vocabulary.where(F.col("doc_freq") > 1).drop("idf", "kept")
-        counted = attach(self._postings(), shared, ["term"], spread_by=F.struct(*self.keys)).fillna(1, ["doc_freq"])
+        # This entry matches nothing. It tells the join that any number of documents may share the null term.
+        no_term = local_frame(shared.sparkSession, [(None, self.size)], "term string, doc_freq bigint")
+        shared = shared.unionByName(no_term, allowMissingColumns=True)
+        counted = attach(self._postings(), shared, ["term"], F.struct(*self.keys), "doc_freq").fillna(1, ["doc_freq"])
         return self._with_idf(counted).withColumn("weight", F.when(F.col("kept"), F.expr("term_count * idf")))
 
     def unit_weights(self) -> DataFrame:
