@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.functions.measurements import fit_value
 from hemline.functions.numeric import sort_key
@@ -63,17 +65,13 @@ class RentalHistory:
     includes the user, which spreads even the most rented pair over all tasks.
     """
 
-    def __init__(self, rentals: DataFrame):
-        is_rated = F.col("rating").isNotNull()
-        self.totals = checkpoint(
-            rentals.groupBy(PAIR).agg(
-                F.count("*").alias("n_rentals"),
-                F.count("rating").alias("n_ratings"),
-                F.sum("rating").alias("rating_sum"),
-                F.sum(F.when(is_rated, fit_value(F.col("fit")))).alias("fit_sum"),
-                F.count_distinct(F.when(is_rated, F.col("user_id"))).alias("n_users"),
-            )
-        )
+    def __init__(self, totals: DataFrame):
+        self.totals = totals
+
+    @classmethod
+    def of(cls, rentals: DataFrame) -> RentalHistory:
+        raters = F.count_distinct(F.when(F.col("rating").isNotNull(), F.col("user_id")))
+        return cls(checkpoint(rentals.groupBy(PAIR).agg(*_sums(), raters.alias("n_users"))))
 
     @cached_property
     def overall(self) -> Row:
@@ -95,6 +93,31 @@ class RentalHistory:
         )
 
 
+class MonthlyHistory:
+    """The dated rentals reduced to sums per month, from which the history before any month follows."""
+
+    def __init__(self, rentals: DataFrame):
+        dated, keys = rentals.dropna(subset="rented_at").withColumn("month", utc_month("rented_at")), [*PAIR, "month"]
+        # A user counts in the month of their first rating of a pair, which makes distinct counts additive.
+        firsts = dated.dropna(subset=["rating", "user_id"]).groupBy(*PAIR, "user_id").agg(F.min("month").alias("month"))
+        users = firsts.groupBy(keys).agg(F.count("*").alias("n_users"))
+        sums = dated.groupBy(keys).agg(*_sums(), F.lit(0).alias("n_users"))
+        self._months = checkpoint(sums.unionByName(users, allowMissingColumns=True))
+
+    def before(self, month: datetime.date) -> RentalHistory:
+        sums = [F.sum(name).alias(name) for name in self._months.drop(*PAIR, "month").columns]
+        return RentalHistory(checkpoint(self._months.where(F.col("month") < month).groupBy(PAIR).agg(*sums)))
+
+
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("n_rentals"),
+        F.count("rating").alias("n_ratings"),
+        F.sum("rating").alias("rating_sum"),
+        F.sum(F.when(F.col("rating").isNotNull(), fit_value(F.col("fit")))).alias("fit_sum"),
+    ]
+
+
 def overall_means(totals: DataFrame) -> Row:
     """The mean ``rating`` and ``fit`` of all rated rentals behind a table of pair totals."""
     return totals.agg(_pooled("rating_sum").alias("rating"), _pooled("fit_sum").alias("fit")).first()

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
-from hemline.operators.collaborative import RentalHistory, rated_pairs
+from hemline.operators.collaborative import RentalHistory, has_pair, rated_pairs
+from hemline.operators.cross_validation import FOLDS, fold_of
+from hemline.operators.style import ContextStyles
 from hemline.scaling.frames import aggregate_to_rows
 from hemline.scaling.joins import attach
+from hemline.scaling.overlap import side_by_side
+from hemline.settings import SEED
 
 BASIC_FEATURES = ("cf_rating_score", "cf_fit_score", "n_users", "style_score")
 EXTENDED_FEATURES = (
@@ -30,7 +35,6 @@ def extend(candidates: DataFrame, history: RentalHistory) -> DataFrame:
     products = history.rollup("product_code").toDF("product_code", "product_popularity", "product_avg_rating")
     contexts = history.rollup("context").select("context", F.col("mean_rating").alias("context_avg_rating"))
     score = F.col("cf_rating_score")
-    # Only a stored score table can hold a product or context that the history has no rating for.
     unknown_rating = history.overall.rating or 0.0
     return (
         attach(candidates.join(products, "product_code", "left"), contexts, ["context"], spread_by="product_code")
@@ -49,6 +53,33 @@ def training_rows(rentals: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.select(*labelled.columns, *features).fillna(0, features)
 
 
+def features_for(wanted: DataFrame, rentals: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The nine features, from ``rentals`` alone, of every context and product that occur together in ``wanted``.
+
+    A pair that was never rated has collaborative scores of 0, and a context without a taste takes its body group's.
+    """
+    history = RentalHistory.of(rentals)
+    pairs = wanted.where(has_pair()).select(PAIR).distinct().join(history.smoothed_scores(), PAIR, "left").fillna(0)
+    return extend(ContextStyles(rentals, wanted, vectors).with_scores(pairs), history)
+
+
+def out_of_fold_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Every rated rental with its ``fold``, and with features from all rentals outside that fold.
+
+    Unlike those of :func:`training_rows`, these cannot reveal the rental's rating.
+    """
+    marked = rentals.withColumn("fold", F.when(has_pair() & F.col("rating").isNotNull(), fold_of(folds, seed)))
+
+    def features_of(fold: int) -> DataFrame:
+        inside = F.col("fold").eqNullSafe(fold)
+        return features_for(marked.where(inside), marked.where(~inside), vectors).withColumn("fold", F.lit(fold))
+
+    features = side_by_side(rentals.sparkSession, *(partial(features_of, fold + 1) for fold in range(folds)))
+    labelled = rated_pairs(marked).select("rental_id", "user_id", *PAIR, "rating", "fold")
+    joined = attach(labelled, reduce(DataFrame.union, features), [*PAIR, "fold"], spread_by="rental_id")
+    return joined.select(*labelled.columns, *EXTENDED_FEATURES)
+
+
 def with_row_counts(candidates: DataFrame, history: RentalHistory) -> DataFrame:
     """Add ``n``, the number of training rows that share each candidate's features."""
     return candidates.join(history.totals.select(*PAIR, F.col("n_ratings").alias("n")), PAIR)

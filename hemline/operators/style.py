@@ -149,6 +149,13 @@ class ContextStyles:
         taste = F.coalesce("taste", F.array_repeat(F.lit(0.0), dimensions))
         return self._styles.select("context", "basis", F.col("n").alias("n_rentals"), taste.alias("style_vector"))
 
+    def with_scores(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``style_score`` of each distinct pair of context and product; 0 without a taste or a vector."""
+        tastes = self._styles.where(F.col("taste").isNotNull()).select(F.col("context").alias("owner"), "taste")
+        if _if_few(self._styles.select("context")) is None:
+            return _joined_scores(pairs, tastes, self._vectors)
+        return _dense_scores(pairs, tastes.toArrow(), self._vectors)
+
     def score_rented(self, dimensions: int = DIMENSIONS) -> DataFrame:
         """The ``style_score`` of every rented product that has a vector, for every context."""
         tastes = self.vectors(dimensions).select(F.col("context").alias("owner"), F.col("style_vector").alias("taste"))

@@ -19,14 +19,14 @@ from hemline.sources.tables import Tables
 class ScoredHistory:
     """The inputs that all rankers share: the rental history and its smoothed scores.
 
-    A stored table ``smoothed_scores`` is used if there is one, with old context spellings and ``n_reviews``
+    A stored table ``smoothed_scores`` is used if one is named, with old context spellings and ``n_reviews``
     in place of ``n_users`` accepted. Otherwise the scores are computed from the history.
     """
 
     def __init__(self, tables: Tables):
         self._vectors = tables.product_vectors
         stored = tables.read_stored(SMOOTHED_SCORES)
-        self.history = RentalHistory(tables.rentals)
+        self.history = RentalHistory.of(tables.rentals)
         self.scores = self.history.smoothed_scores() if stored is None else stored.where(has_pair()).fillna(0)
 
     def candidates(self) -> DataFrame:
@@ -48,7 +48,7 @@ class ScoredHistory:
 def build_smoothed_scores(tables: Tables, output: str) -> JobResult:
     """Write the smoothed rating and fit of every context and product, for the ranking jobs."""
     report = Report()
-    history = RentalHistory(tables.rentals)
+    history = RentalHistory.of(tables.rentals)
     report.add("overall_means", history.overall.asDict())
     scores = write_and_keep(history.smoothed_scores(), output)
     report.add_rows("best_and_worst_contexts", collaborative.extreme_contexts(scores), "side", "rank")
@@ -58,7 +58,7 @@ def build_smoothed_scores(tables: Tables, output: str) -> JobResult:
 def evaluate_mean_model(tables: Tables, seed: int = SEED) -> JobResult:
     """Judge the three best-rated products of each context on the holdout, and cross-validate the means.
 
-    The model is the stored table ``mean_ratings`` if there is one, and otherwise computed from the rentals.
+    The model is the stored table ``mean_ratings`` if one is named, and otherwise computed from the rentals.
     """
     report = Report()
     rentals = tables.read(RENTALS.requiring("product_code", "body_group", "rented_for", "rating"))

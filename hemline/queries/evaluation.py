@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.operators import collaborative, cross_validation, hybrid, list_quality, rating_errors
+from hemline.operators import backtest, collaborative, cross_validation, hybrid, list_quality, rating_errors
 from hemline.operators.collaborative import RentalHistory
 from hemline.plans import scoring
 from hemline.plans.scoring import ScoredHistory
@@ -65,11 +65,17 @@ def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_predictor_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, RMSE and R squared of five simple rating predictors: baselines for the learned models."""
     tables = Tables(spark, data_dir)
-    return rating_errors.baseline_errors(RentalHistory(tables.rentals), tables.holdout_rentals)
+    return rating_errors.baseline_errors(RentalHistory.of(tables.rentals), tables.holdout_rentals)
 
 
 def smoothing_strength_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout rating error under six smoothing strengths, to check the choice of five."""
     tables = Tables(spark, data_dir)
-    errors = rating_errors.smoothing_errors(RentalHistory(tables.rentals), tables.holdout_rentals)
+    errors = rating_errors.smoothing_errors(RentalHistory.of(tables.rentals), tables.holdout_rentals)
     return errors.select("strength", "n_compared", "rmse")
+
+
+def backtest_hybrid_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's holdout rentals per context, judged by the hybrid list that the earlier rentals would have given."""
+    tables = Tables(spark, data_dir)
+    return backtest.backtest_by_month(tables.rentals, tables.holdout_rentals, tables.product_vectors)

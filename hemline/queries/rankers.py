@@ -8,7 +8,7 @@ from hemline.operators import hybrid, ranker_features
 from hemline.operators.boosting import EXTENDED, BoostedRanker, fit_rankers
 from hemline.plans import rankers
 from hemline.plans.scoring import ScoredHistory
-from hemline.scaling.scratch import checkpoint
+from hemline.scaling.scratch import checkpoint, new_paths
 from hemline.sources.tables import Tables
 
 
@@ -27,6 +27,12 @@ def ranker_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranker_features.training_rows(tables.rentals, ScoredHistory(tables).extended_candidates())
 
 
+def ranker_training_rows_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated rental with nine features from the other four folds, which cannot reveal its rating."""
+    tables = Tables(spark, data_dir)
+    return ranker_features.out_of_fold_rows(tables.rentals, tables.product_vectors)
+
+
 def ranker_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and non-zero share of each feature over the training rows, to catch unmatched keys."""
     scored = ScoredHistory(Tables(spark, data_dir))
@@ -71,3 +77,15 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_boosted_with_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: judge the nine-feature ranker and the weighted hybrid on the same holdout, and name the winner."""
     return rankers.compare_boosted_with_hybrid(Tables(spark, data_dir)).rows
+
+
+def evaluate_out_of_fold_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: train and store a ranker on out-of-fold features; each holdout rental with its prediction and ranks."""
+    return rankers.evaluate_out_of_fold_ranker(Tables(spark, data_dir), *new_paths(spark, "ranker")).rows
+
+
+def score_with_stored_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs: store the out-of-fold ranker, then score every candidate from the stored files and mark the ten best."""
+    tables, (model, output) = Tables(spark, data_dir), new_paths(spark, "ranker", "recommendations")
+    rankers.train_out_of_fold_ranker(tables, model)
+    return rankers.score_with_stored_ranker(tables, model, output).rows

@@ -32,5 +32,5 @@ def approx_smoothed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_and_worst_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten contexts that rate most generously and the ten that rate most harshly."""
-    history = collaborative.RentalHistory(Tables(spark, data_dir).rentals)
+    history = collaborative.RentalHistory.of(Tables(spark, data_dir).rentals)
     return collaborative.extreme_contexts(history.smoothed_scores())

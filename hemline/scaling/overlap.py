@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from hemline.scaling.scratch import shared_folder
 
+_MOST_AT_ONCE = 8
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps, in order.
@@ -20,6 +22,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     # Settled beforehand, so that the steps cannot race to choose a checkpoint folder.
     shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
