@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import importlib
 import inspect
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,41 +24,76 @@ from hemline.sources.schemas import ARTICLES
 from hemline.sources.sinks import write_and_keep
 from hemline.sources.tables import Tables
 
-# Each job is called with the input tables, a function from an output's name to its path, and the seed.
-_JOBS: dict[str, Callable[[Tables, Callable[[str], str], int], JobResult]] = {
-    "load-review-exports": lambda tables, out, seed: exchange.load_review_exports(
-        tables, out("loaded_reviews"), out("refused_files")
+
+@dataclass(frozen=True)
+class _Call:
+    """What the command line asks of a job."""
+
+    tables: Tables
+    options: argparse.Namespace
+
+    @property
+    def seed(self) -> int:
+        return self.options.seed
+
+    @property
+    def model(self) -> str:
+        return self.options.model or self.path("ranker")
+
+    def path(self, name: str) -> str:
+        return files.join(self.options.output, name)
+
+    def outputs(self, *names: str) -> list[str]:
+        """The paths of tables that are written in the chosen format."""
+        return [self.path(f"{name}.csv" if self.options.format == "csv" else name) for name in names]
+
+
+_JOBS: dict[str, Callable[[_Call], JobResult]] = {
+    "load-review-exports": lambda call: exchange.load_review_exports(
+        call.tables, *call.outputs("loaded_reviews", "refused_files")
     ),
-    "label-catalog": lambda tables, out, seed: texts.label_catalog(
-        tables, tables.path(ARTICLES), out("catalog_labels.csv"), out("occasion_counts.csv")
+    "label-catalog": lambda call: texts.label_catalog(
+        call.tables, call.tables.path(ARTICLES), call.path("catalog_labels.csv"), call.path("occasion_counts.csv")
     ),
-    "find-phrases": lambda tables, out, seed: texts.find_review_phrases(tables),
-    "fill-ratings": lambda tables, out, seed: texts.fill_missing_ratings(tables, out("filled_reviews")),
-    "prepare-train": lambda tables, out, seed: preparation.prepare_train_set(
-        tables, out("train_set"), out("size_scale.json"), seed=seed
+    "find-phrases": lambda call: texts.find_review_phrases(call.tables),
+    "fill-ratings": lambda call: texts.fill_missing_ratings(
+        call.tables, *call.outputs("filled_reviews"), call.options.sentiment
     ),
-    "prepare-test": lambda tables, out, seed: preparation.prepare_test_set(
-        tables, out("test_set"), preparation.load_size_scale(tables.spark, out("size_scale.json")), seed=seed
+    "prepare-train": lambda call: preparation.prepare_train_set(
+        call.tables, *call.outputs("train_set"), call.path("size_scale.json"), seed=call.seed
     ),
-    "cluster-labelled-band": lambda tables, out, seed: clustering.cluster_with_labelled_band(
-        tables, out("clustered_train"), out("clustered_test"), out("mean_ratings"), seed=seed
+    "prepare-test": lambda call: preparation.prepare_test_set(
+        call.tables,
+        *call.outputs("test_set"),
+        preparation.load_size_scale(call.tables.spark, call.path("size_scale.json")),
+        seed=call.seed,
     ),
-    "cluster-numeric-band": lambda tables, out, seed: clustering.cluster_with_numeric_band(
-        tables, out("clustered_train"), out("clustered_test"), seed=seed
+    "prepare-both": lambda call: preparation.prepare_review_files(
+        call.tables, *call.outputs("train_set", "test_set"), call.path("size_scale.json"), call.seed
     ),
-    "build-scores": lambda tables, out, seed: scoring.build_smoothed_scores(tables, out("smoothed_scores")),
-    "export-matrix": lambda tables, out, seed: exchange.export_rating_matrix(tables, out("rating_matrix")),
-    "evaluate-means": lambda tables, out, seed: scoring.evaluate_mean_model(tables, seed),
-    "evaluate-hybrid": lambda tables, out, seed: scoring.evaluate_dress_hybrid(tables),
-    "rank-basic": lambda tables, out, seed: rankers.rank_with_basic_model(tables, seed),
-    "compare-rankers": lambda tables, out, seed: rankers.compare_boosted_with_hybrid(tables, seed),
-    "clean-new-reviews": lambda tables, out, seed: upkeep.clean_new_reviews(tables, out("clean_reviews")),
-    "assign-new-shoppers": lambda tables, out, seed: upkeep.assign_new_shoppers(tables, out("shopper_clusters")),
-    "update-scores": lambda tables, out, seed: upkeep.update_scores(tables, out("live_scores")),
-    "update-catalog": lambda tables, out, seed: upkeep.update_catalog(tables, out("live_catalog")),
-    "update-hit-rates": lambda tables, out, seed: upkeep.update_hit_rates(tables, out("daily_hit_rates")),
-    "merge-months": lambda tables, out, seed: upkeep.merge_months(tables, out("monthly_means")),
-    "merge-patches": lambda tables, out, seed: upkeep.merge_patches(tables, out("patched_ratings")),
+    "cluster-labelled-band": lambda call: clustering.cluster_with_labelled_band(
+        call.tables, *call.outputs("clustered_train", "clustered_test", "mean_ratings"), seed=call.seed
+    ),
+    "cluster-numeric-band": lambda call: clustering.cluster_with_numeric_band(
+        call.tables, *call.outputs("clustered_train", "clustered_test"), seed=call.seed
+    ),
+    "build-scores": lambda call: scoring.build_smoothed_scores(call.tables, *call.outputs("smoothed_scores")),
+    "export-matrix": lambda call: exchange.export_rating_matrix(call.tables, call.path("rating_matrix")),
+    "evaluate-means": lambda call: scoring.evaluate_mean_model(call.tables, call.seed),
+    "evaluate-hybrid": lambda call: scoring.evaluate_dress_hybrid(call.tables),
+    "rank-basic": lambda call: rankers.rank_with_basic_model(call.tables, call.seed),
+    "compare-rankers": lambda call: rankers.compare_boosted_with_hybrid(call.tables, call.seed),
+    "train-ranker": lambda call: rankers.evaluate_out_of_fold_ranker(call.tables, call.model, call.seed),
+    "apply-ranker": lambda call: rankers.score_with_stored_ranker(
+        call.tables, call.model, *call.outputs("recommendations")
+    ),
+    "clean-new-reviews": lambda call: upkeep.clean_new_reviews(call.tables, call.path("clean_reviews")),
+    "assign-new-shoppers": lambda call: upkeep.assign_new_shoppers(call.tables, call.path("shopper_clusters")),
+    "update-scores": lambda call: upkeep.update_scores(call.tables, call.path("live_scores")),
+    "update-catalog": lambda call: upkeep.update_catalog(call.tables, call.path("live_catalog")),
+    "update-hit-rates": lambda call: upkeep.update_hit_rates(call.tables, call.path("daily_hit_rates")),
+    "merge-months": lambda call: upkeep.merge_months(call.tables, call.path("monthly_means"), call.options.last_month),
+    "merge-patches": lambda call: upkeep.merge_patches(call.tables, call.path("patched_ratings")),
 }
 
 
@@ -80,6 +116,17 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _month(text: str) -> str:
+    return f"{datetime.date.fromisoformat(f'{text}-01'):%Y-%m}"
+
+
+def _importable(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     repeatable = {"type": _assignment, "action": "append", "default": []}
     common = argparse.ArgumentParser(add_help=False)
@@ -88,13 +135,19 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--output", required=True, metavar="FOLDER", help="folder to write the outputs into")
     writing.add_argument("--encoding", metavar="TABLE=CHARSET", help="character set of a CSV table", **repeatable)
     writing.add_argument("--seed", type=int, default=SEED, help="seed of all random choices (default %(default)s)")
+    writing.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the output tables")
+    writing.add_argument("--sentiment", type=_importable, metavar="MODULE:NAME", help="a sentiment model of your own")
 
     parser = argparse.ArgumentParser(prog="hemline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("run", parents=[common, writing], help="go from raw reviews to recommendations, resumably")
+    run = commands.add_parser("run", parents=[common, writing], help="from raw reviews to recommendations, resumably")
+    run.add_argument("--sentiment-version", metavar="TEXT", help="lets a resumed run reuse that model's ratings")
     job = commands.add_parser("job", parents=[common, writing], help="run one job")
     job.add_argument("name", choices=_JOBS, metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--table", metavar="TABLE=PATH", help="take a table from elsewhere", **repeatable)
+    job.add_argument("--keep-empty", action="store_true", help="read quoted empty CSV fields as empty text, not null")
+    job.add_argument("--model", metavar="FOLDER", help="the stored ranker (default: ranker in the output folder)")
+    job.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="the last complete month, for merge-months")
     query = commands.add_parser("query", parents=[common], help="run one named query")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="write the result, as CSV if the path ends in .csv")
@@ -106,9 +159,11 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         rows = named_queries()[options.name](spark, options.input)
         return write_and_keep(rows, options.output) if options.output else rows
     if options.command == "run":
-        return full_run.run(spark, options.input, options.output, options.seed, dict(options.encoding)).rows
-    tables = Tables(spark, options.input, dict(options.encoding), **dict(options.table))
-    return _JOBS[options.name](tables, partial(files.join, options.output), options.seed).rows
+        model = {"sentiment": options.sentiment, "sentiment_version": options.sentiment_version}
+        folders, csv = (options.input, options.output), options.format == "csv"
+        return full_run.run(spark, *folders, options.seed, dict(options.encoding), csv=csv, **model).rows
+    tables = Tables(spark, options.input, dict(options.encoding), options.keep_empty, **dict(options.table))
+    return _JOBS[options.name](_Call(tables, options)).rows
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -58,7 +58,7 @@ def _measure(reviews: DataFrame, dress_category: str) -> DataFrame:
 
 def stack(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both sets in their shared columns, told apart by ``split``."""
-    shared = [name for name in train.columns if name in test.columns]
+    shared = [name for name in train.columns if name in test.columns and name != "split"]
     return train.select(F.lit("train").alias("split"), *shared).unionByName(
         test.select(F.lit("test").alias("split"), *shared)
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.draws import in_validation_fifth
+from hemline.functions.draws import in_validation_fifth, uniform
 from hemline.functions.numeric import clip
 from hemline.functions.text import has_text, with_pairs, words
 from hemline.scaling.frames import local_frame, spread
 from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
 
+log = logging.getLogger(__name__)
+
+NO_EXAMPLES = "no review has both a rating and a text, so every text is taken as neutral; supply a sentiment model"
 PROBABILITIES = ["p_negative", "p_neutral", "p_positive"]
 
 # Takes rows with a ``review_text`` and returns them with the three probabilities added.
@@ -28,14 +32,19 @@ _HASH_BUCKETS = 1 << 15
 _PROBABILITY_STEPS = float(1 << 24)
 
 
-def learn_sentiment(reviews: DataFrame, penalty: float = 0.002, iterations: int = 15) -> SentimentModel:
+def learn_sentiment(
+    reviews: DataFrame, penalty: float = 0.002, iterations: int = 15, max_examples: int = 1_000_000, seed: int = SEED
+) -> SentimentModel:
     """Fit a three-class logistic regression on the words and word pairs of the rated reviews.
 
-    A rating is split between neutral and one pole, so 8 counts as 0.6 positive and 0.4 neutral. That makes
-    :func:`rating_from_tone` an estimate of the rating itself. One wordless example per class keeps the fit
-    defined when a class, or every rating, is absent.
+    Of more than ``max_examples`` such reviews, a seeded sample of about that many is used. A rating is split between
+    neutral and one pole, so 8 counts as 0.6 positive and 0.4 neutral. That makes :func:`rating_from_tone` an estimate
+    of the rating itself. One wordless example per class keeps the fit defined when a class, or every rating, is absent.
     """
-    rated = reviews.where(F.col("rating").isNotNull() & has_text("review_text")).select("review_text", "rating")
+    rated = reviews.where(is_example()).select("review_text", "rating")
+    if not (n_rated := rated.count()):
+        log.warning(NO_EXAMPLES)
+    rated = rated.where(uniform(F.struct("review_text", "rating"), "sentiment", seed) * n_rated <= max_examples)
     priors = local_frame(reviews.sparkSession, [("", 0.0), ("", 5.0), ("", 10.0)], "review_text string, rating double")
     polarity = clip(F.col("rating") / 5 - 1, -1.0, 1.0)
     shares = F.array(-polarity, 1 - F.abs(polarity), polarity)
@@ -80,6 +89,21 @@ def batch_sentiment(load: Callable[[], Callable[[list[str]], Sequence[Sequence[f
     return score
 
 
+def lexicon_sentiment(praise: Collection[str], complaints: Collection[str]) -> SentimentModel:
+    """A model that needs no ratings: each listed word, of a to z, is two votes for its side against one for neutral."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        def votes(listed: Collection[str]) -> Column:
+            return 2 * F.array_size(F.filter("_words", lambda word: word.isin(*listed)))
+
+        found = rows.withColumn("_words", F.regexp_extract_all(F.lower("review_text"), F.lit("[a-z]+"), 0))
+        counted = found.withColumns({"_against": votes(complaints), "_for": votes(praise)})
+        sides = [F.col("_against"), F.lit(1), F.col("_for")]
+        return _with_probabilities(counted, rows.columns, [side / sum(sides) for side in sides])
+
+    return score
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     terms = rows.withColumn("_words", words("review_text")).withColumn("_terms", with_pairs("_words"))
     return HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_HASH_BUCKETS, binary=True).transform(terms)
@@ -94,6 +118,10 @@ def rating_from_tone() -> Column:
     return F.round(5 * (F.col("p_positive") - F.col("p_negative") + 1), 2)
 
 
+def is_example() -> Column:
+    return F.col("rating").isNotNull() & has_text("review_text")
+
+
 def needs_rating() -> Column:
     return F.col("rating").isNull() & has_text("review_text")
 
@@ -120,6 +148,6 @@ def validate_sentiment(
     reviews: DataFrame, learn: Callable[[DataFrame], SentimentModel] = learn_sentiment, seed: int = SEED
 ) -> DataFrame:
     """Predict the ratings of a ``held_out`` fifth of the rated reviews with a model learned on the rest."""
-    known = reviews.where(F.col("rating").isNotNull() & has_text("review_text"))
+    known = reviews.where(is_example())
     marked = known.withColumn("held_out", in_validation_fifth("review_id", seed))
     return _predict_where(marked, F.col("held_out"), learn(marked.where(~F.col("held_out"))))

@@ -73,7 +73,8 @@ def _fit(
     report.add("clusters", [dict(zip(columns, cluster)) for cluster in fit.clusters()])
 
     def place(rows: DataFrame) -> DataFrame:
-        return model.assign(features(rows.withColumn("given", F.struct("*")))).select("given.*", "cluster_id")
+        given = rows.drop("cluster_id").withColumn("given", F.struct("*"))
+        return model.assign(features(given)).select("given.*", "cluster_id")
 
     return place
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.functions.keys import PAIR
 from hemline.operators import hybrid, list_quality
+from hemline.operators.sentiment import PROBABILITIES, SentimentModel
 from hemline.plans import clustering, preparation, scoring, texts
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.joins import attach
 from hemline.settings import SEED
 from hemline.sources import files, schemas
-from hemline.sources.sinks import write_and_keep
+from hemline.sources.sinks import write_and_keep, write_csv
 from hemline.sources.tables import Tables
 
 _REQUIRED_INPUTS = (
@@ -33,6 +36,11 @@ def run(
     output_folder: str,
     seed: int = SEED,
     encodings: Mapping[str, str] | None = None,
+    *,
+    sentiment: SentimentModel | None = None,
+    sentiment_version: str | None = None,
+    keep_excluded: bool = False,
+    csv: bool = False,
 ) -> JobResult:
     """Run every stage that is not finished yet, and return the recommendations.
 
@@ -40,17 +48,23 @@ def run(
     names the inputs, the seed and the very run of the stage before it, and describes the outputs as they were
     left. So a stage runs again if it was stopped, if its outputs were touched since, or if anything before
     it changed.
+
+    With a ``sentiment`` model none is learned, so no review needs a rating. Its filled ratings are reused only by a
+    run that gives the same ``sentiment_version``. ``keep_excluded`` leaves the excluded occasions in the prepared and
+    clustered sets, without a context. With ``csv``, a last stage writes every table as CSV too.
     """
     inputs = Tables(spark, input_folder, encodings)
-    stages = _Stages(inputs, output_folder, seed)
+    stages = _Stages(inputs, output_folder, seed, sentiment, keep_excluded)
+    model = "learned" if sentiment is None else f"supplied {sentiment_version or uuid.uuid4().hex}"
+    choices = {"fill": model, "prepare_train": keep_excluded}
     report = Report(stages_run=[])
     predecessor = [seed, *_check_inputs(inputs)]
-    for name, stage, outputs in stages.in_order():
+    for name, stage, outputs in stages.in_order(csv):
         marker_path = files.join(output_folder, "_stages", f"{name}.json")
         marker = files.read_json(spark, marker_path) if files.exists(spark, marker_path) else {}
-        paths = [stages.path(output) for output in outputs]
-        if marker.get("after") != predecessor or marker.get("outputs") != _describe(spark, paths):
-            marker = {"id": uuid.uuid4().hex, "after": predecessor, "report": stage(*paths).report}
+        paths, after = [stages.path(output) for output in outputs], [predecessor, choices.get(name)]
+        if marker.get("after") != after or marker.get("outputs") != _describe(spark, paths):
+            marker = {"id": uuid.uuid4().hex, "after": after, "report": stage(*paths).report}
             marker["outputs"] = _describe(spark, paths)
             files.write_json(spark, marker_path, marker)
             report["stages_run"].append(name)
@@ -58,6 +72,18 @@ def run(
     return JobResult(stages.read("recommendations"), report)
 
 
+def trace_train_ratings(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Each clustered train row of a finished run, with the ``origin`` of its rating and its pair's ``rank``."""
+    train = spark.read.parquet(files.join(output_folder, "clustered_train"))
+    train = train.select("review_id", "user_id", "fit", "rating", _origin(), "product_code", "context")
+    lists = spark.read.parquet(files.join(output_folder, "recommendations")).select(*PAIR, "rank", "final_score")
+    return attach(train, lists, PAIR, spread_by="review_id").select(*train.columns, "rank", "final_score")
+
+
+def _origin() -> Column:
+    return F.when(F.col("patched"), "patch").otherwise(F.col("origin")).alias("origin")
+
+
 def _check_inputs(inputs: Tables) -> list[str]:
     """Fail before any work if a table or column is missing; otherwise describe the tables."""
     for schema in _REQUIRED_INPUTS:
@@ -73,15 +99,15 @@ def _describe(spark: SparkSession, paths: list[str]) -> list[str]:
 class _Stages:
     """Each stage takes the paths of its outputs, and reads from disk what earlier stages wrote."""
 
-    def __init__(self, inputs: Tables, folder: str, seed: int):
-        self._folder, self._seed = folder, seed
+    def __init__(self, inputs: Tables, folder: str, seed: int, sentiment: SentimentModel | None, keep_excluded: bool):
+        self._folder, self._seed, self._sentiment, self._keep_excluded = folder, seed, sentiment, keep_excluded
         self._tables = inputs.using(
             catalog_labels=self.path("catalog_labels.csv"),
             **{name: self.path(name) for name in ("train_set", "test_set", "smoothed_scores")},
         )
 
-    def in_order(self) -> list[tuple[str, Callable[..., JobResult], list[str]]]:
-        return [
+    def in_order(self, csv: bool) -> list[tuple[str, Callable[..., JobResult], list[str]]]:
+        stages = [
             ("label", self._label, ["catalog_labels.csv", "occasion_counts.csv"]),
             ("fill", self._fill, ["filled_reviews"]),
             ("prepare_train", self._prepare_train, ["train_set", "size_scale.json"]),
@@ -90,6 +116,8 @@ class _Stages:
             ("score", self._score, ["smoothed_scores"]),
             ("recommend", self._recommend, ["recommendations"]),
         ]
+        copies = [f"{name}.csv" for _, _, outputs in stages for name in outputs if "." not in name]
+        return [*stages, ("export", self._export, copies)] if csv else stages
 
     def path(self, name: str) -> str:
         return files.join(self._folder, name)
@@ -101,16 +129,18 @@ class _Stages:
         return texts.label_catalog(self._tables, self._tables.path(schemas.ARTICLES), labels, counts)
 
     def _fill(self, output: str) -> JobResult:
-        return texts.fill_missing_ratings(self._tables, output)
+        return texts.fill_missing_ratings(self._tables, output, self._sentiment)
 
     def _prepare_train(self, output: str, size_scale: str) -> JobResult:
         filled = self.read("filled_reviews").withColumn("rating", F.col("rating_filled"))
-        tables = self._tables.using(rental_reviews=filled)
-        return preparation.prepare_train_set(tables, output, size_scale, seed=self._seed)
+        tables = self._tables.using(rental_reviews=filled.drop(*PROBABILITIES, "predicted_rating", "rating_filled"))
+        result = preparation.prepare_train_set(tables, output, size_scale, self._keep_excluded, self._seed)
+        result.report.add("rows_per_origin", dict(self.read("train_set").groupBy(_origin()).count().collect()))
+        return result
 
     def _prepare_test(self, output: str) -> JobResult:
         scale = preparation.load_size_scale(self._tables.spark, self.path("size_scale.json"))
-        return preparation.prepare_test_set(self._tables, output, scale, seed=self._seed)
+        return preparation.prepare_test_set(self._tables, output, scale, self._keep_excluded, self._seed)
 
     def _cluster(self, train: str, test: str) -> JobResult:
         return clustering.cluster_with_numeric_band(self._tables, train, test, seed=self._seed)
@@ -125,6 +155,13 @@ class _Stages:
         report.add_row("test_set", list_quality.context_rank_metrics(lists, tables.holdout_rentals))
         return JobResult(lists, report)
 
+    def _export(self, *copies: str) -> JobResult:
+        for copy in copies:
+            write_csv(self._tables.spark.read.parquet(copy.removesuffix(".csv")), copy)
+        return JobResult(self.read("recommendations"))
+
     def _clustered(self) -> Tables:
-        """The clustered reviews in the role of rentals, each cluster being a body group."""
-        return self._tables.using(rentals=self.path("clustered_train"), holdout_rentals=self.path("clustered_test"))
+        """The clustered reviews that are not excluded, in the role of rentals, each cluster being a body group."""
+        columns = ["review_id", "user_id", "product_code", "cluster_id", "rented_for", "rating", "fit"]
+        train, test = (self.read(name).where("NOT excluded") for name in ("clustered_train", "clustered_test"))
+        return self._tables.using(rentals=train.select(columns), holdout_rentals=test.select(columns))

@@ -41,6 +41,8 @@ def find_review_phrases(tables: Tables) -> JobResult:
 def fill_missing_ratings(tables: Tables, output: str, model: sentiment.SentimentModel | None = None) -> JobResult:
     """Write all rental reviews with ``rating_filled``. Without a ``model``, one is learned from the rated ones."""
     report = Report()
-    reviews = tables.read(RENTAL_REVIEWS.requiring("rating", "review_text"))
+    reviews = tables.read(RENTAL_REVIEWS.requiring("rating", "review_text").with_others())
+    if model is None and reviews.where(sentiment.is_example()).isEmpty():
+        report.warn(sentiment.NO_EXAMPLES)
     report.add("reviews_to_score", reviews.where(sentiment.needs_rating()).count())
     return JobResult(write_and_keep(sentiment.fill_ratings(reviews, model), output), report)

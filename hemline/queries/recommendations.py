@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.operators import catalog, collaborative, encoding, hybrid, shoppers
+from hemline.operators import catalog, collaborative, encoding, hybrid, sentiment, shoppers
 from hemline.plans import full_run
 from hemline.plans.scoring import ScoredHistory
 from hemline.scaling.scratch import checkpoint, new_paths
 from hemline.sources.tables import Tables
 
+# A small lexicon that stands in for a pretrained sentiment model.
+_PRAISE = ("gorgeous", "flattering", "lovely", "stunning", "comfy", "elegant")
+_COMPLAINTS = ("scratchy", "flimsy", "awkward", "frumpy", "stained", "itchy")
+
 
 def recommend_by_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that each context rated highest, with their names."""
@@ -61,3 +65,11 @@ def busiest_context_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: label, fill, clean, cluster and score the raw inputs, ending in ten products per context."""
     return full_run.run(spark, data_dir, *new_paths(spark, "full_run")).rows
+
+
+def run_with_supplied_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the full run with a lexicon as its sentiment model; returns each train rating with its origin and rank."""
+    (output,) = new_paths(spark, "full_run")
+    model = sentiment.lexicon_sentiment(_PRAISE, _COMPLAINTS)
+    full_run.run(spark, data_dir, output, sentiment=model, keep_excluded=True)
+    return full_run.trace_train_ratings(spark, output)

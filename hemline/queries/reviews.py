@@ -77,11 +77,12 @@ def missing_rating_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_train_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: patch and clean the rental reviews, give each a random dress and occasion, write the train set."""
     outputs = new_paths(spark, "train_set", "size_scale.json")
-    return preparation.prepare_train_set(Tables(spark, data_dir), *outputs).rows
+    return preparation.prepare_train_set(Tables(spark, data_dir), *outputs).rows.select(preparation.SET_COLUMNS)
 
 
 def prepare_test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: clean the shop reviews, give each a dress of the 60% sample and an occasion, write the test set."""
     tables = Tables(spark, data_dir)
     scale = cleaning.train_size_scale(tables.rental_reviews)
-    return preparation.prepare_test_set(tables, *new_paths(spark, "test_set"), scale).rows.drop("weight_kg")
+    prepared = preparation.prepare_test_set(tables, *new_paths(spark, "test_set"), scale).rows
+    return prepared.select(preparation.SET_COLUMNS).drop("weight_kg")

@@ -57,9 +57,17 @@ def test_the_end_of_a_long_text_counts(spark, tables):
     assert bad.p_negative > good.p_negative and good.p_positive > bad.p_positive
 
 
-def test_without_any_rating_the_model_is_neutral(spark):
+def test_without_any_rating_the_model_is_neutral_and_the_job_warns(spark, tables, tmp_path):
     reviews = local_frame(spark, [(None, "lovely")], "rating double, review_text string")
-    assert sentiment.fill_ratings(reviews).first().rating_filled == 5.0
+    result = texts.fill_missing_ratings(tables.using(rental_reviews=reviews), str(tmp_path))
+    assert result.rows.first().rating_filled == 5.0
+    assert result.report["warnings"] == [sentiment.NO_EXAMPLES]
+
+
+def test_the_model_learns_from_no_more_than_its_sample(spark):
+    reviews = local_frame(spark, [(10.0, f"word{n}") for n in range(400)], "rating double, review_text string")
+    tones = [row.p_positive for row in sentiment.learn_sentiment(reviews, max_examples=50)(reviews).collect()]
+    assert 30 < sum(tone > min(tones) for tone in tones) < 70
 
 
 def test_fill_job_takes_another_model(spark, tables, tmp_path):
