@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import zstandard
 
 from hemline.llm.kernels.tokens import in_chunks, run_starts
 
-SCHEMA = "part int, size int, planes binary"
+SCHEMA = "part int, salt int, size int, planes binary"
 _REPACKED_AT_ONCE = 1 << 20
 _LEAST_BLOCK = 256
 
@@ -52,8 +53,11 @@ class Layout:
             records[name] = values
         return records
 
-    def pack(self, records: np.ndarray, width: int | None = None) -> pa.RecordBatch:
-        """One row per ``width`` buckets, or by default for the first shuffle. Records keep their order in a pack."""
+    def pack(self, records: np.ndarray, width: int | None = None, salt: int | None = None) -> pa.RecordBatch:
+        """One row per ``width`` buckets, or by default for the first shuffle. Records keep their order in a pack.
+
+        Unless it is given, a pack's ``salt`` is a checksum that does not depend on that order.
+        """
         parts = (records["bucket"] // (width or self.widths[0])).astype(np.int64)
         ranked = np.sort(parts << 32 | np.arange(len(records)))
         records, parts = records.take(ranked & 0xFFFFFFFF), ranked >> 32
@@ -65,8 +69,9 @@ class Layout:
         table = records.view(np.uint8).reshape(len(records), records.itemsize)
         edges, compressor = np.append(starts, len(records)), zstandard.ZstdCompressor(level=1)
         planes = [_compress(compressor, np.ascontiguousarray(table[start:stop].T)) for start, stop in pairwise(edges)]
-        columns = [parts[starts].astype(np.int32), np.diff(edges).astype(np.int32), pa.array(planes, pa.binary())]
-        return pa.record_batch(columns, ["part", "size", "planes"])
+        salts = np.add.reduceat(records["bucket"] + 1, starts) if salt is None else np.full(len(starts), salt)
+        numbers = [column.astype(np.int32) for column in (parts[starts], salts, np.diff(edges))]
+        return pa.record_batch([*numbers, pa.array(planes, pa.binary())], ["part", "salt", "size", "planes"])
 
     def unpack(self, packs: pa.Table) -> np.ndarray:
         edges = np.cumsum([0, *packs["size"].to_pylist()])
@@ -80,10 +85,11 @@ class Layout:
         return records
 
     def repack(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        """Merge packs that come sorted by part, and cut them into narrower ranges of buckets."""
+        """Merge packs that come sorted by part and salt, and cut them into narrower ranges of the same salt."""
         packs = (pack for batch in batches for pack in batch.to_pylist())
-        for chunk in in_chunks(packs, _REPACKED_AT_ONCE, lambda pack: pack["size"]):
-            yield self.pack(self.unpack(pa.Table.from_pylist(chunk)), width)
+        for (_, salt), alike in groupby(packs, itemgetter("part", "salt")):
+            for chunk in in_chunks(alike, _REPACKED_AT_ONCE, itemgetter("size")):
+                yield self.pack(self.unpack(pa.Table.from_pylist(chunk)), width, salt)
 
 
 def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:

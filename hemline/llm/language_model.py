@@ -42,7 +42,8 @@ def score_documents(
 
     N-grams are compared by hashes that grow with the corpus, to 64 bits at 16 TB. Null and empty texts have no words,
     the score 0 and a null perplexity. Rows that agree in id and text, null or not, are one document and are returned
-    once. Other columns are ignored, and an empty table gives no rows.
+    once. Other columns are ignored, and an empty table gives no rows. A task needs memory for one block, or for its
+    longest text.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff above 0 and at most 1")

@@ -27,3 +27,11 @@ def test_a_window_that_is_everywhere_loads_no_bucket_more_than_the_others():
     texts = pa.record_batch({"number": range(1000), "text": ["la " * 27] * 1000})
     (packs,) = repeats.anchor_windows([texts], layout, block=18, chunk_bytes=1 << 20)
     assert sorted(packs["size"].to_pylist()) == [1000] * 9 + [1001]
+
+
+def test_a_retry_that_sees_records_in_another_order_routes_them_alike():
+    records = LAYOUT.records(np.random.default_rng(0).integers(100, size=500), key=b"", row=np.arange(500))
+    first, retried = (LAYOUT.pack(order) for order in (records, records[::-1]))
+    assert first.select(["part", "salt"]) == retried.select(["part", "salt"])
+    for narrower, salt in zip(LAYOUT.repack([first], 5), first["salt"], strict=True):
+        assert set(narrower["salt"]) == {salt}
