@@ -106,7 +106,7 @@ def test_each_month_is_judged_by_the_lists_of_the_rentals_before_it(spark, rows,
     taken = {(row["month"], row["context"]): row["codes"] for row in taken.to_pylist()}
     assert sorted(row[:2] for row in found) == sorted(taken)
     for month in {row.month_start for row in found}:
-        earlier = dir_with(rentals=[r for r in rows["rentals"] if r["rented_at"] and r["rented_at"].date() < month])
+        earlier = dir_with(rentals=[r for r in rows["rentals"] if r.get("rented_at") and r["rented_at"].date() < month])
         lists = run_sql(earlier, recommendations_sql.HYBRID_LISTS).sort_by("rank").to_pylist()
         contexts = run_sql(earlier, f"SELECT context FROM {TRAIN}")[0].to_pylist()
         for row in (row for row in found if row.month_start == month):
