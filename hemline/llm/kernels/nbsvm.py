@@ -98,5 +98,5 @@ def _platt_line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     line = np.array([1.0, 0.0])
     for _ in range(2000):
         line -= step @ ((logistic(inputs @ line) - targets) @ inputs)
-    # A few texts may suggest a falling line, which would turn the ranking round.
+    # A few texts may suggest a falling line, which would reverse the ranking.
     return (float(line[0]), float(line[1])) if line[0] > 0 else (1.0, 0.0)
