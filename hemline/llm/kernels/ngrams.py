@@ -96,7 +96,8 @@ class Ngrams:
         steps = np.minimum(tokens.places() + 1, self.order) - matched
         sums = np.bincount(owners, np.log10(shares) + steps * np.log10(backoff), len(block)).astype(np.float64)
         backoffs = np.bincount(owners, steps, len(block)).astype(np.int64)
-        return pa.table({"id": block["id"], "n_words": tokens.counts, "n_backoffs": backoffs, "log10_score": sums})
+        scores = {"n_words": tokens.counts, "n_backoffs": backoffs, "log10_score": sums}
+        return pa.table({"id": block["id"], "copies": block["copies"], **scores})
 
     def _keys(self, block: pa.Table) -> tuple[Tokens, list[np.ndarray]]:
         """The keys of the block's n-grams, for each width from 0."""

@@ -13,6 +13,7 @@ from hemline.llm.kernels.ngrams import Ngrams
 # Keys have this many bits more than the corpus has bytes, so under one n-gram in a million shares its key.
 _SPARE_KEY_BITS = 20
 _LEAST_KEY_BITS = 48
+_COPIES_AT_ONCE = 1 << 16
 
 
 def score_documents(
@@ -24,7 +25,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per document: its id, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``; lower is more typical.
+    """For each row: its id, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``; lower is more typical.
 
     A word scores the count of the longest known n-gram that ends in it, of up to ``order`` words, over the count of
     that n-gram without it. Each word of context that had to be given up is a backoff and multiplies the score by
@@ -41,9 +42,9 @@ def score_documents(
     4. The counts return to their blocks, where the scores are summed per document.
 
     N-grams are compared by hashes that grow with the corpus, to 64 bits at 16 TB. Null and empty texts have no words,
-    the score 0 and a null perplexity. Rows that agree in id and text, null or not, are one document and are returned
-    once. Other columns are ignored, and an empty table gives no rows. A task needs memory for one block, or for its
-    longest text.
+    the score 0 and a null perplexity. Rows that agree in id and text, null or not, count as one document, and each of
+    them is returned with its score. Other columns are ignored, and an empty table gives no rows. A task needs memory
+    for one block, or for its longest text.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff above 0 and at most 1")
@@ -75,20 +76,28 @@ def score_documents(
         .cogroup(counts.groupBy("part"))
         .applyInArrow(lambda partition, table: ngrams.join(partition, table), packs.SCHEMA)
     )
+    id_type = scored.schema["id"].dataType.simpleString()
     sums = (
         scored.groupBy("block")
         .cogroup(exchange.deliver(joined, ngrams.joined).groupBy("part"))
         .applyInArrow(
             lambda block, found: ngrams.score(block, found, backoff, leave_out),
-            f"id {scored.schema['id'].dataType.simpleString()}, n_words long, n_backoffs long, log10_score double",
+            f"id {id_type}, copies long, n_words long, n_backoffs long, log10_score double",
         )
     )
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words"))
-    return sums.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
+    return _once_per_copy(sums.withColumn("perplexity", perplexity)).withColumnRenamed("id", id_column)
+
+
+def _once_per_copy(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. It takes two steps, so that no array grows with a flood of copies."""
+    batches = rows.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    copy = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
+    return batches.withColumn("copy", copy).drop("copies", "left", "copy")
 
 
 def _in_blocks(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int, int]:
-    """The distinct documents partitioned by ``block``, their bytes, and the number of blocks.
+    """The distinct documents with their ``copies``, partitioned by ``block``; their bytes; and the number of blocks.
 
     A block depends on nothing but its rows, so a retried task finds the same n-grams in it.
     """
@@ -96,4 +105,4 @@ def _in_blocks(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataF
     size = exchange.text_bytes(texts)
     blocks = exchange.bucket_count(docs.sparkSession, size)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    return placed.repartition("block").distinct(), size, blocks
+    return placed.repartition("block").groupBy(placed.columns).agg(F.count("*").alias("copies")), size, blocks

@@ -68,8 +68,8 @@ CONTAMINATION = f"""
 
 BACKOFF_SCORES = r"""
     WITH texts AS MATERIALIZED (
-        SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
-        FROM (SELECT DISTINCT doc_id, coalesce(text, '') AS text FROM documents)),
+        SELECT row_number() OVER () AS n, *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+        FROM (SELECT doc_id, coalesce(text, '') AS text, count(*) AS copies FROM documents GROUP BY ALL)),
     grams AS (
         SELECT n, place, lag(c, 2) OVER text AS a, lag(c) OVER text AS b, c
         FROM (SELECT n, unnest(words) AS c, generate_subscripts(words, 1) AS place FROM texts)
@@ -88,4 +88,5 @@ BACKOFF_SCORES = r"""
     SELECT doc_id, count(steps) AS n_words, coalesce(sum(steps), 0)::BIGINT AS n_backoffs,
         coalesce(sum(log10(share) + steps * log10(0.4)), 0) AS log10_score,
         pow(10, -log10_score / nullif(n_words, 0)) AS perplexity
-    FROM texts LEFT JOIN scores USING (n) GROUP BY n, doc_id"""
+    FROM (SELECT n, doc_id, unnest(range(copies)) AS nth FROM texts) LEFT JOIN scores USING (n)
+    GROUP BY n, doc_id, nth"""

@@ -11,8 +11,8 @@ from tests.llm.corpus import bag, documents
 
 
 def brute_force(rows: list[tuple], order: int) -> list[tuple]:
-    distinct = {(row[0], row[1] or "") for row in rows}
-    texts = [(key, regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())) for key, text in distinct]
+    copies = Counter((row[0], row[1] or "") for row in rows)
+    texts = [(key, regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())) for key, text in copies]
 
     def count(words: list[str]) -> Counter:
         return Counter(tuple(words[i : i + n]) for n in range(order + 1) for i in range(len(words) - max(n - 1, 0)))
@@ -29,7 +29,7 @@ def brute_force(rows: list[tuple], order: int) -> list[tuple]:
             context = everywhere[gram[:-1]] - own[gram[:-1]]
             score += math.log10((everywhere[gram] - own[gram]) / context if gram else 1 / (context + 1))
         results.append((key, len(words), backoffs, round(score + backoffs * math.log10(0.4), 4)))
-    return results
+    return [result for result, times in zip(results, copies.values()) for _ in range(times)]
 
 
 @pytest.mark.parametrize("order", [1, 4])
