@@ -3,30 +3,22 @@
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemline.llm.documents import (
-    ASCII_SYMBOLS,
-    count_words,
-    identity,
-    lower_ascii,
-    no_spans,
-    text_of,
-    unwrap,
-    without_spans,
-    words_of,
-    wrap,
-)
+from hemline.llm.documents import identity, no_spans, text_of, unwrap, without_spans, wrap
 from hemline.scaling.frames import measured_bytes, spread
 from hemline.scaling.joins import attach
 from hemline.scaling.scratch import checkpoint
 
 # Texts are scanned in overlapping stretches, so that a row per word never carries a whole long text with it.
 _STRETCH_WORDS = 256
+# What separates words: all of ASCII but its letters and digits.
+_SYMBOLS = "".join(symbol for symbol in map(chr, range(128)) if not symbol.isalnum())
 
 
 @dataclass(frozen=True)
@@ -55,41 +47,44 @@ class Decontaminator:
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_hit``, the merged ``spans`` of hit words, the sorted ``items`` and ``contaminated``."""
-        items = F.coalesce("items", F.array())
-        added = {"n_words": self._n_words, "n_hit": F.col("n_hit"), "spans": F.col("spans"), "items": items}
-        return unwrap(self._marked(docs), {**added, "contaminated": self._is_contaminated})
+        # Words are counted before the join, so texts that the caller does not select are never shuffled.
+        counted = wrap(docs, key=self._key, n_words=F.array_size(_normal_words(text_of(self.text_column))))
+        added = {
+            "n_words": F.col("n_words").cast("long"),
+            "n_hit": F.coalesce("n_hit", F.lit(0)),
+            "spans": F.coalesce("spans", no_spans()),
+            "items": F.coalesce("items", F.array()),
+            "contaminated": F.coalesce("contaminated", F.lit(False)),
+        }
+        return unwrap(attach(counted, self._findings(docs), ["key"], "key"), added)
 
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows that are not contaminated, unchanged."""
-        return unwrap(self._marked(docs).where(~self._is_contaminated))
+        rejected = self._findings(docs).where("contaminated").select("key", "contaminated")
+        return unwrap(attach(wrap(docs, key=self._key), rejected, ["key"], "key").where("contaminated IS NULL"))
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
         """All rows, with every hit word cut out of their texts."""
-        return unwrap(self._marked(docs), {self.text_column: without_spans(self._text, F.col("spans"), ASCII_SYMBOLS)})
+        marked = attach(wrap(docs, key=self._key), self._findings(docs).select("key", "spans"), ["key"], "key")
+        text = F.col("row")[self.text_column].cast("string")
+        separators = "".join(f"\\x{ord(symbol):02x}" for symbol in _SYMBOLS)
+        return unwrap(marked, {self.text_column: without_spans(text, F.coalesce("spans", no_spans()), separators)})
 
     @property
-    def _text(self) -> Column:
-        return F.col("row")[self.text_column].cast("string")
+    def _key(self) -> Column:
+        return identity(self.id_column, self.text_column)
 
-    @property
-    def _n_words(self) -> Column:
-        return count_words(F.coalesce(self._text, F.lit("")), ASCII_SYMBOLS)
-
-    @property
-    def _is_contaminated(self) -> Column:
-        return (F.col("n_hit") > 0) & (self.tolerance * F.col("n_hit") >= self._n_words)
-
-    def _marked(self, docs: DataFrame) -> DataFrame:
-        key = identity(self.id_column, self.text_column)
-        texts = spread(docs.select(key.alias("key"), text_of(self.text_column).alias("text")))
+    def _findings(self, docs: DataFrame) -> DataFrame:
+        """For each ``key`` that has hits: their ``spans``, ``n_hit``, the ``items`` and ``contaminated``."""
+        texts = spread(docs.select(self._key.alias("key"), text_of(self.text_column).alias("text")))
         windows = checkpoint(self._windows())
         shards = max(math.ceil(measured_bytes(windows) / self.max_set_bytes), 1)
         hits = [
             checkpoint(self._hits(texts, windows.where(F.pmod("hash", F.lit(shards)) == shard)))
             for shard in range(shards)
         ]
-        marked = attach(wrap(docs, key=key), _merged(reduce(DataFrame.union, hits)), ["key"], "key")
-        return marked.withColumn("spans", F.coalesce("spans", no_spans())).fillna(0, ["n_hit"])
+        merged = _merged(reduce(DataFrame.union, hits))
+        return merged.withColumn("contaminated", self.tolerance * F.col("n_hit") >= F.col("n_words")).drop("n_words")
 
     def _windows(self) -> DataFrame:
         """Each distinct ``window`` with its ``hash`` and the ``items`` that have it."""
@@ -106,7 +101,7 @@ class Decontaminator:
         )
 
     def _hits(self, texts: DataFrame, windows: DataFrame) -> DataFrame:
-        """Every occurrence of a window: the text's ``key``, the words from ``start`` to ``end``, and the ``items``."""
+        """Every occurrence of a window: its ``start``, ``end`` and ``items``; its text's ``key`` and ``n_words``."""
         firsts = F.sequence(F.lit(0), F.array_size("words"), F.lit(_STRETCH_WORDS))
         stretches = F.transform(firsts, lambda first: F.slice("words", first + 1, _STRETCH_WORDS + self.window_words))
         # A window's first word tells which widths are worth hashing at a place, if any.
@@ -117,36 +112,39 @@ class Decontaminator:
         is_verified = F.array_contains(F.array("window"), seen)
         return (
             texts.select("key", _normal_words(F.col("text")).alias("words"))
-            .select("key", F.posexplode(stretches).alias("number", "stretch"))
+            .select("key", F.array_size("words").alias("n_words"), F.posexplode(stretches).alias("number", "stretch"))
             .select("*", F.posexplode(F.slice("stretch", 1, _STRETCH_WORDS)).alias("offset", "word"))
             .join(F.broadcast(leads.distinct()), F.xxhash64("word") == F.col("lead"))
             .join(F.broadcast(windows), F.xxhash64(seen) == F.col("hash"))
             .where(is_verified)
-            .select("key", start.alias("start"), (start + F.col("width")).alias("end"), "items")
+            .select("key", "n_words", start.alias("start"), (start + F.col("width")).alias("end"), "items")
         )
 
 
 def _normal_words(text: Column) -> Column:
-    return words_of(lower_ascii(text), ASCII_SYMBOLS)
+    """One translation lowers the case and blanks the symbols, at a fraction of the cost of a regular expression."""
+    plain = F.translate(text, string.ascii_uppercase + _SYMBOLS, string.ascii_lowercase + " " * len(_SYMBOLS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _merged(hits: DataFrame) -> DataFrame:
-    """Per ``key``: the union of its hits as ``spans``, their words ``n_hit``, and the ``items``."""
+    """Per ``key`` and ``n_words``: the union of its hits as ``spans``, their words ``n_hit``, and the ``items``."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier_reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     edges = hits.distinct().select(
         "key",
+        "n_words",
         "items",
         F.when(F.col("start") <= earlier_reach, None).otherwise(F.col("start")).alias("start"),
         F.when(F.lead("start").over(in_order) <= reach, None).otherwise(reach).alias("end"),
     )
     return (
-        edges.groupBy("key")
+        edges.groupBy("key", "n_words")
         .agg(
             *(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")),
             (F.sum("end") - F.sum("start")).alias("n_hit"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        .select("key", F.arrays_zip("start", "end").alias("spans"), "n_hit", "items")
+        .select("key", "n_words", F.arrays_zip("start", "end").alias("spans"), "n_hit", "items")
     )

@@ -43,3 +43,11 @@ def test_documents_go_from_a_twentieth_and_spans_always(spark, docs_of):
     cut = Decontaminator(benchmark).remove_spans(docs).orderBy("doc_id").collect()
     assert [row.text for row in cut] == [" ".join("x" * 38), " ".join("x" * 39), "(A: B)", None]
     assert bag(Decontaminator(benchmark.limit(0)).drop_documents(docs)) == bag(docs)
+
+
+def test_every_ascii_symbol_and_nothing_else_separates_words(spark, docs_of):
+    items = [(1, "two words")]
+    texts = [f"Two{symbol}WORDS" for symbol in map(chr, [*range(0x100), 0x2014, 0x1F600])]
+    report = Decontaminator(local_frame(spark, items, ITEMS)).report(docs_of(documents(texts))).collect()
+    found = {row.text: (row.n_words, row.n_hit, row.contaminated, *row["items"]) for row in report}
+    assert found == {text: brute_force(text, items) for text in texts}
