@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # What separates words, as the inside of a regular character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
-ASCII_SYMBOLS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -39,12 +38,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words_of(text: Column, separators: str = WHITE_SPACE) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
+def words_of(text: Column) -> Column:
+    """The runs between ASCII white space. Plain replacements and a plain split cost less than a regular expression."""
+    for space in string.whitespace.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def count_words(text: Column, separators: str = WHITE_SPACE) -> Column:
-    return F.array_size(words_of(text, separators)).cast("long")
+def count_words(text: Column) -> Column:
+    return F.array_size(words_of(text)).cast("long")
 
 
 def no_spans() -> Column:

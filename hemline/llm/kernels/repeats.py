@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from hemline.llm.kernels.packs import Layout
-from hemline.llm.kernels.tokens import SPACED, Tokens, as_bytes, in_chunks, rolling_hashes, run_starts
+from hemline.llm.kernels.tokens import SPACED, Tokens, as_bytes, hash_order, in_chunks, rolling_hashes, run_starts
 
 PLACE_FIELDS = {"row": "<i8", "place": "<i4"}
 ANCHOR_FIELDS = {"key": "<u4", "role": "u1", **PLACE_FIELDS}
@@ -88,7 +88,7 @@ def _digests(words: list[bytes], width: int) -> np.ndarray:
 
 def _equal_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts equal values together, and the start and size of each group in that order."""
-    order = np.argsort(values)
+    order = hash_order(values)
     starts = np.flatnonzero(run_starts(values[order]))
     return order, starts, np.diff(starts, append=len(values))
 

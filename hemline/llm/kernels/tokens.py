@@ -21,9 +21,12 @@ _ODD = 0x9E3779B97F4A7C15
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -34,6 +37,15 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:-1] - sums[: len(hashes)]) * unshift + width + 1)
 
 
+def growing_hashes(hashes: np.ndarray, widest: int) -> Iterator[np.ndarray]:
+    """Like :func:`rolling_hashes` for every width from 1, and cheaper, as each is made from the one before."""
+    grown = hashes
+    yield grown
+    for ahead in range(1, widest):
+        grown = mix(grown * _ODD + np.roll(hashes, -ahead))
+        yield grown
+
+
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts in UTF-8; a null one is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
@@ -67,6 +79,27 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable sorting order of unsigned hashes or digests.
+
+    NumPy sorts numbers several times faster than it finds their order. So the leading bits of each hash are sorted
+    in one number with its place, and a merge sort then mends the few places where those bits did not decide.
+    """
+    if not len(hashes):
+        return np.empty(0, np.int64)
+    packed = (hashes.astype("S8").view(">u8") if hashes.dtype.kind == "S" else hashes).astype(np.uint64)
+    packed -= packed.min()
+    place_bits = len(hashes).bit_length()
+    packed >>= max(int(packed.max()).bit_length() + place_bits - 64, 0)
+    packed <<= place_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    ranked = hashes.take(order)
+    return order[np.argsort(ranked, kind="stable")] if (ranked[1:] < ranked[:-1]).any() else order
+
+
 class Tokens:
     """The tokens of some texts, in order. Those of text ``i`` are numbered from ``first[i]`` to ``first[i + 1]``."""
 
