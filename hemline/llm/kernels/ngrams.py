@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from hemline.llm.kernels.packs import Layout
-from hemline.llm.kernels.tokens import WORDS, Tokens, plain_symbols, rolling_hashes, run_starts
+from hemline.llm.kernels.tokens import WORDS, Tokens, growing_hashes, hash_order, plain_symbols, run_starts
 
 # The n-gram of no words, whose count is the number of words.
 _EMPTY_KEY = 0
@@ -54,7 +54,7 @@ class Ngrams:
     def count(self, exploded: pa.Table, least: int) -> pa.Table:
         """One partition of the count table, sorted by key: the n-grams that occur at ``least`` so often."""
         grams = self.exploded.unpack(exploded)
-        order = np.argsort(grams["key"])
+        order = hash_order(grams["key"])
         keys = grams["key"][order]
         starts = np.flatnonzero(run_starts(keys))
         counts = np.add.reduceat(grams["count"][order], starts, dtype=np.int64)
@@ -75,19 +75,15 @@ class Ngrams:
     def score(self, block: pa.Table, joined: pa.Table, backoff: float, leave_out: bool) -> pa.Table:
         """Per text, the sum of its words' scores. With ``leave_out`` its own n-grams are taken off the counts."""
         tokens, keys = self._keys(block)
-        slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        found, totals = self.joined.unpack(joined), np.zeros(slots.max() + 1, np.int64)
-        totals[found["slot"]] = found["count"]
+        owners, fitting = tokens.owners(), [tokens.fits(width) for width in range(1, self.order + 1)]
+        left_out = np.concatenate([np.full(1, -1, owners.dtype), *(owners[fits] for fits in fitting)])
+        n_words, known = self._look_up(np.concatenate(keys), joined, left_out if leave_out else None)
 
-        owners = tokens.owners()
-        contexts = np.maximum(totals[_EMPTY_KEY] - leave_out * tokens.counts, 0)[owners]
+        contexts = np.maximum(n_words - leave_out * tokens.counts, 0)[owners]
         shares, matched = 1 / (contexts + 1), np.zeros(len(owners), np.int32)
-        for width, own_slots in enumerate(np.split(slots, np.cumsum([*map(len, keys)]))[1:-1], start=1):
-            starts, counts = np.flatnonzero(tokens.fits(width)), np.zeros(len(owners), np.int64)
-            counts[starts] = totals[own_slots]
-            if leave_out:
-                _, pairs, own = np.unique(own_slots << 32 | owners[starts], return_inverse=True, return_counts=True)
-                counts[starts] -= own[pairs]
+        for width, of_width in enumerate(np.split(known, np.cumsum([*map(len, keys)]))[1:-1], start=1):
+            counts = np.zeros(len(owners), np.int64)
+            counts[fitting[width - 1]] = of_width
             counts = counts.clip(0, contexts)
             seen = np.flatnonzero(counts)
             shares[seen + width - 1], matched[seen + width - 1] = counts[seen] / contexts[seen], width
@@ -99,11 +95,23 @@ class Ngrams:
         scores = {"n_words": tokens.counts, "n_backoffs": backoffs, "log10_score": sums}
         return pa.table({"id": block["id"], "copies": block["copies"], **scores})
 
+    def _look_up(self, keys: np.ndarray, joined: pa.Table, owners: np.ndarray | None) -> tuple[int, np.ndarray]:
+        """The number of counted words, and each key's count, less its occurrences in its own text among ``owners``."""
+        order = hash_order(keys)
+        is_new = run_starts(keys[order])
+        found, totals = self.joined.unpack(joined), np.zeros(np.count_nonzero(is_new), np.int64)
+        totals[found["slot"]] = found["count"]
+        # The order is stable, so a key's occurrences in one text lie together.
+        firsts = np.flatnonzero(is_new if owners is None else is_new | run_starts(owners[order]))
+        sizes, run_counts = np.diff(firsts, append=len(keys)), totals[np.cumsum(is_new[firsts]) - 1]
+        counts = np.empty(len(keys), np.int64)
+        counts[order] = np.repeat(run_counts if owners is None else run_counts - sizes, sizes)
+        return totals[_EMPTY_KEY], counts
+
     def _keys(self, block: pa.Table) -> tuple[Tokens, list[np.ndarray]]:
         """The keys of the block's n-grams, for each width from 0."""
         tokens = Tokens(list(plain_symbols(block["text"], lower=True)), WORDS)
-        words, keys = tokens.hashes(), [np.array([_EMPTY_KEY], np.uint64)]
-        for width in range(1, self.order + 1):
-            hashes = rolling_hashes(words, width)[tokens.fits(width)]
-            keys.append(np.maximum(hashes >> (64 - self.key_bits), _EMPTY_KEY + 1))
+        keys = [np.array([_EMPTY_KEY], np.uint64)]
+        for width, hashes in enumerate(growing_hashes(tokens.hashes(), self.order), start=1):
+            keys.append(np.maximum(hashes[tokens.fits(width)] >> (64 - self.key_bits), _EMPTY_KEY + 1))
         return tokens, keys
