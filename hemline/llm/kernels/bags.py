@@ -12,14 +12,17 @@ from hemline.llm.kernels.tokens import (
     WORDS,
     WORDS_AND_SYMBOLS,
     Tokens,
+    hash_order,
     in_chunks,
+    mix,
     plain_symbols,
     rolling_hashes,
     run_starts,
 )
 
 _CHUNK_BYTES = 1 << 19
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+_COUNTED_FORMS = 4
 _SHAPE_WIDTHS = (2, 4)
 # What a byte looks like: a capital, a digit, another letter, or the symbol that it is.
 _LOOKS = np.arange(256, dtype=np.uint64)
@@ -85,10 +88,19 @@ def stacked(rows: list[np.ndarray]) -> Bags:
 
 
 def words_and_stems(texts: pa.Array) -> Iterator[Bags]:
-    """Lower-case words and their stems, so that what is learned about a word carries over to its other forms."""
+    """Lower-case words and their stems, so that what is learned about a word carries over to its other forms.
+
+    One word may begin like an insult by chance, but several rarely do. So there are separate terms for a stem that a
+    text has in at least one, two, three and four forms.
+    """
     for chunk in in_chunks(plain_symbols(texts, lower=True), _CHUNK_BYTES):
         tokens = Tokens(chunk, WORDS)
-        yield _collect(tokens, [(tokens.hashes(), 1), (tokens.hashes(_STEM_BYTES), 1)])
+        words = _keys(tokens, tokens.hashes())
+        order = hash_order(words)
+        forms = order[run_starts(words[order])]
+        sizes = tokens.ends[forms] - tokens.starts[forms]
+        stems = (_keys(tokens, tokens.hashes(size))[forms[sizes >= size]] for size in _STEM_BYTES)
+        yield _collect(tokens, [words[forms], *map(_numbered, stems)])
 
 
 def word_and_shape_ngrams(texts: pa.Array) -> Iterator[Bags]:
@@ -103,13 +115,26 @@ def word_and_shape_ngrams(texts: pa.Array) -> Iterator[Bags]:
         is_new = run_starts(hashes) | (tokens.places() == 0)
         shapes = _LOOKS[data[tokens.starts]] << 9 | _LOOKS[data[tokens.ends - 1]] << 1 | is_new
         shape_ngrams = [(rolling_hashes(shapes, width), width) for width in _SHAPE_WIDTHS]
-        yield _collect(tokens, [(hashes, 1), (rolling_hashes(hashes, 2), 2), *shape_ngrams])
+        ngrams = [(hashes, 1), (rolling_hashes(hashes, 2), 2), *shape_ngrams]
+        yield _collect(tokens, [_keys(tokens, hashed)[tokens.fits(width)] for hashed, width in ngrams])
+
+
+def _keys(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
+    """For each token, the number of its text above a term of 32 bits."""
+    return tokens.owners().astype(np.uint64) << 32 | hashes >> 32
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """The keys with a different term for each of their first few occurrences."""
+    keys = np.sort(keys)
+    places = np.arange(len(keys), dtype=np.uint64)
+    earlier = places - np.maximum.accumulate(places * run_starts(keys))
+    return (keys ^ mix(earlier) >> 32)[earlier < _COUNTED_FORMS]
 
 
-def _collect(tokens: Tokens, ngrams: list[tuple[np.ndarray, int]]) -> Bags:
-    """``ngrams`` pairs the hashes that begin at each token with the number of tokens that they cover."""
-    owners = tokens.owners().astype(np.uint64) << 32
-    keys = np.sort(np.concatenate([(owners | hashes >> 32)[tokens.fits(width)] for hashes, width in ngrams]))
+def _collect(tokens: Tokens, kinds: list[np.ndarray]) -> Bags:
+    """Each text's distinct terms among several ``kinds`` of keys."""
+    keys = np.sort(np.concatenate(kinds))
     keys = keys[run_starts(keys)]
     return Bags(np.searchsorted(keys, np.arange(len(tokens.first), dtype=np.uint64) << 32), keys.astype(np.int32))
 

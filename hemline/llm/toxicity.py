@@ -24,10 +24,11 @@ def fit_toxicity(
 ) -> TextClassifier:
     """Learn the 0/1 column ``label`` of ``labels`` from a bounded ``sample`` of the documents that it covers.
 
-    Terms are 32-bit hashes of lower-case words and stems. Each has a weight and a vector of ``rank`` factors, and two
-    terms in one text add the inner product of their factors. That learns what a sum of weights cannot, such as a word
-    that is harmless about things and abusive beside the name of a group. The model keeps the ``max_terms`` terms that
-    correlate most with the label, and is fitted in ``steps`` batches under a lasso ``penalty``.
+    Terms are 32-bit hashes of lower-case words, and of stems with the number of their forms. Each has a weight and a
+    vector of ``rank`` factors, and two terms in one text add the inner product of their factors. That learns what a sum
+    of weights cannot, such as a word that is harmless about things and abusive beside the name of a group. The model
+    keeps the ``max_terms`` terms that correlate most with the label, and is fitted in ``steps`` batches under a lasso
+    ``penalty``.
 
     Toxic texts are rare, so both labels are given equal weight: 0.5 means that the evidence is even. Without examples
     of both labels, as with empty tables, every text scores the smoothed share of label 1.

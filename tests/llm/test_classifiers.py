@@ -60,6 +60,17 @@ def test_an_insult_counts_at_the_end_of_a_long_text(spark, docs_of):
     assert {row.doc_id for row in drop_toxic(fresh, classifier).collect()} == {0, 3, 4}
 
 
+def test_several_forms_of_a_stem_outweigh_one_word_that_merely_begins_like_it(spark, docs_of):
+    chance, endings = random.Random(4), ["ed", "ing", "ers", "ish", "ful", "ness", "ward", "some"]
+    truth = [int(n % 4 == 0) for n in range(400)]
+    forms = [chance.sample(endings, 3) if toxic else [chance.choice(endings)] * 3 for toxic in truth]
+    texts = [" ".join([prose(chance, 20), *(f"grubnik{ending}" for ending in used)]) for used in forms]
+    classifier = fit_toxicity(docs_of(documents(texts)), labels_of(spark, truth))
+    unseen = ["grubnikor grubnikly grubnikest", "grubnikor grubnikor grubnikor"]
+    fresh = docs_of(documents([f"{prose(chance, 20)} {words}" for words in unseen]))
+    assert [row.doc_id for row in drop_toxic(fresh, classifier).collect()] == [1]
+
+
 def test_quality_carries_over_to_unseen_words(spark, docs_of):
     chance = random.Random(5)
     damages = [str.upper, lambda text: text.replace(" ", " | "), lambda text: " ".join(text.split()[:1] * 30)]
