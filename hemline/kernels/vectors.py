@@ -87,6 +87,17 @@ def score_tile(queries: pa.Table, products: pa.Table, k: int | None) -> pa.Table
     return pa.Table.from_batches(found)
 
 
+def score_cells(queries: pa.Table, products: pa.Table, k: int | None) -> pa.Table:
+    """:func:`score_tile` for each ``cell`` of the products, with the tastes that have it among their ``cells``."""
+    queries = queries.combine_chunks()
+    visitors, visited = pc.list_parent_indices(queries["cells"]), pc.list_flatten(queries["cells"])
+    found = [score_tile(queries[:0], products[:0], k)]
+    for cell in pc.unique(products["cell"]):
+        tastes = queries.take(visitors.filter(pc.equal(visited, cell)))
+        found.append(score_tile(tastes, products.filter(pc.equal(products["cell"], cell)), k))
+    return pa.concat_tables(found)
+
+
 def _matches(owners: pa.Array, codes: pa.Array, chosen: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {
@@ -119,6 +130,26 @@ def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.nd
     return largest(merit(unit(vectors) @ centres.T, np.arange(len(centres))), count)
 
 
+def shards_of(centres: np.ndarray, sizes: np.ndarray, limit: int) -> np.ndarray:
+    """A shard number for each cell, such that cells with close centres tend to share one.
+
+    The cells are halved along the direction in which they differ most, until they hold at most ``limit`` products
+    together or stand alone.
+    """
+
+    def split(cells: np.ndarray) -> list[np.ndarray]:
+        if len(cells) == 1 or sizes[cells].sum() <= limit:
+            return [cells]
+        offsets = centres[cells] - centres[cells].mean(axis=0)
+        direction = np.linalg.svd(offsets, full_matrices=False)[2][0]
+        return [shard for half in np.array_split(cells[np.argsort(offsets @ direction)], 2) for shard in split(half)]
+
+    shards = np.empty(len(centres), np.int32)
+    for number, cells in enumerate(split(np.arange(len(centres)))):
+        shards[cells] = number
+    return shards
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """Product vectors in code order, and for each cell its centre and the positions of its ``members``."""

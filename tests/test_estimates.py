@@ -11,6 +11,7 @@ import pytest
 
 from hemline import settings
 from hemline.kernels.frequent import summarize_phrases
+from hemline.kernels.vectors import shards_of
 from hemline.operators import neighbours
 from hemline.queries import (
     bodies,
@@ -149,7 +150,16 @@ def test_user_matches_hold_beyond_the_calibration_sample(spark, medium_dir):
 def test_user_matches_are_the_same_from_a_broadcast_and_a_shuffled_index(spark, medium_dir, configure):
     broadcast = styles.approx_user_style_matches(spark, medium_dir).toArrow()
     configure({settings.INDEX_BYTES.key: 0, "spark.sql.shuffle.partitions": 3})
-    assert_same(styles.approx_user_style_matches(spark, medium_dir), broadcast)
+    for shard_size in (settings.TILE_VECTORS.default, 100):
+        configure({settings.TILE_VECTORS.key: shard_size})
+        assert_same(styles.approx_user_style_matches(spark, medium_dir), broadcast)
+
+
+def test_close_cells_share_a_shard_unless_they_overfill_it():
+    centres = np.array([[1, 0.1], [-1, 0.1], [1, -0.1], [-1, -0.1]])
+    shards = shards_of(centres, np.array([5, 50, 5, 1]), limit=10)
+    assert shards[0] == shards[2]
+    assert sorted(shards[1:]) == [0, 1, 2]
 
 
 def test_user_matches_of_long_histories_are_summed_in_pieces(spark, odd_dir, monkeypatch):
