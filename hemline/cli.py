@@ -93,6 +93,7 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     "update-catalog": lambda call: upkeep.update_catalog(call.tables, call.path("live_catalog")),
     "update-hit-rates": lambda call: upkeep.update_hit_rates(call.tables, call.path("daily_hit_rates")),
     "merge-months": lambda call: upkeep.merge_months(call.tables, call.path("monthly_means"), call.options.last_month),
+    "merge-late": lambda call: upkeep.merge_late_rentals(call.tables, call.path("monthly_means"), call.options.late),
     "merge-patches": lambda call: upkeep.merge_patches(call.tables, call.path("patched_ratings")),
 }
 
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--keep-empty", action="store_true", help="read quoted empty CSV fields as empty text, not null")
     job.add_argument("--model", metavar="FOLDER", help="the stored ranker (default: ranker in the output folder)")
     job.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="the last complete month, for merge-months")
+    job.add_argument("--late", metavar="PATH", help="rentals that came after their months' merge, for merge-late")
     query = commands.add_parser("query", parents=[common], help="run one named query")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="write the result, as CSV if the path ends in .csv")
@@ -168,7 +170,10 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Log the job's report to standard error, and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "job" and options.name == "merge-late" and not options.late:
+        parser.error("merge-late needs --late")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hemline").setLevel(logging.INFO)
     try:

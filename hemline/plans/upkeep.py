@@ -5,6 +5,9 @@ Run again on the same folder, a job goes on from the last complete state.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from hemline.errors import MissingSourceError
 from hemline.plans.report import JobResult
 from hemline.plans.scoring import ScoredHistory
 from hemline.sources import schemas
@@ -43,14 +46,29 @@ def update_hit_rates(tables: Tables, folder: str) -> JobResult:
 def merge_months(tables: Tables, folder: str, last_month: str | None = None) -> JobResult:
     """A month is merged once. Name the ``last_month`` that is complete, or all are taken to be.
 
-    Ratings that reach a month after it was merged are not in the model. Every run warns about them.
+    Every run warns about ratings that reached a month after its merge, until :func:`merge_late_rentals` adds them.
     """
     model = MonthlyMeans(tables.spark, folder)
     model.backfill(tables.rentals, last_month=last_month)
     result = JobResult(model.read())
     result.report.add("merged_deliveries", model.merged_deliveries())
     for name, late in result.report.add("late_ratings", model.late_ratings(tables.rentals)).items():
-        result.report.warn(f"delivery {name} has {late:+} ratings since it was merged; rebuild in a new folder")
+        remedy = "merge them as a late batch" if late > 0 else "rebuild in a new folder"
+        result.report.warn(f"delivery {name} has {late:+} ratings since it was merged; {remedy}")
+    return result
+
+
+def merge_late_rentals(tables: Tables, folder: str, late: str | DataFrame) -> JobResult:
+    """Add a batch of ``late`` rentals, a path or a DataFrame, to the means of :func:`merge_months`.
+
+    No earlier rental is read again, and a second run with the same batch changes nothing.
+    """
+    model = MonthlyMeans(tables.spark, folder)
+    if not model.merged_deliveries():
+        raise MissingSourceError(f"no month has been merged at {folder}")
+    added = model.merge_late(tables.using(rentals=late).rentals)
+    result = JobResult(model.read())
+    result.report.add("added_ratings", added)
     return result
 
 

@@ -41,6 +41,11 @@ def _per_delivery(rows: DataFrame, time_column: str, summary: Column) -> dict[st
     return dict(sorted(rows.groupBy(delivery_of(time_column)).agg(summary).collect()))
 
 
+def _checksum(*columns: str) -> Column:
+    """An aggregate that does not depend on the order of the rows, and is null without any."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")).cast("string")
+
+
 def _in_runs(deliveries: list[str], runs: int) -> list[list[str]]:
     """Share deliveries among ``runs`` runs, in order."""
     return [deliveries[len(deliveries) * run // runs : len(deliveries) * (run + 1) // runs] for run in range(runs)]
@@ -68,17 +73,21 @@ class MonthlyMeans:
         known = self.merged_deliveries()
         new = sorted(set(deliveries_in(rentals, "rented_at") if deliveries is None else deliveries) - set(known))
         if new or not self._table.exists():
-            ratings = rated_pairs(rows_of(rentals, "rented_at", new))
-            sizes = {**self._sizes(), **dict.fromkeys(new, 0), **_per_delivery(ratings, "rented_at", F.count("*"))}
-            changes = ratings.select(
-                *PAIR,
-                F.lit(1).alias("n_ratings"),
-                F.col("rating").alias("rating_sum"),
-                F.col("rented_at").alias("last_rented_at"),
-            )
-            self._table.merge(changes, deliveries=sorted(known + new), sizes=sizes)
+            self._add(rentals, new, deliveries=sorted(known + new))
         return new
 
+    def merge_late(self, late: DataFrame) -> dict[str, int]:
+        """Add rentals that came after their months were merged, and return how many ratings each month has gained.
+
+        A batch is known by its checksum and merged once; different batches must not share rows. Its rows of months
+        that are still open are left to those months' merges.
+        """
+        known = self._table.progress().get("late_batches", [])
+        batch = late.agg(_checksum("rental_id", *PAIR, "rating", "rented_at")).first()[0]
+        if batch is None or batch in known:
+            return {}
+        return self._add(late, self.merged_deliveries(), late_batches=[*known, batch])
+
     def backfill(self, rentals: DataFrame, runs: int = 3, last_month: str | None = None) -> None:
         """Merge a whole history in several runs. After a stop, the finished runs are skipped.
 
@@ -93,6 +102,20 @@ class MonthlyMeans:
         now = _per_delivery(rated_pairs(rentals), "rented_at", F.count("*"))
         return {name: now.get(name, 0) - size for name, size in self._sizes().items() if now.get(name, 0) != size}
 
+    def _add(self, rentals: DataFrame, months: list[str], **progress: list[str]) -> dict[str, int]:
+        """Merge the ratings of some months in one step with the ``progress``, and return their numbers."""
+        ratings = rated_pairs(rows_of(rentals, "rented_at", months))
+        added, sizes = _per_delivery(ratings, "rented_at", F.count("*")), self._sizes()
+        sizes |= {month: sizes.get(month, 0) + added.get(month, 0) for month in months}
+        changes = ratings.select(
+            *PAIR,
+            F.lit(1).alias("n_ratings"),
+            F.col("rating").alias("rating_sum"),
+            F.col("rented_at").alias("last_rented_at"),
+        )
+        self._table.merge(changes, sizes=sizes, **progress)
+        return added
+
     def _sizes(self) -> dict[str, int]:
         return self._table.progress().get("sizes", {})
 
@@ -136,8 +159,7 @@ class PatchedRatings:
 
     def backfill(self, patches: DataFrame, deliveries: int = 3) -> list[str]:
         """Merge the months of patches that are new or have changed, as several deliveries, and return them."""
-        checksum = F.sum(F.xxhash64(*PATCH_KEY, "rating", "patched_at").cast("decimal(38, 0)")).cast("string")
-        offered = _per_delivery(usable_patches(patches), "patched_at", checksum)
+        offered = _per_delivery(usable_patches(patches), "patched_at", _checksum(*PATCH_KEY, "rating", "patched_at"))
         merged = self._table.progress().get("checksums", {})
         changed = [month for month in offered if offered[month] != merged.get(month)]
         for months in filter(None, _in_runs(changed, deliveries)):

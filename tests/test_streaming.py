@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hemline.errors import MissingColumnError
+from hemline.errors import MissingColumnError, MissingSourceError
 from hemline.plans import upkeep
 from hemline.plans.scoring import ScoredHistory
 from hemline.queries import incremental, incremental_sql, ratings_sql
@@ -174,6 +174,28 @@ def test_a_month_that_grows_after_its_merge_is_reported_and_an_open_one_waits(ta
     assert_same(patient.rows, complete)
 
 
+def test_late_rentals_are_added_once_and_those_of_open_months_wait(tables, odd_dir, tmp_path, stop_next_merge):
+    on_time = tables.using(rentals=tables.rentals.where("rental_id % 3 != 0"))
+    late, folder = tables.rentals.where("rental_id % 3 = 0"), str(tmp_path)
+    with pytest.raises(MissingSourceError):
+        upkeep.merge_late_rentals(tables, folder, late)
+    missing = upkeep.merge_months(on_time, folder, last_month="2024-02").rows.toArrow()
+
+    stop_next_merge(after_effect=False)
+    with pytest.raises(InterruptedError):
+        upkeep.merge_late_rentals(tables, folder, late)
+    warned = upkeep.merge_months(tables, folder, last_month="2024-02")
+    assert_same(warned.rows, missing)
+
+    added = upkeep.merge_late_rentals(tables, folder, late).report["added_ratings"]
+    assert added and added == warned.report["late_ratings"]
+    for nothing_new in (late.repartition(3), late.limit(0)):
+        assert upkeep.merge_late_rentals(tables, folder, nothing_new).report["added_ratings"] == {}
+    complete = upkeep.merge_months(tables, folder)
+    assert "warnings" not in complete.report
+    assert_same(complete.rows, run_sql(odd_dir, incremental_sql.MERGED_MEANS))
+
+
 def test_a_patch_run_writes_only_what_is_new_and_wins(spark, tables, tmp_path):
     def patches(*listed):
         return local_frame(spark, listed, "user_id long, item_id long, rating double, patched_at string")
