@@ -51,6 +51,10 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def lower_ascii(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    return map(bytes.lower, as_bytes(texts))
+
+
 def plain_symbols(texts: pa.Array | pa.ChunkedArray, lower: bool) -> Iterator[bytes]:
     """The texts with ``~`` for all symbols beyond ASCII, so that any other such byte is part of a word."""
     for start in range(0, len(texts), 1024):
@@ -125,6 +129,13 @@ class Tokens:
         """Whether ``width`` tokens of one text begin at each token."""
         return np.arange(len(self.starts)) + width <= np.repeat(self.first[1:], self.counts)
 
+    def encoded(self) -> pa.DictionaryArray:
+        """The tokens as indices into a dictionary, which are equal exactly where the tokens are."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        tokens_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return tokens_and_gaps.take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+
     def hashes(self, stem: int | None = None) -> np.ndarray:
         """A 64-bit hash of each token, or of its first ``stem`` bytes."""
         sizes = self.ends - self.starts if stem is None else np.minimum(self.ends - self.starts, stem)
