@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.llm import language_model, mixing, pii, quality, search, substrings, toxicity, urls
+from hemline.llm import language_model, mixing, periodic, pii, quality, search, substrings, toxicity, urls
 from hemline.llm.classifier import TextClassifier
+from hemline.llm.collocations import Collocations
 from hemline.llm.decontamination import Decontaminator
 from hemline.llm.documents import text_of, words_of
+from hemline.llm.jaccard import JaccardJoin
 from hemline.llm.simhash import SimHash
 from hemline.scaling.frames import local_frame, spread
 from hemline.sources import files
@@ -32,6 +34,10 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
 
+def _digest_of_words() -> Column:
+    return F.sha2(F.array_join(words_of(text_of("text")), " "), 256)
+
+
 @dataclass(frozen=True)
 class Screening:
     """A classifier with its threshold, and the one of ``folds`` whose labels are kept back to judge it."""
@@ -106,8 +112,7 @@ def pii_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words or more, with a digest of the words that it keeps."""
     cleaned = substrings.remove_repeats(read(spark, sf_dir, "documents").select("doc_id", "text"), min_words=35)
-    kept = F.sha2(F.array_join(words_of(text_of("text")), " "), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,3 +134,33 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How typical each document is under a trigram model of all the others."""
     return language_model.score_documents(read(spark, sf_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group and its links, where a link is 80 percent of five-word shingles in common."""
+    return JaccardJoin(shingle_words=5, threshold=0.8).groups(read(spark, sf_dir, "documents"))
+
+
+def best_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language, among those of two to four words that occur 30 times."""
+    return Collocations(min_count=30, max_words=4, covered_pct=80).best(read(spark, sf_dir, "documents"), k=2000)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest, and digests of all runs and of the words that stay."""
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    collapsed = periodic.collapse_runs(docs.select("doc_id", "text"), min_words=6, min_repeats=4)
+    return collapsed.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.array_size("runs").cast("long").alias("n_runs"),
+        *(F.col("longest")[name].cast("long").alias(name) for name in ("start", "length", "period")),
+        F.expr("1000L * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def periodic_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document says the same words four times in a row or more, over six words at least."""
+    return summarize_runs(spread(read(spark, sf_dir, "documents")))

@@ -90,3 +90,49 @@ BACKOFF_SCORES = r"""
         pow(10, -log10_score / nullif(n_words, 0)) AS perplexity
     FROM (SELECT n, doc_id, unnest(range(copies)) AS nth FROM texts) LEFT JOIN scores USING (n)
     GROUP BY n, doc_id, nth"""
+
+SIMILAR_DOCUMENTS = rf"""
+    WITH RECURSIVE texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS n, doc_id,
+            regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    sets AS (
+        SELECT DISTINCT n, string_agg(word, ' ') OVER next AS shingle
+        FROM (SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        WINDOW next AS (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY count(*) OVER next = 5 OR place = 1),
+    sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY n) AS size FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.n, b.n AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.n <> b.n
+        GROUP BY a.n, b.n, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+    reached(n, id) AS (SELECT n, doc_id FROM texts UNION SELECT other, id FROM reached JOIN links USING (n))
+    SELECT doc_id, (SELECT count(*) FROM sized s WHERE s.n = t.n) AS n_shingles,
+        (SELECT min(id) FROM reached r WHERE r.n = t.n) AS component_id,
+        (SELECT count(*) FROM links l WHERE l.n = t.n) AS n_links
+    FROM texts t"""
+
+BEST_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (
+            SELECT coalesce(lang, 'und') AS lang,
+                unnest(regexp_split_to_array(translate(text, {_LOWER_CASE}), '[.,;:!?\x0A-\x0D]')) AS piece
+            FROM documents)),
+    counts AS MATERIALIZED (
+        SELECT lang, words[i : i + size - 1] AS words, count(*) AS f
+        FROM (SELECT *, generate_subscripts(words, 1) AS i FROM pieces), range(1, 5) sizes(size)
+        WHERE i + size - 1 <= len(words) GROUP BY 1, 2 HAVING f >= 30),
+    cuts AS (
+        SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+            (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+        JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+        JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM cuts c JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    WHERE NOT EXISTS (
+        FROM cuts longer WHERE longer.lang = c.lang AND longer.phrase <> c.phrase AND 100 * longer.a >= 80 * c.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+    QUALIFY rank <= 2000"""

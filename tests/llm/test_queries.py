@@ -30,8 +30,18 @@ STATEMENTS = {
     queries.repeated_passage_report: queries_sql.REPEATED_PASSAGES,
     queries.contamination_report: queries_sql.CONTAMINATION,
     queries.language_model_scores: queries_sql.BACKOFF_SCORES,
+    queries.similar_document_groups: queries_sql.SIMILAR_DOCUMENTS,
+    queries.best_collocations: queries_sql.BEST_COLLOCATIONS,
 }
-OTHERS = [queries.near_duplicate_groups, queries.quality_scores, queries.pii_report, corpus_pipeline.run]
+OTHERS = [
+    queries.temperature_mix,
+    queries.near_duplicate_groups,
+    queries.toxicity_scores,
+    queries.quality_scores,
+    queries.pii_report,
+    queries.periodic_run_report,
+    corpus_pipeline.run,
+]
 
 
 def write_folder(spark, folder, **tables) -> str:
