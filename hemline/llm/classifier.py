@@ -32,7 +32,10 @@ class TextClassifier:
     model: Model
 
     def score(self, text_column: str = "text") -> Column:
-        """How likely label 1 is, from 0 to 1, judged by the whole text and nothing else. Null is the empty text."""
+        """How likely label 1 is, from 0 to 1, judged by the whole text, however long, and nothing else.
+
+        Null is the empty text. Equal texts score the same, so repeated rows all get their score and the same verdict.
+        """
         featurize, model = self.featurize, self.model
 
         def probabilities(texts: pa.Array) -> pa.Array:

@@ -31,9 +31,7 @@ class FactorizationMachine:
         return logistic(self.bias + _margins(bags.within(self.vocabulary), self.weights, self.factors)[0])
 
 
-def fit(
-    bags: Bags, labels: np.ndarray, rank: int, max_terms: int, penalty: float, steps: int, seed: int
-) -> FactorizationMachine:
+def fit(bags: Bags, labels: np.ndarray, rank: int, penalty: float, steps: int, seed: int) -> FactorizationMachine:
     """Minimise the logistic loss by proximal AdaGrad, on batches that hold both labels equally often.
 
     The lasso ``penalty`` leaves most terms at zero, or the noise of thousands of harmless words would outweigh the
@@ -42,8 +40,10 @@ def fit(
     """
     if len(set(labels)) < 2:
         return FactorizationMachine(np.empty(0, np.int32), prior_margin(labels), np.empty(0), np.empty((0, rank)))
-    vocabulary, strength = _telling_terms(bags, labels, max_terms)
-    bags, size, shrink = bags.within(vocabulary), len(vocabulary), penalty / len(bags) / strength
+    vocabulary = bags.shared_terms(_LEAST_TEXTS)
+    bags, size = bags.within(vocabulary), len(vocabulary)
+    strength = _strengths(bags, labels, size)
+    shrink = penalty / len(bags) / strength
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     random = np.random.default_rng(seed)
     bias, weights, factors = 0.0, np.zeros(size), random.normal(0, _START_SPREAD, (size, rank))
@@ -51,16 +51,23 @@ def fit(
     for _ in range(steps):
         chosen = np.concatenate([random.choice(texts, _TEXTS_PER_LABEL) for texts in classes])
         batch = _thinned(bags.take(chosen), random)
-        margins, sums = _margins(batch, weights, factors)
-        errors = (logistic(bias + margins) - labels[chosen]) / len(chosen)
-        owners = batch.owners()
-        pulls = np.column_stack([np.bincount(batch.terms, pull[owners], size) for pull in (errors, *errors * sums.T)])
+        bias_slope, weight_slopes, factor_slopes = slopes(batch, labels[chosen], bias, weights, factors)
+        bias_squares += bias_slope**2
+        bias -= _WEIGHT_RATE * bias_slope / np.sqrt(bias_squares)
+        _descend(weights[:, None], weight_slopes[:, None], weight_squares, _WEIGHT_RATE * strength, shrink)
+        _descend(factors, factor_slopes, factor_squares, _FACTOR_RATE * strength, shrink)
+    used = (weights != 0) | factors.any(axis=1)
+    return FactorizationMachine(vocabulary[used], float(bias), weights[used], factors[used])
 
-        bias_squares += errors.sum() ** 2
-        bias -= _WEIGHT_RATE * errors.sum() / np.sqrt(bias_squares)
-        _descend(weights[:, None], pulls[:, :1], weight_squares, _WEIGHT_RATE * strength, shrink)
-        _descend(factors, pulls[:, 1:] - pulls[:, :1] * factors, factor_squares, _FACTOR_RATE * strength, shrink)
-    return FactorizationMachine(vocabulary, float(bias), weights, factors)
+
+def slopes(
+    bags: Bags, labels: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The gradient of the mean logistic loss in the bias, the weights and the factors."""
+    margins, sums = _margins(bags, weights, factors)
+    errors, owners = (logistic(bias + margins) - labels) / len(labels), bags.owners()
+    pulls = np.array([np.bincount(bags.terms, pull[owners], len(weights)) for pull in (errors, *errors * sums.T)]).T
+    return errors.sum(), pulls[:, 0], pulls[:, 1:] - pulls[:, :1] * factors
 
 
 def _margins(bags: Bags, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +95,10 @@ def _descend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray, rate:
     values *= np.maximum(0, 1 - step * shrink / np.maximum(np.sqrt(_squares(values)), 1e-12))[:, None]
 
 
-def _telling_terms(bags: Bags, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that correlate most with the label, sorted, each with a strength of at most 1."""
-    terms = bags.shared_terms(_LEAST_TEXTS)
-    counts = bags.within(terms).class_counts(labels, len(terms))
+def _strengths(bags: Bags, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """For each term a number above 0 and at most 1 that grows with its own correlation with the label."""
+    counts = bags.class_counts(labels, n_terms)
     present = counts.sum(axis=0)
     spread = np.sqrt((present + _PSEUDO_TEXTS) * (len(bags) - present + _PSEUDO_TEXTS))
     correlation = np.abs(counts[1] - present * labels.mean()) / spread
-    best = np.sort(np.argsort(-correlation, kind="stable")[:limit])
-    return terms[best], np.sqrt(np.maximum(correlation[best] / correlation.max(initial=1e-12), 1e-4))
+    return np.sqrt(np.maximum(correlation / correlation.max(initial=1e-12), 1e-4))

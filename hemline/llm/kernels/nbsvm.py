@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,6 +86,8 @@ def dual_coordinate_descent(
                 duals[text], steepest = dual, max(steepest, abs(slope))
         if steepest < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"the descent has not converged in {_MOST_EPOCHS} epochs; a lower cost converges sooner")
     return weights, float(bias)
 
 

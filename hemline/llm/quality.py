@@ -26,6 +26,7 @@ def fit_quality(
     its counts in the two classes, with ``smoothing`` pseudo-counts. A linear model with hinge loss, at ``cost`` per
     unit, is fitted to these by dual coordinate descent, and its margins are calibrated by cross-validation.
 
+    A term that only one text of the sample has is left out, and a descent that does not converge gives a warning.
     Without examples of both labels, as with empty tables, every text scores the smoothed share of label 1.
     """
     bags, classes = sample.draw(docs, labels, label, word_and_shape_ngrams)

@@ -18,7 +18,6 @@ def fit_toxicity(
     sample: TrainingSample = TrainingSample(),
     *,
     rank: int = 4,
-    max_terms: int = 4096,
     penalty: float = 0.3,
     steps: int = 600,
 ) -> TextClassifier:
@@ -26,15 +25,15 @@ def fit_toxicity(
 
     Terms are 32-bit hashes of lower-case words, and of stems with the number of their forms. Each has a weight and a
     vector of ``rank`` factors, and two terms in one text add the inner product of their factors. That learns what a sum
-    of weights cannot, such as a word that is harmless about things and abusive beside the name of a group. The model
-    keeps the ``max_terms`` terms that correlate most with the label, and is fitted in ``steps`` batches under a lasso
-    ``penalty``.
+    of weights cannot, such as a word that is harmless about things and abusive beside the name of a group. Every term
+    that is in two texts of the sample takes part, however many there are; one of a single text could only memorise
+    it. The model is fitted in ``steps`` batches under a lasso ``penalty``, and keeps the terms that do not end at zero.
 
     Toxic texts are rare, so both labels are given equal weight: 0.5 means that the evidence is even. Without examples
     of both labels, as with empty tables, every text scores the smoothed share of label 1.
     """
     bags, classes = sample.draw(docs, labels, label, words_and_stems)
-    model = factorization.fit(bags, classes, rank, max_terms, penalty, steps, sample.seed)
+    model = factorization.fit(bags, classes, rank, penalty, steps, sample.seed)
     return TextClassifier(words_and_stems, model)
 
 

@@ -26,15 +26,15 @@ def labels_of(spark, values):
 
 
 def test_factors_learn_pairs_that_weights_cannot(spark, docs_of):
-    """Each word insults one group only, and is harmless beside the other."""
-    chance, groups = random.Random(2), ["zorbians", "quillfolk"]
-    pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(900)]
-    texts = [f"{prose(chance, 4)} {INSULTS[word]} {prose(chance, 4)} {groups[group]}" for word, group in pairs]
+    """Each word insults one group only and is harmless beside the other, among 20,000 words that mean nothing."""
+    chance, groups, fillers = random.Random(2), ["zorbians", "quillfolk"], [f"w{n}" for n in range(20_000)]
+    pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(8000)]
+    texts = [" ".join([INSULTS[word], *chance.choices(fillers, k=60), groups[group]]) for word, group in pairs]
     truth = [int(word == group) for word, group in pairs]
-    docs, labels = docs_of(documents(texts)), labels_of(spark, truth[:700])
+    docs, labels = docs_of(documents(texts)), labels_of(spark, truth[:5300])
 
     def held_out_accuracy(rank: int) -> float:
-        scores = docs.where("doc_id >= 700").select("doc_id", fit_toxicity(docs, labels, rank=rank).score())
+        scores = docs.where("doc_id >= 5300").select("doc_id", fit_toxicity(docs, labels, rank=rank).score())
         return np.mean([(score > 0.5) == truth[key] for key, score in scores.collect()])
 
     assert held_out_accuracy(rank=4) > 0.95
@@ -50,6 +50,24 @@ def test_the_margin_is_the_sum_over_terms_and_pairs():
     assert model.probabilities(bags) == pytest.approx(logistic(np.array([0.3, margin, 0.3])))
 
 
+def test_the_gradient_equals_finite_differences():
+    chance = np.random.default_rng(1)
+    texts, labels = [chance.permutation(6)[:size] for size in (0, 1, 2, 4, 6, 3)], np.array([0, 1, 1, 0, 1, 0])
+
+    def unpacked(point: np.ndarray) -> tuple:
+        return point[0], point[1:7], point[7:].reshape(6, 3)
+
+    def loss(point: np.ndarray) -> float:
+        bias, weights, factors = unpacked(point)
+        pairs = [sum(a @ b for a, b in itertools.combinations(factors[terms], 2)) for terms in texts]
+        margins = bias + np.array([weights[terms].sum() for terms in texts]) + pairs
+        return np.logaddexp(0, margins * (1 - 2 * labels)).mean()
+
+    point = chance.normal(0, 0.5, 25)
+    found = np.concatenate([np.ravel(part) for part in factorization.slopes(stacked(texts), labels, *unpacked(point))])
+    assert found == pytest.approx([(loss(point + h) - loss(point - h)) / 2e-6 for h in 1e-6 * np.eye(25)], abs=1e-7)
+
+
 def test_an_insult_counts_at_the_end_of_a_long_text(spark, docs_of):
     chance = random.Random(3)
     truth = [int(n % 6 == 0) for n in range(600)]
@@ -92,6 +110,26 @@ def test_dual_descent_finds_the_widest_margin_that_the_cost_allows(cost, weight)
     assert [*weights, bias] == pytest.approx([weight, -weight, 0], abs=0.01)
 
 
+def test_dual_descent_reaches_the_objective_of_a_projected_gradient_solver(monkeypatch):
+    chance, cost = np.random.default_rng(2), 0.5
+    present, scales = chance.random((60, 12)) < 0.4, chance.normal(size=12)
+    labels = (present @ scales + chance.normal(size=60) > 0).astype(int)
+    rows = (2 * labels - 1)[:, None] * np.column_stack([present * scales, np.ones(60)])
+    duals, gram = np.zeros(60), rows @ rows.T
+    for _ in range(50_000):
+        duals = (duals + (1 - gram @ duals) / np.trace(gram)).clip(0, cost)
+
+    def objective(weights: np.ndarray) -> float:
+        return weights @ weights / 2 + cost * np.maximum(1 - rows @ weights, 0).sum()
+
+    problem = stacked([*map(np.flatnonzero, present)]), labels, scales, cost, chance
+    found = objective(np.append(*nbsvm.dual_coordinate_descent(*problem)))
+    assert found == pytest.approx(objective(duals @ rows), rel=0.02)
+    monkeypatch.setattr(nbsvm, "_MOST_EPOCHS", 1)
+    with pytest.warns(UserWarning, match="not converged"):
+        nbsvm.dual_coordinate_descent(*problem)
+
+
 @pytest.mark.parametrize("featurize", [words_and_stems, word_and_shape_ngrams])
 def test_a_texts_terms_do_not_depend_on_its_neighbours(featurize, odd_rows):
     def terms(texts: list) -> list[list[int]]:
