@@ -1,85 +1,57 @@
-"""The steps of stupid-backoff scoring, each on one block of texts or one partition of the count table."""
+"""The steps of stupid-backoff scoring on one block of texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from hemline.llm.kernels.packs import Layout
+from hemline.llm.kernels.counting import texts_of
 from hemline.llm.kernels.tokens import WORDS, Tokens, growing_hashes, hash_order, plain_symbols, run_starts
 
-# The n-gram of no words, whose count is the number of words.
+# The n-gram of no words, whose count is the number of words. It sorts first.
 _EMPTY_KEY = 0
+_BLANKED = bytes(code if WORDS[code] else ord(" ") for code in range(256))
+
+
+def plain_words(texts: pa.Array) -> Iterator[bytes]:
+    """The texts in lower case, with only spaces between their words."""
+    return (text.translate(_BLANKED).replace(b"  ", b" ") for text in plain_symbols(texts, lower=True))
 
 
 @dataclass(frozen=True)
 class Ngrams:
-    """N-grams of up to ``order`` words as hashes of ``key_bits`` bits, cut into ``partitions`` equal ranges.
+    """N-grams of up to ``order`` words as 64-bit hashes.
 
-    Texts come in ``blocks``. An n-gram's *slot* is its rank among the distinct keys of a block, so the counts that
-    return to a block need not carry their keys.
+    With ``leave_out`` every text is counted, and scored without its own counts. Otherwise the texts that are marked as
+    ``scored`` are not counted.
     """
 
     order: int
-    key_bits: int
-    partitions: int
-    blocks: int
-    fan_out: int
-
-    @property
-    def exploded(self) -> Layout:
-        fields = {"key": "<u8", "count": "<u4", "block": "<u4", "slot": "<u4"}
-        return Layout(fields, ("key", "slot"), self.partitions, self.fan_out)
-
-    @property
-    def counted(self) -> Layout:
-        return Layout({"key": "<u8", "count": "<i8"}, ("key",), self.partitions, self.fan_out)
-
-    @property
-    def joined(self) -> Layout:
-        return Layout({"slot": "<u4", "count": "<i8"}, ("slot",), self.blocks, self.fan_out)
-
-    def explode(self, block: pa.Table) -> pa.Table:
-        """Each distinct n-gram of a block once, with its count there, addressed to its partition."""
+    backoff: float
+    leave_out: bool
+
+    def explode(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct n-gram of a block once, with its count there."""
         tokens, keys = self._keys(block)
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         counts[_EMPTY_KEY] = tokens.first[-1]
-        partition = (keys >> (self.key_bits - 32)) * self.partitions >> 32
-        slots, number = np.arange(len(keys)), block["block"][0].as_py()
-        records = self.exploded.records(partition, key=keys, count=counts, block=number, slot=slots)
-        return pa.table(self.exploded.pack(records))
-
-    def count(self, exploded: pa.Table, least: int) -> pa.Table:
-        """One partition of the count table, sorted by key: the n-grams that occur at ``least`` so often."""
-        grams = self.exploded.unpack(exploded)
-        order = hash_order(grams["key"])
-        keys = grams["key"][order]
-        starts = np.flatnonzero(run_starts(keys))
-        counts = np.add.reduceat(grams["count"][order], starts, dtype=np.int64)
-        kept = np.flatnonzero(counts >= least)
-        table = self.counted.records(grams["bucket"][: len(kept)], key=keys[starts[kept]], count=counts[kept])
-        return pa.table(self.counted.pack(table, width=1))
-
-    def join(self, exploded: pa.Table, counted: pa.Table) -> pa.Table:
-        """The inner join of one partition's exploded n-grams with its counts, addressed to their blocks."""
-        grams, table = self.exploded.unpack(exploded if len(counted) else exploded[:0]), self.counted.unpack(counted)
-        wanted, keys = grams["key"].copy(), table["key"].copy()
-        places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-        found = np.flatnonzero(keys[places] == wanted)
-        counts = table["count"][places[found]]
-        records = self.joined.records(grams["block"][found], slot=grams["slot"][found], count=counts)
-        return pa.table(self.joined.pack(records))
-
-    def score(self, block: pa.Table, joined: pa.Table, backoff: float, leave_out: bool) -> pa.Table:
-        """Per text, the sum of its words' scores. With ``leave_out`` its own n-grams are taken off the counts."""
+        if not self.leave_out and (is_scored := block["scored"].to_numpy()).any():
+            known, known_counts = self.explode(block.filter(~is_scored))
+            counts[:] = 0
+            counts[np.searchsorted(keys, known)] = known_counts
+        return keys, counts
+
+    def score(self, block: pa.Table, totals: np.ndarray) -> pa.Table:
+        """Per scored text, the sum of its words' scores, given the ``totals`` of the block's exploded n-grams."""
         tokens, keys = self._keys(block)
         owners, fitting = tokens.owners(), [tokens.fits(width) for width in range(1, self.order + 1)]
-        left_out = np.concatenate([np.full(1, -1, owners.dtype), *(owners[fits] for fits in fitting)])
-        n_words, known = self._look_up(np.concatenate(keys), joined, left_out if leave_out else None)
+        key_owners = np.concatenate([np.full(1, -1, owners.dtype), *(owners[fits] for fits in fitting)])
+        known = self._look_up(np.concatenate(keys), totals, key_owners)
 
-        contexts = np.maximum(n_words - leave_out * tokens.counts, 0)[owners]
+        contexts = (totals[_EMPTY_KEY] - self.leave_out * tokens.counts)[owners]
         shares, matched = 1 / (contexts + 1), np.zeros(len(owners), np.int32)
         for width, of_width in enumerate(np.split(known, np.cumsum([*map(len, keys)]))[1:-1], start=1):
             counts = np.zeros(len(owners), np.int64)
@@ -90,28 +62,26 @@ class Ngrams:
             contexts = counts
 
         steps = np.minimum(tokens.places() + 1, self.order) - matched
-        sums = np.bincount(owners, np.log10(shares) + steps * np.log10(backoff), len(block)).astype(np.float64)
+        sums = np.bincount(owners, np.log10(shares) + steps * np.log10(self.backoff), len(block)).astype(np.float64)
         backoffs = np.bincount(owners, steps, len(block)).astype(np.int64)
         scores = {"n_words": tokens.counts, "n_backoffs": backoffs, "log10_score": sums}
-        return pa.table({"id": block["id"], "copies": block["copies"], **scores})
+        return pa.table({"id": block["id"], "copies": block["copies"], **scores}).filter(block["scored"])
 
-    def _look_up(self, keys: np.ndarray, joined: pa.Table, owners: np.ndarray | None) -> tuple[int, np.ndarray]:
-        """The number of counted words, and each key's count, less its occurrences in its own text among ``owners``."""
+    def _look_up(self, keys: np.ndarray, totals: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Each key's total, less its occurrences in its own text if those are left out."""
         order = hash_order(keys)
         is_new = run_starts(keys[order])
-        found, totals = self.joined.unpack(joined), np.zeros(np.count_nonzero(is_new), np.int64)
-        totals[found["slot"]] = found["count"]
         # The order is stable, so a key's occurrences in one text lie together.
-        firsts = np.flatnonzero(is_new if owners is None else is_new | run_starts(owners[order]))
-        sizes, run_counts = np.diff(firsts, append=len(keys)), totals[np.cumsum(is_new[firsts]) - 1]
+        firsts = np.flatnonzero(is_new | run_starts(owners[order]))
+        sizes, run_totals = np.diff(firsts, append=len(keys)), totals[np.cumsum(is_new[firsts]) - 1]
         counts = np.empty(len(keys), np.int64)
-        counts[order] = np.repeat(run_counts if owners is None else run_counts - sizes, sizes)
-        return totals[_EMPTY_KEY], counts
+        counts[order] = np.repeat(run_totals - self.leave_out * sizes, sizes)
+        return counts
 
     def _keys(self, block: pa.Table) -> tuple[Tokens, list[np.ndarray]]:
         """The keys of the block's n-grams, for each width from 0."""
-        tokens = Tokens(list(plain_symbols(block["text"], lower=True)), WORDS)
+        tokens = Tokens(texts_of(block), WORDS)
         keys = [np.array([_EMPTY_KEY], np.uint64)]
         for width, hashes in enumerate(growing_hashes(tokens.hashes(), self.order), start=1):
-            keys.append(np.maximum(hashes[tokens.fits(width)] >> (64 - self.key_bits), _EMPTY_KEY + 1))
+            keys.append(np.maximum(hashes[tokens.fits(width)], _EMPTY_KEY + 1))
         return tokens, keys

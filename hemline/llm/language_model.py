@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.llm import exchange
+from hemline.llm.blocks import Blocks
 from hemline.llm.documents import text_of
-from hemline.llm.kernels import packs
-from hemline.llm.kernels.ngrams import Ngrams
+from hemline.llm.kernels.ngrams import Ngrams, plain_words
 
-# Keys have this many bits more than the corpus has bytes, so under one n-gram in a million shares its key.
-_SPARE_KEY_BITS = 20
-_LEAST_KEY_BITS = 48
 _COPIES_AT_ONCE = 1 << 16
 
 
@@ -35,55 +31,31 @@ def score_documents(
     The counts are those of all texts of ``reference``. Without one they are those of all *other* documents, since a
     document that is part of its own model would never have to back off.
 
-    1. Documents are hashed into blocks, and each block is exploded into its distinct n-grams with their counts. An
-       n-gram is thus sent once per block, however frequent it is.
-    2. These are partitioned by hash and summed into the count table. No n-gram is capped, and nothing is broadcast.
+    1. Documents are hashed into blocks, and each block is exploded into its distinct n-grams with their counts.
+    2. These are partitioned by hash and summed into the count table. That takes a tree of shuffles in which no task
+       hears of an n-gram from more than a fixed number of others. No n-gram is capped, and nothing is broadcast.
     3. The exploded n-grams are joined with the table, partition by partition.
     4. The counts return to their blocks, where the scores are summed per document.
 
-    N-grams are compared by hashes that grow with the corpus, to 64 bits at 16 TB. Null and empty texts have no words,
-    the score 0 and a null perplexity. Rows that agree in id and text, null or not, count as one document, and each of
-    them is returned with its score. Other columns are ignored, and an empty table gives no rows. A task needs memory
-    for one block, or for its longest text.
+    N-grams are compared by hashes of 64 bits at every size. Null and empty texts have no words, the score 0 and a null
+    perplexity. Rows that agree in id and text, null or not, count as one document, and each of them is returned with
+    its score. Other columns are ignored, and an empty table gives no rows. A task needs memory for one block, or for
+    its longest text.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff above 0 and at most 1")
-    spark, leave_out = docs.sparkSession, reference is None
-    scored, size, blocks = _in_blocks(docs, id_column, text_column)
-    known, known_size, _ = (scored, size, blocks) if leave_out else _in_blocks(reference, id_column, text_column)
-    ngrams = Ngrams(
-        order,
-        key_bits=min(max(known_size.bit_length() + _SPARE_KEY_BITS, _LEAST_KEY_BITS), 64),
-        partitions=exchange.bucket_count(spark, max(size, known_size) * order // 3),
-        blocks=blocks,
-        fan_out=exchange.FAN_OUT.of(spark),
-    )
-
-    def explode(texts: DataFrame) -> DataFrame:
-        distinct = texts.groupBy("block").applyInArrow(lambda block: ngrams.explode(block), packs.SCHEMA)
-        return exchange.deliver(distinct, ngrams.exploded)
-
-    exploded = explode(scored)
-    # An n-gram that occurs once is unknown to all other documents, so leaving it out changes no score.
-    least = 2 if leave_out else 1
-    counts = (
-        (exploded if leave_out else explode(known))
-        .groupBy("part")
-        .applyInArrow(lambda partition: ngrams.count(partition, least), packs.SCHEMA)
-    )
-    joined = (
-        exploded.groupBy("part")
-        .cogroup(counts.groupBy("part"))
-        .applyInArrow(lambda partition, table: ngrams.join(partition, table), packs.SCHEMA)
-    )
-    id_type = scored.schema["id"].dataType.simpleString()
-    sums = (
-        scored.groupBy("block")
-        .cogroup(exchange.deliver(joined, ngrams.joined).groupBy("part"))
-        .applyInArrow(
-            lambda block, found: ngrams.score(block, found, backoff, leave_out),
-            f"id {id_type}, copies long, n_words long, n_backoffs long, log10_score double",
-        )
+    key, text = F.col(id_column), text_of(text_column)
+
+    def side(rows: DataFrame, is_scored: bool) -> DataFrame:
+        digest = F.xxhash64(key, text).alias("digest")
+        return rows.select(key.alias("id"), digest, F.lit(is_scored).alias("scored"), text.alias("text"))
+
+    texts = side(docs, True)
+    if reference is not None:
+        texts = texts.unionByName(side(reference, False).drop("id"), allowMissingColumns=True)
+    ngrams, id_type = Ngrams(order, backoff, leave_out=reference is None), texts.schema["id"].dataType.simpleString()
+    sums = Blocks(texts, plain_words).with_totals(
+        ngrams.explode, ngrams.score, f"id {id_type}, copies long, n_words long, n_backoffs long, log10_score double"
     )
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words"))
     return _once_per_copy(sums.withColumn("perplexity", perplexity)).withColumnRenamed("id", id_column)
@@ -94,15 +66,3 @@ def _once_per_copy(rows: DataFrame) -> DataFrame:
     batches = rows.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
     copy = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
     return batches.withColumn("copy", copy).drop("copies", "left", "copy")
-
-
-def _in_blocks(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int, int]:
-    """The distinct documents with their ``copies``, partitioned by ``block``; their bytes; and the number of blocks.
-
-    A block depends on nothing but its rows, so a retried task finds the same n-grams in it.
-    """
-    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    size = exchange.text_bytes(texts)
-    blocks = exchange.bucket_count(docs.sparkSession, size)
-    placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    return placed.repartition("block").groupBy(placed.columns).agg(F.count("*").alias("copies")), size, blocks

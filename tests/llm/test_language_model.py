@@ -50,3 +50,8 @@ def test_without_other_texts_every_word_is_unknown(docs_of):
     docs = docs_of(documents(["a a"]))
     for reference in (None, docs.limit(0)):
         assert score_documents(docs, reference).first().log10_score == pytest.approx(3 * math.log10(0.4))
+
+
+def test_words_whose_hashes_agree_in_48_bits_are_counted_apart(docs_of):
+    scores = score_documents(docs_of(documents(["jcfdgbb", "hjofllb hjofllb hjofllb"])))
+    assert scores.where("doc_id = 0").first().perplexity == pytest.approx(10)
