@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
 import string
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.llm.documents import identity, no_spans, text_of, unwrap, without_spans, wrap
-from hemline.scaling.frames import measured_bytes, spread
-from hemline.scaling.joins import attach
+from hemline.scaling.frames import spread
+from hemline.scaling.joins import attach, attach_all
 from hemline.scaling.scratch import checkpoint
 
 # Texts are scanned in overlapping stretches, so that a row per word never carries a whole long text with it.
 _STRETCH_WORDS = 256
+# First words are told apart by this many hash values, which bounds their broadcast table.
+_LEAD_HASHES = 1 << 17
+_ENTRY_BYTES = 16
 # What separates words: all of ASCII but its letters and digits.
 _SYMBOLS = "".join(symbol for symbol in map(chr, range(128)) if not symbol.isalnum())
 
@@ -29,13 +30,13 @@ class Decontaminator:
     ``window_words`` consecutive words of an item, or the whole of a shorter item. A document's word is hit if it lies
     in an occurrence of a window. The document is contaminated if at least one in ``tolerance`` of its words is hit.
 
-    The windows are broadcast as a hash set and probed at every word, and a hit counts once its words are compared.
-    Only hits are shuffled. The set is measured first: beyond ``max_set_bytes`` it is cut into shards, which are
-    broadcast one after the other for a scan each.
+    The hashes of the windows are broadcast as a set and probed at every word, in one scan of the documents. Only the
+    hits go on, to be verified against the windows' words and to learn their items. The set never takes more than
+    ``max_set_bytes``: beyond that, several hashes share an entry, and more false hits are left to the verification.
 
-    Null and empty texts have no words and are clean. Items without words are ignored, an item without an id hits but
-    is not listed, and a repeated id is listed once. Every row is judged, whether or not it has an id or is repeated,
-    and either table may be empty.
+    Null and empty texts have no words and are clean. A long text is scanned whole, in stretches. Items without words
+    are ignored, an item without an id hits but is not listed, and a repeated id is listed once. Every row is judged,
+    whether or not it has an id or is repeated, and either table may be empty.
     """
 
     benchmark: DataFrame
@@ -46,7 +47,10 @@ class Decontaminator:
     text_column: str = "text"
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_words``, ``n_hit``, the merged ``spans`` of hit words, the sorted ``items`` and ``contaminated``."""
+        """Add ``n_words``, ``n_hit``, the merged ``spans`` of hit words, the sorted ``items`` and ``contaminated``.
+
+        They replace columns of the same names.
+        """
         # Words are counted before the join, so texts that the caller does not select are never shuffled.
         counted = wrap(docs, key=self._key, n_words=F.array_size(_normal_words(text_of(self.text_column))))
         added = {
@@ -78,16 +82,13 @@ class Decontaminator:
         """For each ``key`` that has hits: their ``spans``, ``n_hit``, the ``items`` and ``contaminated``."""
         texts = spread(docs.select(self._key.alias("key"), text_of(self.text_column).alias("text")))
         windows = checkpoint(self._windows())
-        shards = max(math.ceil(measured_bytes(windows) / self.max_set_bytes), 1)
-        hits = [
-            checkpoint(self._hits(texts, windows.where(F.pmod("hash", F.lit(shards)) == shard)))
-            for shard in range(shards)
-        ]
-        merged = _merged(reduce(DataFrame.union, hits))
+        probable = checkpoint(self._probable_hits(texts, windows).distinct())
+        hits = attach_all(probable, windows.select("passage", "width", "item_id"), ["passage"], "key")
+        merged = _merged(hits.where("width IS NOT NULL").withColumn("end", F.col("start") + F.col("width")))
         return merged.withColumn("contaminated", self.tolerance * F.col("n_hit") >= F.col("n_words")).drop("n_words")
 
     def _windows(self) -> DataFrame:
-        """Each distinct ``window`` with its ``hash`` and the ``items`` that have it."""
+        """Each ``passage`` that is a window, once per ``item_id``, with its ``width``, ``hash`` and ``lead``."""
         size = F.array_size("words")
         width = F.least(size, F.lit(self.window_words))
         windows = F.transform(F.sequence(F.lit(1), size - width + 1), lambda start: F.slice("words", start, width))
@@ -95,32 +96,52 @@ class Decontaminator:
             self.benchmark.select("item_id", _normal_words(text_of("text")).alias("words"))
             .select("item_id", F.explode(windows).alias("window"))
             .where(F.array_size("window") > 0)
-            .groupBy("window")
-            .agg(F.collect_set("item_id").alias("items"))
-            .withColumn("hash", F.xxhash64("window"))
+            .select(
+                "item_id",
+                F.array_join("window", " ").alias("passage"),
+                F.array_size("window").alias("width"),
+                F.xxhash64("window").alias("hash"),
+                _lead(F.col("window")[0]).alias("lead"),
+            )
+            .distinct()
         )
 
-    def _hits(self, texts: DataFrame, windows: DataFrame) -> DataFrame:
-        """Every occurrence of a window: its ``start``, ``end`` and ``items``; its text's ``key`` and ``n_words``."""
+    def _probable_hits(self, texts: DataFrame, windows: DataFrame) -> DataFrame:
+        """Every ``passage`` whose hash is in the set, with its ``start`` and its text's ``key`` and ``n_words``."""
+        entries = max(self.max_set_bytes // _ENTRY_BYTES, 1)
+        is_folded = windows.count() > entries
+
+        def entry(hashed: Column) -> Column:
+            return F.pmod(hashed, F.lit(entries)) if is_folded else hashed
+
+        hash_set = windows.groupBy(entry(F.col("hash")).alias("entry")).agg(F.bit_or(_marks("hash")).alias("marks"))
         firsts = F.sequence(F.lit(0), F.array_size("words"), F.lit(_STRETCH_WORDS))
         stretches = F.transform(firsts, lambda first: F.slice("words", first + 1, _STRETCH_WORDS + self.window_words))
         # A window's first word tells which widths are worth hashing at a place, if any.
-        leads = windows.select(F.xxhash64(F.col("window")[0]).alias("lead"), F.array_size("window").alias("width"))
+        leads = windows.select("lead", "width").distinct()
         seen = F.slice("stretch", F.col("offset") + 1, F.col("width"))
         start = F.col("number") * _STRETCH_WORDS + F.col("offset")
-        # Not written as an equality, which would become part of the join key and be paid for at every word.
-        is_verified = F.array_contains(F.array("window"), seen)
         return (
             texts.select("key", _normal_words(F.col("text")).alias("words"))
             .select("key", F.array_size("words").alias("n_words"), F.posexplode(stretches).alias("number", "stretch"))
             .select("*", F.posexplode(F.slice("stretch", 1, _STRETCH_WORDS)).alias("offset", "word"))
-            .join(F.broadcast(leads.distinct()), F.xxhash64("word") == F.col("lead"))
-            .join(F.broadcast(windows), F.xxhash64(seen) == F.col("hash"))
-            .where(is_verified)
-            .select("key", "n_words", start.alias("start"), (start + F.col("width")).alias("end"), "items")
+            .join(F.broadcast(leads), _lead(F.col("word")) == F.col("lead"))
+            .withColumn("hash", F.xxhash64(seen))
+            .join(F.broadcast(hash_set), entry(F.col("hash")) == F.col("entry"))
+            .where(_marks("hash").bitwiseAND(F.bitwise_not("marks")) == 0)
+            .select("key", "n_words", start.alias("start"), F.array_join(seen, " ").alias("passage"))
         )
 
 
+def _lead(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(_LEAD_HASHES - 1)
+
+
+def _marks(hashed: str) -> Column:
+    """Three bits that a hash sets in its entry, so that an entry which several hashes share still rejects others."""
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {skipped}) & 63))" for skipped in (46, 52, 58)))
+
+
 def _normal_words(text: Column) -> Column:
     """One translation lowers the case and blanks the symbols, at a fraction of the cost of a regular expression."""
     plain = F.translate(text, string.ascii_uppercase + _SYMBOLS, string.ascii_lowercase + " " * len(_SYMBOLS))
@@ -129,13 +150,13 @@ def _normal_words(text: Column) -> Column:
 
 def _merged(hits: DataFrame) -> DataFrame:
     """Per ``key`` and ``n_words``: the union of its hits as ``spans``, their words ``n_hit``, and the ``items``."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    in_order = Window.partitionBy("key").orderBy("start", "end", "item_id")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier_reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    edges = hits.distinct().select(
+    edges = hits.select(
         "key",
         "n_words",
-        "items",
+        "item_id",
         F.when(F.col("start") <= earlier_reach, None).otherwise(F.col("start")).alias("start"),
         F.when(F.lead("start").over(in_order) <= reach, None).otherwise(reach).alias("end"),
     )
@@ -144,7 +165,7 @@ def _merged(hits: DataFrame) -> DataFrame:
         .agg(
             *(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")),
             (F.sum("end") - F.sum("start")).alias("n_hit"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.sort_array(F.collect_set("item_id")).alias("items"),
         )
         .select("key", "n_words", F.arrays_zip("start", "end").alias("spans"), "n_hit", "items")
     )

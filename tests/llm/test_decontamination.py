@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import random
 import re
 
 from hemline.llm.decontamination import Decontaminator
 from hemline.scaling.frames import local_frame
-from tests.llm.corpus import bag, documents
+from tests.llm.corpus import bag, documents, prose
 
 ITEMS = "item_id long, text string"
 
@@ -25,17 +26,28 @@ def brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(own), len(hit), bool(hit) and 20 * len(hit) >= len(own), *sorted(found - {None})
 
 
-def test_reports_equal_brute_force_also_from_a_sharded_set(spark, odd_docs, odd_rows, any_size):
+def test_reports_equal_brute_force_also_from_a_set_too_small_to_tell_hashes_apart(spark, odd_docs, odd_rows, any_size):
     long = odd_rows[50][1].split()
     passages = [", ".join(long[245:270]), " ".join(long[250:263]), " ".join(long[-13:]), " ".join(long[:12]) + " x"]
     items = [*enumerate([*passages, "ONE; two", "la la", "İß", "iß", "?!", None]), (0, "coda"), (None, "intro")]
-    report = Decontaminator(local_frame(spark, items, ITEMS), max_set_bytes=2500).report(odd_docs).collect()
+    report = Decontaminator(local_frame(spark, items, ITEMS), max_set_bytes=16).report(odd_docs).collect()
     assert {row.key for row in report} == {"mine"}
     found = [(row.doc_id, row.n_words, row.n_hit, row.contaminated, *row["items"]) for row in report]
     assert bag(found) == bag((row[0], *brute_force(row[1], items)) for row in odd_rows)
     assert all(sum(end - start for start, end in row.spans) == row.n_hit for row in report)
 
 
+def test_a_benchmark_far_larger_than_the_set_is_probed_in_one_scan(spark, docs_of, monkeypatch):
+    chance, scans, probe = random.Random(4), [], Decontaminator._probable_hits
+    items = [(n, prose(chance, 60)) for n in range(100)]
+    texts = [f"{prose(chance, 300)} {' '.join(items[n][1].split()[n : 2 * n])}" for n in range(20)]
+    monkeypatch.setattr(Decontaminator, "_probable_hits", lambda *inputs: scans.append(probe(*inputs)) or scans[-1])
+    report = Decontaminator(local_frame(spark, items, ITEMS), max_set_bytes=16_000).report(docs_of(documents(texts)))
+    found = {row.text: (row.n_words, row.n_hit, row.contaminated, *row["items"]) for row in report.collect()}
+    assert found == {text: brute_force(text, items) for text in texts}
+    assert len(scans) == 1 and scans[0].count() < 0.05 * 300 * len(texts)
+
+
 def test_documents_go_from_a_twentieth_and_spans_always(spark, docs_of):
     benchmark = local_frame(spark, [(1, "Two words")], ITEMS)
     docs = docs_of(documents(["two words" + " x" * 38, "two words" + " x" * 39, "(A: TWO-words, two words. B)", None]))
