@@ -28,16 +28,17 @@ def bucket_count(spark: SparkSession, size: int) -> int:
     return max(math.ceil(size / CHUNK_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
 
 
-def deliver(packed: DataFrame, layout: packs.Layout) -> DataFrame:
+def deliver(packed: DataFrame, layout: packs.Layout, combine: packs.Combiner | None = None) -> DataFrame:
     """Partition packs by bucket, which is their ``part`` afterwards.
 
     Cutting a chunk into millions of packs would leave one record in each. So each shuffle narrows the range of
-    buckets by the layout's fan-out, and the packs of many chunks are merged in between. Salts spread a range over
-    many tasks. They depend on no order of rows, so a retried task sends every record the way it went before.
+    buckets by the layout's fan-out, and the packs of many chunks are merged in between. That is where ``combine`` thins
+    out a key that many chunks have sent. Salts spread a range over many tasks. Neither they nor the merges depend on
+    the order in which rows arrive, so a retried task sends every record the way it went before.
     """
     tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for width, narrower in zip(layout.widths, layout.widths[1:]):
         salt = F.pmod(F.hash("salt"), F.lit(math.ceil(4 * tasks * width / layout.buckets)))
-        ranges = packed.withColumn("salt", salt).repartition("part", "salt").sortWithinPartitions("part", "salt")
-        packed = ranges.mapInArrow(partial(layout.repack, width=narrower), packs.SCHEMA)
+        ranges = packed.withColumn("salt", salt).repartition("part", "salt").sortWithinPartitions(packed.columns)
+        packed = ranges.mapInArrow(partial(layout.repack, width=narrower, combine=combine), packs.SCHEMA)
     return packed.repartition("part")

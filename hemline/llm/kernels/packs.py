@@ -6,7 +6,7 @@ holds all records that one chunk of work has for one destination, for a few byte
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -21,6 +21,9 @@ SCHEMA = "part int, salt int, size int, planes binary"
 _REPACKED_AT_ONCE = 1 << 20
 _LEAST_BLOCK = 256
 
+# Takes records for a range of buckets, and returns equivalent ones for the same range.
+Combiner = Callable[[np.ndarray, range], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -84,12 +87,16 @@ class Layout:
                 records[name][start:stop] = np.cumsum(records[name][start:stop], dtype=records.dtype[name])
         return records
 
-    def repack(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    def repack(
+        self, batches: Iterable[pa.RecordBatch], width: int, combine: Combiner | None = None
+    ) -> Iterator[pa.RecordBatch]:
         """Merge packs that come sorted by part and salt, and cut them into narrower ranges of the same salt."""
-        packs = (pack for batch in batches for pack in batch.to_pylist())
-        for (_, salt), alike in groupby(packs, itemgetter("part", "salt")):
+        packs, wider = (pack for batch in batches for pack in batch.to_pylist()), width * self.fan_out
+        for (part, salt), alike in groupby(packs, itemgetter("part", "salt")):
+            buckets = range(self.buckets)[part * wider : (part + 1) * wider]
             for chunk in in_chunks(alike, _REPACKED_AT_ONCE, itemgetter("size")):
-                yield self.pack(self.unpack(pa.Table.from_pylist(chunk)), width, salt)
+                records = self.unpack(pa.Table.from_pylist(chunk))
+                yield self.pack(combine(records, buckets) if combine else records, width, salt)
 
 
 def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:

@@ -18,8 +18,8 @@ from hemline.llm.kernels.tokens import SPACED, Tokens, as_bytes, hash_order, in_
 PLACE_FIELDS = {"row": "<i8", "place": "<i4"}
 ANCHOR_FIELDS = {"key": "<u4", "role": "u1", **PLACE_FIELDS}
 DIGEST_FIELDS = {"key": "S12", "role": "u1", **PLACE_FIELDS}
-# An indexed window can be hit by any other, a probe only by an indexed one, and a settled one is a hit already.
-_PROBE, _INDEXED, _SETTLED = 0, 1, 2
+# A mere probe (0) can be hit by an indexed window only, that by any other, and a settled one is a hit already.
+_INDEXED, _SETTLED = 1, 2
 
 
 def anchor_windows(
@@ -55,6 +55,13 @@ def extended_windows(
         yield _packed(layout, hashes, np.ones(len(hashes), bool), rows, places)
 
 
+def combine(windows: np.ndarray, buckets: range) -> np.ndarray:
+    """Settle the windows that several chunks have sent to a range of ``buckets``."""
+    size = windows.dtype.fields["role"][1]
+    hashes = np.ascontiguousarray(windows.view(np.uint8).reshape(len(windows), -1)[:, :size])
+    return _settled(windows, hashes.view(f"S{size}").ravel(), buckets)
+
+
 def match(packs: pa.Table, layout: Layout, hits: Layout) -> pa.Table:
     """The places of one bucket's windows that hit the index or are hit, packed by their rows."""
     windows = layout.unpack(packs)
@@ -96,16 +103,24 @@ def _equal_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def _packed(
     layout: Layout, hashes: np.ndarray, is_indexed: np.ndarray, rows: np.ndarray, places: np.ndarray
 ) -> pa.RecordBatch:
-    """Send one window per distinct hash to its bucket.
+    parts, roles = hashes.view([("route", "<u4"), ("key", layout.dtype["key"])]), is_indexed * np.uint8(_INDEXED)
+    windows = layout.records(parts["route"] % layout.buckets, key=parts["key"], role=roles, row=rows, place=places)
+    return layout.pack(_settled(windows, hashes, range(layout.buckets)))
+
+
+def _settled(windows: np.ndarray, hashes: np.ndarray, buckets: range) -> np.ndarray:
+    """Let one window per distinct hash go on to its bucket.
 
-    Windows that repeat within the chunk are settled here and spread by their rows, so that even a passage that is in
-    every text sends only one record per chunk to any bucket.
+    Windows that repeat here are hits already and are spread by their rows. That happens in each chunk and again
+    between shuffles, so even a passage that is in every text brings a bucket about one record per unit of fan-out.
     """
-    order, starts, sizes = _equal_groups(hashes)
-    parts = hashes.view([("route", "<u4"), ("key", layout.dtype["key"])])
-    windows = layout.records(parts["route"] % layout.buckets, key=parts["key"], role=_PROBE, row=rows, place=places)
-    windows["role"][order[starts][np.logical_or.reduceat(is_indexed[order], starts)]] = _INDEXED
-    settled = windows.take(np.sort(order[np.repeat(sizes > 1, sizes)]))
-    settled["bucket"], settled["role"] = settled["row"] % layout.buckets, _SETTLED
-    settled["key"] = np.zeros((), layout.dtype["key"])
-    return layout.pack(np.concatenate([windows.take(np.sort(order[starts])), settled]))
+    waiting = np.flatnonzero(windows["role"] != _SETTLED)
+    order, starts, sizes = _equal_groups(hashes[waiting])
+    order = waiting[order]
+    firsts = np.sort(order[starts])
+    windows["role"][order[starts]] = np.maximum.reduceat(windows["role"][order], starts)
+    onward = windows.take(firsts)
+    windows["role"][order[np.repeat(sizes > 1, sizes)]] = _SETTLED
+    settled = windows.compress(windows["role"] == _SETTLED)
+    settled["bucket"], settled["key"] = buckets.start + settled["row"] % len(buckets), np.zeros_like(settled["key"])
+    return np.concatenate([onward, settled])

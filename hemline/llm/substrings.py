@@ -30,7 +30,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, text_column: str = "tex
     3. Matched windows that overlap or touch are chained into maximal repeats.
 
     Ids play no part. A repeated row repeats its text, like any copy. Null and empty texts have no words and stay as
-    they are, and an empty table gives no rows. A task needs memory for one chunk of texts, or for its longest text.
+    they are, an empty table gives no rows, and the three columns replace any of their names. A task needs memory for
+    one chunk of texts, or for its longest text.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -46,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, text_column: str = "tex
     )
 
     def matched_spans(windows: DataFrame, layout: packs.Layout, before: int, length: int) -> DataFrame:
-        by_hash = exchange.deliver(windows, layout).groupBy("part")
+        by_hash = exchange.deliver(windows, layout, repeats.combine).groupBy("part")
         found = by_hash.applyInArrow(lambda bucket: repeats.match(bucket, layout, hits), packs.SCHEMA)
         by_row = exchange.deliver(found, hits).groupBy("part")
         schema = "number long, spans array<struct<start: int, end: int>>"

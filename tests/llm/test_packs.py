@@ -35,3 +35,11 @@ def test_a_retry_that_sees_records_in_another_order_routes_them_alike():
     assert first.select(["part", "salt"]) == retried.select(["part", "salt"])
     for narrower, salt in zip(LAYOUT.repack([first], 5), first["salt"], strict=True):
         assert set(narrower["salt"]) == {salt}
+
+
+def test_a_window_that_is_in_every_chunk_is_thinned_out_between_shuffles():
+    layout = Layout(repeats.ANCHOR_FIELDS, ("row",), buckets=100, fan_out=10)
+    texts = pa.record_batch({"number": range(1000), "text": ["the same passage"] * 1000})
+    sent = list(repeats.anchor_windows([texts], layout, block=3, chunk_bytes=1))
+    packs = pa.Table.from_batches(layout.repack(sent, 1, repeats.combine))
+    assert len(sent) == 1000 and sorted(packs["size"].to_pylist()) == [100] * 9 + [101]
