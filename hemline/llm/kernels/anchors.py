@@ -7,6 +7,7 @@ passed over, so the time is linear in the text.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 from collections.abc import Iterator
@@ -25,9 +26,12 @@ _DIALLED = re.compile(r"[ ().0-9-]+[0-9]")
 _USER_INFO = re.compile(r"[^\s/@:]*+:[^\s/@]++(?=@)")
 _ASSIGNED = re.compile(r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?([^\s"',;<>]++)""")
 _LEAD_IN = re.compile(r"(?: (?:number|no\.?))?[ :=#]{1,4}", re.IGNORECASE)
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]*){1,3}\Z")
-_HOUSE_REACH = 64
+_HOUSE_WORDS = 4
+_HEX = frozenset(string.hexdigits)
+_COLON_GROUPS = re.compile(r"(?::[0-9A-Fa-f]*+){2,}+(?:\.[0-9]++)*+")
+_BEARER_TOKEN = re.compile(r"[A-Za-z0-9_~+/-]++(?:\.[A-Za-z0-9_~+/-]++)*+=*+")
 
 _Candidate = tuple[int, int, bool] | None
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -71,12 +75,35 @@ def _secret(text: str, start: int, end: int, floor: int) -> _Candidate:
     return *assigned.span(1), len(value) >= 6 and not value.isalpha()
 
 
+def _bearer(text: str, start: int, end: int, floor: int) -> _Candidate:
+    token = _BEARER_TOKEN.match(text, end)
+    return token and (*token.span(), len(token[0]) >= 16 and not token[0].isalpha())
+
+
+def _ipv6(text: str, start: int, end: int, floor: int) -> _Candidate:
+    if not (rest := _COLON_GROUPS.match(text, start)):
+        return None
+    first, last = _back_over(_HEX, text, start, floor), rest.end()
+    stands_alone = not (text[first - 1 : first].isalnum() or text[last : last + 1].isalnum())
+    try:
+        # Without a digit or a long first group, it is more likely a name in a program, such as Face::add.
+        is_plausible = int(ipaddress.IPv6Address(text[first:last])) >> 120 > 0 and bool(_digits_of(text[first:last]))
+    except ValueError:
+        is_plausible = False
+    return first, last, stands_alone and is_plausible
+
+
+def _iban(text: str, start: int, end: int, floor: int) -> _Candidate:
+    """The anchor is the first check digit, which follows the two letters of a country."""
+    if start - 2 < floor or not (iban := _IBAN.match(text, start - 2)):
+        return None
+    code = iban[0].replace(" ", "")
+    return *iban.span(), int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1
+
+
 def _account(text: str, start: int, end: int, floor: int) -> _Candidate:
     if text[start - 1 : start].isalpha() or not (lead_in := _LEAD_IN.match(text, end)):
         return None
-    if iban := _IBAN.match(text, lead_in.end()):
-        code = iban[0].replace(" ", "")
-        return *iban.span(), int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1
     number = _DIGIT_GROUPS.match(text, lead_in.end())
     return number and (*number.span(), 7 <= len(_digits_of(number[0])) <= 20)
 
@@ -84,22 +111,29 @@ def _account(text: str, start: int, end: int, floor: int) -> _Candidate:
 def _address(text: str, start: int, end: int, floor: int) -> _Candidate:
     if not text[start + 1].isupper() or text[end : end + 1].isalnum():
         return None
-    house = _HOUSE.search(text, max(start - _HOUSE_REACH, floor), start)
+    first = start
+    for _ in range(_HOUSE_WORDS):
+        first = max(text.rfind(" ", floor, first), floor)
+    house = _HOUSE.search(text, first, start)
     return house and (house.start(), end, True)
 
 
-# Each kind's parser and its anchors, in lower case. Spans that start together are listed in this order.
-_KINDS = {
-    "email": (_email, ["@"]),
-    "ip": (_ip, [f".{digit}" for digit in string.digits]),
-    "card": (_card, list(string.digits)),
-    "phone": (_phone, [f"+{digit}" for digit in string.digits]),
-    "login": (_login, ["://"]),
-    "secret": (_secret, ["password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "access_key"]),
-    "account": (_account, ["iban", "account", "acct", "ssn", "social security", "passport"]),
-    "address": (_address, [" street", " avenue", " road", " boulevard", " lane", " drive"]),
-}
-KINDS = tuple(_KINDS)
+# Each parser with its kind and its anchors, in lower case. Spans that start together are listed in this order.
+_PARSERS = [
+    ("email", _email, ["@"]),
+    ("ip", _ip, [f".{digit}" for digit in string.digits]),
+    ("card", _card, list(string.digits)),
+    ("phone", _phone, [f"+{digit}" for digit in string.digits]),
+    ("ipv6", _ipv6, [f":{follower}" for follower in "0123456789abcdef:"]),
+    ("login", _login, ["://"]),
+    ("secret", _secret, ["password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "access_key"]),
+    ("secret", _bearer, ["bearer "]),
+    ("account", _iban, list(string.digits)),
+    ("account", _account, ["iban", "account", "acct", "ssn", "social security", "passport"]),
+    ("address", _address, [" street", " avenue", " road", " boulevard", " lane", " drive"]),
+    ("address", _address, [" st.", " ave.", " rd.", " blvd.", " ln.", " dr."]),
+]
+KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _PARSERS))
 
 
 def find(texts: pa.Array) -> pa.Array:
@@ -121,18 +155,19 @@ def redact(texts: pa.Array, kinds: tuple[str, ...]) -> pa.Array:
 
 def _scan(texts: pa.Array, kinds: tuple[str, ...]) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
     automaton = ahocorasick.Automaton()
-    for kind in kinds:
-        parser, anchors = _KINDS[kind]
-        for anchor in anchors:
-            automaton.add_word(anchor, (kind, parser, len(anchor)))
+    for kind, parser, anchors in _PARSERS:
+        for anchor in anchors if kind in kinds else ():
+            automaton.add_word(anchor, [*automaton.get(anchor, []), (kind, parser, len(anchor))])
     automaton.make_automaton()
     for raw in as_bytes(texts):
         text, done, spans = raw.decode(errors="replace"), dict.fromkeys(kinds, 0), []
-        for last, (kind, parser, length) in automaton.iter(raw.lower().decode(errors="replace")):
-            if last + 1 - length >= done[kind] and (candidate := parser(text, last + 1 - length, last + 1, done[kind])):
-                start, done[kind], is_valid = candidate
-                if is_valid:
-                    spans.append((kind, start, done[kind]))
+        for last, parsers in automaton.iter(raw.lower().decode(errors="replace")):
+            for kind, parser, length in parsers:
+                first = last + 1 - length
+                if first >= done[kind] and (candidate := parser(text, first, last + 1, done[kind])):
+                    start, done[kind], is_valid = candidate
+                    if is_valid:
+                        spans.append((kind, start, done[kind]))
         yield text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -7,10 +7,11 @@ from each such anchor to the boundaries of a value, and validates it. Nothing is
 - ``ip``: four dotted numbers of at most 255.
 - ``card``: 12 to 19 digits, with single spaces or hyphens, that pass the Luhn check.
 - ``phone``: ``+`` and 9 to 15 digits, with spaces, brackets, dots or hyphens.
+- ``ipv6``: groups of hexadecimal digits between colons that make a valid address.
 - ``login``: the ``user:password`` of a URL.
-- ``secret``: what is assigned to a password, token or key, unless it is a plain word.
-- ``account``: an IBAN with the right check digits, or 7 to 20 digits, after a word such as "account" or "SSN".
-- ``address``: a house number and a capitalised street name.
+- ``secret``: what is assigned to a password, token or key, or follows "Bearer", unless it is a plain word.
+- ``account``: an IBAN with the right check digits, or 7 to 20 digits after a word such as "account" or "SSN".
+- ``address``: a house number and a capitalised street name, which may end in an abbreviation such as "St.".
 
 Within a kind, candidates are taken from the left and do not overlap, and no part of a failed one is tried again.
 """
@@ -32,7 +33,8 @@ def find_pii(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``pii``: the spans (``kind``, ``start``, ``end``) of each text, by start and then by kind.
 
     Offsets count code points, with the end exclusive. Spans of different kinds may overlap. Null and empty texts have
-    none. Rows are treated one by one, so repeated rows, null ids and empty tables need no rule.
+    none, and a long text is read whole, in linear time. Rows are treated one by one, so repeated rows, null ids and
+    empty tables need no rule. A column named ``pii`` is replaced.
     """
     spans = F.arrow_udf(lambda texts: anchors.find(texts), "array<struct<kind: string, start: int, end: int>>")
     return unwrap(wrap(docs, pii=spans(text_of(text_column))), {"pii": F.col("pii")})

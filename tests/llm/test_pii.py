@@ -45,7 +45,7 @@ def test_anchor_expansion_equals_a_scan_with_regular_expressions():
     assert {span["kind"] for spans in found for span in spans} == set(PATTERNS)
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "a", "token=", "://a:", "1 ", " Road", "iban "])
+@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "a", "token=", "://a:", "1 ", " Road", "iban ", ":1", "AB12"])
 def test_long_runs_of_anchors_take_linear_time(unit):
     assert len(anchors.find(pa.array([unit * 100_000]))) == 1
 
@@ -61,6 +61,10 @@ def test_redaction_by_hand(docs_of):
         "IBAN GB82 WEST 1234 5698 7654 32, IBAN GB83WEST12345698765432": "IBAN <ACCOUNT>, IBAN GB83WEST12345698765432",
         "SSN: 000-12-3456, account no. 12": "SSN: <ACCOUNT>, account no. 12",
         "at 12 Nowhere Hill Road, 3 miles of road": "at <ADDRESS>, 3 miles of road",
+        "pay to GB82WEST12345698765432 at 12 Main St. now": "pay to <ACCOUNT> at <ADDRESS> now",
+        f"7 {'Very' * 30} Long Lane": "<ADDRESS>",
+        "Bearer abc123.def456.ghi789. A bearer of news": "Bearer <SECRET>. A bearer of news",
+        "[2001:db8::7]:80 at 12:30:45, Face::add, a[1::2]": "[<IPV6>]:80 at 12:30:45, Face::add, a[1::2]",
         None: None,
     }
     docs = with_clashing_columns(docs_of(documents(expected)))
