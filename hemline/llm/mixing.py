@@ -77,7 +77,8 @@ def mix_sources(
 
     ``tokens`` counts a document's tokens, by default its words. Documents without any, such as null and empty ones,
     are left out. A null source is a source of its own. Ids only seed the permutations and may be null or repeat;
-    repeated rows are separate documents. An empty table gives no rows.
+    repeated rows are separate documents. A long text is never cut, even if it is larger than a block. The four added
+    columns replace any of their names, and an empty table gives no rows.
     """
     rows = wrap(
         docs,

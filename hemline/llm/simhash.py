@@ -58,7 +58,8 @@ class SimHash:
     Words are separated by ASCII white space, with A to Z in lower case. A bit of the fingerprint is set if it is set
     in the XXH64 of more than half of the shingles of ``shingle_words``. A shorter text is one shingle. Null and blank
     texts have the fingerprint 0 and are linked like any others. Equal fingerprints are merged before the search, so a
-    group of copies costs one row. An empty table gives no rows.
+    group of copies costs one row. A long text is fingerprinted whole, and a task needs memory for its longest one.
+    Other columns may have any names, and an empty table gives no rows.
     """
 
     shingle_words: int = 4

@@ -33,7 +33,7 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case; the path from there to
     ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row is judged, repeated or not, and
     either table may be empty. A rule without host or verdict is ignored, a null path fits all paths, and a verdict
-    other than ``allow`` or ``block`` is refused.
+    other than ``allow`` or ``block`` is refused. The four added columns replace any of their names.
     """
     judged = _judged(pages, rules, default, id_column, url_column)
     return unwrap(judged, {name: F.col(name) for name in ("host", "path", "rule", "verdict")})

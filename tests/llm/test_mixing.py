@@ -4,12 +4,16 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hemline.errors import UnusableInputError
+from hemline.functions.draws import random_order
+from hemline.llm import queries
 from hemline.llm.mixing import mix_sources, source_weights
 from hemline.scaling.frames import local_frame
+from hemline.settings import SEED
 from tests.llm.corpus import bag, documents, prose
 
 
@@ -51,6 +55,36 @@ def test_the_mix_spends_each_budget_evenly_whatever_the_row_order(docs_of, any_s
     assert bag(mix_sources(docs_of(rows[::-1]).repartition(3), 0.95, block_tokens=100)) == bag(mixed)
 
 
+def test_the_production_mix_equals_a_sequential_reader(spark, docs_of, tmp_path):
+    """Only the seeded lots come from Spark. The exponent is found by a plain search over a fine grid."""
+    chance, sources = random.Random(2), ["hot"] * 8 + ["b", "b", "c"]
+    docs = docs_of(documents([prose(chance, chance.randrange(1, 900)) for _ in range(300)], sources))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = {row.doc_id: len(row.text.split()) for row in docs.collect()}
+    totals = Counter()
+    for key, size in sizes.items():
+        totals[sources[key % len(sources)]] += size
+    grid = np.array([*totals.values()]) ** np.linspace(0, 1, 2_000_001)[:, None]
+    grid /= grid.sum(axis=1, keepdims=True)
+    weights = dict(zip(totals, grid[-(grid * np.log(grid)).sum(axis=1) >= 0.98 * math.log(3)][-1]))
+
+    blocks = F.create_map(*(F.lit(item) for name in totals for item in (name, math.ceil(totals[name] / 2**15))))
+    lots = (
+        docs.withColumns({"name": F.col("source"), "key": F.xxhash64("doc_id", "text")})
+        .withColumn("source", F.to_json(F.struct("source")))
+        .withColumn("block", F.pmod(random_order("key", "block", SEED), blocks[F.col("name")]))
+        .withColumn("epoch", F.explode(F.lit([0, 1, 2, 3, 4])))
+        .withColumn("block_lot", random_order(F.struct("source", "epoch", "block"), "blocks", SEED))
+        .select("epoch", "block_lot", random_order(F.struct("epoch", "key"), "documents", SEED), "name", "doc_id")
+    )
+    spent, expected = Counter(), {}
+    for epoch, _, _, source, key in sorted(lots.collect()):
+        expected[key, epoch] = (spent[source] + sizes[key] / 2) / (weights[source] * totals.total())
+        spent[source] += sizes[key]
+    found = {(row.doc_id, row.epoch): row.position for row in queries.temperature_mix(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx({use: position for use, position in expected.items() if position < 1}, rel=1e-5)
+
+
 def test_natural_shares_keep_every_row_with_words_once(odd_docs, odd_rows):
     mixed = mix_sources(odd_docs.withColumn("epoch", F.lit("old")), target_entropy=0)
     assert mixed.columns == [*odd_docs.columns, "epoch", "n_tokens", "source_weight", "position"]

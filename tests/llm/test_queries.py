@@ -106,6 +106,16 @@ def test_classifiers_are_accurate_on_labels_that_they_never_see(
     assert corpus.bag(query(spark, other_dir)) == corpus.bag(scores)
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path, docs_of):
+    # The address is made up.
+    long = corpus.prose(random.Random(3), 150_000)
+    docs, labelled = docs_of(corpus.documents([f"{long} a@b.example"])), corpus.documents(["fine"])
+    folder = write_folder(spark, tmp_path, documents=labelled, labels=[(0, 1, 0)], benchmark=[(1, "x")])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = docs_of([row[:5] for row in stage(spark, docs, folder).collect()])
+    assert [row.text for row in docs.collect()] == [f"{long} <EMAIL>"]
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, docs_of):
     chance = random.Random(9)
     toxic = [int(n % 5 == 0) for n in range(300)]
