@@ -2,7 +2,7 @@
 
 The input folder holds ``documents``, ``labels`` and ``benchmark``. Every stage takes the session, what the stage before
 it kept, and that folder. All but the last return the columns that they were given, extra ones included. Any column may
-hold nulls, rows may repeat, and an empty table stays empty.
+hold nulls, rows may repeat, and an empty table stays empty. Every stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -21,27 +21,42 @@ from hemline.sources.sinks import write_and_keep, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null texts are judged as empty ones."""
+    """Drop what a model of the folder's labelled documents finds toxic, anywhere in a text of any length.
+
+    Null texts are judged as empty ones, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(spread(docs), TOXICITY.fit(spark, sf_dir), TOXICITY.threshold)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group, once. Null and blank texts are one group."""
+    """Keep the row with the smallest id of each group, once. Null and blank texts are one group.
+
+    All shingles of a long text count in its fingerprint.
+    """
     return NEAR_DUPLICATES.deduplicate(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth or more of their words from the benchmark. Those without words stay."""
+    """Drop documents that have a twentieth or more of their words from the benchmark. Those without words stay.
+
+    The share is that of the whole text, so a long one survives a short quotation. Repeated rows stay or go together.
+    """
     return Decontaminator(read(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and correct ``n_chars`` there. Every row stays, and null texts stay null."""
+    """Replace personal data by tags and correct ``n_chars`` there. Every row stays, and null texts stay null.
+
+    A long text is masked to its end.
+    """
     return pii.redact_pii(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources, a null one among them, and give each use of a document with words its position."""
+    """Even out the sources, a null one among them, and give each use of a document with words its position.
+
+    Long texts are not cut. Columns named ``n_tokens``, ``source_weight``, ``epoch`` or ``position`` are replaced.
+    """
     return mixing.mix_sources(docs)
 
 
