@@ -44,8 +44,12 @@ class Blocks:
         count: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
         finish: Callable[[pa.Table, np.ndarray], pa.Table],
         schema: str,
+        at_least: int | None = None,
     ) -> DataFrame:
-        """What ``finish`` makes of each block and the corpus totals of the sorted keys that ``count`` found in it."""
+        """What ``finish`` makes of each block and the corpus totals of the sorted keys that ``count`` found in it.
+
+        With ``at_least``, a total is 1 if it reaches that number and 0 if not, which costs a bit instead of a byte.
+        """
         counting, blocks = self.counting, self._rows.groupBy("block")
 
         def forwarded(sent: DataFrame, level: int) -> DataFrame:
@@ -53,7 +57,7 @@ class Blocks:
 
         first = blocks.applyInArrow(lambda block: counting.send(block["block"][0].as_py(), *count(block)), packs.SCHEMA)
         *lower, top = itertools.accumulate(range(1, counting.levels), forwarded, initial=first)
-        answers = top.groupBy("part").applyInArrow(lambda bucket: counting.answer(bucket), packs.SCHEMA)
+        answers = top.groupBy("part").applyInArrow(lambda bucket: counting.answer(bucket, None, at_least), packs.SCHEMA)
         for sent in reversed(lower):
             both = sent.groupBy("part").cogroup(answers.groupBy("part"))
             answers = both.applyInArrow(lambda bucket, totals: counting.answer(bucket, totals), packs.SCHEMA)

@@ -29,7 +29,7 @@ class Collocations:
     with A to Z in lower case. Occurrences may overlap.
 
     1. Each block of texts hashes all its n-grams by prefix polynomials, and sends each fingerprint once.
-    2. The shuffle sums them, and the totals follow the pointers back to the blocks where the fingerprints occur.
+    2. The shuffle sums them, and follows the pointers of the frequent ones back to the blocks where they occur.
     3. Only occurrences of frequent fingerprints are looked up in the text, spelled out and counted again by their
        words. A collision can make a rare phrase look frequent, but this second count drops it, so all counts are exact.
 
@@ -53,9 +53,9 @@ class Collocations:
         group = F.coalesce(F.col(self.group_column).cast("string"), F.lit(self.no_group))
         texts = docs.select(group.alias("group"), text_of(self.text_column).alias("text"))
         blocks = Blocks(texts, phrases.plain_pieces)
-        kernel = phrases.Phrases(self.max_words, self.min_count, blocks.counting)
+        kernel = phrases.Phrases(self.max_words, blocks.counting)
         return (
-            blocks.with_totals(kernel.count, kernel.materialize, phrases.SCHEMA)
+            blocks.with_totals(kernel.count, kernel.materialize, phrases.SCHEMA, at_least=self.min_count)
             .groupBy("group", F.col("phrase").cast("string").alias("phrase"), "size")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= self.min_count)

@@ -72,11 +72,12 @@ class Counting:
         groups = Groups(records["key"])
         return self.send(packs["part"][0].as_py(), groups.keys, groups.sums(records["count"]), level)
 
-    def answer(self, packs: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+    def answer(self, packs: pa.Table, answers: pa.Table | None = None, at_least: int | None = None) -> pa.Table:
         """Tell a bucket's senders their totals: those in the ``answers`` that it got, or else its own sums."""
         records = self._sent.unpack(packs)
         groups = Groups(records["key"])
         totals = groups.sums(records["count"]) if answers is None else self.totals(answers)
+        totals = totals if at_least is None else totals >= at_least
         senders = np.repeat(packs["salt"].to_numpy(), packs["size"].to_numpy())
         replies = self._answered.records(senders, total=groups.spread(totals))
         return pa.table(self._answered.pack(replies, 1, packs["part"][0].as_py()))

@@ -28,7 +28,6 @@ def plain_pieces(texts: pa.Array) -> Iterator[bytes]:
 @dataclass(frozen=True)
 class Phrases:
     max_words: int
-    min_count: int
     counting: Counting
 
     def count(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -37,14 +36,14 @@ class Phrases:
         copies = np.repeat(block["copies"].to_numpy(), tokens.counts)
         return fingerprints.keys, fingerprints.sums(copies[np.concatenate(starts)])
 
-    def materialize(self, block: pa.Table, totals: np.ndarray) -> pa.Table:
+    def materialize(self, block: pa.Table, is_frequent: np.ndarray) -> pa.Table:
         """The block's phrases whose fingerprints are frequent, with their exact counts here.
 
         Occurrences are grouped by their words and not by their fingerprint, so phrases that collide come apart again.
         The phrase of no words counts all words.
         """
         tokens, starts, fingerprints = self._fingerprints(block)
-        are_frequent = np.split(fingerprints.spread(totals >= self.min_count), np.cumsum([*map(len, starts)]))
+        are_frequent = np.split(fingerprints.spread(is_frequent > 0), np.cumsum([*map(len, starts)]))
         words, groups = tokens.encoded(), block["group"].combine_chunks().dictionary_encode()
         codes, group_of = words.indices.to_numpy(), np.repeat(groups.indices.to_numpy(), tokens.counts)
         copies = np.repeat(block["copies"].to_numpy(), tokens.counts)
