@@ -32,8 +32,8 @@ DENSE_CONTEXTS = Limit("spark.hemline.denseContexts", 1024)
 TILE_VECTORS = Limit("spark.hemline.tileVectors", 8192)
 # Largest set of product vectors that is broadcast as a search index; larger ones are searched by shuffle.
 INDEX_BYTES = Limit("spark.hemline.indexBytes", 512 << 20)
-# Largest CSV file that is left to one task; larger ones are cut into records first.
-WHOLE_FILE_BYTES = Limit("spark.hemline.wholeFileBytes", 1 << 30)
+# Largest CSV file whose lines one task joins into records; for larger ones, many tasks share that work.
+WHOLE_FILE_BYTES = Limit("spark.hemline.wholeFileBytes", 128 << 20)
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",

@@ -1,19 +1,24 @@
 """CSV files in the dialect of RFC 4180, which Spark's defaults do not follow.
 
 A quote opens a field only at the field's start. Anywhere else in an unquoted field it is a plain character, such as the
-inch mark in ``5' 6"``.
+inch mark in ``5' 6"``. A file's header is its first line that is not empty, and all its lines end as that one does: in
+LF, CR LF or CR. Files of all sizes are cut into records by the same rule and go through the same parser.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
+import re
 import urllib.parse
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hemline import settings
 from hemline.errors import MissingColumnError, UnusableInputError
@@ -23,7 +28,12 @@ from hemline.scaling.scratch import checkpoint
 from hemline.sources import files
 
 LATIN1 = "ISO-8859-1"
+# The column that marks lines with too many fields, where they are asked for.
+SKIPPED = "skipped_line"
 _OPEN_FILES = 16
+_HEADER_BYTES = 4096
+_HEADER_FIELD = rb'(?:"(?:[^"]|"")*+"?+)?+[^,\r\n]*+'
+_HEADER = re.compile(rb"([\r\n]*+)(%b(?:,%b)*+)(\r?\n?)" % (_HEADER_FIELD, _HEADER_FIELD))
 _MOST_RECORD_BYTES = 256 << 20
 
 _DIALECT = {
@@ -51,81 +61,120 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, k
     return spark.read.options(**options, **(_KEEP_EMPTY if keep_empty else {})).schema(schema).csv(path)
 
 
-def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
-    """The folder's files, grouped so that each group can be given to :func:`read_csv`. Only first lines are read."""
-    paths, groups = _files_of(spark, folder), defaultdict(list)
+class Header(NamedTuple):
+    text: bytes
+    line_no: int
+    line_end: str
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
+    """The files at ``path`` that have a header, grouped by it. Only their beginnings are read."""
+    paths, groups = sorted(map(urllib.parse.unquote, spark.read.text(path).inputFiles())), defaultdict(list)
     with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        for path, header in zip(paths, pool.map(partial(files.first_line, spark), paths)):
-            if header is not None:
-                groups[header].append(path)
-    return list(groups.values()) if len(groups) > 1 else [[folder]]
+        for file, header in zip(paths, pool.map(partial(_header, spark), paths)):
+            if header.text:
+                groups[header].append(file)
+    return dict(groups)
+
 
+def _header(spark: SparkSession, file: str, size: int = _HEADER_BYTES) -> Header:
+    start = files.first_bytes(spark, file, size)
+    found = _HEADER.match(start, len(codecs.BOM_UTF8) * start.startswith(codecs.BOM_UTF8))
+    if found.end() == size < _MOST_RECORD_BYTES:
+        return _header(spark, file, 16 * size)
+    line_end = found[3] or b"\n"
+    return Header(found[2], found[1].count(line_end[-1:]) + 1, line_end.decode())
 
-def _files_of(spark: SparkSession, path: str | list[str]) -> list[str]:
-    return sorted(map(urllib.parse.unquote, spark.read.text(path).inputFiles()))
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Cut files into unparsed records: ``file_name``, ``line_no`` from 1, and ``line_bytes``."""
+    groups = defaultdict(list)
+    for header, paths in files_by_header(spark, path).items():
+        groups[header.line_end[-1]] += paths
+    return reduce(DataFrame.union, (_records(spark, paths, end) for end, paths in (groups or {"\n": [path]}).items()))
 
-def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Cut files into unparsed records: ``file_name``, ``line_no`` from 1, and ``line_bytes``.
 
-    Spark reads a file with quoted line breaks in a single task. Here it is split like any text file, and each line is
-    looked at as if it began outside and inside quotes. Where both give the same end, the state is known anew. Every
-    other line keeps or flips it, so the state follows from running counts. A quote that never closes is an error.
+def _records(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    """Join the lines that a quoted field runs across. A quote that never closes is an error.
+
+    Files are split like any text, and each line is looked at as if it began outside and inside quotes. Where both give
+    the same end, the state is known anew. Every other line keeps or flips it, so the state follows from running
+    counts. The size of the files decides only whether one task or many add those up.
     """
     # Latin-1 maps each byte to a character, so none is lost.
     text = F.decode(F.col("value").cast("binary"), LATIN1)
     opens, stays_open = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(paths, lineSep=separator).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         text.alias("text"),
         opens.cast("int").alias("flips"),
         (opens == stays_open).cast("int").alias("resets"),
     )
+    sizes = spark.read.format("binaryFile").load(paths)
+    is_large = not sizes.where(F.col("length") > settings.WHOLE_FILE_BYTES.of(spark)).isEmpty()
     for weight, within, result in (
         ("resets", ["file_name"], "preceding + resets AS stretch"),
         ("flips", ["file_name", "stretch"], "1 - (preceding + flips) % 2 AS closes"),
         ("closes", ["file_name"], "preceding + 1 AS line_no"),
     ):
-        lines = with_running_total(lines, ["place"], F.col(weight), within).selectExpr(*lines.columns, result)
-
-    records = lines.groupBy("file_name", "line_no")
-    is_endless = (F.max("closes") == 0) | (F.sum(F.length("text") + 1) > _MOST_RECORD_BYTES)
-    if endless := records.agg(is_endless.alias("endless")).where("endless").first():
+        if is_large:
+            counted = with_running_total(lines, ["place"], F.col(weight), within)
+        else:
+            so_far = Window.partitionBy(within).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+            counted = lines.withColumn("preceding", F.sum(weight).over(so_far) - F.col(weight))
+        lines = counted.selectExpr(*lines.columns, result)
+
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], separator)
+    records = lines.groupBy("file_name", "line_no").agg(
+        F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes"),
+        ((F.max("closes") == 0) | (F.sum(F.length("text") + 1) > _MOST_RECORD_BYTES)).alias("endless"),
+    )
+    # In a large file, an endless record must be found before it is put together.
+    records = records if is_large else checkpoint(records)
+    if endless := records.where("endless").agg(F.min(F.struct("file_name", "line_no"))).first()[0]:
         raise UnusableInputError(f"a quote in record {endless.line_no} of {endless.file_name} does not close")
-    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    return checkpoint(records.agg(F.encode(F.regexp_replace(record, r"\r\z", ""), LATIN1).alias("line_bytes")))
+    return (checkpoint(records) if is_large else records).drop("endless")
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", keep_empty: bool = False
-) -> DataFrame:
-    """Read files that share one header as text columns, with Spark's parser at any size.
+def read_csv_groups(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", keep_empty: bool = False, keep_skipped: bool = False
+) -> list[DataFrame]:
+    """Read files in UTF-8 or Latin-1 as text columns: one table for each header that occurs.
 
-    Empty fields are null, or with ``keep_empty`` only the unquoted ones. Short lines are padded with nulls and lines
-    with too many fields are skipped. Very large files are first cut into records, so that many tasks can parse them.
+    Empty fields are null, or with ``keep_empty`` only the unquoted ones. Empty lines are ignored, and short ones are
+    padded with nulls. Lines with too many fields are skipped, or with ``keep_skipped`` marked in :data:`SKIPPED`.
     """
+    if codecs.lookup(encoding).name not in ("utf-8", "iso8859-1", "ascii"):
+        raise UnusableInputError(f"CSV files must be in UTF-8 or Latin-1, not in {encoding}")
     options = {**_DIALECT, **(_KEEP_EMPTY if keep_empty else {}), "columnNameOfCorruptRecord": "_malformed"}
-    reader = spark.read.options(**options, multiLine=True, encoding=encoding, columnPruning=False)
-    header = reader.csv(path).schema
-    if not header.names:
-        raise MissingColumnError(f"{path} has no header")
-    places = [f"_{place}" for place in range(len(header))]
-    largest = spark.read.format("binaryFile").load(path).agg(F.max(F.struct("length", "path"))).first()[0]
-    if largest.length > settings.WHOLE_FILE_BYTES.of(spark):
-        raw = F.col("line_bytes")
-        text = F.make_valid_utf8(raw.cast("string")) if encoding.upper() == "UTF-8" else F.decode(raw, encoding)
-        if files.first_line(spark, largest.path).endswith(b"\r"):
-            # Spark turns a file's own line end into a line feed within quotes too.
-            text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    raw, is_utf8 = F.col("line_bytes"), codecs.lookup(encoding).name == "utf-8"
+    decoded = F.make_valid_utf8(raw.cast("string")) if is_utf8 else F.decode(raw, LATIN1)
+
+    def parsed(header: Header, paths: list[str]) -> DataFrame:
+        records = _records(spark, paths, header.line_end[-1])
+        (names,) = csv.reader([header.text.decode(encoding, "replace")])
+        places = [f"_{place}" for place in range(len(names))]
+        # A file's own line end stands for a line feed within quotes too.
+        text = F.replace(decoded, F.lit(header.line_end), F.lit("\n"))
         fields = F.from_csv(text, ", ".join(f"{name} string" for name in (*places, "_malformed")), options)
+        # No parse mode pads short lines and also skips long ones, so both are kept and told apart here. A malformed
+        # line with a last value is too long; without one, only its number of fields can tell.
+        overflows = F.col(places[-1]).isNotNull() | (F.size(split_record("_malformed")) > len(names))
         # File order is restored because generated row ids follow it.
-        records = read_csv_records(spark, path).where("line_no > 1 AND length(line_bytes) > 0")
-        lines = records.orderBy("file_name", "line_no").select(F.inline(F.array(fields)))
-    else:
-        schema = StructType([*header, StructField("_malformed", StringType())])
-        lines = reader.schema(schema).csv(path).toDF(*places, "_malformed")
-    # No parse mode pads short lines and also skips long ones, so both are kept and told apart here. A malformed line
-    # with a last value is too long; without one, only its number of fields can tell.
-    overflows = F.col(places[-1]).isNotNull() | (F.size(split_record("_malformed")) > len(header))
-    return lines.where(F.col("_malformed").isNull() | ~overflows).select(places).toDF(*header.names)
+        lines = (
+            records.where((F.col("line_no") > header.line_no) & (F.length(raw) > 0))
+            .orderBy("file_name", "line_no")
+            .select(F.inline(F.array(fields)))
+            .select(*places, (F.col("_malformed").isNotNull() & overflows).alias(SKIPPED))
+        )
+        return lines.toDF(*names, SKIPPED) if keep_skipped else lines.where(~F.col(SKIPPED)).select(places).toDF(*names)
+
+    if not (groups := files_by_header(spark, path)):
+        raise MissingColumnError(f"{path} has no header")
+    return [parsed(header, paths) for header, paths in groups.items()]
+
+
+def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", keep_empty: bool = False) -> DataFrame:
+    """:func:`read_csv_groups` as one table, for files that all have the same columns."""
+    return reduce(DataFrame.unionByName, read_csv_groups(spark, path, encoding, keep_empty))

@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system. A catalog would take a relative one to lie in its warehouse."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -49,17 +55,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{size(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
 
 
-def first_line(spark: SparkSession, path: str) -> bytes | None:
-    """What a file, compressed or not, holds before its first line feed; None if it is empty."""
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How a file begins, after decompression if it is compressed."""
     system, location = _resolve(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop
-    codec = hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    stream, line = system.open(location), hadoop.io.Text()
-    reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = system.open(location)
+    stream = codec.createInputStream(stream) if codec else stream
     try:
-        return bytes(line.copyBytes()) if reader.readLine(line) else None
+        return bytes(stream.readNBytes(count))
     finally:
-        reader.close()
+        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

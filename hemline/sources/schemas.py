@@ -15,6 +15,7 @@ from hemline.functions.keys import context_from_tag, context_key, standard_code
 from hemline.functions.measurements import ten_point_rating
 from hemline.functions.numeric import decimal_number, whole_number
 from hemline.scaling.scratch import checkpoint
+from hemline.sources.csv_files import SKIPPED
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,14 @@ class Schema:
         """The same layout for a job that carries all other columns along."""
         return replace(self, keeps_others=True)
 
+    def with_skipped(self) -> Schema:
+        """The same layout for a job that counts the overlong lines of CSV files. They are marked, and it drops them."""
+        return replace(self, fields=(*self.fields, _optional(SKIPPED, "boolean")))
+
+    @property
+    def keeps_skipped(self) -> bool:
+        return any(column.name == SKIPPED for column in self.fields)
+
     def absent_from(self, source: DataFrame) -> list[Field]:
         offered = set(map(standard_name, source.columns))
         return [column for column in self.fields if offered.isdisjoint(column.names)]
@@ -195,6 +204,20 @@ SHOP_REVIEWS = Schema(
     row_id="review_id",
 )
 
+# What a shopper types to get recommendations. Measurements are as in shop reviews.
+REQUESTS = Schema(
+    "requests",
+    (
+        Field("request_id", "bigint", aliases=("review_id",)),
+        Field("occasion", aliases=("rented_for",)),
+        Field("height"),
+        Field("size"),
+        _optional("bra_size", "double"),
+        _optional("cup_size"),
+    ),
+    row_id="request_id",
+)
+
 RATING_PATCHES = Schema(
     "rating_patches",
     (

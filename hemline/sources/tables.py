@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hemline.errors import MissingSourceError
 from hemline.sources import files, schemas
-from hemline.sources.csv_files import files_by_header, is_csv_path, read_csv, read_csv_records
+from hemline.sources.csv_files import is_csv_path, read_csv_groups, read_csv_records
 from hemline.sources.schemas import Schema
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema, encoding: str = "
         return schema.conform(spark.read.parquet(path))
     if schema.name in (schemas.REVIEW_LINES.name, schemas.CATALOG_LINES.name):
         return schema.conform(read_csv_records(spark, path))
-    groups = files_by_header(spark, path) if files.is_folder(spark, path) else [path]
-    return schema.conform(*(read_csv(spark, group, encoding, schema.keeps_empty) for group in groups))
+    return schema.conform(*read_csv_groups(spark, path, encoding, schema.keeps_empty, schema.keeps_skipped))
 
 
 def _table(schema: Schema) -> cached_property:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import itertools
+import random
 from collections import Counter
 from types import SimpleNamespace
 
@@ -12,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hemline import settings
 from hemline.errors import MissingColumnError, MissingSourceError, UnsafeLocationError, UnusableInputError
 from hemline.operators.collaborative import pair_means
 from hemline.plans.exchange import hand_over_reviews
@@ -36,7 +39,7 @@ def read_with_python(folder, pattern) -> list[list[dict]]:
     return [records(path) for path in sorted(folder.glob(pattern))]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_csv_pads_short_lines_and_skips_long_ones(spark, tmp_path, line_end, either_size):
     lines = ["\ufeffa,b.c", "1,x", "2", "3,x,y", "4,x,", "5,x,,z", "", '6,"x,\n""y"" \\"', ' 07 ,""', "8,NA"]
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
@@ -210,17 +213,41 @@ def test_review_exports_with_inch_marks_are_loaded_and_counted_whole(spark, tmp_
     assert exchange.audit_review_exports(spark, str(tmp_path)).select("n_lines", "n_loaded").collect() == [(5, 5)]
 
 
-def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path, either_size):
     (tmp_path / "t.csv").write_text('a,b\n1,2\n3,"open\n5,6\n')
-    with pytest.raises(UnusableInputError, match="record 3 of .*t.csv"):
-        read_csv_records(spark, str(tmp_path))
+    for read in (read_csv, read_csv_records):
+        with pytest.raises(UnusableInputError, match="record 3 of .*t.csv"):
+            read(spark, str(tmp_path))
+
+
+def test_blank_lines_may_precede_a_header_of_any_length(spark, tmp_path, either_size):
+    long = "x\r" * 5000
+    (tmp_path / "t.csv").write_bytes(f'\ufeff\n\r\na,"{long}"\n1,2\n3,4\n'.encode())
+    table = read_csv(spark, str(tmp_path))
+    assert (table.columns, table.collect()) == (["a", long], [("1", "2"), ("3", "4")])
+
+
+def test_random_files_give_the_same_rows_at_every_size(spark, tmp_path, configure):
+    chance, n_records = random.Random(3), 0
+    for number, line_end in enumerate(["\n", "\r\n", "\r"] * 6):
+        noise = "".join(chance.choices(['"', '"', ",", ",", "\r", "\n", "\r\n", "\n\n", "x", " "], k=300))
+        # The last line closes a quote that is open, and opens none.
+        text = f'a,b,c{line_end},{noise}{line_end}x"'
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        one_line_end = text.translate({ord("\r"): "~", ord("\n"): "~", ord(line_end[-1]): "\n"})
+        n_records += len(list(csv.reader(io.StringIO(one_line_end))))
+    assert read_csv_records(spark, str(tmp_path)).count() == n_records
+    by_one_task = read_csv(spark, str(tmp_path)).collect()
+    configure({settings.WHOLE_FILE_BYTES.key: 0, "spark.sql.files.maxPartitionBytes": 99})
+    configure({"spark.sql.files.maxPartitionNum": 4})
+    assert len(by_one_task) > 300 and read_csv(spark, str(tmp_path)).collect() == by_one_task
 
 
 def test_headers_are_found_in_compressed_files_and_not_in_empty_ones(spark, tmp_path):
     contents = {"a b.csv": b"x,y\n1,2", "b.csv.gz": gzip.compress(b"x,y\n3,4"), "c.csv": b"y,x", "d.csv": b""}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    groups = files_by_header(spark, str(tmp_path))
+    groups = files_by_header(spark, str(tmp_path)).values()
     assert [[path.rpartition("/")[2] for path in group] for group in groups] == [["a b.csv", "b.csv.gz"], ["c.csv"]]
 
 
