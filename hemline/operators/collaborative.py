@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.functions.measurements import fit_value
-from hemline.functions.numeric import sort_key
+from hemline.functions.numeric import sort_key, total
 from hemline.scaling.ordering import best_products, top_per_group
 from hemline.scaling.scratch import checkpoint
 
@@ -20,6 +20,7 @@ from hemline.scaling.scratch import checkpoint
 SMOOTHING_STRENGTH = 5
 BODY_GROUPS = range(10)
 MEAN_LIST_LENGTH = 3
+MATRIX_PRODUCTS = 100
 
 
 def has_pair() -> Column:
@@ -52,6 +53,22 @@ def group_matrix(rentals: DataFrame, groups: Sequence[int] = BODY_GROUPS) -> Dat
     )
 
 
+def product_matrix(means: DataFrame, max_products: int = MATRIX_PRODUCTS) -> DataFrame:
+    """The :func:`pair_means` with a row per context and a column per product, named by its code and in code order.
+
+    Every column is part of the plan, so only the ``max_products`` with the most ratings get one; ties go to the smaller
+    code. No rating is lost: the last column, ``others``, is the mean rating of all further products.
+    """
+    means = checkpoint(means)
+    ranked = means.groupBy("product_code").agg(F.sum("n_ratings").alias("n")).orderBy(F.desc("n"), "product_code")
+    codes = sorted(row.product_code for row in ranked.take(max_products))
+    # Columns are numbered until the end, since a code may hold characters that a column reference cannot.
+    place = F.array_position(F.lit(codes).cast("array<string>"), F.col("product_code"))
+    mean = F.sum(F.col("mean_rating") * F.col("n_ratings")) / F.sum("n_ratings")
+    wide = means.withColumn("place", place).groupBy("context").pivot("place", [*range(1, len(codes) + 1), 0]).agg(mean)
+    return wide.toDF("context", *codes, "others")
+
+
 def smooth(mean: Column, users: Column, overall: Column, strength: Column | float = SMOOTHING_STRENGTH) -> Column:
     """A mean pulled towards the overall one, the more so the fewer users stand behind it."""
     return (strength * overall + users * mean) / (strength + users)
@@ -89,7 +106,7 @@ class RentalHistory:
         return (
             self.totals.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.sum("n_rentals").alias("n_rentals"), _pooled("rating_sum").alias("mean_rating"))
+            .agg(F.sum("n_rentals").alias("n_rentals"), pooled("rating_sum").alias("mean_rating"))
         )
 
 
@@ -109,6 +126,35 @@ class MonthlyHistory:
         return RentalHistory(checkpoint(self._months.where(F.col("month") < month).groupBy(PAIR).agg(*sums)))
 
 
+class FoldedHistory:
+    """Rentals with a ``fold`` from 1, reduced to sums per fold, from which the history without any fold follows.
+
+    Rentals of fold 0 belong to every history. ``inside`` has the sums of each fold by itself.
+    """
+
+    KEYS = ("body_group", "rented_for", *PAIR)
+
+    def __init__(self, rentals: DataFrame):
+        # A user who rated a pair in several folds is left when any one is taken out, and so counts in fold 0.
+        sole_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).otherwise(0).alias("fold")
+        raters = rentals.dropna(subset=["rating", "user_id"]).groupBy(*self.KEYS, "user_id").agg(sole_fold)
+        users = raters.drop("user_id").withColumn("n_users", F.lit(1))
+        sums = rentals.groupBy(*self.KEYS, "fold").agg(*_sums(), F.lit(0).alias("n_users"))
+        self.inside = checkpoint(self._summed(sums.unionByName(users, allowMissingColumns=True)))
+
+    def outside(self, folds: Iterable[int]) -> DataFrame:
+        """For each of the ``folds``, the totals of all other rentals; for fold 0, those of all rentals.
+
+        The other folds are added up. Subtracting a fold from the whole would leave a trace of it in the rounding.
+        """
+        paired = self.inside.withColumn("left_out", F.explode(F.lit(list(folds)))).where("fold = 0 OR fold != left_out")
+        return checkpoint(self._summed(paired.withColumn("fold", F.col("left_out")).drop("left_out")))
+
+    def _summed(self, sums: DataFrame) -> DataFrame:
+        names = sums.drop(*self.KEYS, "fold").columns
+        return sums.groupBy(*self.KEYS, "fold").agg(*(total(name).alias(name) for name in names))
+
+
 def _sums() -> list[Column]:
     return [
         F.count("*").alias("n_rentals"),
@@ -120,7 +166,7 @@ def _sums() -> list[Column]:
 
 def overall_means(totals: DataFrame) -> Row:
     """The mean ``rating`` and ``fit`` of all rated rentals behind a table of pair totals."""
-    return totals.agg(_pooled("rating_sum").alias("rating"), _pooled("fit_sum").alias("fit")).first()
+    return totals.agg(pooled("rating_sum").alias("rating"), pooled("fit_sum").alias("fit")).first()
 
 
 def smoothed_scores(totals: DataFrame, overall: Row, strength: float = SMOOTHING_STRENGTH) -> DataFrame:
@@ -140,7 +186,8 @@ def _per_rating(summed: str) -> Column:
     return F.try_divide(summed, "n_ratings")
 
 
-def _pooled(summed: str) -> Column:
+def pooled(summed: str) -> Column:
+    """An aggregate over pair totals: the mean per rating of what a column sums."""
     return F.try_divide(F.sum(summed), F.sum("n_ratings"))
 
 

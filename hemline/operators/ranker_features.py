@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
 from hemline.functions.numeric import percent, total
-from hemline.operators.collaborative import RentalHistory, has_pair, rated_pairs
+from hemline.operators.collaborative import FoldedHistory, RentalHistory, has_pair, pooled, rated_pairs, smooth
 from hemline.operators.cross_validation import FOLDS, fold_of
 from hemline.operators.style import ContextStyles
 from hemline.scaling.frames import aggregate_to_rows
 from hemline.scaling.joins import attach
-from hemline.scaling.overlap import side_by_side
 from hemline.settings import SEED
 
 BASIC_FEATURES = ("cf_rating_score", "cf_fit_score", "n_users", "style_score")
@@ -34,14 +32,20 @@ def extend(candidates: DataFrame, history: RentalHistory) -> DataFrame:
     """Complete the four features of the hybrid's candidates to all nine."""
     products = history.rollup("product_code").toDF("product_code", "product_popularity", "product_avg_rating")
     contexts = history.rollup("context").select("context", F.col("mean_rating").alias("context_avg_rating"))
-    score = F.col("cf_rating_score")
-    unknown_rating = history.overall.rating or 0.0
+    return _completed(candidates, products, contexts, F.lit(history.overall.rating))
+
+
+def _completed(pairs: DataFrame, products: DataFrame, contexts: DataFrame, overall: Column, *keys: str) -> DataFrame:
+    """Look up the figures of each pair's product and context, within ``keys`` if there are several histories."""
+    joined = pairs.join(products, [*keys, "product_code"], "left")
+    score, means = F.col("cf_rating_score"), ("product_avg_rating", "context_avg_rating")
     return (
-        attach(candidates.join(products, "product_code", "left"), contexts, ["context"], spread_by="product_code")
-        .fillna({"product_popularity": 0, "product_avg_rating": unknown_rating, "context_avg_rating": unknown_rating})
+        attach(joined, contexts, [*keys, "context"], spread_by="product_code")
+        .fillna({"product_popularity": 0})
+        .withColumns({name: F.coalesce(name, overall, F.lit(0.0)) for name in means})
         .withColumn("cf_style_interaction", score * F.col("style_score"))
         .withColumn("weighted_cf_rating", score * F.log1p("n_users"))
-        .select(*PAIR, *EXTENDED_FEATURES)
+        .select(*PAIR, *keys, *EXTENDED_FEATURES)
     )
 
 
@@ -63,20 +67,47 @@ def features_for(wanted: DataFrame, rentals: DataFrame, vectors: DataFrame) -> D
     return extend(ContextStyles(rentals, wanted, vectors).with_scores(pairs), history)
 
 
+def fold_features(wanted: DataFrame, outside: DataFrame, vectors: DataFrame) -> DataFrame:
+    """:func:`features_for` for all folds in one plan: each ``wanted`` pair from the totals ``outside`` its ``fold``."""
+    keys = [*PAIR, "fold"]
+    means = outside.groupBy("fold").agg(*(pooled(f"{name}_sum").alias(f"mean_{name}") for name in ("rating", "fit")))
+    products = outside.groupBy("fold", "product_code").agg(
+        F.sum("n_rentals").alias("product_popularity"), pooled("rating_sum").alias("product_avg_rating")
+    )
+    contexts = outside.groupBy("fold", "context").agg(pooled("rating_sum").alias("context_avg_rating"))
+
+    def smoothed(name: str) -> Column:
+        score = smooth(F.try_divide(f"{name}_sum", "n_ratings"), F.col("n_users"), F.col(f"mean_{name}"))
+        return F.coalesce(score, F.lit(0.0)).alias(f"cf_{name}_score")
+
+    def apart(rows: DataFrame, *names: str) -> DataFrame:
+        """Each fold's contexts and body groups have tastes of their own."""
+        return rows.withColumns({name: F.expr(f"fold || ':' || {name}") for name in names})
+
+    pairs = (
+        wanted.select(keys)
+        .join(outside, keys, "left")
+        .join(F.broadcast(means), "fold", "left")
+        .select(*keys, F.col("context").alias("name"), smoothed("rating"), smoothed("fit"), "n_users", "mean_rating")
+        .fillna(0, ["n_users"])
+    )
+    owners = "body_group", "context"
+    styles = ContextStyles(apart(outside, *owners), apart(wanted, *owners), vectors, times=F.col("n_rentals"))
+    scored = styles.with_scores(apart(pairs, "context")).withColumn("context", F.col("name"))
+    return _completed(scored, products, contexts, F.col("mean_rating"), "fold")
+
+
 def out_of_fold_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Every rated rental with its ``fold``, and with features from all rentals outside that fold.
 
     Unlike those of :func:`training_rows`, these cannot reveal the rental's rating.
     """
-    marked = rentals.withColumn("fold", F.when(has_pair() & F.col("rating").isNotNull(), fold_of(folds, seed)))
-
-    def features_of(fold: int) -> DataFrame:
-        inside = F.col("fold").eqNullSafe(fold)
-        return features_for(marked.where(inside), marked.where(~inside), vectors).withColumn("fold", F.lit(fold))
-
-    features = side_by_side(rentals.sparkSession, *(partial(features_of, fold + 1) for fold in range(folds)))
+    is_labelled = has_pair() & F.col("rating").isNotNull()
+    marked = rentals.withColumn("fold", F.when(is_labelled, fold_of(folds, seed)).otherwise(0))
+    history = FoldedHistory(marked)
+    features = fold_features(history.inside.where("fold > 0"), history.outside(range(1, folds + 1)), vectors)
     labelled = rated_pairs(marked).select("rental_id", "user_id", *PAIR, "rating", "fold")
-    joined = attach(labelled, reduce(DataFrame.union, features), [*PAIR, "fold"], spread_by="rental_id")
+    joined = attach(labelled, features, [*PAIR, "fold"], spread_by="rental_id")
     return joined.select(*labelled.columns, *EXTENDED_FEATURES)
 
 

@@ -121,10 +121,11 @@ class ContextStyles:
     """A taste for every context of the rentals or the holdout, even for one that has rented nothing.
 
     ``basis`` says where a taste comes from: the ``context`` itself, else its whole body ``group``, else ``none``.
+    Each row of ``rentals`` stands for ``times`` rentals.
     """
 
-    def __init__(self, rentals: DataFrame, holdout: DataFrame, vectors: DataFrame):
-        counts = checkpoint(rentals.groupBy("body_group", *PAIR).agg(F.count("*").alias("n")))
+    def __init__(self, rentals: DataFrame, holdout: DataFrame, vectors: DataFrame, times: Column | int = 1):
+        counts = checkpoint(rentals.groupBy("body_group", *PAIR).agg(F.sum(F.lit(times)).alias("n")))
         self._vectors = vectors
         self._rented = counts.select("product_code").distinct()
 
