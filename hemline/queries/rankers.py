@@ -1,4 +1,4 @@
-"""The boosted rankers: their features, their quality and their lists."""
+"""The learned rankers: their features, their quality and their lists."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def ranker_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranker_features.training_rows(tables.rentals, ScoredHistory(tables).extended_candidates())
 
 
+def bucketed_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: store rentals and features as bucketed tables; the training rows, joined from there without a shuffle."""
+    return rankers.store_features(Tables(spark, data_dir), *new_paths(spark, "feature_store")).rows
+
+
 def ranker_training_rows_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated rental with nine features from the other four folds, which cannot reveal its rating."""
     tables = Tables(spark, data_dir)
@@ -89,3 +94,13 @@ def score_with_stored_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, (model, output) = Tables(spark, data_dir), new_paths(spark, "ranker", "recommendations")
     rankers.train_out_of_fold_ranker(tables, model)
     return rankers.score_with_stored_ranker(tables, model, output).rows
+
+
+def boosted_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: both boosted models' validation error after every tree, until 50 in a row bring no gain."""
+    return rankers.trace_validation_curves(Tables(spark, data_dir), *new_paths(spark, "rankers")).rows
+
+
+def popularity_aware_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: learn what customers take and not how they rate it; every candidate with that rank and the hybrid's."""
+    return rankers.rank_by_demand(Tables(spark, data_dir), *new_paths(spark, "demand_lists")).rows
