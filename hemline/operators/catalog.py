@@ -72,6 +72,15 @@ def style_texts(articles: DataFrame, rentals: DataFrame) -> DataFrame:
     products = checkpoint(among(articles.where(_is_dress())))
     if products.isEmpty():
         products = among(articles)
+    return _with_style_text(products)
+
+
+def dress_style_texts(articles: DataFrame) -> DataFrame:
+    """Name and description of every catalog dress, rented or not."""
+    return _with_style_text(first_articles(articles.where(_is_dress()), "prod_name", "detail_desc"))
+
+
+def _with_style_text(products: DataFrame) -> DataFrame:
     return products.fillna({"prod_name": NO_NAME, "detail_desc": NO_DESCRIPTION}).select(
         "product_code",
         "article_id",
