@@ -114,3 +114,16 @@ def draw_in_partition(
             leaders.append(priorities.argmax())
             highest.append(priorities.max())
         yield batch.take(leaders).append_column("model", pa.array(models.keys())).append_column("priority", highest)
+
+
+def nearest_in_partition(
+    batches: Iterator[pa.RecordBatch], targets: Prototypes, scales: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """For each ``target``, the ``k`` profiles of each batch with the least ``distance``, and then the least ``lot``."""
+    for batch in batches:
+        batch = batch.sort_by("lot")
+        distances = ProfileBatch(batch.drop_columns("lot"), scales).distances(targets).round(DISTANCE_DECIMALS)
+        rows = np.argsort(distances, axis=0, kind="stable")[:k]
+        rows, numbers = rows.ravel(), np.indices(rows.shape)[1].ravel()
+        found = batch.take(rows).append_column("target", pa.array(numbers))
+        yield found.append_column("distance", pa.array(distances[rows, numbers]))

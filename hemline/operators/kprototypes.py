@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 
 from hemline import settings
 from hemline.errors import UnusableInputError
-from hemline.functions.draws import random_order
+from hemline.functions.draws import draw, random_order
 from hemline.functions.numeric import sort_key
 from hemline.kernels import prototypes as kernel
 from hemline.kernels.prototypes import DISTANCE_DECIMALS, MISMATCH_COST, ProfileBatch, Prototypes
-from hemline.scaling.ordering import top_per_group
+from hemline.scaling.ordering import top_per_group, with_running_total
 from hemline.scaling.scratch import checkpoint
 
 # By default: the number of clusters, of starts to choose from, and the most iterations of one start.
 CLUSTERS = 10
 STARTS = 10
 MAX_ITERATIONS = 100
+# How starts are drawn: by the frequency of each feature's values, or spread out by distance.
+HUANG, SPREAD = START_METHODS = ("huang", "spread")
 
 # A centre that moves by less than this many standard deviations has only floating-point noise left.
 _NOISE = 1e-12
@@ -123,12 +125,59 @@ class Profiles:
         """Iterate from ``start`` until no row changes its cluster. A prototype without members stays."""
         return self.settle([start], max_iterations=max_iterations)[0]
 
-    def fit(self, cluster_counts: Iterable[int], starts: int = STARTS, seed: int = settings.SEED) -> list[Fit]:
+    def fit(
+        self, cluster_counts: Iterable[int], starts: int = STARTS, seed: int = settings.SEED, method: str = SPREAD
+    ) -> list[Fit]:
         """For each cluster count, lowered to the number of profiles, the cheapest of several settled starts."""
-        fits = self.settle(self.spread_out([k for k in cluster_counts for _ in range(starts)], seed), seed)
+        fits = self.settle(self.draw_starts(method, [k for k in cluster_counts for _ in range(starts)], seed), seed)
         rivals = [fits[first : first + starts] for first in range(0, len(fits), starts)]
         return [some[_first_cheapest(np.array([fit.costs.sum() for fit in some]))] for some in rivals]
 
+    def draw_starts(self, method: str, cluster_counts: Sequence[int], seed: int = settings.SEED) -> list[Prototypes]:
+        return {HUANG: self.by_frequency, SPREAD: self.spread_out}[method](cluster_counts, seed)
+
+    def by_frequency(self, cluster_counts: Sequence[int], seed: int = settings.SEED) -> list[Prototypes]:
+        """An independent start after Huang for each count.
+
+        Every feature of a target is drawn by itself, each value as likely as it is frequent, and the target then
+        becomes the nearest profile that its start has not taken yet. That is one of its k nearest, so one pass over
+        all profiles serves all targets of all starts.
+        """
+        counts = [min(k, self.count) for k in cluster_counts]
+        targets, lot = self._draw_values(sum(counts), seed), random_order(F.struct(*self._features), "ties", seed)
+        lots = self._table.withColumn("lot", lot)
+        search = partial(kernel.nearest_in_partition, targets=targets, scales=self.scales, k=max(counts))
+        schema = lots.withColumns({"target": F.lit(0).cast("long"), "distance": F.lit(0.0)}).schema
+        nearest = top_per_group(lots.mapInArrow(search, schema), ["target"], ["distance", "lot"], max(counts))
+        nearest = self._fetch(nearest).sort_by([("target", "ascending"), ("rank", "ascending")])
+        profiles, lots = ProfileBatch(nearest.select(self._table.columns), self.scales), nearest["lot"].to_pylist()
+
+        starts, choices = [], iter(np.arange(len(nearest)).reshape(sum(counts), -1))
+        for k in counts:
+            taken = {}
+            for _ in range(k):
+                row = next(row for row in next(choices) if lots[row] not in taken)
+                taken[lots[row]] = row
+            starts.append(profiles.pick(list(taken.values())))
+        return starts
+
+    def _draw_values(self, count: int, seed: int) -> Prototypes:
+        """Points whose features are those of separately drawn rows, found by their places in the running weights."""
+        texts = self._table.select("weight", *(F.col(name).cast("string") for name in self._features))
+        weights = texts.unpivot("weight", self._features, "feature", "value").groupBy("feature", "value").sum("weight")
+        weight = F.col("sum(weight)")
+
+        def is_drawn(number: Column) -> Column:
+            place = draw(F.col("total"), F.struct(number, "feature"), "value", seed)
+            return (place - F.col("preceding")).between(0, weight - 1)
+
+        numbers = F.explode(F.filter(F.sequence(F.lit(0), F.lit(count - 1)), is_drawn))
+        drawn = with_running_total(weights, ["value"], weight, ["feature"]).select(numbers, "feature", "value")
+        values = np.empty((count, len(self._features)), object)
+        for number, feature, value in drawn.collect():
+            values[number, self._features.index(feature)] = value
+        return Prototypes(values[:, : len(self._numeric)].astype(float), values[:, len(self._numeric) :])
+
     def spread_out(self, cluster_counts: Sequence[int], seed: int = settings.SEED) -> list[Prototypes]:
         """An independent k-means++ start for each count. One pass over all profiles adds a prototype to every start."""
         none_yet = Prototypes(np.empty((0, len(self._numeric))), np.empty((0, len(self._categorical)), object))

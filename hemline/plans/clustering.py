@@ -1,27 +1,26 @@
 """Jobs that group the tables ``train_set`` and ``test_set`` into body clusters and form contexts.
 
-Everything is fitted on the train set alone.
+Everything is fitted on the train set alone. ``starts`` names how the first prototypes are drawn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.keys import context_key
-from hemline.functions.measurements import UNKNOWN
-from hemline.operators import body_features
 from hemline.operators.assignment import is_excluded
 from hemline.operators.body_features import LABELS, MEASURES, MEASURES_AND_BAND
+from hemline.operators.body_model import BodyModel
 from hemline.operators.cleaning import stack
 from hemline.operators.collaborative import pair_means
-from hemline.operators.kprototypes import CLUSTERS, Profiles
+from hemline.operators.kprototypes import CLUSTERS, SPREAD
 from hemline.plans.report import JobResult, Report
 from hemline.scaling.overlap import side_by_side
-from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
 from hemline.sources.schemas import TEST_SET, TRAIN_SET
 from hemline.sources.sinks import write_and_keep, write_table
@@ -29,24 +28,30 @@ from hemline.sources.tables import Tables
 
 
 def cluster_with_labelled_band(
-    tables: Tables, train_output: str, test_output: str, means_output: str, k: int = CLUSTERS, seed: int = SEED
+    tables: Tables,
+    train_output: str,
+    test_output: str,
+    means_output: str,
+    k: int = CLUSTERS,
+    seed: int = SEED,
+    starts: str = SPREAD,
 ) -> JobResult:
     """Cluster all rows with bra band and cup as labels, and write both sets and the mean-rating model."""
     report = Report()
     train, test = tables.read(TRAIN_SET), tables.read(TEST_SET)
-    place = _fit(train, MEASURES, LABELS, k, seed, report)
+    place = _fit(train, MEASURES, LABELS, k, seed, starts, report)
     train, test = _write(place, [(train, train_output), (test, test_output)])
     write_table(pair_means(train), means_output)
     return JobResult(stack(train, test), report)
 
 
 def cluster_with_numeric_band(
-    tables: Tables, train_output: str, test_output: str, k: int = CLUSTERS, seed: int = SEED
+    tables: Tables, train_output: str, test_output: str, k: int = CLUSTERS, seed: int = SEED, starts: str = SPREAD
 ) -> JobResult:
     """Cluster with the bra band as a number, and write both sets. Excluded occasions get no cluster."""
     report = Report()
     train, test = tables.read(TRAIN_SET), tables.read(TEST_SET)
-    place = _fit(train.where(~is_excluded()), MEASURES_AND_BAND, ["cup_size"], k, seed, report)
+    place = _fit(train.where(~is_excluded()), MEASURES_AND_BAND, ["cup_size"], k, seed, starts, report)
 
     def place_unless_excluded(rows: DataFrame) -> DataFrame:
         return place(rows).withColumn("cluster_id", F.when(~is_excluded(), F.col("cluster_id")))
@@ -56,27 +61,14 @@ def cluster_with_numeric_band(
 
 
 def _fit(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int, seed: int, report: Report
+    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int, seed: int, starts: str, report: Report
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit medians, scaling and prototypes; return what adds ``cluster_id`` and leaves all else as it is."""
-    bodies = checkpoint(train.groupBy(*MEASURES, *LABELS).agg(F.count("*").alias("n")))
-    medians = body_features.exact_medians(body_features.value_counts(body_features.with_band(bodies), numeric))
-    stand_ins = {**dict.fromkeys(numeric, 0.0), **medians, **dict.fromkeys(categorical, UNKNOWN)}
-
-    def features(rows: DataFrame) -> DataFrame:
-        return body_features.with_band(rows).fillna(stand_ins)
-
-    profiles = Profiles(features(bodies), numeric, categorical)
-    (fit,) = profiles.fit([k], seed=seed)
-    model = profiles.model(fit.prototypes)
+    model, fit = BodyModel.fit(train, numeric, categorical, k, seed, starts)
     columns = ["cluster_id", *numeric, *categorical, "n_rows", "cost"]
     report.add("clusters", [dict(zip(columns, cluster)) for cluster in fit.clusters()])
-
-    def place(rows: DataFrame) -> DataFrame:
-        given = rows.drop("cluster_id").withColumn("given", F.struct("*"))
-        return model.assign(features(given)).select("given.*", "cluster_id")
-
-    return place
+    report["model"] = asdict(model)
+    return model.place
 
 
 def _write(place: Callable[[DataFrame], DataFrame], sets: Sequence[tuple[DataFrame, str]]) -> list[DataFrame]:

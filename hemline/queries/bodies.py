@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.operators import body_features, cleaning
 from hemline.operators.body_features import LABELS, MEASURES, MEASURES_AND_BAND, with_band
-from hemline.operators.kprototypes import CLUSTERS, Profiles
+from hemline.operators.kprototypes import CLUSTERS, START_METHODS, STARTS, Profiles
 from hemline.plans import clustering, preparation
 from hemline.scaling.frames import local_frame
 from hemline.scaling.scratch import new_paths
 from hemline.sources.tables import Tables
 
 _SWEPT_CLUSTERS = 12
-_CLUSTER = (
-    "cluster_id int, height_cm double, size_scaled double, bra_size string, cup_size string, n_rows bigint, cost double"
-)
+_PROFILE = "{0}height_cm double, {0}size_scaled double, {0}bra_size string, {0}cup_size string"
+_SETTLED = f"{_PROFILE.format('')}, n_rows bigint, cost double"
+_CLUSTER = f"cluster_id int, {_SETTLED}"
+_START = f"method string, start_no int, cluster_id int, {_PROFILE.format('start_')}, {_SETTLED}, is_best boolean"
 _CLUSTERED_ROW = ["split", "review_id", *MEASURES, *LABELS, "product_code", "rented_for", "cluster_id", "context"]
 
 
@@ -86,6 +89,22 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, f"k int, {_CLUSTER}")
 
 
+def compare_cluster_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten starts drawn by frequency and ten spread-out ones, with where each settles, to see how much starts matter."""
+    bodies, rows = _bodies(spark, data_dir), []
+    if bodies.isEmpty():
+        return local_frame(spark, rows, _START)
+    profiles = Profiles(bodies, MEASURES, LABELS)
+    starts = [start for method in START_METHODS for start in profiles.draw_starts(method, [CLUSTERS] * STARTS)]
+    for method, rivals in zip(START_METHODS, batched(zip(starts, profiles.settle(starts)), STARTS)):
+        costs = [round(float(fit.costs.sum()), 6) for _, fit in rivals]
+        for number, (start, fit) in enumerate(rivals):
+            is_best = number == costs.index(min(costs))
+            for centre, modes, (cluster, *settled) in zip(start.centres.tolist(), start.modes.tolist(), fit.clusters()):
+                rows.append((method, number + 1, cluster, *centre, *modes, *settled, is_best))
+    return local_frame(spark, rows, _START)
+
+
 def cluster_bodies_into_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: fit ten body clusters, place train and test rows, write both sets and the mean-rating model."""
     prepared = preparation.prepared_sets(Tables(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from hemline.errors import UnusableInputError
 from hemline.kernels.prototypes import Prototypes
 from hemline.operators.body_features import LABELS, MEASURES, exact_medians
-from hemline.operators.kprototypes import Profiles
+from hemline.operators.kprototypes import HUANG, Profiles
 from hemline.plans import clustering
 from hemline.queries import bodies, bodies_sql, incremental, reviews_sql
 from hemline.scaling.frames import local_frame
@@ -185,3 +187,27 @@ def test_one_train_body_without_a_bust_size(spark, dir_with):
         (bodies.assign_nearest_prototype, bodies_sql.NEAREST_PROTOTYPES),
     ):
         assert_same(query(spark, data_dir), run_sql(data_dir, sql))
+
+
+def test_all_starts_are_distinct_profiles_and_settle_like_the_plain_version(spark, odd_dir, shuffled_dir, plain):
+    found = bodies.compare_cluster_starts(spark, odd_dir)
+    rows, profiles = found.toPandas(), set(plain.train.itertuples(index=False, name=None))
+    for (_, number), clusters in rows.groupby(["method", "start_no"]):
+        start = clusters[[f"start_{name}" for name in plain.train]].set_axis(list(plain.train), axis=1)
+        assert len(profiles & set(start.itertuples(index=False, name=None))) == 10
+        if number <= 2:
+            expected = plain.refine(start)
+            pd.testing.assert_frame_equal(clusters[list(expected)].reset_index(drop=True), expected)
+    costs = rows.groupby(["method", "start_no"]).cost.sum().round(6)
+    assert set(costs.groupby("method").idxmin()) == set(rows[rows.is_best].set_index(["method", "start_no"]).index)
+    assert len(costs) == 20 and costs.nunique() > 10
+    assert_same(bodies.compare_cluster_starts(spark, shuffled_dir), found)
+
+
+def test_huang_starts_draw_each_feature_by_itself(spark):
+    """Half of the rows are tall and half are 'a', so a quarter of the draws are both, although just one row is."""
+    profiles = profiles_of(spark, [(0.0, "a", 1000), (9.0, "b", 1000), (9.0, "a", 1)])
+    firsts = Counter((start.centres[0, 0], start.modes[0, 0]) for start in profiles.by_frequency([1] * 800))
+    assert firsts == pytest.approx({(0.0, "a"): 400, (9.0, "b"): 200, (9.0, "a"): 200}, abs=45)
+    (fit,) = profiles.fit([5], method=HUANG)
+    assert sorted(fit.sizes) == [1, 1000, 1000]
