@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from hemline.functions.keys import PAIR
 from hemline.operators import hybrid, list_quality
+from hemline.operators.body_model import BodyModel
+from hemline.operators.cleaning import SizeScale
 from hemline.operators.sentiment import PROBABILITIES, SentimentModel
 from hemline.plans import clustering, preparation, scoring, texts
 from hemline.plans.report import JobResult, Report
+from hemline.plans.serving import SERVING, StoredRun
 from hemline.scaling.joins import attach
 from hemline.settings import SEED
 from hemline.sources import files, schemas
@@ -112,11 +115,12 @@ class _Stages:
             ("fill", self._fill, ["filled_reviews"]),
             ("prepare_train", self._prepare_train, ["train_set", "size_scale.json"]),
             ("prepare_test", self._prepare_test, ["test_set"]),
-            ("cluster", self._cluster, ["clustered_train", "clustered_test"]),
+            ("cluster", self._cluster, ["clustered_train", "clustered_test", "body_model.json"]),
             ("score", self._score, ["smoothed_scores"]),
-            ("recommend", self._recommend, ["recommendations"]),
+            ("recommend", self._recommend, ["recommendations", SERVING]),
         ]
-        copies = [f"{name}.csv" for _, _, outputs in stages for name in outputs if "." not in name]
+        tables = [name for _, _, outputs in stages for name in outputs if "." not in name and name != SERVING]
+        copies = [f"{name}.csv" for name in tables]
         return [*stages, ("export", self._export, copies)] if csv else stages
 
     def path(self, name: str) -> str:
@@ -139,20 +143,26 @@ class _Stages:
         return result
 
     def _prepare_test(self, output: str) -> JobResult:
-        scale = preparation.load_size_scale(self._tables.spark, self.path("size_scale.json"))
-        return preparation.prepare_test_set(self._tables, output, scale, self._keep_excluded, self._seed)
+        return preparation.prepare_test_set(self._tables, output, self._size_scale(), self._keep_excluded, self._seed)
 
-    def _cluster(self, train: str, test: str) -> JobResult:
-        return clustering.cluster_with_numeric_band(self._tables, train, test, seed=self._seed)
+    def _size_scale(self) -> SizeScale:
+        return preparation.load_size_scale(self._tables.spark, self.path("size_scale.json"))
+
+    def _cluster(self, train: str, test: str, model: str) -> JobResult:
+        result = clustering.cluster_with_numeric_band(self._tables, train, test, seed=self._seed)
+        files.write_json(self._tables.spark, model, result.report.pop("model"))
+        return result
 
     def _score(self, output: str) -> JobResult:
         return scoring.build_smoothed_scores(self._clustered(), output)
 
-    def _recommend(self, output: str) -> JobResult:
+    def _recommend(self, output: str, serving: str) -> JobResult:
         tables, report = self._clustered(), Report()
         ranked = scoring.ScoredHistory(tables).hybrid_lists()
         lists = write_and_keep(hybrid.for_display(ranked, tables.articles), output)
         report.add_row("test_set", list_quality.context_rank_metrics(lists, tables.holdout_rentals))
+        bodies = BodyModel.from_dict(files.read_json(tables.spark, self.path("body_model.json")))
+        StoredRun(self._size_scale(), bodies, lists).save(serving)
         return JobResult(lists, report)
 
     def _export(self, *copies: str) -> JobResult:
