@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions import measurements as M
 from hemline.functions.numeric import clip
-from hemline.scaling.frames import aggregate_to_rows
+from hemline.scaling.counters import Counted
 from hemline.scaling.scratch import checkpoint
 
 BODY_COLUMNS = ["height_cm", "weight_kg", "bra_size", "cup_size", "size_scaled"]
@@ -121,7 +121,25 @@ def train_bodies(rental_reviews: DataFrame) -> tuple[DataFrame, SizeScale]:
 
 def funnel(measured: DataFrame) -> DataFrame:
     """Rows left, dropped and unrated after each cleaning step, from one pass."""
-    last_step = F.array_position(F.lit([*_STEPS.values(), CLEAN]), status())
+    return _with_last_step(measured).agg(_funnel_steps()).select(F.inline("steps"))
+
+
+class CountedFunnel(Counted):
+    """The :func:`funnel` of some measured reviews, counted by the pass that uses its ``rows``."""
+
+    def __init__(self, measured: DataFrame):
+        super().__init__(_with_last_step(measured), _funnel_steps())
+        self.rows = self.rows.drop("last_step")
+
+    def steps(self) -> list[dict]:
+        return [step.asDict() for step in self.values()["steps"]]
+
+
+def _with_last_step(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("last_step", F.array_position(F.lit([*_STEPS.values(), CLEAN]), status()))
+
+
+def _funnel_steps() -> Column:
     steps = [
         f"""struct(
             {number} AS step_no, '{name}' AS step_name,
@@ -130,7 +148,7 @@ def funnel(measured: DataFrame) -> DataFrame:
             count_if(last_step >= {number} AND rating IS NULL) AS n_unrated)"""
         for number, name in enumerate(["loaded", *_STEPS], start=1)
     ]
-    return aggregate_to_rows(measured.withColumn("last_step", last_step), map(F.expr, steps))
+    return F.array(*map(F.expr, steps)).alias("steps")
 
 
 def unreadable_values(reviews: DataFrame, fields: list[str]) -> DataFrame:

@@ -52,6 +52,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: write the cleaned reviews of both sources; their funnel and skipped lines, counted while writing."""
+    return preparation.write_clean_reviews(Tables(spark, data_dir), *new_paths(spark, "clean_train", "clean_test")).rows
+
+
 def unreadable_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed values that cleaning cannot read and how often they occur, to explain lost rows."""
     tables = Tables(spark, data_dir)

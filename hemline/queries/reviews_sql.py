@@ -106,3 +106,6 @@ RATING_BACKLOG = f"""
                     WHERE p.user_id = r.user_id AND p.item_id = r.item_id AND p.rating IS NOT NULL) AS patched
         FROM rental_reviews r)
     GROUP BY 1"""
+
+# Parquet tables have no lines that could be skipped.
+FUNNEL_WITH_SKIPPED_LINES = f"SELECT *, 0::BIGINT AS n_skipped FROM ({CLEANING_FUNNEL})"

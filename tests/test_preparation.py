@@ -13,6 +13,7 @@ from hemline.plans import preparation
 from hemline.queries import catalog, catalog_sql, reviews, reviews_sql
 from hemline.scaling.frames import local_frame
 from hemline.sources.schemas import CATALOG_LABELS
+from hemline.sources.sinks import write_csv
 from hemline.sources.tables import Tables
 from tests.compare import assert_same, run_sql
 
@@ -105,3 +106,48 @@ def test_unusable_inputs_fail_clearly(tables, tmp_path):
         preparation.dress_master(tables.using(articles=tables.articles.where("product_type_name <> 'Dress'")))
     with pytest.raises(UnusableInputError, match="no dress matches"):
         preparation.dress_master(tables.using(articles=tables.articles.drop("detail_desc")))
+
+
+@pytest.fixture
+def csv_reviews(tables, tmp_path):
+    """Both review tables as CSV folders, in each of which two made-up lines have too many fields."""
+    paths = {name: tmp_path / f"{name}.csv" for name in ("rental_reviews", "shop_reviews")}
+    for name, path in paths.items():
+        write_csv(getattr(tables, name), str(path))
+        (path / "more.csv").write_text(",".join(getattr(tables, name).columns) + 2 * ("\n" + "1," * 30))
+    return {name: str(path) for name, path in paths.items()}
+
+
+def test_the_writing_pass_counts_the_funnel_and_the_skipped_lines(spark, odd_dir, csv_reviews, tmp_path):
+    tables, outputs = Tables(spark, **csv_reviews), [f"{tmp_path}/train", f"{tmp_path}/test"]
+    counts = preparation.write_clean_reviews(tables, *outputs).rows
+    assert_same(counts.drop("n_skipped"), run_sql(odd_dir, reviews_sql.CLEANING_FUNNEL))
+    assert [row.n_skipped for row in counts.collect()] == [2, 0, 0, 0] * 2
+    written = [spark.read.parquet(path).count() for path in outputs]
+    assert [row.n_rows for row in counts.collect() if row.step_no == 4] == written
+
+
+def test_counting_reads_no_review_a_second_time(spark, tables, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    watched = tables.shop_reviews.mapInArrow(
+        lambda batches: (reads.add(len(batch)) or batch for batch in batches), tables.shop_reviews.schema
+    )
+    report = preparation.prepare_test_set(tables.using(shop_reviews=watched), str(tmp_path), SizeScale(0, 20)).report
+    assert reads.value == report["read"]["n_rows"] == report["cleaning"][0]["n_rows"] == tables.shop_reviews.count()
+    assert report["written"]["n_rows"] == spark.read.parquet(str(tmp_path)).count()
+
+
+def test_counts_are_reported_even_if_no_review_is_left(tables, tmp_path, either_size):
+    others = tables.using(rental_reviews=tables.rental_reviews.where("category != 'dress'"))
+    report = preparation.prepare_train_set(others, f"{tmp_path}/train", f"{tmp_path}/scale.json").report
+    assert report["before_patching"]["n_rows"] == others.rental_reviews.count() > 0
+    assert report["cleaning"][1]["n_rows"] == report["written"]["n_rows"] == 0
+
+
+def test_sets_prepared_from_csv_files_to_csv_files_equal_those_from_the_tables(spark, odd_dir, csv_reviews, tmp_path):
+    outputs = (f"{tmp_path}/{name}" for name in ("train.csv", "test.csv", "scale.json"))
+    result = preparation.prepare_review_files(Tables(spark, odd_dir, keep_empty=True, **csv_reviews), *outputs)
+    for split, query in (("train", reviews.prepare_train_reviews), ("test", reviews.prepare_test_reviews)):
+        expected = query(spark, odd_dir)
+        assert_same(result.rows.where(f"split = '{split}'").select(expected.columns), expected)
+    assert result.report["train_phrases"]
