@@ -5,12 +5,13 @@ Run again on the same folder, a job goes on from the last complete state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hemline.errors import MissingSourceError
 from hemline.plans.report import JobResult
 from hemline.plans.scoring import ScoredHistory
-from hemline.sources import schemas
+from hemline.sources import files, schemas
+from hemline.sources.months import MonthArchive, deliveries_in
 from hemline.sources.tables import Tables
 from hemline.streaming.catalog import LiveCatalog
 from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings
@@ -43,15 +44,43 @@ def update_hit_rates(tables: Tables, folder: str) -> JobResult:
     return JobResult(job.catch_up(rentals))
 
 
-def merge_months(tables: Tables, folder: str, last_month: str | None = None) -> JobResult:
+def archive_rentals(tables: Tables, folder: str) -> JobResult:
+    """Store the rentals in a folder per month. Those that are stored already are passed over."""
+    archive = _rental_archive(tables.spark, folder)
+    archive.add(tables.rentals)
+    result = JobResult(archive.read(archive.deliveries()))
+    result.report.add("deliveries", archive.deliveries())
+    return result
+
+
+def _rental_archive(spark: SparkSession, folder: str) -> MonthArchive:
+    return MonthArchive(spark, folder, schemas.RENTALS, "rented_at")
+
+
+def merge_months(tables: Tables, folder: str, last_month: str | None = None, archive: str | None = None) -> JobResult:
     """A month is merged once. Name the ``last_month`` that is complete, or all are taken to be.
 
-    Every run warns about ratings that reached a month after its merge, until :func:`merge_late_rentals` adds them.
+    From an ``archive`` of :func:`archive_rentals`, no file of a merged month is opened. In the flat table ``rentals``,
+    merged months are ruled out in the scan, which skips as much as the order of its rows allows.
     """
     model = MonthlyMeans(tables.spark, folder)
-    model.backfill(tables.rentals, last_month=last_month)
+    if archive is None:
+        new = deliveries_in(tables.rentals, "rented_at", model.merged_deliveries())
+        model.backfill(new, lambda deliveries: tables.rentals, last_month=last_month)
+    elif files.exists(tables.spark, archive):
+        stored = _rental_archive(tables.spark, archive)
+        model.backfill(stored.deliveries(), stored.read, last_month=last_month)
+    else:
+        raise MissingSourceError(f"no rentals are archived at {archive}")
     result = JobResult(model.read())
     result.report.add("merged_deliveries", model.merged_deliveries())
+    return result
+
+
+def audit_months(tables: Tables, folder: str) -> JobResult:
+    """Count all rentals again, and warn about months that have changed since :func:`merge_months` took them."""
+    model = MonthlyMeans(tables.spark, folder)
+    result = JobResult(model.read())
     for name, late in result.report.add("late_ratings", model.late_ratings(tables.rentals)).items():
         remedy = "merge them as a late batch" if late > 0 else "rebuild in a new folder"
         result.report.warn(f"delivery {name} has {late:+} ratings since it was merged; {remedy}")
@@ -61,7 +90,7 @@ def merge_months(tables: Tables, folder: str, last_month: str | None = None) ->
 def merge_late_rentals(tables: Tables, folder: str, late: str | DataFrame) -> JobResult:
     """Add a batch of ``late`` rentals, a path or a DataFrame, to the means of :func:`merge_months`.
 
-    No earlier rental is read again, and a second run with the same batch changes nothing.
+    Of earlier merges only the ids of the batch's months are read. A rental counts once, however often it is offered.
     """
     model = MonthlyMeans(tables.spark, folder)
     if not model.merged_deliveries():
@@ -73,7 +102,7 @@ def merge_late_rentals(tables: Tables, folder: str, late: str | DataFrame) -> Jo
 
 
 def merge_patches(tables: Tables, folder: str) -> JobResult:
-    """Months whose patches are as they were at the last run are skipped."""
+    """New reviews are inserted. Months whose patches are as they were at the last run are skipped."""
     ratings = PatchedRatings(tables.spark, folder, tables.rental_reviews)
     merged = ratings.backfill(tables.rating_patches)
     result = JobResult(ratings.read())

@@ -41,6 +41,13 @@ def merge_monthly_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_months(Tables(spark, data_dir), *new_paths(spark, "monthly_means")).rows
 
 
+def merge_archived_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs: store the rentals in a folder per month, then merge the means from there, opening each month once."""
+    tables, (archive, means) = Tables(spark, data_dir), new_paths(spark, "rental_archive", "monthly_means")
+    upkeep.archive_rentals(tables, archive)
+    return upkeep.merge_months(tables, means, archive=archive).rows
+
+
 def upsert_rating_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review once, with its latest rating, maintained by merging deliveries of patches."""
     return upkeep.merge_patches(Tables(spark, data_dir), *new_paths(spark, "patched_ratings")).rows

@@ -2,39 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.operators.collaborative import rated_pairs
 from hemline.operators.patches import PATCH_KEY, usable_patches
 from hemline.scaling.joins import attach
+from hemline.scaling.scratch import checkpoint
+from hemline.sources import files
 from hemline.sources.merged_table import MergedTable
+from hemline.sources.months import MonthArchive, deliveries_in, delivery_of, rows_of
+from hemline.sources.schemas import Field, Schema
 
-UNDATED = "undated"
-
-
-def delivery_of(time_column: str) -> Column:
-    """The monthly delivery that a row belongs to, named by its first day, or 'undated'."""
-    return F.coalesce(utc_month(time_column).cast("string"), F.lit(UNDATED))
-
-
-def deliveries_in(rows: DataFrame, time_column: str) -> list[str]:
-    return sorted(row[0] for row in rows.select(delivery_of(time_column)).distinct().collect())
-
-
-def rows_of(rows: DataFrame, time_column: str, deliveries: Collection[str]) -> DataFrame:
-    """The rows of the named deliveries. Their time span is stated as well, so the scan can skip other months."""
-    time = F.col(time_column)
-    in_span = time.isNull() & F.lit(UNDATED in deliveries)
-    if months := [F.lit(f"{name}T00:00:00Z").cast("timestamp") for name in deliveries if name != UNDATED]:
-        starts = F.array(*months)
-        in_span |= time.between(F.array_min(starts), F.array_max(starts) + F.expr("INTERVAL 32 DAYS"))
-    return rows.where(in_span & delivery_of(time_column).isin(list(deliveries)))
+_RECEIPTS = Schema("receipts", (Field("rental_id", "bigint"), Field("rented_at", "timestamp")), row_id="rental_id")
 
 
 def _per_delivery(rows: DataFrame, time_column: str, summary: Column) -> dict[str, Any]:
@@ -52,9 +38,13 @@ def _in_runs(deliveries: list[str], runs: int) -> list[list[str]]:
 
 
 class MonthlyMeans:
-    """The mean-rating model. Sums and counts are stored, so a mean is never a mean of monthly means."""
+    """The mean-rating model. Sums and counts are stored, so a mean is never a mean of monthly means.
+
+    Each merge also leaves a receipt: the ids of its rentals, by month. Only late batches look at receipts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
         self._table = MergedTable(spark, folder, self._combine)
 
     @staticmethod
@@ -71,7 +61,7 @@ class MonthlyMeans:
     def merge(self, rentals: DataFrame, deliveries: Collection[str] | None = None) -> list[str]:
         """Merge the named deliveries of ``rentals``, by default all, and return those that were new."""
         known = self.merged_deliveries()
-        new = sorted(set(deliveries_in(rentals, "rented_at") if deliveries is None else deliveries) - set(known))
+        new = sorted(set(deliveries_in(rentals, "rented_at", known) if deliveries is None else deliveries) - set(known))
         if new or not self._table.exists():
             self._add(rentals, new, deliveries=sorted(known + new))
         return new
@@ -79,33 +69,39 @@ class MonthlyMeans:
     def merge_late(self, late: DataFrame) -> dict[str, int]:
         """Add rentals that came after their months were merged, and return how many ratings each month has gained.
 
-        A batch is known by its checksum and merged once; different batches must not share rows. Its rows of months
-        that are still open are left to those months' merges.
+        Rentals that any earlier merge has counted are passed over, so batches may overlap or be offered again. Rows of
+        months that are still open are left to those months' merges.
         """
-        known = self._table.progress().get("late_batches", [])
-        batch = late.agg(_checksum("rental_id", *PAIR, "rating", "rented_at")).first()[0]
-        if batch is None or batch in known:
-            return {}
-        return self._add(late, self.merged_deliveries(), late_batches=[*known, batch])
-
-    def backfill(self, rentals: DataFrame, runs: int = 3, last_month: str | None = None) -> None:
-        """Merge a whole history in several runs. After a stop, the finished runs are skipped.
+        months = sorted(set(deliveries_in(rated_pairs(late), "rented_at")) & set(self.merged_deliveries()))
+        receipts = [name for name, covered in self._progress("receipts").items() if set(covered) & set(months)]
+        if receipts:
+            counted = reduce(DataFrame.union, (self._receipt(name).read(months) for name in receipts))
+            late = checkpoint(rated_pairs(late).join(counted, "rental_id", "left_anti"))
+        return {} if rows_of(late, "rented_at", months).isEmpty() else self._add(late, months)
+
+    def backfill(
+        self, offered: list[str], read: Callable[[list[str]], DataFrame], runs: int = 3, last_month: str | None = None
+    ) -> None:
+        """Merge the ``offered`` deliveries that are new, in several runs. ``read`` gives the rentals for some of them.
 
         With the ``last_month`` that is closed, such as '2024-03', later and undated rentals are left for another time.
         """
-        closed = [name for name in deliveries_in(rentals, "rented_at") if not last_month or name[:7] <= last_month]
-        for deliveries in _in_runs(closed, runs):
-            self.merge(rentals, deliveries)
+        closed = {name for name in offered if not last_month or name[:7] <= last_month}
+        for deliveries in _in_runs(sorted(closed - set(self.merged_deliveries())), runs):
+            self.merge(read(deliveries), deliveries)
 
     def late_ratings(self, rentals: DataFrame) -> dict[str, int]:
         """For each merged delivery whose size has changed since, how many more ratings ``rentals`` has of it now."""
         now = _per_delivery(rated_pairs(rentals), "rented_at", F.count("*"))
-        return {name: now.get(name, 0) - size for name, size in self._sizes().items() if now.get(name, 0) != size}
+        changes = {name: now.get(name, 0) - size for name, size in self._progress("sizes").items()}
+        return {name: change for name, change in changes.items() if change}
 
     def _add(self, rentals: DataFrame, months: list[str], **progress: list[str]) -> dict[str, int]:
         """Merge the ratings of some months in one step with the ``progress``, and return their numbers."""
         ratings = rated_pairs(rows_of(rentals, "rented_at", months))
-        added, sizes = _per_delivery(ratings, "rented_at", F.count("*")), self._sizes()
+        ratings, receipt = checkpoint(ratings.select("rental_id", *PAIR, "rating", "rented_at")), uuid.uuid4().hex
+        self._receipt(receipt).add(ratings)
+        added, sizes = _per_delivery(ratings, "rented_at", F.count("*")), self._progress("sizes")
         sizes |= {month: sizes.get(month, 0) + added.get(month, 0) for month in months}
         changes = ratings.select(
             *PAIR,
@@ -113,11 +109,15 @@ class MonthlyMeans:
             F.col("rating").alias("rating_sum"),
             F.col("rented_at").alias("last_rented_at"),
         )
-        self._table.merge(changes, sizes=sizes, **progress)
+        receipts = self._progress("receipts") | {receipt: list(added)}
+        self._table.merge(changes, sizes=sizes, receipts=receipts, **progress)
         return added
 
-    def _sizes(self) -> dict[str, int]:
-        return self._table.progress().get("sizes", {})
+    def _progress(self, name: str) -> dict[str, Any]:
+        return self._table.progress().get(name, {})
+
+    def _receipt(self, name: str) -> MonthArchive:
+        return MonthArchive(self._spark, files.join(self._folder, "receipts", name), _RECEIPTS, "rented_at")
 
     def read(self) -> DataFrame:
         mean = F.col("rating_sum") / F.col("n_ratings")
@@ -132,11 +132,21 @@ class PatchedRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame):
-        """``reviews`` become the initial table, unless one is stored already."""
+        """Those of the ``reviews`` that are not stored yet are inserted, with the patches that have come so far."""
         self._table = MergedTable(spark, folder, lambda rows: self._latest(rows, ["review_id", *PATCH_KEY]))
-        if not self._table.exists():
-            unpatched = {"patched": F.lit(False), "patched_at": F.lit(None).cast("timestamp")}
-            self._table.merge(reviews.withColumns(unpatched))
+        self._patches = MergedTable(spark, files.join(folder, "patches"), lambda rows: self._latest(rows, PATCH_KEY))
+        new = reviews.select("review_id", *PATCH_KEY, "rating")
+        if self._table.exists():
+            new = checkpoint(new.join(self._table.read_uncombined(), "review_id", "left_anti"))
+        if not (self._table.exists() and new.isEmpty()):
+            self._insert(new)
+
+    def _insert(self, reviews: DataFrame) -> None:
+        versions = reviews.withColumns({"patched": F.lit(False), "patched_at": F.lit(None).cast("timestamp")})
+        if self._patches.exists():
+            patched = attach(reviews.drop("rating"), self._patches.read(), PATCH_KEY, spread_by="review_id")
+            versions = versions.unionByName(patched.where("patched"))
+        self._table.merge(versions)
 
     @staticmethod
     def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -144,10 +154,14 @@ class PatchedRatings:
         return winners.select(*keys, "winner.rating", "winner.patched", "winner.patched_at")
 
     def merge(self, patches: DataFrame, **progress: Any) -> None:
-        """Merge one delivery. Only the reviews whose rating it supersedes are written."""
+        """Merge one delivery. Only the reviews whose rating it supersedes are written.
+
+        The winning patch of each pair is kept as well, for reviews that are still to come.
+        """
         version = F.struct("patched", "patched_at", "rating")
         usable = usable_patches(patches).withColumn("patched", F.lit(True))
-        offers = usable.groupBy(PATCH_KEY).agg(F.max(version).alias("offer"))
+        offers = checkpoint(usable.groupBy(PATCH_KEY).agg(F.max(version).alias("offer")))
+        self._patches.merge(offers.select(*PATCH_KEY, "offer.*"))
         winners = (
             attach(self._table.read_uncombined(), offers, PATCH_KEY, spread_by="review_id")
             .where("offer IS NOT NULL")

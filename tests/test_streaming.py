@@ -14,9 +14,10 @@ from hemline.plans.scoring import ScoredHistory
 from hemline.queries import incremental, incremental_sql, ratings_sql
 from hemline.scaling.frames import local_frame
 from hemline.sources import files
+from hemline.sources.months import deliveries_in
 from hemline.sources.tables import Tables
 from hemline.streaming.catalog import LiveCatalog
-from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings, deliveries_in
+from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings
 from hemline.streaming.rentals import DailyHitRate, LiveScores
 from hemline.streaming.reviews import ReviewCleaner, ShopperAssigner
 from tests import made_up
@@ -162,15 +163,17 @@ def test_late_and_repeated_patches_change_nothing(spark, tables, odd_dir, tmp_pa
 def test_a_month_that_grows_after_its_merge_is_reported_and_an_open_one_waits(tables, odd_dir, tmp_path):
     early = tables.using(rentals=tables.rentals.where("rented_at < '2024-03-01T00:00:00Z' OR rental_id % 2 = 0"))
     complete = run_sql(odd_dir, incremental_sql.MERGED_MEANS)
-    assert "warnings" not in upkeep.merge_months(early, str(tmp_path / "hasty")).report
-    hasty = upkeep.merge_months(tables, str(tmp_path / "hasty"))
+    upkeep.merge_months(early, str(tmp_path / "hasty"))
+    assert "warnings" not in upkeep.audit_months(early, str(tmp_path / "hasty")).report
+    upkeep.merge_months(tables, str(tmp_path / "hasty"))
+    hasty = upkeep.audit_months(tables, str(tmp_path / "hasty"))
     lost = sum(complete["n_ratings"].to_pylist()) - sum(row.n_ratings for row in hasty.rows.collect())
     assert sum(hasty.report["late_ratings"].values()) == lost > 0
     assert "2024-03-01" in hasty.report["warnings"][0]
 
     upkeep.merge_months(early, str(tmp_path / "patient"), last_month="2024-02")
     patient = upkeep.merge_months(tables, str(tmp_path / "patient"))
-    assert "warnings" not in patient.report
+    assert "warnings" not in upkeep.audit_months(tables, str(tmp_path / "patient")).report
     assert_same(patient.rows, complete)
 
 
@@ -184,7 +187,7 @@ def test_late_rentals_are_added_once_and_those_of_open_months_wait(tables, odd_d
     stop_next_merge(after_effect=False)
     with pytest.raises(InterruptedError):
         upkeep.merge_late_rentals(tables, folder, late)
-    warned = upkeep.merge_months(tables, folder, last_month="2024-02")
+    warned = upkeep.audit_months(tables, folder)
     assert_same(warned.rows, missing)
 
     added = upkeep.merge_late_rentals(tables, folder, late).report["added_ratings"]
@@ -192,10 +195,23 @@ def test_late_rentals_are_added_once_and_those_of_open_months_wait(tables, odd_d
     for nothing_new in (late.repartition(3), late.limit(0)):
         assert upkeep.merge_late_rentals(tables, folder, nothing_new).report["added_ratings"] == {}
     complete = upkeep.merge_months(tables, folder)
-    assert "warnings" not in complete.report
+    assert "warnings" not in upkeep.audit_months(tables, folder).report
     assert_same(complete.rows, run_sql(odd_dir, incremental_sql.MERGED_MEANS))
 
 
+def test_late_batches_may_overlap_each_other_and_the_merged_months(tables, odd_dir, tmp_path):
+    upkeep.merge_months(tables.using(rentals=tables.rentals.where("rental_id % 4 > 1")), str(tmp_path))
+    for late in ("rental_id % 4 = 0", "rental_id % 4 < 3"):
+        means = upkeep.merge_late_rentals(tables, str(tmp_path), tables.rentals.where(late)).rows
+    assert_same(means, run_sql(odd_dir, incremental_sql.MERGED_MEANS))
+
+
+def test_reviews_that_arrive_after_their_patches_are_inserted_and_patched(tables, odd_dir, tmp_path):
+    upkeep.merge_patches(tables.using(rental_reviews=tables.rental_reviews.where("review_id % 2 = 0")), str(tmp_path))
+    later = upkeep.merge_patches(tables.using(rating_patches=tables.rating_patches.limit(0)), str(tmp_path))
+    assert_same(later.rows, run_sql(odd_dir, incremental_sql.LATEST_RATINGS))
+
+
 def test_a_patch_run_writes_only_what_is_new_and_wins(spark, tables, tmp_path):
     def patches(*listed):
         return local_frame(spark, listed, "user_id long, item_id long, rating double, patched_at string")
@@ -213,7 +229,7 @@ def test_a_patch_run_writes_only_what_is_new_and_wins(spark, tables, tmp_path):
     result = upkeep.merge_patches(first.using(rating_patches=late), str(tmp_path))
     assert result.report["merged_deliveries"] == ["2023-01-01"]
     assert dict(result.rows.select("review_id", "rating").collect()) == {0: 6.0, 1: 4.0}
-    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - stored)).count() == 1
+    assert spark.read.parquet(*map(str, set(tmp_path.glob("*/*.parquet")) - stored)).count() == 1
 
 
 def test_a_stream_takes_the_column_names_that_a_batch_takes(spark, tables, odd_dir, tmp_path):
