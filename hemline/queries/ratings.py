@@ -20,6 +20,11 @@ def rating_matrix_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.group_matrix(Tables(spark, data_dir).rentals)
 
 
+def rating_matrix_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each context's mean ratings, with a column for each of the 100 most rated products and one for all others."""
+    return collaborative.product_matrix(context_product_means(spark, data_dir))
+
+
 def build_smoothed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write rating and fit per context and product, pulled to the overall mean where users are few."""
     return scoring.build_smoothed_scores(Tables(spark, data_dir), *new_paths(spark, "smoothed_scores")).rows
