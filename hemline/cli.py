@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline import queries
 from hemline.errors import HemlineError
-from hemline.plans import clustering, exchange, full_run, preparation, rankers, scoring, texts, upkeep
+from hemline.operators.boosting import PATIENCE
+from hemline.operators.kprototypes import SPREAD, START_METHODS
+from hemline.plans import clustering, exchange, full_run, preparation, rankers, scoring, serving, styles, texts, upkeep
 from hemline.plans.report import JobResult
 from hemline.settings import SEED, build_session
 from hemline.sources import files
@@ -40,6 +42,15 @@ class _Call:
     def model(self) -> str:
         return self.options.model or self.path("ranker")
 
+    @property
+    def encoder(self) -> str:
+        return self.options.model or self.path("encoder")
+
+    @property
+    def draws(self) -> dict:
+        """How a clustering draws its starts."""
+        return {"seed": self.seed, "starts": self.options.starts}
+
     def path(self, name: str) -> str:
         return files.join(self.options.output, name)
 
@@ -59,6 +70,9 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     "fill-ratings": lambda call: texts.fill_missing_ratings(
         call.tables, *call.outputs("filled_reviews"), call.options.sentiment
     ),
+    "clean-reviews": lambda call: preparation.write_clean_reviews(
+        call.tables, *call.outputs("clean_train", "clean_test")
+    ),
     "prepare-train": lambda call: preparation.prepare_train_set(
         call.tables, *call.outputs("train_set"), call.path("size_scale.json"), seed=call.seed
     ),
@@ -72,27 +86,43 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
         call.tables, *call.outputs("train_set", "test_set"), call.path("size_scale.json"), call.seed
     ),
     "cluster-labelled-band": lambda call: clustering.cluster_with_labelled_band(
-        call.tables, *call.outputs("clustered_train", "clustered_test", "mean_ratings"), seed=call.seed
+        call.tables, *call.outputs("clustered_train", "clustered_test", "mean_ratings"), **call.draws
     ),
     "cluster-numeric-band": lambda call: clustering.cluster_with_numeric_band(
-        call.tables, *call.outputs("clustered_train", "clustered_test"), seed=call.seed
+        call.tables, *call.outputs("clustered_train", "clustered_test"), **call.draws
     ),
+    "learn-encoder": lambda call: styles.learn_style_encoder(call.tables, call.encoder, call.path("product_vectors")),
+    "encode-dresses": lambda call: styles.encode_dresses(call.tables, call.encoder, call.path("product_vectors")),
     "build-scores": lambda call: scoring.build_smoothed_scores(call.tables, *call.outputs("smoothed_scores")),
     "export-matrix": lambda call: exchange.export_rating_matrix(call.tables, call.path("rating_matrix")),
     "evaluate-means": lambda call: scoring.evaluate_mean_model(call.tables, call.seed),
     "evaluate-hybrid": lambda call: scoring.evaluate_dress_hybrid(call.tables),
     "rank-basic": lambda call: rankers.rank_with_basic_model(call.tables, call.seed),
     "compare-rankers": lambda call: rankers.compare_boosted_with_hybrid(call.tables, call.seed),
-    "train-ranker": lambda call: rankers.evaluate_out_of_fold_ranker(call.tables, call.model, call.seed),
+    "rank-by-demand": lambda call: rankers.rank_by_demand(call.tables, *call.outputs("demand_lists"), call.seed),
+    "store-features": lambda call: rankers.store_features(call.tables, call.path("feature_store")),
+    "trace-curves": lambda call: rankers.trace_validation_curves(
+        call.tables, call.model, call.seed, call.options.patience or PATIENCE, call.options.features
+    ),
+    "train-ranker": lambda call: rankers.evaluate_out_of_fold_ranker(
+        call.tables, call.model, call.seed, call.options.patience
+    ),
     "apply-ranker": lambda call: rankers.score_with_stored_ranker(
         call.tables, call.model, *call.outputs("recommendations")
     ),
+    "serve-requests": lambda call: serving.serve_requests(
+        call.tables, call.options.run or call.options.output, call.path("answers")
+    ),
     "clean-new-reviews": lambda call: upkeep.clean_new_reviews(call.tables, call.path("clean_reviews")),
     "assign-new-shoppers": lambda call: upkeep.assign_new_shoppers(call.tables, call.path("shopper_clusters")),
     "update-scores": lambda call: upkeep.update_scores(call.tables, call.path("live_scores")),
     "update-catalog": lambda call: upkeep.update_catalog(call.tables, call.path("live_catalog")),
     "update-hit-rates": lambda call: upkeep.update_hit_rates(call.tables, call.path("daily_hit_rates")),
-    "merge-months": lambda call: upkeep.merge_months(call.tables, call.path("monthly_means"), call.options.last_month),
+    "archive-rentals": lambda call: upkeep.archive_rentals(call.tables, call.path("rental_archive")),
+    "merge-months": lambda call: upkeep.merge_months(
+        call.tables, call.path("monthly_means"), call.options.last_month, call.options.archive
+    ),
+    "audit-months": lambda call: upkeep.audit_months(call.tables, call.path("monthly_means")),
     "merge-late": lambda call: upkeep.merge_late_rentals(call.tables, call.path("monthly_means"), call.options.late),
     "merge-patches": lambda call: upkeep.merge_patches(call.tables, call.path("patched_ratings")),
 }
@@ -147,9 +177,21 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=_JOBS, metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--table", metavar="TABLE=PATH", help="take a table from elsewhere", **repeatable)
     job.add_argument("--keep-empty", action="store_true", help="read quoted empty CSV fields as empty text, not null")
-    job.add_argument("--model", metavar="FOLDER", help="the stored ranker (default: ranker in the output folder)")
+    job.add_argument("--model", metavar="FOLDER", help="the stored ranker or encoder (default: in the output folder)")
+    job.add_argument("--patience", type=int, metavar="TREES", help="go on boosting until so many trees bring no gain")
+    job.add_argument("--features", metavar="FOLDER", help="the output of store-features, for trace-curves")
+    job.add_argument("--starts", choices=START_METHODS, default=SPREAD, help="how a clustering draws its starts")
+    job.add_argument("--run", metavar="FOLDER", help="a finished run, for serve-requests (default: the output folder)")
+    job.add_argument("--archive", metavar="FOLDER", help="the output of archive-rentals, for merge-months")
     job.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="the last complete month, for merge-months")
     job.add_argument("--late", metavar="PATH", help="rentals that came after their months' merge, for merge-late")
+    serve = commands.add_parser("serve", help="recommend to one shopper from a finished run")
+    serve.add_argument("--run", required=True, metavar="FOLDER", help="the output folder of that run")
+    serve.add_argument("--occasion", required=True)
+    serve.add_argument("--height", required=True, help="such as '5ft 6in'")
+    serve.add_argument("--size", required=True, help="the garment size, such as 10")
+    serve.add_argument("--bra-size", type=float, help="the band, such as 34")
+    serve.add_argument("--cup-size")
     query = commands.add_parser("query", parents=[common], help="run one named query")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="write the result, as CSV if the path ends in .csv")
@@ -160,6 +202,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "query":
         rows = named_queries()[options.name](spark, options.input)
         return write_and_keep(rows, options.output) if options.output else rows
+    if options.command == "serve":
+        typed = options.occasion, options.height, options.size, options.bra_size, options.cup_size
+        return serving.serve_shopper(spark, options.run, *typed).rows
     if options.command == "run":
         model = {"sentiment": options.sentiment, "sentiment_version": options.sentiment_version}
         folders, csv = (options.input, options.output), options.format == "csv"
