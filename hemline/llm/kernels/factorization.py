@@ -46,20 +46,48 @@ def fit(bags: Bags, labels: np.ndarray, rank: int, penalty: float, steps: int, s
     shrink = penalty / len(bags) / strength
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     random = np.random.default_rng(seed)
-    bias, weights, factors = 0.0, np.zeros(size), random.normal(0, _START_SPREAD, (size, rank))
-    bias_squares, (weight_squares, factor_squares) = _START_SQUARES, np.full((2, size), _START_SQUARES)
-    for _ in range(steps):
+    bias, bias_squares = 0.0, _START_SQUARES
+    weights = _Lasso(np.zeros((size, 1)), _WEIGHT_RATE * strength, shrink)
+    factors = _Lasso(random.normal(0, _START_SPREAD, (size, rank)), _FACTOR_RATE * strength, shrink)
+    for step in range(steps):
         chosen = np.concatenate([random.choice(texts, _TEXTS_PER_LABEL) for texts in classes])
         batch = _thinned(bags.take(chosen), random)
-        bias_slope, weight_slopes, factor_slopes = slopes(batch, labels[chosen], bias, weights, factors)
-        bias_squares += bias_slope**2
-        bias -= _WEIGHT_RATE * bias_slope / np.sqrt(bias_squares)
-        _descend(weights[:, None], weight_slopes[:, None], weight_squares, _WEIGHT_RATE * strength, shrink)
-        _descend(factors, factor_slopes, factor_squares, _FACTOR_RATE * strength, shrink)
+        terms, places = _renumbered(batch.terms, size)
+        own_weights, own_factors = weights.at(step, terms), factors.at(step, terms)
+        gradient = slopes(Bags(batch.first, places), labels[chosen], bias, own_weights[:, 0], own_factors)
+        bias_squares += gradient[0] ** 2
+        bias -= _WEIGHT_RATE * gradient[0] / np.sqrt(bias_squares)
+        weights.descend(step, terms, own_weights, gradient[1][:, None])
+        factors.descend(step, terms, own_factors, gradient[2])
+    weights, factors = weights.at(steps, slice(None))[:, 0], factors.at(steps, slice(None))
     used = (weights != 0) | factors.any(axis=1)
     return FactorizationMachine(vocabulary[used], float(bias), weights[used], factors[used])
 
 
+class _Lasso:
+    """A row of values per term under proximal AdaGrad.
+
+    Every step shortens every row towards zero. A row that is in no batch shrinks at a constant pace, so that is made
+    up for when it is next read, and a step costs as much as its batch however large the vocabulary is.
+    """
+
+    def __init__(self, values: np.ndarray, rates: np.ndarray, shrink: np.ndarray):
+        self._values, self._rates, self._shrink = values, rates, shrink
+        self._squares, self._moved_at = np.full(len(values), _START_SQUARES), np.zeros(len(values))
+
+    def at(self, step: int, terms: np.ndarray | slice) -> np.ndarray:
+        values = self._values[terms]
+        owed = (step - self._moved_at[terms]) * self._pace(terms) * self._shrink[terms]
+        return values * np.maximum(0, 1 - owed / np.maximum(np.sqrt(_squares(values)), 1e-12))[:, None]
+
+    def descend(self, step: int, terms: np.ndarray, values: np.ndarray, gradient: np.ndarray) -> None:
+        self._squares[terms] += _squares(gradient)
+        self._values[terms], self._moved_at[terms] = values - self._pace(terms)[:, None] * gradient, step
+
+    def _pace(self, terms: np.ndarray | slice) -> np.ndarray:
+        return self._rates[terms] / np.sqrt(self._squares[terms])
+
+
 def slopes(
     bags: Bags, labels: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -87,12 +115,13 @@ def _thinned(bags: Bags, random: np.random.Generator) -> Bags:
     return Bags(np.concatenate([[0], np.cumsum(kept)])[bags.first], bags.terms[kept])
 
 
-def _descend(values: np.ndarray, slopes: np.ndarray, squares: np.ndarray, rate: np.ndarray, shrink: np.ndarray) -> None:
-    """One step, in place, for each term's row of ``values``, which is then shortened towards zero."""
-    squares += _squares(slopes)
-    step = rate / np.sqrt(squares)
-    values -= step[:, None] * slopes
-    values *= np.maximum(0, 1 - step * shrink / np.maximum(np.sqrt(_squares(values)), 1e-12))[:, None]
+def _renumbered(terms: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms and each term's place among them, without a sort."""
+    is_present, places = np.zeros(n_terms, bool), np.empty(n_terms, np.intp)
+    is_present[terms] = True
+    distinct = np.flatnonzero(is_present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[terms]
 
 
 def _strengths(bags: Bags, labels: np.ndarray, n_terms: int) -> np.ndarray:
