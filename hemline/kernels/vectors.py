@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _QUERIES_PER_STEP = 512
+# Bounds a table of owners by products, however large a batch is.
+_PRODUCTS_PER_STEP = 2048
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -43,7 +45,7 @@ def merit(scores: np.ndarray, positions: np.ndarray) -> np.ndarray:
 def sum_by_owner(batches: Iterator[pa.RecordBatch], owners: pa.Array) -> Iterator[pa.RecordBatch]:
     """Add up a partition's vectors. A row is a product's ``embedding`` and its ``shares`` of (owner, n)."""
     sums, counts = 0.0, np.zeros(len(owners), np.int64)
-    for batch in batches:
+    for batch in (step for whole in batches for step in pa.table(whole).to_batches(_PRODUCTS_PER_STEP)):
         owner, times = pc.list_flatten(batch["shares"]).flatten()
         cells = pc.index_in(owner, owners).to_numpy(), pc.list_parent_indices(batch["shares"]).to_numpy()
         weights = np.zeros((len(owners), len(batch)))
@@ -56,6 +58,9 @@ def sum_by_owner(batches: Iterator[pa.RecordBatch], owners: pa.Array) -> Iterato
 
 def listed_cosines(embeddings: pa.Array, lists: pa.Array, owners: pa.Array, tastes: np.ndarray) -> pa.Array:
     """For each product, its cosine with the unit taste of every owner in its list; 0 if either is missing."""
+    if len(lists) > _PRODUCTS_PER_STEP:
+        steps = (slice(first, first + _PRODUCTS_PER_STEP) for first in range(0, len(lists), _PRODUCTS_PER_STEP))
+        return pa.concat_arrays([listed_cosines(embeddings[step], lists[step], owners, tastes) for step in steps])
     scores = np.zeros((len(embeddings), len(owners) + 1))
     has_vector = embeddings.is_valid().to_numpy(zero_copy_only=False)
     if has_vector.any():

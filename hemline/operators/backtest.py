@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-import datetime
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.operators import list_quality
-from hemline.operators.collaborative import MonthlyHistory
+from hemline.operators.collaborative import MonthlyHistory, RentalHistory, pooled, smoothed_scores
 from hemline.operators.hybrid import LIST_LENGTH, hybrid_lists
 from hemline.operators.style import with_style_score
 from hemline.scaling.ordering import as_code_lists
-from hemline.scaling.overlap import side_by_side
 from hemline.scaling.scratch import checkpoint
 
 
 def backtest_by_month(rentals: DataFrame, holdout: DataFrame, vectors: DataFrame) -> DataFrame:
     """Judge each month's holdout rentals, per context, by the list built from the rentals before that month.
 
-    Undated rows are ignored. Both tables are reduced to monthly sums first, and each month's rebuild works on those.
+    Undated rows are ignored. Both tables are reduced to monthly sums first. All months are then rebuilt in one plan, in
+    which a context before one month is an owner of its own, with its own scores and taste.
     """
-    spark, keys = rentals.sparkSession, ["month_start", "context"]
+    keys, owner = ["month_start", "context"], F.expr("month_start || context")
     dated = list_quality.with_context(holdout).dropna(subset="rented_at")
     demand = checkpoint(list_quality.demand(dated, utc_month("rented_at").alias("month_start")))
-    monthly = MonthlyHistory(rentals)
+    months = [month for (month,) in demand.select("month_start").distinct().collect()]
+    totals = MonthlyHistory(rentals).before(months)
 
-    def rebuild(month: datetime.date) -> DataFrame:
-        history = monthly.before(month)
-        lists = as_code_lists(hybrid_lists(with_style_score(history.smoothed_scores(), history, vectors)))
-        known = history.rollup("context").join(lists, "context", "left").withColumn("month_start", F.lit(month))
-        return checkpoint(known.select(*keys, F.col("n_rentals").alias("n_history"), "recommended"))
+    means = F.struct(pooled("rating_sum").alias("rating"), pooled("fit_sum").alias("fit"))
+    overall = totals.groupBy("month_start").agg(means.alias("overall"))
+    history = RentalHistory(totals.withColumn("context", owner))
+    scores = smoothed_scores(history.totals.join(F.broadcast(overall), "month_start"), F.col("overall"))
+    lists = as_code_lists(hybrid_lists(with_style_score(scores, history, vectors))).toDF("owner", "recommended")
+    known = totals.groupBy(keys).agg(F.sum("n_rentals").alias("n_history")).withColumn("owner", owner)
+    rebuilt = checkpoint(known.join(lists, "owner", "left").drop("owner"))
 
-    # Without any month, one is rebuilt all the same, to give the result its columns.
-    months = [month for (month,) in demand.select("month_start").distinct().collect()] or [datetime.date(1970, 1, 1)]
-    rebuilt = reduce(DataFrame.union, side_by_side(spark, *(partial(rebuild, month) for month in months)))
     listed = rebuilt.select(*keys, F.posexplode("recommended").alias("place", "product_code"))
     hits = demand.join(listed.withColumn("rank", F.col("place") + 1), ["month_start", *PAIR], "left")
     rates = list_quality.with_rates(hits.groupBy(keys).agg(*list_quality.hit_totals()))

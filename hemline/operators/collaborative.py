@@ -121,9 +121,12 @@ class MonthlyHistory:
         sums = dated.groupBy(keys).agg(*_sums(), F.lit(0).alias("n_users"))
         self._months = checkpoint(sums.unionByName(users, allowMissingColumns=True))
 
-    def before(self, month: datetime.date) -> RentalHistory:
+    def before(self, months: Sequence[datetime.date]) -> DataFrame:
+        """For each of the ``months``, as ``month_start``, the totals of all earlier rentals."""
         sums = [F.sum(name).alias(name) for name in self._months.drop(*PAIR, "month").columns]
-        return RentalHistory(checkpoint(self._months.where(F.col("month") < month).groupBy(PAIR).agg(*sums)))
+        later = F.filter(F.lit(list(months)).cast("array<date>"), lambda month: month > F.col("month"))
+        paired = self._months.withColumn("month_start", F.explode(later))
+        return checkpoint(paired.groupBy("month_start", *PAIR).agg(*sums))
 
 
 class FoldedHistory:
@@ -169,8 +172,8 @@ def overall_means(totals: DataFrame) -> Row:
     return totals.agg(pooled("rating_sum").alias("rating"), pooled("fit_sum").alias("fit")).first()
 
 
-def smoothed_scores(totals: DataFrame, overall: Row, strength: float = SMOOTHING_STRENGTH) -> DataFrame:
-    """``cf_rating_score``, ``cf_fit_score`` and ``n_users`` of every rated pair."""
+def smoothed_scores(totals: DataFrame, overall: Row | Column, strength: float = SMOOTHING_STRENGTH) -> DataFrame:
+    """``cf_rating_score``, ``cf_fit_score`` and ``n_users`` of every rated pair. ``overall`` may be a struct column."""
     scores = [
         smooth(_per_rating(f"{name}_sum"), F.col("n_users"), F.lit(overall[name]), strength).alias(f"cf_{name}_score")
         for name in ("rating", "fit")

@@ -27,7 +27,7 @@ BROADCAST_BYTES = Limit("spark.hemline.broadcastBytes", 64 << 20)
 # A join key that yields more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.hemline.hotKeyRows", 100_000)
 # Most contexts whose tastes are held as one matrix inside a task; more are joined row by row.
-DENSE_CONTEXTS = Limit("spark.hemline.denseContexts", 1024)
+DENSE_CONTEXTS = Limit("spark.hemline.denseContexts", 4096)
 # Vectors on either side of one tile of a blocked similarity computation.
 TILE_VECTORS = Limit("spark.hemline.tileVectors", 8192)
 # Largest set of product vectors that is broadcast as a search index; larger ones are searched by shuffle.
