@@ -96,7 +96,7 @@ def _check_inputs(inputs: Tables) -> list[str]:
 
 
 def _describe(spark: SparkSession, paths: list[str]) -> list[str]:
-    return [files.fingerprint(spark, path) for path in paths if files.exists(spark, path)]
+    return [files.fingerprint(spark, path) if files.exists(spark, path) else "missing" for path in paths]
 
 
 class _Stages:

@@ -5,6 +5,8 @@ Run again on the same folder, a job goes on from the last complete state.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.errors import MissingSourceError
@@ -18,6 +20,9 @@ from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings
 from hemline.streaming.rentals import DailyHitRate, LiveScores
 from hemline.streaming.reviews import ReviewCleaner, ShopperAssigner
 
+# Rentals that are recognised across runs must bring their ids. Numbers made up for each file would clash.
+_IDENTIFIED_RENTALS = replace(schemas.RENTALS, row_id=None)
+
 
 def clean_new_reviews(tables: Tables, folder: str) -> JobResult:
     job = ReviewCleaner(tables.spark, folder, tables.rental_reviews)
@@ -47,7 +52,7 @@ def update_hit_rates(tables: Tables, folder: str) -> JobResult:
 def archive_rentals(tables: Tables, folder: str) -> JobResult:
     """Store the rentals in a folder per month. Those that are stored already are passed over."""
     archive = _rental_archive(tables.spark, folder)
-    archive.add(tables.rentals)
+    archive.add(tables.read(_IDENTIFIED_RENTALS))
     result = JobResult(archive.read(archive.deliveries()))
     result.report.add("deliveries", archive.deliveries())
     return result
@@ -95,7 +100,7 @@ def merge_late_rentals(tables: Tables, folder: str, late: str | DataFrame) -> Jo
     model = MonthlyMeans(tables.spark, folder)
     if not model.merged_deliveries():
         raise MissingSourceError(f"no month has been merged at {folder}")
-    added = model.merge_late(tables.using(rentals=late).rentals)
+    added = model.merge_late(tables.using(rentals=late).read(_IDENTIFIED_RENTALS))
     result = JobResult(model.read())
     result.report.add("added_ratings", added)
     return result

@@ -204,6 +204,8 @@ def test_late_batches_may_overlap_each_other_and_the_merged_months(tables, odd_d
     for late in ("rental_id % 4 = 0", "rental_id % 4 < 3"):
         means = upkeep.merge_late_rentals(tables, str(tmp_path), tables.rentals.where(late)).rows
     assert_same(means, run_sql(odd_dir, incremental_sql.MERGED_MEANS))
+    with pytest.raises(MissingColumnError, match="rental_id"):
+        upkeep.merge_late_rentals(tables, str(tmp_path), tables.rentals.drop("rental_id"))
 
 
 def test_reviews_that_arrive_after_their_patches_are_inserted_and_patched(tables, odd_dir, tmp_path):
