@@ -77,8 +77,9 @@ def mix_sources(
 
     ``tokens`` counts a document's tokens, by default its words. Documents without any, such as null and empty ones,
     are left out. A null source is a source of its own. Ids only seed the permutations and may be null or repeat;
-    repeated rows are separate documents. A long text is never cut, even if it is larger than a block. The four added
-    columns replace any of their names, and an empty table gives no rows.
+    repeated rows are separate documents, and are dealt over all blocks if they would overfill one. A long text is never
+    cut, even if it is larger than a block. The four added columns replace any of their names, and an empty table gives
+    no rows.
     """
     rows = wrap(
         docs,
@@ -88,6 +89,9 @@ def mix_sources(
     )
     sizes = checkpoint(rows.drop("row")).where("n_tokens > 0")
     totals = checkpoint(sizes.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens")))
+    # Looking for one word is cheaper than counting them all a second time.
+    has_tokens = F.col("row")[text_column].rlike(r"\S") if tokens is None else F.col("n_tokens") > 0
+    rows, sizes = _tell_copies_apart(rows.where(has_tokens), sizes, block_tokens)
     sources = source_weights(totals, target_entropy, max_epochs, budget).select(
         "source",
         "weight",
@@ -115,10 +119,8 @@ def mix_sources(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     middle = F.col("preceding") + F.sum("n_tokens").over(so_far) - F.col("n_tokens") / 2
-    # Looking for one word is cheaper than counting them all a second time.
-    has_tokens = F.col("row")[text_column].rlike(r"\S") if tokens is None else F.col("n_tokens") > 0
     drawn = (
-        in_blocks(rows.where(has_tokens))
+        in_blocks(rows)
         .repartition("source", "block")
         .join(schedule.select("source", "block", "epoch", "preceding"), ["source", "block"])
         .withColumn("position", middle / F.col("budget"))
@@ -128,6 +130,29 @@ def mix_sources(
     return unwrap(drawn, {name: F.col(column) for name, column in added.items()})
 
 
+def _tell_copies_apart(rows: DataFrame, sizes: DataFrame, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` and their ``sizes``, with a key of its own for each copy of a document that would overfill a block.
+
+    Nothing in such rows differs, so they are stored and numbered by their place there, in ranges and not in one task.
+    """
+    keys = ["source", "key"]
+    counted = sizes.groupBy(keys).agg(F.count("*").alias("copies"), F.sum("n_tokens").alias("n_tokens"))
+    floods = checkpoint(counted.where((F.col("copies") > 1) & (F.col("n_tokens") > block_tokens)).drop("n_tokens"))
+    if floods.isEmpty():
+        return rows, sizes
+    marked_rows, marked_sizes = (
+        attach(side.withColumn("task", F.spark_partition_id()), floods, keys, "task", counted_in="copies")
+        for side in (rows, sizes)
+    )
+    copies = checkpoint(marked_rows.where("copies IS NOT NULL")).withColumn("place", F.monotonically_increasing_id())
+    apart = with_running_total(copies, ["n_tokens", "place"], 1, keys).withColumn("key", F.xxhash64("key", "preceding"))
+
+    def rekeyed(marked: DataFrame, columns: list[str]) -> DataFrame:
+        return marked.where("copies IS NULL").select(columns).union(apart.select(columns))
+
+    return rekeyed(marked_rows, rows.columns), rekeyed(marked_sizes, sizes.columns)
+
+
 def _furthest(holds: Callable[[float], bool], start: float, end: float) -> float:
     """By bisection, the point nearest to ``end`` up to which a condition that holds at ``start`` still holds."""
     if holds(end):

@@ -55,6 +55,20 @@ def test_the_mix_spends_each_budget_evenly_whatever_the_row_order(docs_of, any_s
     assert bag(mix_sources(docs_of(rows[::-1]).repartition(3), 0.95, block_tokens=100)) == bag(mixed)
 
 
+def test_a_flood_of_one_row_is_spread_over_the_whole_mix(docs_of, any_size):
+    chance = random.Random(3)
+    rows = documents([prose(chance, 10) for _ in range(600)], ["only"])
+    rows += [(None, *rows[0][1:])] * 300
+    mixed = mix_sources(docs_of(rows).repartition(3), 0, block_tokens=100).collect()
+    assert bag([row[:2] for row in mixed]) == bag([row[:2] for row in rows])
+    stream = sorted(mixed, key=lambda row: row.position)
+    sizes = np.array([row.n_tokens for row in stream])
+    assert [row.position for row in stream] == pytest.approx((sizes.cumsum() - sizes / 2) / sizes.sum())
+    per_stretch = np.array([row.doc_id is None for row in stream]).reshape(6, 150).sum(axis=1)
+    assert 30 < per_stretch.min() and per_stretch.max() < 70
+    assert bag(mix_sources(docs_of(rows[::-1]), 0, block_tokens=100)) == bag(mixed)
+
+
 def test_the_production_mix_equals_a_sequential_reader(spark, docs_of, tmp_path):
     """Only the seeded lots come from Spark. The exponent is found by a plain search over a fine grid."""
     chance, sources = random.Random(2), ["hot"] * 8 + ["b", "b", "c"]
