@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import backtest, collaborative, cross_validation, hybrid, list_quality, rating_errors
 from hemline.operators.collaborative import RentalHistory
+from hemline.operators.significance import paired_gains
 from hemline.plans import scoring
 from hemline.plans.scoring import ScoredHistory
 from hemline.scaling.frames import local_frame
+from hemline.scaling.ordering import best_products
 from hemline.sources.tables import Tables
 
 
@@ -54,6 +56,15 @@ def compare_hybrid_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.drop("n_evaluated")
 
 
+def list_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What smoothed ratings and the hybrid each gain over plain mean ratings, and whether chance could explain it."""
+    tables = Tables(spark, data_dir)
+    scored = ScoredHistory(tables)
+    by_mean = collaborative.mean_rating_lists(scored.history.pair_means(), hybrid.LIST_LENGTH)
+    smoothed = best_products(scored.scores, "cf_rating_score", hybrid.LIST_LENGTH)
+    return paired_gains(tables.holdout_rentals, by_mean, {"smoothed": smoothed, "hybrid": scored.hybrid_lists()})
+
+
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout quality of all 66 mixes of rating, fit and style in steps of ten percent."""
     tables, mixes = Tables(spark, data_dir), hybrid.weight_mixes()

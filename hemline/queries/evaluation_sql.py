@@ -53,6 +53,40 @@ HYBRID_AGAINST_MEANS = f"""
         FROM (SELECT {_BY_METRIC} AS baseline FROM ({_metrics(_TEN_BY_MEAN)}))
         JOIN (SELECT {_BY_METRIC} AS hybrid FROM ({HYBRID_METRICS})) USING (metric))"""
 
+_TEN_BY_SMOOTHED = f"SELECT *, {rank_by('cf_rating_score')} AS rank FROM ({SMOOTHED_SCORES}) QUALIFY rank <= 10"
+
+
+def _gains(model: str, lists: str) -> str:
+    return f"""(
+        WITH credits AS (
+            SELECT coalesce('user ' || user_id, 'rental ' || rental_id) AS customer,
+                unnest(['recall_at_10', 'mrr_at_10']) AS metric,
+                unnest([sign(old_rank), 1 / old_rank]) AS old_credit, unnest([sign(rank), 1 / rank]) AS credit
+            FROM {HOLDOUT}
+            LEFT JOIN (
+                SELECT context, product_code, rank AS old_rank FROM ({_TEN_BY_MEAN})) USING (context, product_code)
+            LEFT JOIN (SELECT context, product_code, rank FROM ({lists})) USING (context, product_code)
+            WHERE context IS NOT NULL),
+        leads AS (
+            SELECT *, coalesce(credit, 0) - coalesce(old_credit, 0) AS ahead FROM credits),
+        customers AS (
+            SELECT metric, count(*) AS n, sum(coalesce(old_credit, 0)) AS old_credit,
+                sum(coalesce(credit, 0)) AS credit, sum(residual) AS residual
+            FROM (SELECT *, ahead - avg(ahead) OVER (PARTITION BY metric) AS residual FROM leads)
+            GROUP BY metric, customer)
+        SELECT '{model}' AS model, metric, coalesce(sum(n), 0)::BIGINT AS n_evaluated, count(n) AS n_customers,
+            sum(old_credit) / sum(n) AS baseline, sum(credit) / sum(n) AS value, value - baseline AS gain,
+            sqrt(sum(residual * residual) * n_customers / nullif(n_customers - 1, 0)) / sum(n) AS standard_error
+        FROM (VALUES ('recall_at_10'), ('mrr_at_10')) AS metrics(metric) LEFT JOIN customers USING (metric)
+        GROUP BY metric)"""
+
+
+GAIN_INTERVALS = f"""
+    SELECT *, gain - 1.959963984540054 * standard_error AS gain_low,
+        gain + 1.959963984540054 * standard_error AS gain_high,
+        CASE WHEN gain_low > 0 THEN 'better' WHEN gain_high < 0 THEN 'worse' ELSE 'undecided' END AS verdict
+    FROM ({_gains("smoothed", _TEN_BY_SMOOTHED)} UNION ALL {_gains("hybrid", HYBRID_LISTS)})"""
+
 _MIXED = "(mix.rating_pct * cf_rating_score + mix.fit_pct * cf_fit_score + mix.style_pct * style_score) / 100"
 
 WEIGHT_SWEEP = f"""
