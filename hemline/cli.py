@@ -93,6 +93,7 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     ),
     "learn-encoder": lambda call: styles.learn_style_encoder(call.tables, call.encoder, call.path("product_vectors")),
     "encode-dresses": lambda call: styles.encode_dresses(call.tables, call.encoder, call.path("product_vectors")),
+    "compare-encoders": lambda call: styles.compare_encoders(call.tables, call.encoder),
     "build-scores": lambda call: scoring.build_smoothed_scores(call.tables, *call.outputs("smoothed_scores")),
     "export-matrix": lambda call: exchange.export_rating_matrix(call.tables, call.path("rating_matrix")),
     "evaluate-means": lambda call: scoring.evaluate_mean_model(call.tables, call.seed),
@@ -173,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("run", parents=[common, writing], help="from raw reviews to recommendations, resumably")
     run.add_argument("--sentiment-version", metavar="TEXT", help="lets a resumed run reuse that model's ratings")
+    run.add_argument("--learn-styles", action="store_true", help="learn the product vectors from the catalog")
     job = commands.add_parser("job", parents=[common, writing], help="run one job")
     job.add_argument("name", choices=_JOBS, metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--table", metavar="TABLE=PATH", help="take a table from elsewhere", **repeatable)
@@ -206,9 +208,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         typed = options.occasion, options.height, options.size, options.bra_size, options.cup_size
         return serving.serve_shopper(spark, options.run, *typed).rows
     if options.command == "run":
-        model = {"sentiment": options.sentiment, "sentiment_version": options.sentiment_version}
+        models = {name: getattr(options, name) for name in ("sentiment", "sentiment_version", "learn_styles")}
         folders, csv = (options.input, options.output), options.format == "csv"
-        return full_run.run(spark, *folders, options.seed, dict(options.encoding), csv=csv, **model).rows
+        return full_run.run(spark, *folders, options.seed, dict(options.encoding), csv=csv, **models).rows
     tables = Tables(spark, options.input, dict(options.encoding), options.keep_empty, **dict(options.table))
     return _JOBS[options.name](_Call(tables, options)).rows
 

@@ -13,7 +13,7 @@ from hemline.operators import hybrid, list_quality
 from hemline.operators.body_model import BodyModel
 from hemline.operators.cleaning import SizeScale
 from hemline.operators.sentiment import PROBABILITIES, SentimentModel
-from hemline.plans import clustering, preparation, scoring, texts
+from hemline.plans import clustering, preparation, scoring, styles, texts
 from hemline.plans.report import JobResult, Report
 from hemline.plans.serving import SERVING, StoredRun
 from hemline.scaling.joins import attach
@@ -26,11 +26,11 @@ _REQUIRED_INPUTS = (
     schemas.ARTICLES,
     schemas.OCCASIONS,
     schemas.STOP_WORDS,
-    schemas.PRODUCT_VECTORS,
     schemas.RENTAL_REVIEWS,
     schemas.RENTAL_REVIEWS.requiring("review_text"),
     schemas.SHOP_REVIEWS,
 )
+_LEARNED_VECTORS = "learned_vectors"
 
 
 def run(
@@ -43,6 +43,7 @@ def run(
     sentiment: SentimentModel | None = None,
     sentiment_version: str | None = None,
     keep_excluded: bool = False,
+    learn_styles: bool = False,
     csv: bool = False,
 ) -> JobResult:
     """Run every stage that is not finished yet, and return the recommendations.
@@ -55,13 +56,15 @@ def run(
     With a ``sentiment`` model none is learned, so no review needs a rating. Its filled ratings are reused only by a
     run that gives the same ``sentiment_version``. ``keep_excluded`` leaves the excluded occasions in the prepared and
     clustered sets, without a context. With ``csv``, a last stage writes every table as CSV too.
+
+    With ``learn_styles`` no ``product_vectors`` are needed: a stage learns an encoder and makes them from the catalog.
     """
     inputs = Tables(spark, input_folder, encodings)
-    stages = _Stages(inputs, output_folder, seed, sentiment, keep_excluded)
+    stages = _Stages(inputs, output_folder, seed, sentiment, keep_excluded, learn_styles)
     model = "learned" if sentiment is None else f"supplied {sentiment_version or uuid.uuid4().hex}"
     choices = {"fill": model, "prepare_train": keep_excluded}
     report = Report(stages_run=[])
-    predecessor = [seed, *_check_inputs(inputs)]
+    predecessor = [seed, *_check_inputs(inputs, learn_styles)]
     for name, stage, outputs in stages.in_order(csv):
         marker_path = files.join(output_folder, "_stages", f"{name}.json")
         marker = files.read_json(spark, marker_path) if files.exists(spark, marker_path) else {}
@@ -87,12 +90,13 @@ def _origin() -> Column:
     return F.when(F.col("patched"), "patch").otherwise(F.col("origin")).alias("origin")
 
 
-def _check_inputs(inputs: Tables) -> list[str]:
+def _check_inputs(inputs: Tables, learn_styles: bool) -> list[str]:
     """Fail before any work if a table or column is missing; otherwise describe the tables."""
-    for schema in _REQUIRED_INPUTS:
+    required = _REQUIRED_INPUTS if learn_styles else (*_REQUIRED_INPUTS, schemas.PRODUCT_VECTORS)
+    for schema in required:
         inputs.read(schema)
     optional = [] if inputs.read_if_present(schemas.RATING_PATCHES) is None else [schemas.RATING_PATCHES]
-    return _describe(inputs.spark, sorted({inputs.path(schema) for schema in (*_REQUIRED_INPUTS, *optional)}))
+    return _describe(inputs.spark, sorted({inputs.path(schema) for schema in (*required, *optional)}))
 
 
 def _describe(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -102,11 +106,21 @@ def _describe(spark: SparkSession, paths: list[str]) -> list[str]:
 class _Stages:
     """Each stage takes the paths of its outputs, and reads from disk what earlier stages wrote."""
 
-    def __init__(self, inputs: Tables, folder: str, seed: int, sentiment: SentimentModel | None, keep_excluded: bool):
+    def __init__(
+        self,
+        inputs: Tables,
+        folder: str,
+        seed: int,
+        sentiment: SentimentModel | None,
+        keep_excluded: bool,
+        learn_styles: bool,
+    ):
         self._folder, self._seed, self._sentiment, self._keep_excluded = folder, seed, sentiment, keep_excluded
+        self._learn_styles = learn_styles
         self._tables = inputs.using(
             catalog_labels=self.path("catalog_labels.csv"),
             **{name: self.path(name) for name in ("train_set", "test_set", "smoothed_scores")},
+            **({"product_vectors": self.path(_LEARNED_VECTORS)} if learn_styles else {}),
         )
 
     def in_order(self, csv: bool) -> list[tuple[str, Callable[..., JobResult], list[str]]]:
@@ -121,6 +135,8 @@ class _Stages:
         ]
         tables = [name for _, _, outputs in stages for name in outputs if "." not in name and name != SERVING]
         copies = [f"{name}.csv" for name in tables]
+        if self._learn_styles:
+            stages.insert(-1, ("encode", self._encode, ["encoder", _LEARNED_VECTORS]))
         return [*stages, ("export", self._export, copies)] if csv else stages
 
     def path(self, name: str) -> str:
@@ -156,6 +172,10 @@ class _Stages:
     def _score(self, output: str) -> JobResult:
         return scoring.build_smoothed_scores(self._clustered(), output)
 
+    def _encode(self, encoder: str, vectors: str) -> JobResult:
+        styles.store_encoder(self._tables, encoder)
+        return styles.encode_dresses(self._tables, encoder, vectors)
+
     def _recommend(self, output: str, serving: str) -> JobResult:
         tables, report = self._clustered(), Report()
         ranked = scoring.ScoredHistory(tables).hybrid_lists()

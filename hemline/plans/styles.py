@@ -1,16 +1,23 @@
-"""Jobs that learn a style encoder from the catalog, and turn catalog texts into product vectors with it."""
+"""Jobs that learn a style encoder from the catalog, turn catalog texts into product vectors, and judge them."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import without, words
-from hemline.operators import catalog, encoding
+from hemline.operators import catalog, encoding, hybrid
+from hemline.operators.collaborative import RentalHistory
+from hemline.operators.significance import paired_gains
+from hemline.operators.style import with_style_score
 from hemline.operators.tfidf import stop_list
 from hemline.operators.word_vectors import WordVectors
 from hemline.plans.report import JobResult, Report
+from hemline.scaling.overlap import side_by_side
 from hemline.scaling.scratch import checkpoint
+from hemline.sources.schemas import PRODUCT_VECTORS
 from hemline.sources.sinks import write_table
 from hemline.sources.tables import Tables
 
@@ -18,16 +25,20 @@ from hemline.sources.tables import Tables
 _LEAST_DRESSES = 5
 
 
+def store_encoder(tables: Tables, encoder_folder: str) -> str:
+    """Learn word vectors from the names and descriptions of all articles; returns the path where they are stored."""
+    texts = tables.articles.select(F.concat_ws(" ", "prod_name", "detail_desc").alias("style_text"))
+    return WordVectors.learn(texts, stop_list(tables.stop_words, "catalog")).save(encoder_folder)
+
+
 def learn_style_encoder(tables: Tables, encoder_folder: str, vectors_output: str) -> JobResult:
-    """Learn word vectors from the names and descriptions of all articles, store them, and encode every dress.
+    """Learn and store the encoder, and encode every dress.
 
     The result has the dresses and, to judge the encoder by, their common words. A word's ``occasion`` is the only one
     whose description has it. The encoder never sees those descriptions, so words of one occasion lie close together
     only if it has learned their meaning.
     """
-    stop_words = stop_list(tables.stop_words, "catalog")
-    texts = tables.articles.select(F.concat_ws(" ", "prod_name", "detail_desc").alias("style_text"))
-    path = WordVectors.learn(texts, stop_words).save(encoder_folder)
+    path, stop_words = store_encoder(tables, encoder_folder), stop_list(tables.stop_words, "catalog")
     dresses = encode_dresses(tables, encoder_folder, vectors_output)
     dresses.report.add("encoder", path)
 
@@ -51,3 +62,37 @@ def encode_dresses(tables: Tables, encoder_folder: str, output: str) -> JobResul
     write_table(dresses.select("product_code", "embedding"), output)
     report.add("n_dresses", dresses.count())
     return JobResult(dresses, report)
+
+
+def compare_encoders(tables: Tables, encoder_folder: str, **others: encoding.TextEncoder) -> JobResult:
+    """What each kind of style vector adds to the hybrid on the holdout, over lists by rating and fit alone.
+
+    The kinds are ``hashed`` words, an encoder that is ``learned`` and stored here, any ``others``, and the
+    ``delivered`` vectors if there are some. All rank the same candidates, whose smoothed scores are computed once.
+    """
+    report, holdout, delivered = Report(), tables.holdout_rentals, tables.read_if_present(PRODUCT_VECTORS)
+    path, history, texts = side_by_side(
+        tables.spark,
+        lambda: store_encoder(tables, encoder_folder),
+        lambda: RentalHistory.of(tables.rentals),
+        lambda: checkpoint(catalog.dress_style_texts(tables.articles)),
+    )
+    report.add("encoder", path)
+    scores = checkpoint(history.smoothed_scores())
+
+    def ranked_with(vectors: DataFrame) -> DataFrame:
+        return checkpoint(hybrid.hybrid_lists(with_style_score(scores, history, vectors)))
+
+    def encoded_by(encoder: encoding.TextEncoder) -> DataFrame:
+        return ranked_with(checkpoint(encoding.embed(texts, encoder).drop("style_text")))
+
+    encoders = {"hashed": encoding.hashed_words, "learned": WordVectors.load(tables.spark, encoder_folder), **others}
+    steps = {name: partial(encoded_by, encoder) for name, encoder in encoders.items()}
+    if delivered is not None:
+        steps["delivered"] = partial(ranked_with, delivered)
+    lists = dict(zip(steps, side_by_side(tables.spark, *steps.values())))
+    styleless = hybrid.hybrid_lists(scores.withColumn("style_score", F.lit(0.0)))
+    gains = checkpoint(paired_gains(holdout, styleless, lists))
+    if all(row["verdict"] != "better" for row in report.add_rows("gains", gains, "metric", "model")):
+        report.warn("this holdout shows no gain from any style vectors")
+    return JobResult(gains, report)

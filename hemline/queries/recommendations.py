@@ -67,6 +67,11 @@ def raw_reviews_to_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return full_run.run(spark, data_dir, *new_paths(spark, "full_run")).rows
 
 
+def run_with_learned_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the full run without delivered vectors; it learns a style encoder from the catalog and ranks with that."""
+    return full_run.run(spark, data_dir, *new_paths(spark, "full_run"), learn_styles=True).rows
+
+
 def run_with_supplied_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the full run with a lexicon as its sentiment model; returns each train rating with its origin and rank."""
     (output,) = new_paths(spark, "full_run")
