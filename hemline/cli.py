@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline import queries
 from hemline.errors import HemlineError
-from hemline.operators.boosting import PATIENCE
+from hemline.operators.boosting import PATIENCE, SWEPT_PATIENCES
 from hemline.operators.kprototypes import SPREAD, START_METHODS
 from hemline.plans import clustering, exchange, full_run, preparation, rankers, scoring, serving, styles, texts, upkeep
 from hemline.plans.report import JobResult
@@ -51,6 +51,12 @@ class _Call:
         """How a clustering draws its starts."""
         return {"seed": self.seed, "starts": self.options.starts}
 
+    @property
+    def patiences(self) -> list[int]:
+        """The steps of a sweep that ends at the chosen patience."""
+        most = self.options.patience or PATIENCE
+        return [*(patience for patience in SWEPT_PATIENCES if patience < most), most]
+
     def path(self, name: str) -> str:
         return files.join(self.options.output, name)
 
@@ -98,13 +104,14 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     "export-matrix": lambda call: exchange.export_rating_matrix(call.tables, call.path("rating_matrix")),
     "evaluate-means": lambda call: scoring.evaluate_mean_model(call.tables, call.seed),
     "evaluate-hybrid": lambda call: scoring.evaluate_dress_hybrid(call.tables),
-    "rank-basic": lambda call: rankers.rank_with_basic_model(call.tables, call.seed),
-    "compare-rankers": lambda call: rankers.compare_boosted_with_hybrid(call.tables, call.seed),
+    "rank-basic": lambda call: rankers.rank_with_basic_model(call.tables, call.seed, call.options.patience),
+    "compare-rankers": lambda call: rankers.compare_boosted_with_hybrid(call.tables, call.seed, call.options.patience),
     "rank-by-demand": lambda call: rankers.rank_by_demand(call.tables, *call.outputs("demand_lists"), call.seed),
     "store-features": lambda call: rankers.store_features(call.tables, call.path("feature_store")),
     "trace-curves": lambda call: rankers.trace_validation_curves(
         call.tables, call.model, call.seed, call.options.patience or PATIENCE, call.options.features
     ),
+    "sweep-patience": lambda call: rankers.sweep_patience(call.tables, call.seed, call.patiences),
     "train-ranker": lambda call: rankers.evaluate_out_of_fold_ranker(
         call.tables, call.model, call.seed, call.options.patience
     ),
@@ -148,6 +155,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _count(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is less than 1")
+    return int(text)
+
+
 def _month(text: str) -> str:
     return f"{datetime.date.fromisoformat(f'{text}-01'):%Y-%m}"
 
@@ -180,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--table", metavar="TABLE=PATH", help="take a table from elsewhere", **repeatable)
     job.add_argument("--keep-empty", action="store_true", help="read quoted empty CSV fields as empty text, not null")
     job.add_argument("--model", metavar="FOLDER", help="the stored ranker or encoder (default: in the output folder)")
-    job.add_argument("--patience", type=int, metavar="TREES", help="go on boosting until so many trees bring no gain")
+    job.add_argument("--patience", type=_count, metavar="TREES", help="boost until so many trees bring no gain")
     job.add_argument("--features", metavar="FOLDER", help="the output of store-features, for trace-curves")
     job.add_argument("--starts", choices=START_METHODS, default=SPREAD, help="how a clustering draws its starts")
     job.add_argument("--run", metavar="FOLDER", help="a finished run, for serve-requests (default: the output folder)")

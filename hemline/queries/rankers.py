@@ -101,6 +101,11 @@ def boosted_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankers.trace_validation_curves(Tables(spark, data_dir), *new_paths(spark, "rankers")).rows
 
 
+def boosted_patience_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: what waiting for 1 to 50 flat trees costs the out-of-fold ranker, and gives it in error and list quality."""
+    return rankers.sweep_patience(Tables(spark, data_dir)).rows
+
+
 def popularity_aware_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: learn what customers take and not how they rate it; every candidate with that rank and the hybrid's."""
     return rankers.rank_by_demand(Tables(spark, data_dir), *new_paths(spark, "demand_lists")).rows
