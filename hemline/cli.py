@@ -106,7 +106,13 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     "evaluate-hybrid": lambda call: scoring.evaluate_dress_hybrid(call.tables),
     "rank-basic": lambda call: rankers.rank_with_basic_model(call.tables, call.seed, call.options.patience),
     "compare-rankers": lambda call: rankers.compare_boosted_with_hybrid(call.tables, call.seed, call.options.patience),
-    "rank-by-demand": lambda call: rankers.rank_by_demand(call.tables, *call.outputs("demand_lists"), call.seed),
+    "rank-by-demand": lambda call: rankers.rank_by_demand(
+        call.tables, *call.outputs("demand_lists"), call.seed, call.model
+    ),
+    "train-demand": lambda call: rankers.train_demand_model(call.tables, call.model, call.seed),
+    "apply-demand": lambda call: rankers.recommend_by_stored_demand(
+        call.tables, call.model, *call.outputs("demand_lists")
+    ),
     "store-features": lambda call: rankers.store_features(call.tables, call.path("feature_store")),
     "trace-curves": lambda call: rankers.trace_validation_curves(
         call.tables, call.model, call.seed, call.options.patience or PATIENCE, call.options.features

@@ -7,12 +7,15 @@ fit and style move them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.errors import MissingSourceError, UnusableInputError
 from hemline.functions.draws import in_validation_fifth
 from hemline.functions.keys import PAIR
 from hemline.operators.collaborative import FoldedHistory, has_pair
@@ -21,6 +24,7 @@ from hemline.operators.ranker_features import fold_features
 from hemline.scaling.joins import attach
 from hemline.scaling.scratch import checkpoint
 from hemline.settings import SEED
+from hemline.sources import files
 
 # Each feature is a number of rentals, so a model that was fitted on part of the history applies to all of it.
 FEATURES = {
@@ -37,6 +41,7 @@ FEATURES = {
 # The wider circles whose choice of products is scaled down to a context's size.
 _CIRCLES = {"by_occasion": ["rented_for"], "by_group": ["body_group"], "by_shop": []}
 _RIDGE = 1e-3
+_MODEL_FILE = "demand_model.json"
 
 
 def demand_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -46,7 +51,16 @@ def demand_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed
     Its features come from the other folds, and ``taken`` counts its rentals in this one, so no rental is on both
     sides. The rows of fold 0 are the candidates, with features from all rentals.
     """
-    history, keys = FoldedHistory(rentals.withColumn("fold", fold_of(folds, seed))), [*PAIR, "fold"]
+    return _rows_by_fold(rentals.withColumn("fold", fold_of(folds, seed)), vectors, folds)
+
+
+def demand_candidates(rentals: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Only the candidates of :func:`demand_rows`. No folds are built, so a stored model is cheap to apply."""
+    return _rows_by_fold(rentals.withColumn("fold", F.lit(0)), vectors, folds=0).drop("fold", "taken")
+
+
+def _rows_by_fold(dealt: DataFrame, vectors: DataFrame, folds: int) -> DataFrame:
+    history, keys = FoldedHistory(dealt), [*PAIR, "fold"]
     outside = history.outside(range(folds + 1))
     known = outside.where(has_pair())
     wanted = known.where("n_ratings > 0").select(*FoldedHistory.KEYS, "fold", "n_rentals")
@@ -65,6 +79,37 @@ def demand_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed
     return rows.select(*keys, "n_rentals", "taken", *features)
 
 
+@dataclass(frozen=True)
+class DemandModel:
+    """A coefficient for each of the :data:`FEATURES`. It names no product or context, so it also ranks new ones."""
+
+    coefficients: dict[str, float]
+
+    def expected(self) -> Column:
+        return sum(coefficient * F.col(name) for name, coefficient in self.coefficients.items())
+
+    def score(self, candidates: DataFrame) -> DataFrame:
+        """Each candidate's ``n_rentals`` and ``final_score``, which is in proportion to its expected rentals."""
+        return candidates.select(*PAIR, "n_rentals", self.expected().alias("final_score"))
+
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Replace the model in ``folder`` in one step, with the rules of its features, and return its path."""
+        path = files.join(folder, _MODEL_FILE)
+        files.write_json(spark, path, {"features": FEATURES, "coefficients": self.coefficients})
+        return path
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DemandModel:
+        """The model stored in ``folder``. One that was fitted on features of other names or rules is refused."""
+        path = files.join(folder, _MODEL_FILE)
+        if not files.exists(spark, path):
+            raise MissingSourceError(f"no demand model is stored at {folder}")
+        stored = files.read_json(spark, path)
+        if stored["features"] != FEATURES:
+            raise UnusableInputError(f"the demand model at {path} expects other features; train it again")
+        return cls(stored["coefficients"])
+
+
 class DemandRanker:
     """A linear model of ``taken``, fitted by weighted least squares in one pass over four fifths of the pairs.
 
@@ -76,17 +121,17 @@ class DemandRanker:
         self._weight = 1 / (1 + F.col("own_demand") + F.col("joint_demand"))
         self._rows = checkpoint(rows.withColumn("held_out", in_validation_fifth(F.struct(PAIR), seed)))
         self._train = self._rows.where("fold > 0 AND NOT held_out")
-        self.coefficients = dict.fromkeys(FEATURES, 0.0) | {"own_demand": 1.0}
+        self.model = DemandModel(dict.fromkeys(FEATURES, 0.0) | {"own_demand": 1.0})
         if self._train.agg(F.max("taken") > F.min("taken")).first()[0]:
             inputs = {"features": array_to_vector(F.array(*FEATURES)), "weight": self._weight}
             fit = LinearRegression(labelCol="taken", weightCol="weight", fitIntercept=False, regParam=_RIDGE)
             solved = fit.setSolver("normal").fit(self._train.withColumns(inputs)).coefficients.toArray()
             # Single precision hides the last digits of the sums, which depend on the order of their additions.
-            self.coefficients = dict(zip(FEATURES, solved.astype(np.float32).tolist()))
+            self.model = DemandModel(dict(zip(FEATURES, solved.astype(np.float32).tolist())))
 
     def scores(self) -> DataFrame:
-        """Each candidate's ``n_rentals`` and ``final_score``, which is in proportion to its expected rentals."""
-        return self._rows.where("fold = 0").select(*PAIR, "n_rentals", self._expected().alias("final_score"))
+        """The :meth:`DemandModel.score` of the candidates that came with the examples."""
+        return self.model.score(self._rows.where("fold = 0"))
 
     def validation(self, folds: int = FOLDS) -> DataFrame:
         """One row: the weighted RMSE on the held-out fifth, of the model and of trusting a pair's own count alone."""
@@ -96,16 +141,13 @@ class DemandRanker:
 
         return self._rows.where("fold > 0 AND held_out").agg(
             F.count("*").alias("n_validation"),
-            error(self._expected()).alias("rmse"),
+            error(self.model.expected()).alias("rmse"),
             error(F.col("own_demand") / (folds - 1)).alias("own_count_rmse"),
         )
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the mean absolute contributions to the scores, largest first."""
         sizes = self._train.agg(*(F.avg(F.abs(name)) for name in FEATURES)).fillna(0.0).first()
-        effects = {name: abs(self.coefficients[name]) * size for name, size in zip(FEATURES, sizes)}
+        effects = {name: abs(self.model.coefficients[name]) * size for name, size in zip(FEATURES, sizes)}
         whole = sum(effects.values()) or 1.0
         return {name: effects[name] / whole for name in sorted(effects, key=effects.get, reverse=True)}
-
-    def _expected(self) -> Column:
-        return sum(coefficient * F.col(name) for name, coefficient in self.coefficients.items())

@@ -109,3 +109,10 @@ def boosted_patience_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_aware_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: learn what customers take and not how they rate it; every candidate with that rank and the hybrid's."""
     return rankers.rank_by_demand(Tables(spark, data_dir), *new_paths(spark, "demand_lists")).rows
+
+
+def recommend_by_stored_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs: store the model of what customers take, then list ten named products per context from the stored file."""
+    tables, (model, output) = Tables(spark, data_dir), new_paths(spark, "ranker", "demand_lists")
+    rankers.train_demand_model(tables, model)
+    return rankers.recommend_by_stored_demand(tables, model, output).rows

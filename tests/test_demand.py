@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from hemline import cli
+from hemline.errors import MissingSourceError, UnusableInputError
 from hemline.functions.keys import PAIR
 from hemline.operators.cross_validation import FOLDS, fold_of
-from hemline.operators.demand import DemandRanker, demand_rows
+from hemline.operators.demand import FEATURES, DemandModel, DemandRanker, demand_rows
 from hemline.plans import rankers as jobs
 from hemline.queries import recommendations_sql
 from hemline.queries.shared_sql import HOLDOUT, TRAIN
@@ -26,7 +30,7 @@ COUNTS = f"""
 
 
 def test_the_lists_beat_the_hybrid_and_keep_up_with_plain_counts(spark, medium_dir, tmp_path):
-    result = jobs.rank_by_demand(Tables(spark, medium_dir), str(tmp_path))
+    result = jobs.rank_by_demand(Tables(spark, medium_dir), f"{tmp_path}/lists", model_folder=f"{tmp_path}/model")
     found = result.rows.toArrow()
     assert_same(found.drop_columns(["final_score", "learned_rank"]), run_sql(medium_dir, COUNTS))
     rows = found.to_pandas().sort_values(PAIR).assign(score=lambda rows: rows.final_score.round(6))
@@ -39,7 +43,10 @@ def test_the_lists_beat_the_hybrid_and_keep_up_with_plain_counts(spark, medium_d
     assert (recall["learned"] * recall["n_evaluated"], recall["verdict"]) == (pytest.approx(learned), "learned")
     assert result.report["validation"]["rmse"] < result.report["validation"]["own_count_rmse"]
     assert sum(result.report["importances"].values()) == pytest.approx(1)
-    assert spark.read.parquet(str(tmp_path)).count() == rows.learned_rank.count()
+    written = spark.read.parquet(f"{tmp_path}/lists")
+    assert written.count() == rows.learned_rank.count()
+    again = jobs.recommend_by_stored_demand(Tables(spark, medium_dir), f"{tmp_path}/model", f"{tmp_path}/again")
+    assert_same(again.rows.select(written.columns), written)
 
 
 def test_a_rental_is_in_an_examples_label_or_in_its_features_and_row_order_is_irrelevant(spark, tables, shuffled_dir):
@@ -69,3 +76,30 @@ def test_too_few_rentals_to_learn_from_still_get_finite_scores(tables):
     rentals = tables.rentals.dropna(subset=[*PAIR, "rating"]).orderBy("rental_id").limit(1)
     (row,) = DemandRanker(demand_rows(rentals, tables.product_vectors)).scores().collect()
     assert math.isfinite(row.final_score)
+
+
+def test_a_stored_model_ranks_a_history_that_has_grown_without_fitting(spark, tables, dir_with, tmp_path, monkeypatch):
+    earlier = tables.using(rentals=tables.rentals.where("rental_id % 2 = 0 AND body_group > 0"))
+    path = jobs.train_demand_model(earlier, f"{tmp_path}/ranker").report["model"]
+    monkeypatch.delattr(jobs, "DemandRanker")
+    assert cli.main(["job", "apply-demand", "--input", dir_with(holdout_rentals=None), "--output", str(tmp_path)]) == 0
+
+    rows = demand_rows(tables.rentals, tables.product_vectors).where("fold = 0").toPandas().sort_values(PAIR)
+    weights = json.loads(Path(path).read_text())["coefficients"]
+    rows["score"] = rows[list(weights)] @ list(weights.values())
+    rows["rank"] = rows.score.round(6).groupby(rows.context).rank(method="first", ascending=False)
+    found, expected = spark.read.parquet(f"{tmp_path}/demand_lists").orderBy(PAIR).toPandas(), rows[rows["rank"] <= 10]
+    columns = [*PAIR, "rank", "n_rentals"]
+    assert found[columns].values.tolist() == expected[columns].values.tolist()
+    assert np.allclose(found.final_score, expected.score) and found.context.str.startswith("C0_").any()
+
+
+def test_a_missing_model_and_one_of_other_features_are_refused(spark, tmp_path, monkeypatch):
+    with pytest.raises(MissingSourceError, match="no demand model"):
+        DemandModel.load(spark, str(tmp_path))
+    model = DemandModel(dict.fromkeys(FEATURES, 0.1))
+    model.save(spark, str(tmp_path))
+    assert DemandModel.load(spark, str(tmp_path)) == model
+    monkeypatch.setitem(FEATURES, "own_demand", "ln(1 + n_rentals)")
+    with pytest.raises(UnusableInputError, match="other features"):
+        DemandModel.load(spark, str(tmp_path))
