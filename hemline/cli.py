@@ -136,6 +136,13 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     "merge-months": lambda call: upkeep.merge_months(
         call.tables, call.path("monthly_means"), call.options.last_month, call.options.archive
     ),
+    "recommend-recent": lambda call: upkeep.recommend_from_recent_months(
+        call.tables,
+        *call.outputs("recent_lists"),
+        call.options.archive or call.path("rental_archive"),
+        call.options.months,
+        call.options.last_month,
+    ),
     "audit-months": lambda call: upkeep.audit_months(call.tables, call.path("monthly_means")),
     "merge-late": lambda call: upkeep.merge_late_rentals(call.tables, call.path("monthly_means"), call.options.late),
     "merge-patches": lambda call: upkeep.merge_patches(call.tables, call.path("patched_ratings")),
@@ -203,8 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--features", metavar="FOLDER", help="the output of store-features, for trace-curves")
     job.add_argument("--starts", choices=START_METHODS, default=SPREAD, help="how a clustering draws its starts")
     job.add_argument("--run", metavar="FOLDER", help="a finished run, for serve-requests (default: the output folder)")
-    job.add_argument("--archive", metavar="FOLDER", help="the output of archive-rentals, for merge-months")
-    job.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="the last complete month, for merge-months")
+    job.add_argument("--archive", metavar="FOLDER", help="archived rentals, for merge-months and recommend-recent")
+    job.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="the last complete month, for the same jobs")
+    job.add_argument("--months", type=_count, default=upkeep.RECENT_MONTHS, help="how many recommend-recent reads")
     job.add_argument("--late", metavar="PATH", help="rentals that came after their months' merge, for merge-late")
     serve = commands.add_parser("serve", help="recommend to one shopper from a finished run")
     serve.add_argument("--run", required=True, metavar="FOLDER", help="the output folder of that run")

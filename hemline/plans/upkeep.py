@@ -10,16 +10,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.errors import MissingSourceError
-from hemline.plans.report import JobResult
+from hemline.operators import hybrid
+from hemline.plans.report import JobResult, Report
 from hemline.plans.scoring import ScoredHistory
 from hemline.sources import files, schemas
 from hemline.sources.months import MonthArchive, deliveries_in
+from hemline.sources.sinks import write_and_keep
 from hemline.sources.tables import Tables
 from hemline.streaming.catalog import LiveCatalog
 from hemline.streaming.deliveries import MonthlyMeans, PatchedRatings
 from hemline.streaming.rentals import DailyHitRate, LiveScores
 from hemline.streaming.reviews import ReviewCleaner, ShopperAssigner
 
+RECENT_MONTHS = 6
 # Rentals that are recognised across runs must bring their ids. Numbers made up for each file would clash.
 _IDENTIFIED_RENTALS = replace(schemas.RENTALS, row_id=None)
 
@@ -62,6 +65,28 @@ def _rental_archive(spark: SparkSession, folder: str) -> MonthArchive:
     return MonthArchive(spark, folder, schemas.RENTALS, "rented_at")
 
 
+def _existing_archive(spark: SparkSession, folder: str) -> MonthArchive:
+    if not files.exists(spark, folder):
+        raise MissingSourceError(f"no rentals are archived at {folder}")
+    return _rental_archive(spark, folder)
+
+
+def recommend_from_recent_months(
+    tables: Tables, folder: str, archive: str, n_months: int = RECENT_MONTHS, last_month: str | None = None
+) -> JobResult:
+    """Write hybrid lists from only the latest months of an ``archive``, so that dresses of past seasons drop out.
+
+    No other month is read, so the cost does not grow with the age of the archive. The months end with the newest that
+    is stored; name the ``last_month`` to replay an earlier state, or if some rentals bear a date in the future.
+    """
+    report, stored = Report(), _existing_archive(tables.spark, archive)
+    months = report.add("deliveries", stored.latest(n_months, last_month))
+    if len(months) < n_months:
+        report.warn(f"only {len(months)} of the {n_months} months have rentals")
+    lists = ScoredHistory(tables.using(rentals=stored.read(months))).hybrid_lists()
+    return JobResult(write_and_keep(hybrid.for_display(lists, tables.articles), folder), report)
+
+
 def merge_months(tables: Tables, folder: str, last_month: str | None = None, archive: str | None = None) -> JobResult:
     """A month is merged once. Name the ``last_month`` that is complete, or all are taken to be.
 
@@ -72,11 +97,9 @@ def merge_months(tables: Tables, folder: str, last_month: str | None = None, arc
     if archive is None:
         new = deliveries_in(tables.rentals, "rented_at", model.merged_deliveries())
         model.backfill(new, lambda deliveries: tables.rentals, last_month=last_month)
-    elif files.exists(tables.spark, archive):
-        stored = _rental_archive(tables.spark, archive)
-        model.backfill(stored.deliveries(), stored.read, last_month=last_month)
     else:
-        raise MissingSourceError(f"no rentals are archived at {archive}")
+        stored = _existing_archive(tables.spark, archive)
+        model.backfill(stored.deliveries(), stored.read, last_month=last_month)
     result = JobResult(model.read())
     result.report.add("merged_deliveries", model.merged_deliveries())
     return result

@@ -48,6 +48,13 @@ def merge_archived_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_months(tables, means, archive=archive).rows
 
 
+def recent_hybrid_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs: store all rentals in a folder per month, then list ten products per context from the last six months."""
+    tables, (archive, lists) = Tables(spark, data_dir), new_paths(spark, "rental_archive", "recent_lists")
+    upkeep.archive_rentals(tables, archive)
+    return upkeep.recommend_from_recent_months(tables, lists, archive).rows
+
+
 def upsert_rating_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review once, with its latest rating, maintained by merging deliveries of patches."""
     return upkeep.merge_patches(Tables(spark, data_dir), *new_paths(spark, "patched_ratings")).rows

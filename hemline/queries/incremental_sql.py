@@ -27,6 +27,11 @@ MERGED_MEANS = f"""
     SELECT context, product_code, count(*) AS n_ratings, avg(rating) AS mean_rating, max(rented_at) AS last_rented_at
     FROM {TRAIN} WHERE {RATED_PAIR} GROUP BY ALL"""
 
+RECENT_HYBRID_LISTS = f"""
+    WITH dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(rented_at))) AS utc_month FROM main.rentals),
+        rentals AS (FROM dated WHERE utc_month > (SELECT max(utc_month) - INTERVAL 6 MONTH FROM dated))
+    FROM ({HYBRID_LISTS})"""
+
 LATEST_RATINGS = """
     SELECT review_id, r.user_id, r.item_id, coalesce(p.rating, r.rating) AS rating, p.rating IS NOT NULL AS patched,
         patched_at

@@ -47,6 +47,11 @@ def _is_in(time_column: str, deliveries: Collection[str]) -> Column:
     return inside
 
 
+def _month_number(month: str) -> int:
+    year, of_year = month.split("-")[:2]
+    return 12 * int(year) + int(of_year)
+
+
 @dataclass(frozen=True)
 class MonthArchive:
     """A table in a folder per delivery, so that whoever needs one month opens the files of no other.
@@ -64,11 +69,22 @@ class MonthArchive:
         """The deliveries that have rows, from the names of their folders."""
         return [name.removeprefix(_FOLDER) for name in files.names_in(self.spark, self.folder, f"{_FOLDER}*")]
 
+    def latest(self, n_months: int, last_month: str | None = None) -> list[str]:
+        """The deliveries within the ``n_months`` calendar months that end with ``last_month``, given as YYYY-MM.
+
+        That is by default the newest stored month. Months without rows count too, and undated rows are in no month.
+        """
+        dated = {name: _month_number(name) for name in self.deliveries() if name != UNDATED}
+        end = _month_number(last_month) if last_month else max(dated.values(), default=0)
+        return sorted(name for name, number in dated.items() if end - n_months < number <= end)
+
     def read(self, deliveries: Collection[str]) -> DataFrame:
-        if not set(deliveries) & set(self.deliveries()):
+        """The rows of the named deliveries. The files of other months are not even listed."""
+        if not (wanted := sorted(set(deliveries) & set(self.deliveries()))):
             return self.schema.conform(local_frame(self.spark, [], self.schema.ddl))
-        stored = self.spark.read.schema(f"{self.schema.ddl}, delivery string").parquet(self.folder)
-        return self.schema.conform(stored.where(F.col("delivery").isin(list(deliveries))))
+        reader = self.spark.read.schema(f"{self.schema.ddl}, delivery string").option("basePath", self.folder)
+        stored = reader.parquet(*(files.join(self.folder, f"{_FOLDER}{name}") for name in wanted))
+        return self.schema.conform(stored.where(F.col("delivery").isin(wanted)))
 
     def add(self, rows: DataFrame) -> None:
         """Store the rows that are not stored yet, so offering some again, or after a stop, does no harm.

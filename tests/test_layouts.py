@@ -7,13 +7,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from hemline import settings
-from hemline.errors import UnsafeLocationError
+from hemline import cli, settings
+from hemline.errors import MissingSourceError, UnsafeLocationError
 from hemline.functions.keys import PAIR
 from hemline.operators.collaborative import pair_means, product_matrix
 from hemline.operators.feature_store import FeatureStore
 from hemline.operators.ranker_features import training_rows
 from hemline.plans import upkeep
+from hemline.plans.scoring import ScoredHistory
 from hemline.queries import incremental_sql, ratings, ratings_sql
 from hemline.scaling.frames import local_frame
 from hemline.sources.months import MonthArchive, deliveries_in, delivery_of, rows_of
@@ -44,6 +45,36 @@ def test_an_archive_takes_overlapping_offers_once(spark, tables, tmp_path, plan_
         MonthArchive(spark, str(tmp_path), RENTALS, "rented_at").add(tables.rentals)
 
 
+@pytest.mark.parametrize(
+    ("n_months", "last_month", "expected"),
+    [(1, None, [3]), (3, None, [2, 3]), (99, None, [0, 1, 2, 3]), (3, "2024-02", [1, 2]), (2, "2030-01", [])],
+)
+def test_the_latest_months_go_by_the_calendar(spark, tmp_path, n_months, last_month, expected):
+    names = ["2023-11-01", "2023-12-01", "2024-01-01", "2024-03-01", "undated"]
+    for name in names:
+        (tmp_path / f"delivery={name}").mkdir()
+    archive = MonthArchive(spark, str(tmp_path), RENTALS, "rented_at")
+    assert archive.latest(n_months, last_month) == [names[place] for place in expected]
+
+
+def test_recent_lists_open_no_file_of_another_month(spark, tables, odd_dir, tmp_path):
+    archive = tmp_path / "rental_archive"
+    with pytest.raises(MissingSourceError, match="no rentals are archived"):
+        upkeep.recommend_from_recent_months(tables, f"{tmp_path}/lists", str(archive))
+    upkeep.archive_rentals(tables, str(archive))
+    months = ["2024-02-01", "2024-03-01"]
+    others = [path for path in archive.rglob("*.parquet") if path.parent.name.partition("=")[2] not in months]
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+    window = ["--months", "2", "--last-month", "2024-03"]
+    assert cli.main(["job", "recommend-recent", "--input", odd_dir, "--output", str(tmp_path), *window]) == 0
+
+    recent = tables.using(rentals=tables.rentals.where(delivery_of("rented_at").isin(months)))
+    expected = ScoredHistory(recent).hybrid_lists().select(*PAIR, "rank", "final_score").toArrow()
+    assert others and len(expected)
+    assert_same(spark.read.parquet(f"{tmp_path}/recent_lists").select(expected.column_names), expected)
+
+
 def test_a_monthly_merge_opens_no_file_of_an_earlier_month(spark, tables, odd_dir, tmp_path):
     archive, means = tmp_path / "archive", f"{tmp_path}/means"
     upkeep.archive_rentals(tables, str(archive))
