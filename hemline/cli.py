@@ -99,6 +99,7 @@ _JOBS: dict[str, Callable[[_Call], JobResult]] = {
     ),
     "learn-encoder": lambda call: styles.learn_style_encoder(call.tables, call.encoder, call.path("product_vectors")),
     "encode-dresses": lambda call: styles.encode_dresses(call.tables, call.encoder, call.path("product_vectors")),
+    "encode-new-season": lambda call: styles.encode_new_season(call.tables, call.encoder, call.path("new_vectors")),
     "compare-encoders": lambda call: styles.compare_encoders(call.tables, call.encoder),
     "build-scores": lambda call: scoring.build_smoothed_scores(call.tables, *call.outputs("smoothed_scores")),
     "export-matrix": lambda call: exchange.export_rating_matrix(call.tables, call.path("rating_matrix")),

@@ -42,6 +42,7 @@ class WordVectors:
 
     table: DataFrame
     dimensions: int = DIMENSIONS
+    stop_words: Collection[str] = ()
 
     @classmethod
     def learn(
@@ -53,7 +54,7 @@ class WordVectors:
         bags = checkpoint(texts.select(distinct).dropna().distinct())
         counts = bags.select(F.explode("words").alias("word")).groupBy("word").count()
         if not (vocabulary := [row.word for row in counts.orderBy(F.desc("count"), "word").take(anchors)]):
-            return cls(local_frame(spark, [], _LAYOUT), dimensions)
+            return cls(local_frame(spark, [], _LAYOUT), dimensions, stop_words)
 
         weight = F.ceil(_TEXT_WEIGHT / F.greatest(F.array_size("words"), F.lit(1))).cast("double").alias("weight")
         company = checkpoint(
@@ -74,23 +75,29 @@ class WordVectors:
             .toArrow()
         )
         if not len(gram):
-            return cls(local_frame(spark, [], _LAYOUT), dimensions)
+            return cls(local_frame(spark, [], _LAYOUT), dimensions, stop_words)
 
         axes = associations.principal_axes(to_matrix(gram.sort_by("anchor")["products"]), dimensions)
         project = F.arrow_udf(lambda rows, weights: associations.project(rows, weights, shares, axes), "array<float>")
         rarity = F.ln((1 + bags.count()) / (1 + F.col("n_texts"))) + 1
-        return cls(company.select("word", project("company", rarity).alias("vector")), dimensions)
+        return cls(company.select("word", project("company", rarity).alias("vector")), dimensions, stop_words)
 
     def save(self, folder: str) -> str:
         """Store a new version in ``folder`` and return its path."""
-        spark = self.table.sparkSession
-        return save_version(spark, folder, "encoder", self.table.write.parquet, dimensions=self.dimensions)
+        facts = {"dimensions": self.dimensions, "stop_words": sorted(self.stop_words)}
+        return save_version(self.table.sparkSession, folder, "encoder", self.table.write.parquet, **facts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WordVectors:
         path, facts = load_version(spark, folder, "encoder")
         return cls(spark.read.schema(_LAYOUT).parquet(path), **facts)
 
+    def vocabulary_of(self, texts: DataFrame) -> DataFrame:
+        """Each ``word`` of the ``style_text`` but the stop words, with its ``n_texts`` and whether it is ``known``."""
+        used = texts.select(F.explode(without(F.array_distinct(words("style_text")), self.stop_words)).alias("word"))
+        counts = used.groupBy("word").agg(F.count("*").alias("n_texts"))
+        return counts.join(self.table.select("word", F.lit(True).alias("known")), "word", "left").fillna(False)
+
     def __call__(self, texts: DataFrame) -> DataFrame:
         """Add the ``embedding`` of each ``style_text``, at length 1: the direction of the sum of its words' vectors.
 

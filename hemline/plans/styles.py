@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.numeric import total
 from hemline.functions.text import without, words
 from hemline.operators import catalog, encoding, hybrid
 from hemline.operators.collaborative import RentalHistory
@@ -17,12 +18,17 @@ from hemline.operators.word_vectors import WordVectors
 from hemline.plans.report import JobResult, Report
 from hemline.scaling.overlap import side_by_side
 from hemline.scaling.scratch import checkpoint
-from hemline.sources.schemas import PRODUCT_VECTORS
+from hemline.sources import exports
+from hemline.sources.schemas import ARTICLES, PRODUCT_VECTORS
 from hemline.sources.sinks import write_table
 from hemline.sources.tables import Tables
 
 # A word is shown beside the dresses if so many of them have it.
 _LEAST_DRESSES = 5
+# An encoder is out of date if it knows less than this share of the words that the dresses use.
+_LEAST_KNOWN_SHARE = 0.8
+_SHOWN_WORDS = 10
+_DESCRIBED_ARTICLES = ARTICLES.requiring("product_code", "prod_name", "product_type_name", "detail_desc")
 
 
 def store_encoder(tables: Tables, encoder_folder: str) -> str:
@@ -39,7 +45,8 @@ def learn_style_encoder(tables: Tables, encoder_folder: str, vectors_output: str
     only if it has learned their meaning.
     """
     path, stop_words = store_encoder(tables, encoder_folder), stop_list(tables.stop_words, "catalog")
-    dresses = encode_dresses(tables, encoder_folder, vectors_output)
+    encoder = WordVectors.load(tables.spark, encoder_folder)
+    dresses = _write_vectors(tables.articles, encoder, vectors_output)
     dresses.report.add("encoder", path)
 
     def each_word(rows: DataFrame, text: str, *kept: str) -> DataFrame:
@@ -48,7 +55,7 @@ def learn_style_encoder(tables: Tables, encoder_folder: str, vectors_output: str
     common = each_word(dresses.rows, "style_text").groupBy("style_text").count().where(f"count >= {_LEAST_DRESSES}")
     described = each_word(tables.occasions, "description", "occasion").groupBy("style_text")
     sole = described.agg(F.when(F.min("occasion") == F.max("occasion"), F.min("occasion")).alias("occasion"))
-    encoded = WordVectors.load(tables.spark, encoder_folder)(checkpoint(common.join(sole, "style_text", "left")))
+    encoded = encoder(checkpoint(common.join(sole, "style_text", "left")))
     rows = dresses.rows.selectExpr("'dress'", "product_code", "style_text", "string(NULL)", "embedding").union(
         encoded.selectExpr("'word'", "style_text", "style_text", "occasion", "embedding")
     )
@@ -56,12 +63,49 @@ def learn_style_encoder(tables: Tables, encoder_folder: str, vectors_output: str
 
 
 def encode_dresses(tables: Tables, encoder_folder: str, output: str) -> JobResult:
-    """Encode every catalog dress with a stored encoder, learning nothing, and write the table ``product_vectors``."""
-    report, encoder = Report(), WordVectors.load(tables.spark, encoder_folder)
-    dresses = checkpoint(encoding.embed(checkpoint(catalog.dress_style_texts(tables.articles)), encoder))
-    write_table(dresses.select("product_code", "embedding"), output)
-    report.add("n_dresses", dresses.count())
-    return JobResult(dresses, report)
+    """Encode every catalog dress with a stored encoder, learning nothing, and write the table ``product_vectors``.
+
+    The report says how many of the dresses' words the encoder knows, and warns when it should be learned again.
+    """
+    encoder = WordVectors.load(tables.spark, encoder_folder)
+    dresses = _write_vectors(tables.articles, encoder, output)
+    _report_unknown_words(encoder, dresses)
+    return dresses
+
+
+def encode_new_season(tables: Tables, encoder_folder: str, output: str) -> JobResult:
+    """:func:`encode_dresses` for the Latin-1 files in ``catalog_lines``, whose dresses are not in the catalog yet.
+
+    Their vectors lie in the same space as the catalog's, so they can be matched with tastes before their first rental.
+    A dress has the text of its first line. Files that lack a needed column are left out, with a warning.
+    """
+    encoder, lines = WordVectors.load(tables.spark, encoder_folder), exports.from_latin1(tables.catalog_lines)
+    # The files' own article ids may be missing or repeat, so an article is known by its place.
+    articles = exports.load_lines(lines, _DESCRIBED_ARTICLES).withColumn("article_id", F.struct("file_name", "line_no"))
+    dresses = _write_vectors(articles, encoder, output)
+    refused = exports.file_verdicts(lines, _DESCRIBED_ARTICLES).where("NOT accepted")
+    n_refused, first = refused.agg(F.count("*"), F.min(F.struct("file_name", "missing_columns"))).first()
+    if n_refused:
+        dresses.report.warn(f"files left out: {n_refused}; {first.file_name} lacks {first.missing_columns}")
+    _report_unknown_words(encoder, dresses)
+    return dresses
+
+
+def _write_vectors(articles: DataFrame, encoder: WordVectors, output: str) -> JobResult:
+    dresses = JobResult(checkpoint(encoding.embed(checkpoint(catalog.dress_style_texts(articles)), encoder)))
+    write_table(dresses.rows.select("product_code", "embedding"), output)
+    dresses.report.add("n_dresses", dresses.rows.count())
+    return dresses
+
+
+def _report_unknown_words(encoder: WordVectors, dresses: JobResult) -> None:
+    used, report = checkpoint(encoder.vocabulary_of(dresses.rows)), dresses.report
+    known = total(F.when(F.col("known"), F.col("n_texts")))
+    share = report.add("known_share", used.agg(F.try_divide(known, F.sum("n_texts"))).first()[0])
+    unknown = used.where("NOT known").drop("known").orderBy(F.desc("n_texts"), "word")
+    report.add("unknown_words", dict(unknown.take(_SHOWN_WORDS)))
+    if share is not None and share < _LEAST_KNOWN_SHARE:
+        report.warn(f"the encoder knows only {share:.0%} of these dresses' words; learn it again")
 
 
 def compare_encoders(tables: Tables, encoder_folder: str, **others: encoding.TextEncoder) -> JobResult:

@@ -98,10 +98,14 @@ def audit_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def from_latin1(catalog_lines: DataFrame) -> DataFrame:
+    return catalog_lines.withColumn("line_text", F.decode("line_bytes", LATIN1))
+
+
 def first_product_names(catalog_lines: DataFrame) -> DataFrame:
     """Each product of Latin-1 catalog files, with the name on its first line and its number of lines."""
     return (
-        load_lines(catalog_lines.withColumn("line_text", F.decode("line_bytes", LATIN1)), CATALOG_EXPORT)
+        load_lines(from_latin1(catalog_lines), CATALOG_EXPORT)
         .where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(F.min_by("prod_name", F.struct("file_name", "line_no")).alias("prod_name"), F.count("*").alias("n_lines"))

@@ -84,3 +84,30 @@ def test_the_job_groups_the_words_of_an_occasion_and_writes_product_vectors(spar
     codes = f"SELECT DISTINCT product_code FROM {ARTICLES} WHERE product_type_name = 'Dress'"
     written = {row.product_code for row in tables.using(product_vectors=output).product_vectors.collect()}
     assert written == set(dresses.text_key) == set(run_sql(medium_dir, codes)[0].drop_null().to_pylist())
+
+
+def test_new_dresses_join_the_stored_space_and_show_that_the_encoder_is_out_of_date(spark, catalog, tmp_path):
+    WordVectors.learn(as_texts(spark, catalog), ["the"]).save(f"{tmp_path}/encoder")
+    texts = {
+        "a.csv": [
+            "Product Code,Prod-Name,Product Type Name,Detail Desc",
+            "1,The scarlet,Dress,néon",
+            '2,The bureau,Dress,"néon, néon, vinyl"',
+            "1,A later line,Dress,beach",
+            "3,No dress,Blouse,beach",
+        ],
+        "b.csv": ["product_code,prod_name,product_type_name", "4,Undescribed,Dress"],
+    }
+    rows = [(name, n, line.encode("latin-1")) for name in texts for n, line in enumerate(texts[name], start=1)]
+    lines = local_frame(spark, rows[::-1], "file_name string, line_no long, line_bytes binary")
+    folders = f"{tmp_path}/encoder", f"{tmp_path}/vectors"
+    report = styles.encode_new_season(Tables(spark, catalog_lines=lines), *folders).report
+    assert (report["known_share"], report["unknown_words"]) == (2 / 5, {"néon": 2, "vinyl": 1})
+    assert "b.csv lacks detail_desc" in report["warnings"][0] and "only 40%" in report["warnings"][1]
+
+    old = encode(spark, WordVectors.load(spark, folders[0]), [names[0] for names in THEMES])
+    written = Tables(spark, product_vectors=folders[1]).product_vectors.collect()
+    nearest = {row.product_code: max(old, key=lambda word: old[word] @ row.embedding) for row in written}
+    assert nearest == {"0000000001": "crimson", "0000000002": "office"}
+    nothing = styles.encode_new_season(Tables(spark, catalog_lines=lines.limit(0)), *folders)
+    assert nothing.report == {"n_dresses": 0, "known_share": None, "unknown_words": {}}
