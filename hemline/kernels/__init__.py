@@ -5,7 +5,7 @@ They travel with the task that uses them, so executors do not need this package
 
 from pyspark import cloudpickle
 
-from hemline.kernels import associations, frequent, prototypes, vectors
+from hemline.kernels import associations, frequent, histograms, prototypes, vectors
 
-for _module in (associations, frequent, prototypes, vectors):
+for _module in (associations, frequent, histograms, prototypes, vectors):
     cloudpickle.register_pickle_by_value(_module)
