@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import utc_month
 from hemline.functions.keys import PAIR
 from hemline.operators import list_quality
-from hemline.operators.collaborative import MonthlyHistory, RentalHistory, pooled, smoothed_scores
+from hemline.operators.collaborative import MonthlyHistory, has_pair, later_month, pooled, smoothed_scores
 from hemline.operators.hybrid import LIST_LENGTH, hybrid_lists
-from hemline.operators.style import with_style_score
+from hemline.operators.style import added_tastes, tastes_of, with_taste_score
 from hemline.scaling.ordering import as_code_lists
 from hemline.scaling.scratch import checkpoint
 
@@ -19,20 +19,28 @@ def backtest_by_month(rentals: DataFrame, holdout: DataFrame, vectors: DataFrame
     """Judge each month's holdout rentals, per context, by the list built from the rentals before that month.
 
     Undated rows are ignored. Both tables are reduced to monthly sums first. All months are then rebuilt in one plan, in
-    which a context before one month is an owner of its own, with its own scores and taste.
+    which a context before one month is an owner of its own, with its own scores and taste. Whatever belongs to a
+    whole context is summed per month first, so that a rental is not handled again for every month after it.
     """
     keys, owner = ["month_start", "context"], F.expr("month_start || context")
     dated = list_quality.with_context(holdout).dropna(subset="rented_at")
     demand = checkpoint(list_quality.demand(dated, utc_month("rented_at").alias("month_start")))
     months = [month for (month,) in demand.select("month_start").distinct().collect()]
-    totals = MonthlyHistory(rentals).before(months)
+    history = MonthlyHistory(rentals)
+
+    sums = [F.sum(name).alias(name) for name in ("n_rentals", "n_ratings", "rating_sum", "fit_sum")]
+    monthly = checkpoint(history.sums.groupBy("month", "context").agg(*sums))
+    earlier, part = monthly.select("*", later_month(months)), F.expr("month || context").alias("owner")
+    shares = history.sums.where(has_pair()).select(part, "product_code", F.col("n_rentals").alias("n"))
+    parts = tastes_of(shares, vectors, as_sums=True).join(monthly.select(part, "month", "context"), "owner")
+    tastes = added_tastes(parts.select("*", later_month(months)).withColumn("owner", owner))
 
     means = F.struct(pooled("rating_sum").alias("rating"), pooled("fit_sum").alias("fit"))
-    overall = totals.groupBy("month_start").agg(means.alias("overall"))
-    history = RentalHistory(totals.withColumn("context", owner))
-    scores = smoothed_scores(history.totals.join(F.broadcast(overall), "month_start"), F.col("overall"))
-    lists = as_code_lists(hybrid_lists(with_style_score(scores, history, vectors))).toDF("owner", "recommended")
-    known = totals.groupBy(keys).agg(F.sum("n_rentals").alias("n_history")).withColumn("owner", owner)
+    overall = earlier.groupBy("month_start").agg(means.alias("overall"))
+    totals = history.before(months).join(F.broadcast(overall), "month_start").withColumn("context", owner)
+    scores = with_taste_score(smoothed_scores(totals, F.col("overall")), tastes, vectors)
+    lists = as_code_lists(hybrid_lists(scores)).toDF("owner", "recommended")
+    known = earlier.groupBy(keys).agg(F.sum("n_rentals").alias("n_history")).withColumn("owner", owner)
     rebuilt = checkpoint(known.join(lists, "owner", "left").drop("owner"))
 
     listed = rebuilt.select(*keys, F.posexplode("recommended").alias("place", "product_code"))
