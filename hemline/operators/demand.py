@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.errors import MissingSourceError, UnusableInputError
@@ -60,23 +60,24 @@ def demand_candidates(rentals: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _rows_by_fold(dealt: DataFrame, vectors: DataFrame, folds: int) -> DataFrame:
-    history, keys = FoldedHistory(dealt), [*PAIR, "fold"]
-    outside = history.outside(range(folds + 1))
-    known = outside.where(has_pair())
-    wanted = known.where("n_ratings > 0").select(*FoldedHistory.KEYS, "fold", "n_rentals")
+    history, all_folds = FoldedHistory(dealt, folds), range(folds + 1)
+    known = history.contexts_outside(all_folds)
 
     def counts(name: str, *by: str) -> DataFrame:
-        return known.groupBy("fold", *by).agg(F.sum("n_rentals").cast("double").alias(name))
+        return known.groupBy("fold", *by).agg(F.sum("n_paired").cast("double").alias(name))
 
-    rows = wanted.join(fold_features(wanted, outside, vectors), keys)
-    rows = rows.join(history.inside.select(*keys, F.col("n_rentals").alias("taken")), keys, "left").fillna(0, ["taken"])
-    rows = attach(checkpoint(rows), counts("size", "context"), ["fold", "context"], spread_by="product_code")
+    # The sizes of a context and of its circles are put together first, so that the many pairs need one lookup.
+    sizes = counts("size", "context", "body_group", "rented_for").dropna(subset="context")
     for name, circle in _CIRCLES.items():
-        chosen, by = counts(name, *circle, "product_code"), ["fold", *circle]
-        rows = rows.join(attach(chosen, counts("all", *circle), by, spread_by="product_code"), [*by, "product_code"])
-        rows = rows.withColumn(name, F.col(name) / F.col("all") * F.col("size")).drop("all")
+        sizes = sizes.join(counts(f"all_{name}", *circle), ["fold", *circle])
+    paired = F.sum(F.when(has_pair(), F.col("n_rentals")))
+    chosen = {name: paired.over(Window.partitionBy("product_code", "fold", *by)) for name, by in _CIRCLES.items()}
+    carried = {"n_rentals": F.col("n_rentals"), "taken": F.col("n_inside"), **chosen}
+    rows = fold_features(history, all_folds, F.col("n_ratings") > 0, vectors, **carried)
+    rows = attach(rows, sizes.drop("body_group", "rented_for"), ["fold", "context"], spread_by="product_code")
+    rows = rows.withColumns({name: F.col(name) / F.col(f"all_{name}") * F.col("size") for name in _CIRCLES})
     features = [F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()]
-    return rows.select(*keys, "n_rentals", "taken", *features)
+    return rows.select(*PAIR, "fold", "n_rentals", "taken", *features)
 
 
 @dataclass(frozen=True)
