@@ -151,3 +151,13 @@ def test_sets_prepared_from_csv_files_to_csv_files_equal_those_from_the_tables(s
         expected = query(spark, odd_dir)
         assert_same(result.rows.where(f"split = '{split}'").select(expected.columns), expected)
     assert result.report["train_phrases"]
+
+
+def test_preparing_both_sets_passes_over_the_reviews_once(spark, tables, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    watched = tables.rental_reviews.mapInArrow(
+        lambda batches: (reads.add(len(batch)) or batch for batch in batches), tables.rental_reviews.schema
+    )
+    outputs = (f"{tmp_path}/{name}" for name in ("train.csv", "test.csv", "scale.json"))
+    report = preparation.prepare_review_files(tables.using(rental_reviews=watched), *outputs).report
+    assert reads.value == report["records_read"]["rental_reviews"] == tables.rental_reviews.count()
