@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from hemline.operators import collaborative
+from hemline.plans import rankers as jobs
+from hemline.queries import rankers_sql
 from hemline.scaling.scratch import checkpoint
+from tests.compare import assert_same, run_sql
 
 
 def test_a_pair_is_stored_once_however_many_folds_are_left_out(spark, monkeypatch):
@@ -15,3 +18,13 @@ def test_a_pair_is_stored_once_however_many_folds_are_left_out(spark, monkeypatc
     found = outside.select("fold", "n_inside", "n_rentals", "rating_sum", "n_users").collect()
     assert sorted(found) == [(0, 0, 3, 6, 2), (1, 1, 2, 5, 2), (2, 1, 2, 4, 1), (3, 1, 2, 3, 2)]
     assert [rows.count() for rows in stored] == [1]
+
+
+def test_the_candidates_follow_from_the_folds_without_summing_the_rentals_again(
+    tables, odd_dir, monkeypatch, either_size
+):
+    monkeypatch.delattr(collaborative.RentalHistory, "of")
+    training = jobs.out_of_fold_training_set(tables)
+    assert_same(training.candidates, run_sql(odd_dir, rankers_sql.CANDIDATE_FEATURES))
+    labels = ["rental_id", "rating"]
+    assert_same(training.rows.select(labels), run_sql(odd_dir, rankers_sql.TRAINING_ROWS).select(labels))
