@@ -28,3 +28,13 @@ def test_the_candidates_follow_from_the_folds_without_summing_the_rentals_again(
     assert_same(training.candidates, run_sql(odd_dir, rankers_sql.CANDIDATE_FEATURES))
     labels = ["rental_id", "rating"]
     assert_same(training.rows.select(labels), run_sql(odd_dir, rankers_sql.TRAINING_ROWS).select(labels))
+
+
+def test_the_sums_of_all_folds_take_two_shuffles(spark, monkeypatch, capsys):
+    monkeypatch.setattr(collaborative, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    pair = "int(id DIV 9) AS body_group", "'work' AS rented_for", "'C0_work' AS context", "'1' AS product_code"
+    rest = "int(1 + id % 2) AS fold", "id % 3 AS user_id", "nullif(pow(2, id), 4) AS rating", "'fit' AS fit"
+    history = collaborative.FoldedHistory(spark.range(5).selectExpr(*pair, *rest), 2)
+    assert capsys.readouterr().out.count("Exchange") == 2
+    found = history.outside(range(3)).select("fold", "n_rentals", "n_ratings", "rating_sum", "n_users").collect()
+    assert sorted(found) == [(0, 5, 4, 27, 2), (1, 2, 2, 10, 2), (2, 3, 2, 17, 2)]
