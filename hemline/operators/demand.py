@@ -44,23 +44,31 @@ _RIDGE = 1e-3
 _MODEL_FILE = "demand_model.json"
 
 
-def demand_rows(rentals: DataFrame, vectors: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def demand_folds(rentals: DataFrame, folds: int = FOLDS, seed: int = SEED) -> FoldedHistory:
+    """The history in which every rental has a fold."""
+    return FoldedHistory(rentals.withColumn("fold", fold_of(folds, seed)), folds)
+
+
+def demand_rows(
+    rentals: DataFrame | FoldedHistory, vectors: DataFrame, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Examples and candidates with their :data:`FEATURES`.
 
     All rentals, rated or not, are dealt into folds. An example is a ``fold`` and a pair that is a candidate without it.
     Its features come from the other folds, and ``taken`` counts its rentals in this one, so no rental is on both
-    sides. The rows of fold 0 are the candidates, with features from all rentals.
+    sides. The rows of fold 0 are the candidates, with features from all rentals. Rentals that come as
+    :func:`demand_folds` keep those folds.
     """
-    return _rows_by_fold(rentals.withColumn("fold", fold_of(folds, seed)), vectors, folds)
+    return _rows_by_fold(rentals if isinstance(rentals, FoldedHistory) else demand_folds(rentals, folds, seed), vectors)
 
 
 def demand_candidates(rentals: DataFrame, vectors: DataFrame) -> DataFrame:
     """Only the candidates of :func:`demand_rows`. No folds are built, so a stored model is cheap to apply."""
-    return _rows_by_fold(rentals.withColumn("fold", F.lit(0)), vectors, folds=0).drop("fold", "taken")
+    return _rows_by_fold(FoldedHistory(rentals.withColumn("fold", F.lit(0)), folds=0), vectors).drop("fold", "taken")
 
 
-def _rows_by_fold(dealt: DataFrame, vectors: DataFrame, folds: int) -> DataFrame:
-    history, all_folds = FoldedHistory(dealt, folds), range(folds + 1)
+def _rows_by_fold(history: FoldedHistory, vectors: DataFrame) -> DataFrame:
+    all_folds = range(history.n_folds + 1)
     known = history.contexts_outside(all_folds)
 
     def counts(name: str, *by: str) -> DataFrame:

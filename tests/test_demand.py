@@ -12,6 +12,7 @@ import pytest
 from hemline import cli
 from hemline.errors import MissingSourceError, UnusableInputError
 from hemline.functions.keys import PAIR
+from hemline.operators.collaborative import RentalHistory
 from hemline.operators.cross_validation import FOLDS, fold_of
 from hemline.operators.demand import FEATURES, DemandModel, DemandRanker, demand_rows
 from hemline.plans import rankers as jobs
@@ -103,3 +104,9 @@ def test_a_missing_model_and_one_of_other_features_are_refused(spark, tmp_path,
     monkeypatch.setitem(FEATURES, "own_demand", "ln(1 + n_rentals)")
     with pytest.raises(UnusableInputError, match="other features"):
         DemandModel.load(spark, str(tmp_path))
+
+
+def test_both_models_rank_from_the_same_sums_of_the_rentals(tables, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(RentalHistory, "of")
+    found = jobs.rank_by_demand(tables, f"{tmp_path}/lists").rows
+    assert_same(found.drop("final_score", "learned_rank"), run_sql(odd_dir, COUNTS))
