@@ -95,3 +95,13 @@ def test_overlapping_steps_keep_their_order_their_properties_and_their_errors(sp
     assert side_by_side(spark, spark.range(7).count, lambda: context.getLocalProperty("owner")) == [7, "caller"]
     with pytest.raises(UnusableInputError):
         side_by_side(spark, spark.range(7).count, lambda: collect_settings(spark.range(4), "occasions", 3))
+
+
+def test_known_counts_spread_heavy_keys_without_a_pass_over_the_rows(spark, skewed, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    lookup, counts = spark.range(300).selectExpr("id AS key", "id * 2 AS value"), skewed.groupBy("key").count()
+    unreadable = skewed.where("assert_true(id < 0) IS NULL")
+    assert attach(unreadable, lookup, ["key"], "id", counts).columns == ["key", "id", "value"]
+    joined = attach(skewed, lookup, ["key"], "id", counts)
+    assert_same(joined, skewed.join(lookup, "key", "left"))
+    assert largest_share(joined) < 0.15
