@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hemline.errors import UnusableInputError
 from hemline.functions.keys import PAIR
-from hemline.operators.boosting import BASIC, EXTENDED, BoostedRanker
+from hemline.operators.boosting import BASIC, EXTENDED, BoostedRanker, TrainingSet
 from hemline.operators.ranker_features import EXTENDED_FEATURES
 from hemline.plans import rankers as jobs
 from hemline.queries import evaluation_sql, rankers, rankers_sql
@@ -126,3 +126,13 @@ def test_constant_ratings_stop_at_once_and_no_ratings_fail(tables):
     assert {row.importance for row in ranker.importances().collect()} == {0.0}
     with pytest.raises(UnusableInputError, match="no rated rentals"):
         jobs.extended_training_set(tables.using(rentals=tables.rentals.where("rating IS NULL")))
+
+
+def test_a_training_set_reads_its_rentals_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.range(50, numSlices=2).map(lambda n: n_read.add(1) or (n, n, "C0_work", "1", 8.0))
+    rentals = rows.toDF("rental_id long, user_id long, context string, product_code string, rating double")
+    candidates = local_frame(spark, [("C0_work", "1", 50)], "context string, product_code string, n_users long")
+    training = TrainingSet.of(rentals, candidates)
+    assert training.n_held_out == training.rows.where("held_out").count() > 0
+    assert training.n_rentals == n_read.value == 50
