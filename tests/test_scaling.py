@@ -12,6 +12,7 @@ from hemline.scaling.frames import collect_settings, local_frame, measured_bytes
 from hemline.scaling.joins import attach, attach_all
 from hemline.scaling.ordering import best_products, with_running_total
 from hemline.scaling.overlap import side_by_side
+from hemline.scaling.scratch import checkpoint
 from tests.compare import assert_same
 
 
@@ -105,3 +106,10 @@ def test_known_counts_spread_heavy_keys_without_a_pass_over_the_rows(spark, skew
     joined = attach(skewed, lookup, ["key"], "id", counts)
     assert_same(joined, skewed.join(lookup, "key", "left"))
     assert largest_share(joined) < 0.15
+
+
+def test_stored_rows_are_not_stored_again(spark):
+    stored, promised = checkpoint(spark.range(10)), checkpoint(spark.range(10), eager=False)
+    assert checkpoint(stored) is stored and checkpoint(promised) is not promised
+    fewer = stored.where("id < 3")
+    assert checkpoint(fewer) is not fewer and checkpoint(fewer).count() == 3
