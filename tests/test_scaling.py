@@ -113,3 +113,22 @@ def test_stored_rows_are_not_stored_again(spark):
     assert checkpoint(stored) is stored and checkpoint(promised) is not promised
     fewer = stored.where("id < 3")
     assert checkpoint(fewer) is not fewer and checkpoint(fewer).count() == 3
+
+
+def test_a_shuffled_lookup_is_merged_in_the_order_of_one_number(spark, skewed, as_if_huge, capsys):
+    lookup = spark.range(300).selectExpr("string(id) AS key", "id * 2 AS value")
+    plan = plan_of(attach(skewed.selectExpr("id", "string(key) AS key"), lookup, ["key"], "id"), capsys)
+    orders = [line.split("Sort [")[1] for line in plan.splitlines() if "Sort [" in line]
+    assert len(orders) == 2 and all(order.startswith("xxhash64(") and order.count(" ASC") == 1 for order in orders)
+
+
+def test_keys_decide_a_shuffled_lookup_whatever_their_hashes_and_types(spark, as_if_huge, monkeypatch):
+    listed = [(0, "a", 1), (1, "b", 1), (2, "a", 2), (3, None, 1), (4, "a", None)]
+    rows = local_frame(spark, listed, "id bigint, name string, number int")
+    known = [(1, "a", 10), (2, "b", 20), (1, None, 30), (None, "a", 40)]
+    lookup, keys = local_frame(spark, known, "number bigint, name string, value int"), ["name", "number"]
+    expected = rows.join(lookup, keys, "left").orderBy("id").collect()
+    assert attach(rows, lookup, keys, "id").orderBy("id").collect() == expected
+    whole_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: whole_hash(*columns) % 1)
+    assert attach(rows, lookup, keys, "id").orderBy("id").collect() == expected
