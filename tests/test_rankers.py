@@ -136,3 +136,15 @@ def test_a_training_set_reads_its_rentals_once(spark):
     training = TrainingSet.of(rentals, candidates)
     assert training.n_held_out == training.rows.where("held_out").count() > 0
     assert training.n_rentals == n_read.value == 50
+
+
+def test_a_training_set_is_counted_once_and_only_on_demand(spark, monkeypatch):
+    examples = spark.range(50).selectExpr("id AS rental_id", "8D AS rating")
+    passes, aggregate = [], type(examples).agg
+    monkeypatch.setattr(type(examples), "agg", lambda rows, *sums: passes.append(1) or aggregate(rows, *sums))
+    training = TrainingSet(examples, examples)
+    assert not passes
+    assert (training.n_rentals, training.n_held_out) == (50, training.rows.where("held_out").count())
+    assert len(passes) == 1
+    with pytest.raises(UnusableInputError, match="no rated rentals"):
+        TrainingSet(training.rows.where("held_out"), examples)
