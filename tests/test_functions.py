@@ -102,3 +102,10 @@ def test_draws_are_even_and_independent(spark):
     counts = Counter(map(tuple, spark.range(27_000).select(drawn).collect()))
     assert len(counts) == 27
     assert all(850 < count < 1150 for count in counts.values())
+
+
+def test_only_codes_that_may_end_in_white_space_are_trimmed(check, monkeypatch):
+    spaced = {code: "0000000007" for space in text.WHITE_SPACE for code in (f"{space}7", f"7{space}")}
+    check(keys.standard_code, spaced | {"": None, "é": "000000000é", "7\x7f": "000000007\x7f", "1 2": "00000001 2"})
+    monkeypatch.setattr(keys, "trim", lambda code: F.raise_error(code).cast("string"))
+    check(keys.standard_code, {"108775": "0000108775", "0000108775": "0000108775", "!é ~": "000000!é ~"})
